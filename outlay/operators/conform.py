@@ -75,9 +75,11 @@ def is_blank_official() -> Column:
 
 def conform_legacy(cells: DataFrame, *keep: str, program: str = LEGACY_PROGRAM) -> DataFrame:
     """Ledger rows from legacy cells, one per input row. A year in front of the office stays."""
-    trimmed = cells.withColumns({name: strip_quotes(name) for name in LEGACY.headers})
-    trimmed = trimmed.withColumnsRenamed(_LEGACY_FIELDS)
-    trimmed = trimmed.withColumns({name: strip(name) for name in DATE_FIELDS})
+    trimmed = (
+        cells.withColumns({name: strip_quotes(name) for name in LEGACY.headers if name != "amount"})
+        .withColumnsRenamed(_LEGACY_FIELDS)
+        .withColumns({name: strip(name) for name in DATE_FIELDS})
+    )
     label = F.col("fiscal_year")
     fields = {
         "quarter": legacy_quarter("source_file"),

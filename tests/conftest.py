@@ -41,3 +41,9 @@ def as_if_large(spark):
     settings = {BROADCAST_BYTES: -1, SLICE_ROWS: 3, "spark.sql.autoBroadcastJoinThreshold": -1}
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture(params=["sample_tables", "awkward_tables"])
+def tables(request) -> str:
+    """Each of the two sets of input tables in turn."""
+    return request.getfixturevalue(request.param)

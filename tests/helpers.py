@@ -1,7 +1,9 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
 from decimal import Decimal
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -60,6 +62,22 @@ def table_rows(tables: str, name: str) -> list[dict]:
     return pq.read_table(f"{tables}/{name}.parquet").to_pylist()
 
 
+def write_landing(tables: str, folder: Path, line_end: bytes = b"\n") -> str:
+    """Write the archived filings out as CSV files, and return the folder's path."""
+    lines = {file["file_name"]: [file["header_bytes"] or b""] for file in table_rows(tables, "filings")}
+    for record in sorted(table_rows(tables, "filing_records"), key=itemgetter("record_id")):
+        lines.get(record["file_name"], []).append(record["record_bytes"])
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in lines.items():
+        (folder / name).write_bytes(b"".join(line + line_end for line in content))
+    return str(folder)
+
+
+def read_json(path: Path):
+    """A JSON document, with exact numbers."""
+    return json.loads(path.read_text(), parse_float=Decimal)
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in result.collect()]
 
