@@ -7,20 +7,29 @@ missing cell as null. Filings need the opposite on each count, so their records
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from outlay.functions.columns import as_column
+
 # The quantifiers are possessive, so long cells are matched without backtracking or recursion.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT})?+[^,]*+'
+_CELL_IN_FILE = rf'(?:"{_QUOTED_TEXT})?+[^,\n]*+'
+
+
+def split_records(content: Column) -> Column:
+    """The records of a whole file, each as Latin-1 text, which keeps every byte as it is."""
+    record = rf"(?!\z)(?:\A\xEF\xBB\xBF)?({_CELL_IN_FILE}(?:,{_CELL_IN_FILE})*+)\n?"
+    return F.regexp_extract_all(F.decode(content, "ISO-8859-1"), F.lit(record), 1)
 
 
 def decode_utf8(raw: Column | str) -> Column:
     """Bytes as text, with U+FFFD in place of invalid sequences."""
-    raw = F.col(raw) if isinstance(raw, str) else raw
-    return F.make_valid_utf8(raw.cast("string"))
+    return F.make_valid_utf8(as_column(raw).cast("string"))
 
 
 def split_cells(record: Column) -> Column:
     """The cells of a record, still quoted. A quote is special only at the start of a cell."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+    by_pattern = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+    return F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
 
 
 def unquote(cell: Column) -> Column:

@@ -8,6 +8,8 @@ be trimmed.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from outlay.functions.columns import as_column
+
 _MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 # Two-digit years from this one on lie in the 1900s.
 _FIRST_OF_LAST_CENTURY = "69"
@@ -15,13 +17,13 @@ _FIRST_OF_LAST_CENTURY = "69"
 
 def iso_date(text: Column | str) -> Column:
     """The day written exactly as YYYY-MM-DD; null for other text and impossible days."""
-    text = F.col(text) if isinstance(text, str) else text
+    text = as_column(text)
     return F.when(text.rlike(r"^(?!0000)\d{4}-\d\d-\d\d\z"), text).try_cast("date")
 
 
 def official_date(text: Column) -> Column:
     """The day written as `5-Jan-16`, `05-JAN-2016`, `1/5/2016`, `1/5/16` or `2016-1-5`."""
-    dashed, slashed = F.split(text, "-"), F.split(text, "/")
+    dashed, slashed = _three_parts(text, "-"), _three_parts(text, "/")
     named_month = F.find_in_set(F.upper(dashed[1]), F.lit(_MONTHS)).cast("string")
     year = r"(?:\d\d|(?!0000)\d{4})\z"
     return (
@@ -34,7 +36,7 @@ def official_date(text: Column) -> Column:
 
 def legacy_date(text: Column, label: Column) -> Column:
     """The day written as `10/01/13`, or as `10-15` when the year label is a bare year."""
-    slashed = F.split(text, "/")
+    slashed = _three_parts(text, "/")
     completes = text.rlike(r"^\d\d?-\d\d?\z") & label.rlike(r"^(?!0000)\d{4}\z")
     return (
         F.when(text.rlike(r"^\d\d?/\d\d?/\d\d\z"), _join(slashed[2], slashed[0], slashed[1]))
@@ -48,6 +50,11 @@ def date_or_text(day: Column, text: Column) -> Column:
     return F.coalesce(day.cast("string"), text)
 
 
+def _three_parts(text: Column, separator: str) -> list[Column]:
+    first, first_two, last = (F.substring_index(text, separator, count) for count in (1, 2, -1))
+    return [first, F.substring_index(first_two, separator, -1), last]
+
+
 def _join(year: Column, month: Column, day: Column) -> Column:
     century = (
         F.when(F.length(year) == 4, "").when(year >= _FIRST_OF_LAST_CENTURY, "19").otherwise("20")

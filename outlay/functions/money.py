@@ -5,10 +5,14 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from outlay.functions.columns import as_column
 from outlay.functions.text import strip
 from outlay.schema import MONEY, TOTAL
 
 _NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_PLAIN_NUMBER = r"^-?\d++\.?\d*+\z"
+# Zero with any exponent, and numbers such as 1e-999999999, whose rounding would stall a task.
+_VANISHING = r"^(?:[+-]?[0.]++[eE].*|[^eE]++[eE]-0*+\d{6,})\z"
 _WHOLE = "decimal(37,0)"
 
 
@@ -17,12 +21,11 @@ def parse_amount(cell: Column | str, decoration: str = ",$") -> Column:
 
     The characters of `decoration` are ignored and `(x)` is the accountant's `-x`.
     """
+    cell = as_column(cell)
     bare = reduce(lambda text, mark: F.replace(text, F.lit(mark)), decoration, strip(cell))
     signed = strip(F.regexp_replace(bare, r"(?s)^\((.*)\)\z", "-$1"))
-    number = F.regexp_substr(signed, F.lit(_NUMBER))
-    # Rescaling a decimal such as 1e-999999999 would stall the task; its double is simply zero.
-    vanishes = F.abs(number.cast("double")) < 0.001
-    return F.when(vanishes, "0").otherwise(number).try_cast(MONEY)
+    number = F.regexp_replace(F.regexp_extract(signed, _NUMBER, 0), _VANISHING, "0")
+    return F.when(cell.rlike(_PLAIN_NUMBER), cell).otherwise(number).try_cast(MONEY)
 
 
 def or_zero(amount: Column | str) -> Column:

@@ -1,7 +1,6 @@
 """Filling in a missing category or budget code from what a payment says about itself.
 
-Naive Bayes is trained in a single pass and scores each row where it lies, so neither step shuffles
-the ledger.
+Naive Bayes is trained from counts taken in a single pass, and scores each row where it lies.
 """
 
 import logging
@@ -10,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +18,9 @@ from outlay.functions.names import category_key
 from outlay.functions.text import blank_to_null
 from outlay.operators.ordering import top
 from outlay.operators.views import payments
-from outlay.session import concurrently
+from outlay.session import concurrently, spread
 from outlay.sources.files import Files
+from outlay.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -79,23 +79,27 @@ def labelled(ledger: DataFrame, task: Task) -> DataFrame:
 
 
 def train(rows: DataFrame, task: Task) -> PipelineModel | None:
-    """A model of `label`; None if there are no rows to learn from."""
-    examples = rows.select("label", _terms(task).alias("terms"))
-    term_counts = examples.select(F.explode("terms").alias("term")).groupBy("term").count()
-    labels, vocabulary = (
-        sorted(row[0] for row in found)
-        for found in concurrently(
-            rows.sparkSession,
-            examples.select("label").distinct().collect,
-            top(term_counts, _VOCABULARY_SIZE, "count", "term").collect,
-        )
+    """A model of `label`; None if there are no rows to learn from.
+
+    Naive Bayes only adds up term counts, so each distinct text is tokenized once and weighted by
+    how often it came with a label.
+    """
+    counted = materialize(
+        rows.select("label", F.posexplode(F.array(*_evidence(task))).alias("mark", "text"))
+        .groupBy("label", "mark", "text")
+        .count()
+        .select("label", "count", _terms(F.col("text"), F.col("mark")).alias("terms"))
     )
+    uses = counted.select(F.explode("terms").alias("term"), "count").groupBy("term")
+    commonest = top(uses.agg(F.sum("count").alias("uses")), _VOCABULARY_SIZE, "uses", "term")
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE)
+    labels = sorted(row.label for row in counted.select("label").distinct().collect())
     if not labels:
         return None
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    vectors = vectorizer.fit(commonest.select(F.array("term").alias("terms")))
     classes = StringIndexerModel.from_labels(labels, "label", "class")
-    learner = NaiveBayes(labelCol="class", smoothing=_SMOOTHING)
-    classifier = learner.fit(classes.transform(vectors.transform(examples)))
+    learner = NaiveBayes(labelCol="class", weightCol="count", smoothing=_SMOOTHING)
+    classifier = learner.fit(classes.transform(vectors.transform(counted))).setRawPredictionCol("")
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     return PipelineModel([vectors, classifier, names])
 
@@ -103,18 +107,22 @@ def train(rows: DataFrame, task: Task) -> PipelineModel | None:
 def predict(rows: DataFrame, task: Task, model: PipelineModel | None) -> DataFrame:
     """Add `predicted` and `confidence` to payments; both are null without a model."""
     if model is None:
-        nothing = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        return rows.withColumns(nothing)
+        return rows.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
+    terms = F.concat(*(_terms(text, F.lit(mark)) for mark, text in enumerate(_evidence(task))))
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    scored = model.transform(rows.withColumn("terms", _terms(task)))
+    scored = model.transform(spread(rows).withColumn("terms", terms))
     return scored.select(*rows.columns, "predicted", confidence)
 
 
-def _terms(task: Task) -> Column:
-    """Each text as a whole and word by word, marked with its column, and the amount's size."""
-    size = F.signum("amount") * F.ceil(F.log2(F.abs("amount") + 1))
-    terms = [F.array(F.concat(F.lit("$"), size.cast("int").cast("string")))]
-    for mark, name in enumerate(task.text_columns):
-        words = F.regexp_replace(F.concat(F.lit(" "), F.upper(name)), r"\P{L}+", f" {mark}")
-        terms += [F.array(words), F.split(F.ltrim(words), " ")]
-    return F.concat(*terms)
+def _evidence(task: Task) -> list[Column]:
+    """The texts to learn from, the last of them the amount's sign and order of magnitude."""
+    size = F.ceil(F.log2(F.abs("amount") + 1)).cast("string")
+    sign = F.when(F.col("amount") < 0, "MINUS").otherwise("PLUS")
+    return [*map(F.col, task.text_columns), F.concat(sign, size)]
+
+
+def _terms(text: Column, mark: Column) -> Column:
+    """A text as a whole and word by word. The mark keeps the words of different columns apart."""
+    separator = F.concat(F.lit(" "), mark.cast("string"))
+    words = F.regexp_replace(F.concat(F.lit(" "), F.upper(text)), r"[^\p{L}\d]+", separator)
+    return F.array_append(F.split(F.ltrim(words), " "), words)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.names import firm_key, trigrams, without_accents
-from outlay.session import concurrently
+from outlay.session import concurrently, spread
 from outlay.sources.files import Files
 from outlay.sources.scratch import materialize_with
 
@@ -30,7 +30,7 @@ def train_and_score(pairs: DataFrame, folder: str) -> DataFrame:
         .otherwise("train")
     )
     described, examples = materialize_with(
-        with_features(pairs).withColumn("split", assigned), F.count_if(split == "train")
+        with_features(spread(pairs)).withColumn("split", assigned), F.count_if(split == "train")
     )
     model = train(described.where(split == "train")) if examples else None
     scored = score(described, model)

@@ -10,7 +10,7 @@ from outlay.functions.money import total, total_if
 from outlay.functions.periods import legacy_quarter, quarter_name, quarter_number
 from outlay.layouts import LEGACY, OFFICIAL
 from outlay.operators.joins import join_lookup
-from outlay.operators.spending import control_totals, totals_by
+from outlay.operators.spending import control_totals, totals_by, totals_by_label
 from outlay.operators.views import filled, in_years, is_detail, payments
 from outlay.schema import DETAIL, GRAND_TOTAL, REPORT_YEARS, SUBTOTAL, TOTAL
 
@@ -118,9 +118,9 @@ def reconcile_annual_to_total(ledger: DataFrame, years: Iterable[int] = REPORT_Y
         .otherwise("out_of_range")
     )
     return (
-        payments(ledger)
+        totals_by_label(payments(ledger), "quarter")
         .groupBy("quarter", bucket.alias("bucket"))
-        .agg(F.count("*").alias("transactions"), total().alias("total"))
+        .agg(F.sum("transactions").alias("transactions"), total("total").alias("total"))
     )
 
 

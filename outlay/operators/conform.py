@@ -1,6 +1,7 @@
 """From raw filing cells to ledger rows. Nothing here shuffles."""
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,29 +37,30 @@ _LEGACY_FIELDS = {
 }
 
 
-def conform_official(cells: DataFrame, *keep: str) -> DataFrame:
-    """Ledger rows from official cells of either layout, without the blank rows.
+def conform_official(cells: DataFrame) -> DataFrame:
+    """Ledger rows from official cells, without the blank rows; see `official_fields`."""
+    return official_fields(cells.where(~is_blank_official()))
+
+
+def official_fields(cells: DataFrame, *keep: str) -> DataFrame:
+    """One ledger row for each row of official cells, of either layout.
 
     The fiscal label is `year_label`, even when blank. Only where that is null or absent, meaning
     that the file has no such column, is it the year in front of the organization. The columns named
     in `keep` pass through.
     """
-    absent = {name: F.lit(None).cast("string") for name in OFFICIAL.headers}
-    cells = cells.withColumns({name: absent[name] for name in absent.keys() - set(cells.columns)})
+    absent = sorted(OFFICIAL.headers.keys() - set(cells.columns))
+    cells = cells.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
     label = F.when(F.col("year_label").isNotNull(), strip("year_label"))
-    trimmed = (
-        cells.where(~is_blank_official())
-        .withColumns({name: strip(name) for name in OFFICIAL.headers} | {"year_label": label})
-        .withColumnsRenamed(_OFFICIAL_FIELDS)
-    )
+    stripped = {name: strip(name) for name in OFFICIAL.headers} | {"year_label": label}
+    trimmed = cells.withColumns(stripped).withColumnsRenamed(_OFFICIAL_FIELDS)
     fields = {
         "quarter": official_quarter("source_file"),
         "organization": without_year_prefix("organization"),
         "fiscal_year": F.coalesce("year_label", year_prefix("organization")),
         "amount": or_zero(parse_amount("amount", OFFICIAL.amount_decoration)),
-        **{name: date_or_text(official_date(F.col(name)), F.col(name)) for name in DATE_FIELDS},
     }
-    return _ledger_rows(trimmed.withColumns(fields), OFFICIAL, keep)
+    return _ledger_rows(trimmed.withColumns(fields), official_date, OFFICIAL, keep)
 
 
 def conform_official_18(cells: DataFrame) -> DataFrame:
@@ -80,7 +82,6 @@ def conform_legacy(cells: DataFrame, *keep: str, program: str = LEGACY_PROGRAM)
         .withColumnsRenamed(_LEGACY_FIELDS)
         .withColumns({name: strip(name) for name in DATE_FIELDS})
     )
-    label = F.col("fiscal_year")
     fields = {
         "quarter": legacy_quarter("source_file"),
         "program": F.lit(program),
@@ -88,9 +89,9 @@ def conform_legacy(cells: DataFrame, *keep: str, program: str = LEGACY_PROGRAM)
         "data_source": F.lit(LEGACY_SOURCE),
         "amount": or_zero(parse_amount("amount", LEGACY.amount_decoration)),
         **{name: F.lit("") for name in CODE_FIELDS},
-        **{name: date_or_text(legacy_date(F.col(name), label), F.col(name)) for name in DATE_FIELDS},
     }
-    return _ledger_rows(trimmed.withColumns(fields), LEGACY, keep)
+    parse_date = partial(legacy_date, label=F.col("fiscal_year"))
+    return _ledger_rows(trimmed.withColumns(fields), parse_date, LEGACY, keep)
 
 
 def unify(*conformed: DataFrame) -> DataFrame:
@@ -151,5 +152,14 @@ def _one_row_per_cell(cells: DataFrame, *names: str) -> DataFrame:
     return cells.unpivot(others, list(names), "field", "raw_date")
 
 
-def _ledger_rows(rows: DataFrame, feed: Feed, keep: tuple[str, ...]) -> DataFrame:
-    return rows.select(*keep, F.lit(feed.name).alias("feed"), "source_file", *FIELDS)
+def _ledger_rows(
+    rows: DataFrame, parse_date: Callable[[Column], Column], feed: Feed, keep: tuple[str, ...]
+) -> DataFrame:
+    # The three dates share one expression. Written out for each, the generated method would be too
+    # large for the JVM to compile to machine code.
+    dates = F.transform(F.array(*DATE_FIELDS), lambda text: date_or_text(parse_date(text), text))
+    return (
+        rows.withColumn("dates", dates)
+        .withColumns({name: F.col("dates")[place] for place, name in enumerate(DATE_FIELDS)})
+        .select(*keep, F.lit(feed.name).alias("feed"), "source_file", *FIELDS)
+    )

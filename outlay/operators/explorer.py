@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from outlay.functions.money import total
 from outlay.functions.text import mentions
+from outlay.operators.spending import totals_by_label
 from outlay.operators.views import member_payments, payments
 
 
 def search_offices(ledger: DataFrame, text: str) -> DataFrame:
     """Member offices whose name contains `text`, with their spending and span of years."""
     return (
-        member_payments(ledger.where(mentions("organization", text)))
+        totals_by_label(member_payments(ledger.where(mentions("organization", text))), "office")
         .where(F.col("year").isNotNull())
         .groupBy("office")
         .agg(
-            total().alias("total_spending"),
+            total("total").alias("total_spending"),
             F.min("year").alias("first_year"),
             F.max("year").alias("last_year"),
         )

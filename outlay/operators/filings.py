@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.functions.cells import decode_utf8, split_cells, unquote
+from outlay.functions.columns import computed_once
 from outlay.functions.periods import legacy_quarter, official_quarter
 from outlay.functions.text import strip
 from outlay.layouts import (
@@ -20,11 +21,13 @@ from outlay.layouts import (
     Feed,
     Filings,
 )
-from outlay.operators.conform import conform_legacy, conform_official, is_blank_official
+from outlay.operators.conform import conform_legacy, is_blank_official, official_fields
 from outlay.operators.joins import join_lookup
 from outlay.schema import CODE_FIELDS
+from outlay.session import spread
 
 QUARANTINE_COLUMNS = ("record_id", "file_name", "reason", "cell_count", "record_bytes")
+_RUN_BITS = 13
 
 
 def list_filings(filings: Filings) -> DataFrame:
@@ -88,7 +91,7 @@ def bind_cells(filings: Filings, feed: Feed) -> DataFrame:
 
     Cells keep their text. Null means that the header lacks the column or the record ends early.
     """
-    names = F.col("names")
+    names, known = F.col("names"), F.lit(list(feed.headers.values()))
 
     def last_position(matches: Column, wanted: object) -> Column:
         from_end = F.nullif(F.array_position(F.reverse(matches), wanted), F.lit(0))
@@ -99,17 +102,18 @@ def bind_cells(filings: Filings, feed: Feed) -> DataFrame:
         "layout",
         "has_amount",
         last_position(F.transform(names, lambda name: feed.requires(name)), True).alias("reach"),
-        *(last_position(names, header).alias(cell) for cell, header in feed.headers.items()),
+        F.transform(known, lambda header: last_position(names, header)).alias("positions"),
     )
-    # Exploding a one-element array keeps later filters from splitting the record over again.
-    cells = F.explode(F.array(split_cells(decode_utf8("record_bytes"))))
+    # Runs of a file stay together, so that a task writes to few quarters.
+    records = spread(filings.records, "file_name", F.shiftright("record_id", _RUN_BITS))
     cell_count = F.when(F.octet_length("record_bytes") > 0, F.size("cells")).otherwise(0)
-    bound = {cell: unquote(F.get("cells", F.col(cell))) for cell in feed.headers}
+    bound = F.transform("positions", lambda position: unquote(F.get("cells", position)))
     return (
-        join_lookup(filings.records, headers, ["file_name"], "inner")
-        .withColumn("cells", cells)
-        .withColumns(bound | {"cell_count": cell_count})
-        .drop("cells")
+        join_lookup(records, headers, ["file_name"], "inner")
+        .withColumn("cells", split_cells(decode_utf8("record_bytes")))
+        .withColumns({"bound": bound, "cell_count": cell_count})
+        .selectExpr("*", *(f"bound[{place}] AS {cell}" for place, cell in enumerate(feed.headers)))
+        .drop("positions", "cells", "bound")
     )
 
 
@@ -128,7 +132,7 @@ def screen(filings: Filings, feed: Feed) -> DataFrame:
     )
     if feed is OFFICIAL:
         reason = reason.when(is_blank_official(), "blank")
-    return bind_cells(filings, feed).withColumn("reason", reason)
+    return bind_cells(filings, feed).withColumn("reason", computed_once(reason))
 
 
 def left_out(screened: DataFrame) -> DataFrame:
@@ -143,7 +147,7 @@ def ledger_rows(screened: DataFrame, feed: Feed) -> DataFrame:
         label = F.coalesce("year_label", F.substring("source_file", 1, 4))
         return conform_legacy(cells.withColumn("year_label", label), "record_id")
     codes = {name: F.when(F.col("layout") == 18, F.col(name)) for name in CODE_FIELDS}
-    return conform_official(cells.withColumns(codes), "record_id")
+    return official_fields(cells.withColumns(codes), "record_id")
 
 
 def is_revision() -> Column:

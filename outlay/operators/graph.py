@@ -1,13 +1,11 @@
 """Graph algorithms as repeated joins and aggregates, with lineage cut on shared storage."""
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outlay.operators.joins import SLICE_ROWS, Lookup, setting
-from outlay.session import cached, shuffle_partitions
-from outlay.sources.scratch import materialize, materialize_with
+from outlay.operators.joins import Lookup
+from outlay.session import SLICE_ROWS, cached, setting, shuffle_partitions
+from outlay.sources.scratch import materialize, materialize_as_table, materialize_with
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -20,21 +18,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of the nodes, so even a long chain takes a logarithmic number of ever cheaper passes. The label
     is some node of the component.
     """
-    a, b = F.col("a"), F.col("b")
-    edges, remaining = materialize_with(edges.where(a != b), F.count("*"))
+    edges, remaining = _stored_without_loops(edges)
     merges = []
-    for step in count():
-        if not remaining:
-            break
-        merge = Lookup(_first_neighbours(edges, step))
+    while remaining:
+        merge = Lookup(_first_neighbours(edges, step=len(merges)))
         merges.append(merge)
         moved = merge.join(edges, ["a"], node="a", target="new_a")
         moved = merge.join(moved, ["b"], node="b", target="new_b")
-        ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
-        edges, remaining = materialize_with(moved.select(*ends).where(a != b).distinct(), F.count("*"))
+        edges, remaining = _stored_without_loops(moved.selectExpr("new_a AS a", "new_b AS b"))
 
     if not merges:
-        return edges.select(a.alias("node"), b.alias("component"))
+        return edges.toDF("node", "component")
     labels = merges[0].table.withColumnRenamed("target", "component")
     for merge in merges[1:]:
         labels = merge.join(labels, ["component"], node="component")
@@ -44,8 +38,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _stored_without_loops(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct edges between different nodes, and their number.
+
+    They are written as a table. A checkpoint would keep Spark's size estimate, which the two joins
+    of each pass cube, until planning stalls on the number itself.
+    """
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    proper = edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+    return materialize_with(proper, F.count("*"), store=materialize_as_table)
+
+
 def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    def ranked(end: str):
+    def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("node"))
 
     first_end = F.least(ranked("a"), ranked("b")).alias("first")
@@ -56,38 +61,57 @@ def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
 def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """The `degree` and PageRank `score` of each `node` of distinct undirected edges (a, b, weight).
 
-    Links are partitioned once and stay put; each step shuffles only scores and partial sums. The
-    links of a node with very many neighbours are cut into slices that each get its score.
+    Links are partitioned once and stay put; each step shuffles only partial sums. If a node has
+    very many neighbours, its links are cut into slices, and scores are sent on to each slice.
     """
-    a, b = F.col("a"), F.col("b")
-    both_ways = F.array(F.struct(a, b), F.struct(b.alias("a"), a.alias("b")))
-    arcs = materialize(edges).select(F.inline(both_ways), F.col("weight").cast("double"))
-    nodes = Lookup(
-        arcs.groupBy(a.alias("node"))
-        .agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
-        .withColumn("slices", F.ceil(F.col("degree") / setting(edges, SLICE_ROWS)))
-        .withColumn("id", F.monotonically_increasing_id())
-        .select("node", F.struct("id", "slices", "degree", "strength").alias("facts"))
-    )
-    size = max(nodes.table.count(), 1)
-    arcs = nodes.join(nodes.join(arcs, ["a"], node="a", facts="from"), ["b"], node="b", facts="to")
-    links = arcs.select(
-        "from.id",
-        F.pmod(F.xxhash64("to.id"), F.col("from.slices")).alias("slice"),
-        F.col("to.id").alias("to_id"),
-        F.col("to.slices").alias("to_slices"),
-        (F.col("weight") / F.col("from.strength")).alias("share"),
-    ).repartition(shuffle_partitions(edges.sparkSession), "id", "slice")
+    spark = edges.sparkSession
+    edges = materialize(edges.withColumn("weight", F.col("weight").cast("double")))
+    nodes = Lookup(_nodes(edges, setting(spark, SLICE_ROWS)))
+    size, most_slices = nodes.table.agg(F.count("*"), F.max("facts.slices")).first()
+    if not size:
+        return nodes.table.select("node", "facts.degree", F.lit(0.0).alias("score"))
 
-    scores = nodes.table.select("facts.id", "facts.slices", F.lit(1 / size).alias("score"))
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-    receiver = F.col("to_id").alias("id"), F.col("to_slices").alias("slices")
+    keys = ["id", "slice"] if most_slices > 1 else ["id"]
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     score = (1 - damping) / size + damping * F.sum(F.col("score") * F.col("share"))
-    with cached(links):
+    received = score.alias("score"), F.max("to_slices").alias("slices")
+    scores = nodes.table.select("facts.id", "facts.slices", F.lit(1 / size).alias("score"))
+    with cached(_links(edges, nodes).repartition(shuffle_partitions(spark), *keys)) as links:
         for step in range(1, steps + 1):
-            sent = scores.select("id", every_slice, "score").hint("shuffle_hash")
-            scores = links.join(sent, ["id", "slice"]).groupBy(*receiver).agg(score.alias("score"))
+            sent = scores.withColumn("slice", every_slice) if most_slices > 1 else scores
+            arrived = links.join(sent.hint("shuffle_hash"), keys)
+            scores = arrived.groupBy(F.col("to_id").alias("id")).agg(*received)
             if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
                 scores = materialize(scores)
     named = nodes.table.select("node", "facts.id", "facts.degree")
     return named.join(scores, "id").select("node", "degree", "score")
+
+
+def _nodes(edges: DataFrame, slice_rows: int) -> DataFrame:
+    """Each node with its `facts`. The ids hold only once the result is materialized."""
+    return (
+        edges.select(F.explode(F.array("a", "b")).alias("node"), "weight")
+        .groupBy("node")
+        .agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+        .withColumn("slices", F.ceil(F.col("degree") / slice_rows))
+        .withColumn("id", F.monotonically_increasing_id())
+        .select("node", F.struct("id", "slices", "degree", "strength").alias("facts"))
+    )
+
+
+def _links(edges: DataFrame, nodes: Lookup) -> DataFrame:
+    """Both directions of each edge, with the share of its source's score that each one carries."""
+
+    def link(source: str, target: str) -> Column:
+        source, target = F.col(source), F.col(target)
+        return F.struct(
+            source["id"].alias("id"),
+            F.pmod(F.xxhash64(target["id"]), source["slices"]).alias("slice"),
+            target["id"].alias("to_id"),
+            target["slices"].alias("to_slices"),
+            (F.col("weight") / source["strength"]).alias("share"),
+        )
+
+    known = nodes.join(edges, ["a"], node="a", facts="a_facts")
+    known = nodes.join(known, ["b"], node="b", facts="b_facts")
+    return known.select(F.inline(F.array(link("a_facts", "b_facts"), link("b_facts", "a_facts"))))

@@ -6,14 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from outlay.session import shuffle_partitions
+from outlay.session import BROADCAST_BYTES, SLICE_ROWS, setting, shuffle_partitions
 from outlay.sources.scratch import materialize_with
 
-# Session settings: the largest table to broadcast, and the most rows of one key to give a task.
-BROADCAST_BYTES = "spark.outlay.broadcastBytes"
-SLICE_ROWS = "spark.outlay.sliceRows"
-_DEFAULTS = {BROADCAST_BYTES: 64 << 20, SLICE_ROWS: 100_000}
-
 # Only the hottest keys are sliced, which bounds their broadcast list. Any other key then holds
 # less than a ten-thousandth of the rows and is joined in the ordinary way.
 _HOT_KEYS = 10_000
@@ -21,11 +16,6 @@ _PAIRING_SLICE_ROWS = 256
 _FIELD_OVERHEAD_BYTES = 12
 
 
-def setting(frame: DataFrame, name: str) -> int:
-    """The value of `BROADCAST_BYTES` or `SLICE_ROWS` in the frame's session."""
-    return int(frame.sparkSession.conf.get(name, str(_DEFAULTS[name])))
-
-
 def size_in_bytes(frame: DataFrame) -> Column:
     """Aggregate: about how much memory the rows of `frame` take."""
     width = F.lit(_FIELD_OVERHEAD_BYTES * len(frame.columns)).cast("long")
@@ -42,7 +32,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame):
         self.table, self.size = materialize_with(table, size_in_bytes(table))
-        self.is_small = self.size <= setting(table, BROADCAST_BYTES)
+        self.is_small = self.size <= setting(table.sparkSession, BROADCAST_BYTES)
 
     def join(
         self, rows: DataFrame, keys: Sequence[str], how: str = "left", **renamed: str
@@ -77,7 +67,7 @@ def salted_join(
         slices = F.lit(shuffle_partitions(rows.sparkSession))
         rows, table = (side.withColumn("_slices", slices) for side in (rows, table))
     else:
-        rows, table = _count_slices(rows, table, keys, setting(rows, SLICE_ROWS))
+        rows, table = _count_slices(rows, table, keys, setting(rows.sparkSession, SLICE_ROWS))
     return _deal(rows).join(_copy(table), [*keys, "_slice"], how).drop("_slice")
 
 
@@ -87,7 +77,7 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     The work of such a key grows with the product of its sides, so slices are small, and the number
     of tasks is fixed rather than derived from the size of the input.
     """
-    slice_rows = min(_PAIRING_SLICE_ROWS, setting(left, SLICE_ROWS))
+    slice_rows = min(_PAIRING_SLICE_ROWS, setting(left.sparkSession, SLICE_ROWS))
     left, right = _count_slices(left, right, keys, slice_rows)
     on, tasks = [*keys, "_slice"], shuffle_partitions(left.sparkSession)
     left, right = _deal(left).repartition(tasks, *on), _copy(right).repartition(tasks, *on)

@@ -5,8 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from outlay.functions.columns import computed_once
 from outlay.functions.money import total, total_if
-from outlay.functions.periods import is_quarter, quarter_year
+from outlay.functions.periods import is_quarter, label_year, quarter_year
 from outlay.functions.text import blank_to_null, mentions
 from outlay.operators.views import filled, in_years, is_detail, payments
 from outlay.schema import ALLOWANCE_WORD, FRANKED_WORD, PERSONNEL, REPORT_YEARS, TOTAL, TRAVEL
@@ -25,6 +26,18 @@ def summed_totals() -> list:
     return [total("total").alias("total"), F.sum("transactions").alias("transactions")]
 
 
+def totals_by_label(rows: DataFrame, *keys: str) -> DataFrame:
+    """`totals_by` fiscal label and keys. The `year` is derived once per group, not once per row."""
+    year = computed_once(label_year("fiscal_year"))
+    return totals_by(rows, "fiscal_year", *keys).withColumn("year", year)
+
+
+def totals_by_year(rows: DataFrame, years: Iterable[int] | None, *keys: str) -> DataFrame:
+    """`totals_by` fiscal year and keys, for the given years or, with None, for any year."""
+    wanted = F.col("year").isNotNull() if years is None else in_years(years)
+    return totals_by_label(rows, *keys).where(wanted).groupBy("year", *keys).agg(*summed_totals())
+
+
 def summary(ledger: DataFrame) -> DataFrame:
     """One row of headline figures. An empty office counts as an office; an empty vendor doesn't."""
     axes = ["quarter", "organization", "vendor_name"]
@@ -47,20 +60,19 @@ def summary(ledger: DataFrame) -> DataFrame:
 
 def annual_spending(ledger: DataFrame, years: Iterable[int] = REPORT_YEARS) -> DataFrame:
     """Total and payment count per fiscal year, merging the labels of a year."""
-    return totals_by(payments(ledger).where(in_years(years)), "year")
+    return totals_by_year(payments(ledger), years)
 
 
 def year_labels(ledger: DataFrame, years: Iterable[int] = REPORT_YEARS) -> DataFrame:
     """Each fiscal label as written, with its year, whether that is reported, and its spending."""
     in_range = F.coalesce(in_years(years), F.lit(False)).alias("in_range")
-    labels = totals_by(payments(ledger), "fiscal_year", "year")
+    labels = totals_by_label(payments(ledger))
     return labels.select("fiscal_year", "year", in_range, "total", "transactions")
 
 
 def category_spending(ledger: DataFrame, years: Iterable[int] = REPORT_YEARS) -> DataFrame:
     """Total per fiscal year and category. Spellings of a category stay apart."""
-    rows = payments(ledger, "category").where(in_years(years))
-    return totals_by(rows, "year", "category").drop("transactions")
+    return totals_by_year(payments(ledger, "category"), years, "category").drop("transactions")
 
 
 def category_totals(ledger: DataFrame) -> DataFrame:
@@ -149,7 +161,7 @@ def rollup(ledger: DataFrame, years: Iterable[int] = REPORT_YEARS) -> DataFrame:
 
 def year_restatements(ledger: DataFrame, years: Iterable[int] = REPORT_YEARS) -> DataFrame:
     """What each filing quarter added to each fiscal year, and the year's total as known then."""
-    posted = totals_by(payments(ledger).where(in_years(years) & is_quarter()), "year", "quarter")
+    posted = totals_by_year(payments(ledger).where(is_quarter()), years, "quarter")
     so_far = Window.partitionBy("year").orderBy("quarter")
     return posted.select(
         "year",

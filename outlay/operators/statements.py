@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outlay.functions.columns import computed_once
 from outlay.functions.periods import legacy_quarter
 from outlay.functions.text import strip
 from outlay.operators.ordering import carry_forward
@@ -32,8 +33,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     across files, and a new office clears the category.
     """
     text = strip(F.regexp_replace("line_text", r"\.{3,}", ""))
-    # Exploding a one-element array keeps later filters from splitting the line over again.
-    split = lines.withColumn("cells", F.explode(F.array(F.split(text, " {2,}"))))
+    split = lines.withColumn("cells", computed_once(F.split(text, " {2,}")))
     first, count = F.col("cells")[0], F.size("cells")
     is_payment = count.isin(_SALARY_CELLS, len(PAYMENT_CELLS)) & _last_cell().rlike(_PRINTED_AMOUNT)
     kind = (

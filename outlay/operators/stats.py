@@ -1,63 +1,53 @@
 """The entries of the ledger's statistics document, as one flat table."""
 
-from functools import reduce
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.functions.money import total, total_if
-from outlay.functions.text import mentions
-from outlay.operators.ordering import top
+from outlay.functions.text import blank_to_null, mentions
 from outlay.operators.views import filled, is_detail
 from outlay.schema import ALLOWANCE_WORD
-from outlay.sources.scratch import materialize
 
+# The sections that are rankings, and how many entries each one shows.
+RANKING_LENGTHS = {"category": 20, "organization": 50, "vendor": 50, "member": 100}
 
-def stats_entries(
-    ledger: DataFrame,
-    categories: int = 20,
-    organizations: int = 50,
-    vendors: int = 50,
-    members: int = 100,
-) -> DataFrame:
+
+def stats_entries(ledger: DataFrame, lengths: Mapping[str, int] = RANKING_LENGTHS) -> DataFrame:
     """One row per entry: section, name, label, records, detail_records, total.
 
     The sections `overall` and `quarter` count rows of every type. `label`, `program` and the
-    rankings `category`, `organization`, `vendor` and `member` cover payments only.
+    rankings cover payments only.
     """
-    groups = materialize(_groups(ledger))
-    by_quarter = groups.where(F.col("quarter").isNotNull())
-    paid = groups.where(F.col("detail_records") > 0).withColumn("records", F.lit(None).cast("long"))
-
-    def named(section: str, column: str) -> DataFrame:
-        return _section(paid.where(F.col(column) != ""), section, name=F.col(column))
-
-    allowances = _section(
-        paid.where("is_allowance"), "member", name=F.col("organization"), label=F.col("fiscal_year")
+    counts_all_rows = F.col("section").isin("overall", "quarter")
+    # An empty ledger still has an overall entry.
+    nothing = ledger.sparkSession.sql("SELECT 'overall' AS section, '' AS name, '' AS label")
+    entries = (
+        _groups(ledger)
+        .select(F.inline(_entries_of_a_group()), "records", "detail_records", "total")
+        .where(F.col("name").isNotNull() & (counts_all_rows | (F.col("detail_records") > 0)))
+        .unionByName(nothing, allowMissingColumns=True)
+        .fillna(0, ["records", "detail_records"])
+        .groupBy("section", "name", "label")
+        .agg(
+            F.when(counts_all_rows, F.sum("records")).alias("records"),
+            F.sum("detail_records").alias("detail_records"),
+            total("total").alias("total"),
+        )
     )
-    sections = [
-        _section(by_quarter, "overall").fillna(0, ["records", "detail_records"]),
-        _section(by_quarter, "quarter", name=F.col("quarter")),
-        named("label", "fiscal_year"),
-        named("program", "program"),
-        top(named("category", "category"), categories, "total", "name"),
-        top(named("organization", "organization"), organizations, "total", "name"),
-        top(named("vendor", "vendor_name"), vendors, "total", "name"),
-        top(allowances, members, "total", "name", "label"),
-    ]
-    return reduce(DataFrame.unionByName, sections)
+    return _shorten_rankings(entries, lengths)
 
 
 def _groups(ledger: DataFrame) -> DataFrame:
     """The three breakdowns that all sections derive from, taken in one scan."""
     breakdowns = [
-        ["quarter", "program", "category"],
-        ["organization", "fiscal_year", "is_allowance"],
+        ["quarter", "category"],
+        ["organization", "fiscal_year", "program"],
         ["vendor_name"],
     ]
     return (
         filled(ledger)
-        .withColumn("is_allowance", mentions("program", ALLOWANCE_WORD))
         .groupingSets(breakdowns, *(key for keys in breakdowns for key in keys))
         .agg(
             F.count("*").alias("records"),
@@ -67,16 +57,38 @@ def _groups(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _section(groups: DataFrame, section: str, **keys: Column) -> DataFrame:
-    entries = groups.groupBy(*(column.alias(key) for key, column in keys.items())).agg(
-        F.sum("records").alias("records"),
-        F.sum("detail_records").alias("detail_records"),
-        total("total").alias("total"),
-    )
-    return entries.select(
-        F.lit(section).alias("section"),
-        *(key if key in keys else F.lit("").alias(key) for key in ("name", "label")),
-        "records",
-        "detail_records",
-        "total",
+def _entries_of_a_group() -> Column:
+    """An entry per section. Its name is null unless the group counts towards that section."""
+    names = {
+        "overall": F.when(F.col("quarter").isNotNull(), ""),
+        "quarter": F.col("quarter"),
+        "label": blank_to_null("fiscal_year"),
+        "program": blank_to_null("program"),
+        "category": blank_to_null("category"),
+        "organization": blank_to_null("organization"),
+        "vendor": blank_to_null("vendor_name"),
+        "member": F.when(mentions("program", ALLOWANCE_WORD), F.col("organization")),
+    }
+
+    def entry(section: str) -> Column:
+        label = F.col("fiscal_year") if section == "member" else F.lit("")
+        fields = {"section": F.lit(section), "name": names[section], "label": label}
+        return F.struct(*(value.alias(field) for field, value in fields.items()))
+
+    return F.array(*map(entry, names))
+
+
+def _shorten_rankings(entries: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
+    """Keep the head of each ranking. An entry of any other section is first in a list of its own.
+
+    The constant bound lets Spark cut each ranking before the shuffle as well as after it.
+    """
+    by_section = F.map_from_arrays(F.lit(list(lengths)), F.lit(list(lengths.values())))
+    length = F.try_element_at(by_section, "section")
+    ranking = Window.partitionBy("section", F.when(length.isNull(), F.col("name")))
+    place = F.row_number().over(ranking.orderBy(F.desc("total"), "name", "label"))
+    return (
+        entries.withColumn("place", place)
+        .where((F.col("place") <= max(lengths.values())) & (F.col("place") <= F.nvl(length, F.lit(1))))
+        .drop("place")
     )

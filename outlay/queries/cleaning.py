@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from outlay.layouts import LEGACY, OFFICIAL
 from outlay.operators import conform
 from outlay.schema import FIELDS
+from outlay.session import spread
 from outlay.sources.ledger_store import LedgerStore
 from outlay.sources.scratch import scratch_folder
 from outlay.sources.tables import read_table
@@ -15,17 +16,17 @@ from outlay.sources.tables import read_table
 
 def conform_official_12(spark: SparkSession, tables: str) -> DataFrame:
     """Ledger rows from 12-column filings, whose fiscal year stands in front of the office."""
-    return conform.conform_official(read_table(spark, tables, "official12_rows")).select(*FIELDS)
+    return conform.conform_official(_spread_rows(spark, tables, "official12")).select(*FIELDS)
 
 
 def conform_official_18(spark: SparkSession, tables: str) -> DataFrame:
     """Ledger rows from 18-column filings, which have year labels and codes."""
-    return conform.conform_official_18(read_table(spark, tables, "official18_rows")).select(*FIELDS)
+    return conform.conform_official_18(_spread_rows(spark, tables, "official18")).select(*FIELDS)
 
 
 def conform_legacy(spark: SparkSession, tables: str) -> DataFrame:
     """Ledger rows from legacy filings, with month-day dates completed."""
-    return conform.conform_legacy(read_table(spark, tables, "legacy_rows")).select(*FIELDS)
+    return conform.conform_legacy(_spread_rows(spark, tables, "legacy")).select(*FIELDS)
 
 
 def unify_feeds(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,3 +64,7 @@ def normalize_dates(spark: SparkSession, tables: str) -> DataFrame:
 def complete_legacy_dates(spark: SparkSession, tables: str) -> DataFrame:
     """Every legacy date cell as loaded, and the day recovered for it from a wordy year label."""
     return conform.legacy_date_outcomes(read_table(spark, tables, "legacy_rows"))
+
+
+def _spread_rows(spark: SparkSession, tables: str, layout: str) -> DataFrame:
+    return spread(read_table(spark, tables, f"{layout}_rows"))

@@ -5,7 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+# The library's own session settings: the largest table to broadcast, the most rows of one key to
+# give to a task, and the largest CSV file that one task reads whole.
+BROADCAST_BYTES = "spark.outlay.broadcastBytes"
+SLICE_ROWS = "spark.outlay.sliceRows"
+WHOLE_FILE_BYTES = "spark.outlay.wholeFileBytes"
+_DEFAULTS = {BROADCAST_BYTES: 64 << 20, SLICE_ROWS: 100_000, WHOLE_FILE_BYTES: 32 << 20}
 
 
 def get_session(app_name: str = "outlay", settings: dict[str, str] | None = None) -> SparkSession:
@@ -14,16 +21,37 @@ def get_session(app_name: str = "outlay", settings: dict[str, str] | None = None
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
+        # Recording the Python call site of every column expression triples the time to build a plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The JVM compiles no larger methods to machine code.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
+def setting(spark: SparkSession, name: str) -> int:
+    """The value of one of the library's own settings."""
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal a scan out to all cores before costly row-by-row work, if it has too few partitions.
+
+    A large table has enough partitions of its own and is left alone. A stream's batches count as
+    small.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() <= cores:
+        return scan.repartition(cores, *keys)
+    return scan
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that one's short stages fill the other's idle cores.
 

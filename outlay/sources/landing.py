@@ -1,10 +1,4 @@
-"""A landing folder of CSV filings, read byte for byte and in parallel.
-
-Quoted cells may hold line breaks, and Spark's multi-line CSV mode would give each file to a single
-task. Here files are read as splittable lines instead. Each line is summed up by where it ends,
-inside or outside quotes, for either way it could start. Those summaries compose, first per split
-and then per file, so every split learns how it starts without reading the splits before it.
-"""
+"""A landing folder of CSV filings, read byte for byte."""
 
 import re
 from collections.abc import Sequence
@@ -13,15 +7,15 @@ from fnmatch import fnmatchcase
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outlay.functions.cells import ends_in_quotes
+from outlay.functions.cells import split_records
 from outlay.layouts import Filings
-from outlay.operators.joins import join_lookup
-from outlay.operators.ordering import carry_forward
+from outlay.session import WHOLE_FILE_BYTES, setting
 from outlay.sources.files import Entry, Files
-from outlay.sources.scratch import materialize, scratch_folder
+from outlay.sources.large_csv import read_large_files
+from outlay.sources.scratch import materialize, materialize_as_table
 
 
 @dataclass(frozen=True)
@@ -52,23 +46,32 @@ def read_landing(spark: SparkSession, folder: str, *patterns: str) -> Filings:
 
 
 def read_parts(spark: SparkSession, parts: Sequence[Part]) -> Filings:
-    """Cut files into headers and records. Record ids depend on the files alone, not on splits."""
-    listing = _listing(spark, parts)
-    lines = _placed_lines(_physical_lines(spark, parts), listing)
-    stored = f"{scratch_folder(spark, 'landing')}/lines"
-    lines.write.parquet(stored)
-    records = _join_broken_lines(spark.read.schema(lines.schema).parquet(stored))
-
-    headers = (
-        records.where("is_header")
+    """Cut files into headers and records, once, and keep the result on shared storage.
+
+    A small file is cut by the task that reads it, with no shuffle. A large one is shared by many.
+    """
+    listing, limit = _listing(spark, parts), setting(spark, WHOLE_FILE_BYTES)
+    small = [_literal(part.file.path) for part in parts if part.file.size <= limit]
+    large = [_literal(part.file.path) for part in parts if part.file.size > limit]
+    cut = _read_small_files(spark, small, listing)
+    if large:
+        cut = cut.unionByName(read_large_files(spark, large, listing))
+    records = materialize_as_table(_without_line_ends(cut))
+
+    files = (
+        listing.unionByName(records.where("is_header"), allowMissingColumns=True)
         .groupBy("file_name")
-        .agg(F.min_by("record_bytes", "record_id").alias("header_bytes"))
-    )
-    files = listing.groupBy("file_name").agg(F.max("fetched_at").alias("fetched_at"))
-    return Filings(
-        materialize(files.join(headers, "file_name", "left")),
-        records.where(~F.col("is_header")).drop("is_header"),
+        .agg(
+            F.max("fetched_at").alias("fetched_at"),
+            F.min_by("record_bytes", "record_id").alias("header_bytes"),
+        )
     )
+    return Filings(materialize(files), records.where(~F.col("is_header")).drop("is_header"))
+
+
+def _literal(path: str) -> str:
+    """A path with the characters escaped that Spark would read as a pattern."""
+    return re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", path)
 
 
 def _listing(spark: SparkSession, parts: Sequence[Part]) -> DataFrame:
@@ -84,99 +87,29 @@ def _listing(spark: SparkSession, parts: Sequence[Part]) -> DataFrame:
     return spark.createDataFrame(pa.table(columns), schema)
 
 
-def _physical_lines(spark: SparkSession, parts: Sequence[Part]) -> DataFrame:
-    paths = [re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", part.file.path) for part in parts]
-    text = F.col("value")
-    return spark.read.text(paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("order"),
-        text,
-        ends_in_quotes(text, starts_in_quotes=False).alias("open_from_outside"),
-        ends_in_quotes(text, starts_in_quotes=True).alias("open_from_inside"),
-    )
-
-
-def _placed_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
-    """Each line with its id, and whether it starts or ends inside a quoted cell."""
-    in_split = Window.partitionBy("first_id").orderBy("order")
-    lines = join_lookup(lines, _splits(lines, listing), ["uri", "split"])
-    lines = _follow_quotes(lines, in_split, F.col("split_starts_open"))
-    number = F.row_number().over(in_split)
-    return lines.select(
-        (F.col("first_id") + number).alias("line_id"),
-        "file_name",
-        F.col("value").cast("binary"),
-        ((F.col("split") == 0) & (number == 1)).alias("is_header"),
-        "starts_open",
-        "ends_open",
-    )
-
-
-def _splits(lines: DataFrame, listing: DataFrame) -> DataFrame:
-    """One row per split of a file: the id before its first line and whether it starts in quotes."""
-    outside, inside, order = F.col("open_from_outside"), F.col("open_from_inside"), F.col("order")
-    summaries = lines.groupBy("uri", "split").agg(
-        F.count("*").alias("lines"),
-        F.max(F.when(outside & inside, order).otherwise(-1)).alias("last_opening"),
-        F.max(F.when(~outside & ~inside, order).otherwise(-1)).alias("last_closing"),
-        F.collect_list(F.when(outside & ~inside, order)).alias("flips"),
-    )
-    opening, closing = F.col("last_opening"), F.col("last_closing")
-    flipped = F.size(F.filter("flips", lambda at: at > F.greatest(opening, closing))) % 2 == 1
-    summaries = summaries.withColumns(
-        {
-            "open_from_outside": (opening > closing) != flipped,
-            "open_from_inside": (opening >= closing) != flipped,
-        }
-    )
-    in_file = Window.partitionBy("uri").orderBy("split")
-    lines_before = F.sum("lines").over(in_file) - F.col("lines")
-    unlisted = F.raise_error(F.concat(F.lit("Read a file that was not listed: "), "uri"))
+def _read_small_files(spark: SparkSession, paths: list[str], listing: DataFrame) -> DataFrame:
+    records = F.posexplode(split_records(F.col("value").cast("binary")))
+    files = spark.read.text(paths, wholetext=True).withColumn("uri", F.col("_metadata.file_path"))
+    # The listing was built in this process from the paths above, so it is small enough to send.
     return (
-        _follow_quotes(summaries, in_file, F.lit(False))
-        .join(listing, "uri", "left")
+        files.join(F.broadcast(listing), "uri", "left")
+        .select("file_name", "id_offset", records)
         .select(
-            "uri",
-            "split",
-            F.coalesce("file_name", unlisted).alias("file_name"),
-            (F.col("id_offset") + lines_before).alias("first_id"),
-            F.col("starts_open").alias("split_starts_open"),
+            (F.col("id_offset") + F.col("pos") + 1).alias("record_id"),
+            "file_name",
+            F.encode("col", "ISO-8859-1").alias("value"),
+            (F.col("pos") == 0).alias("is_header"),
         )
     )
 
 
-def _follow_quotes(pieces: DataFrame, in_order: WindowSpec, first_open: Column) -> DataFrame:
-    """Add `starts_open` and `ends_open` to consecutive lines or splits.
-
-    A piece keeps the state, flips it, or ends the same way however it starts. So the state is that
-    of the latest piece of the last kind, flipped as often as pieces have flipped it since.
-    """
-    outside, inside = F.col("open_from_outside"), F.col("open_from_inside")
-    so_far, flipped = in_order.rowsBetween(Window.unboundedPreceding, 0), F.col("flipped")
-    settled = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(so_far)
-    return (
-        pieces.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
-        .withColumn("ends_open", F.coalesce(settled, first_open) != flipped)
-        .withColumn("starts_open", F.coalesce(F.lag("ends_open").over(in_order), first_open))
-    )
-
-
-def _join_broken_lines(lines: DataFrame) -> DataFrame:
-    """Records from lines. Only the few lines of records that span several are shuffled."""
-    is_piece = F.col("starts_open") | F.col("ends_open")
-    lines = lines.withColumn("record_id", F.when(~F.col("starts_open"), F.col("line_id")))
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "value")))["value"]
-    joined = (
-        carry_forward(lines.where(is_piece), ["file_name"], "line_id", ["record_id"])
-        .groupBy("record_id", "file_name")
-        .agg(
-            F.array_join(in_order.cast("array<string>"), "\n").cast("binary").alias("value"),
-            F.bool_or("is_header").alias("is_header"),
-        )
-    )
-    records = lines.where(~is_piece).select(*joined.columns).unionByName(materialize(joined))
+def _without_line_ends(records: DataFrame) -> DataFrame:
     value = F.col("value")
     carriage_return = (F.substring(value, -1, 1) == F.lit(b"\r")).cast("int")
-    record_bytes = F.substring(value, 1, F.octet_length(value) - carriage_return)
-    return records.select("record_id", "file_name", record_bytes.alias("record_bytes"), "is_header")
+    unlisted = F.raise_error("Spark read a file under another path than it was listed with.")
+    return records.select(
+        "record_id",
+        F.coalesce("file_name", unlisted).alias("file_name"),
+        F.substring(value, 1, F.octet_length(value) - carriage_return).alias("record_bytes"),
+        "is_header",
+    )

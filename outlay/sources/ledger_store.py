@@ -45,9 +45,13 @@ class LedgerStore:
         self.rows_path = f"{folder}/rows"
         self.files = Files(spark)
 
+    def exists(self) -> bool:
+        """Whether anything was ever written here."""
+        return self.files.exists(self.rows_path)
+
     def read_typed(self) -> DataFrame:
         """The rows as stored; none if nothing was written yet."""
-        if not self.files.exists(self.rows_path):
+        if not self.exists():
             return self.spark.createDataFrame([], _SCHEMA).limit(0)
         stored = self.spark.read.schema(_SCHEMA).parquet(self.rows_path)
         # A partition folder cannot tell '' from null.

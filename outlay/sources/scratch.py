@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -34,8 +35,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_with(frame: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """Like `materialize`, and take a count or sum over the rows in the same pass."""
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: readers can skip parts, and Spark knows the true size."""
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_with(
+    frame: DataFrame, measure: Column, store: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, int]:
+    """Store a frame, and take a count or sum over its rows in the same pass."""
     observation = Observation()
-    stored = materialize(frame.observe(observation, measure.alias("measure")))
+    stored = store(frame.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"] or 0

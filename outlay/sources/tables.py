@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outlay.layouts import LEGACY, OFFICIAL, OFFICIAL_12_CELLS, Filings
 from outlay.schema import LEDGER_SCHEMA
+from outlay.sources.ledger_store import LedgerStore
 
 
 def _raw_rows(cells) -> str:
@@ -29,7 +30,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger table."""
+    """The ledger: the rows of a stored ledger if `folder` is one, else its `spending_ledger`."""
+    store = LedgerStore(spark, folder)
+    if store.exists():
+        return store.read()
     return read_table(spark, folder, "spending_ledger")
 
 

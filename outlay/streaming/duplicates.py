@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outlay.operators.audit import PAYMENT_KEY, vouchered_charges
-from outlay.operators.joins import SLICE_ROWS, setting
 from outlay.schema import MONEY
-from outlay.session import session_settings, shuffle_partitions
+from outlay.session import SLICE_ROWS, session_settings, setting, shuffle_partitions
 from outlay.sources.files import Files
 from outlay.streaming.running import start
 
@@ -52,7 +51,7 @@ def raise_alerts(repeated: DataFrame, batch_id: int, folder: str) -> None:
     raised = earlier.groupBy(*PAYMENT_KEY).agg(F.max("copy_no").alias("raised"))
     due = repeated.join(raised, list(PAYMENT_KEY), "left").fillna(1, ["raised"])
     # A payment may repeat millions of times, so its alerts are cut into runs for separate tasks.
-    step, first = setting(repeated, SLICE_ROWS), F.col("first")
+    step, first = setting(spark, SLICE_ROWS), F.col("first")
     alerts = (
         due.withColumn("first", F.explode(F.sequence(F.col("raised") + 1, "copies", F.lit(step))))
         .repartition(shuffle_partitions(spark), *PAYMENT_KEY, first)

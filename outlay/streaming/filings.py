@@ -17,7 +17,7 @@ def ingest_filings(
     Both go through Spark's file sink, whose log makes each record appear exactly once across
     restarts. That log owns the ledger, which therefore must not hold rows from batch loads.
     """
-    if not store.is_streamed() and store.files.exists(store.rows_path):
+    if store.exists() and not store.is_streamed():
         raise RuntimeError(f"{store.folder} holds batch loads, which a stream's log would hide.")
     screened = screen(filings.named(OFFICIAL.owns_file()), OFFICIAL)
     rows = typed(ledger_rows(screened, OFFICIAL).withColumn("id", F.col("record_id")))

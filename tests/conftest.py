@@ -5,8 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from outlay.operators.joins import BROADCAST_BYTES, SLICE_ROWS
-from outlay.session import get_session, session_settings
+from outlay.session import (
+    BROADCAST_BYTES,
+    SLICE_ROWS,
+    WHOLE_FILE_BYTES,
+    get_session,
+    session_settings,
+)
 from tests.awkward import write_awkward_tables
 
 
@@ -38,7 +43,12 @@ def awkward_tables(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(spark):
     """Take the paths meant for large data: nothing measured is broadcast, and keys are hot early."""
-    settings = {BROADCAST_BYTES: -1, SLICE_ROWS: 3, "spark.sql.autoBroadcastJoinThreshold": -1}
+    settings = {
+        BROADCAST_BYTES: -1,
+        SLICE_ROWS: 3,
+        WHOLE_FILE_BYTES: 10,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
     with session_settings(spark, settings):
         yield
 

@@ -11,7 +11,7 @@ from outlay.layouts import LEGACY, OFFICIAL
 from outlay.operators.filings import read_cells
 from outlay.plans.screening import screen_official_records
 from outlay.queries import filings
-from outlay.session import session_settings
+from outlay.session import WHOLE_FILE_BYTES, session_settings
 from outlay.sources.landing import read_landing
 from outlay.sources.tables import read_archive
 from tests import row_by_row as rules
@@ -47,14 +47,18 @@ def test_any_text_is_cut_into_the_records_that_a_sequential_reader_finds(spark,
     text = "HEADER\n" + "".join(random.Random(seed).choices(pieces, [20] * 9 + [1], k=1200)) + "z"
     (tmp_path / "noise.csv").write_text(text)
     whole = read_landing(spark, str(tmp_path))
-    with session_settings(spark, TINY_SPLITS):
-        split = read_landing(spark, str(tmp_path))
+    with session_settings(spark, {WHOLE_FILE_BYTES: 0}):
+        one_split = read_landing(spark, str(tmp_path))
+        with session_settings(spark, TINY_SPLITS):
+            split = read_landing(spark, str(tmp_path))
     expected = list(csv.reader(io.StringIO(text)))[1:]
     assert [rules.csv_cells(record) for record in records_in_order(split)] == expected
-    assert tuples(split.records) == tuples(whole.records)
+    assert records_in_order(split) == records_in_order(whole)
+    assert tuples(split.records) == tuples(one_split.records)
 
 
-def test_landing_folder_with_empty_files_part_folders_and_strays(spark, tmp_path):
+@pytest.mark.parametrize("limit", [0, 7, 1000])
+def test_landing_folder_with_empty_files_part_folders_and_strays(spark, tmp_path, limit):
     (tmp_path / "big.csv").mkdir()
     contents = {
         "big.csv/part-0": b"A,B\n1,2\n",
@@ -66,7 +70,8 @@ def test_landing_folder_with_empty_files_part_folders_and_strays(spark, tmp_path
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    landed = read_landing(spark, str(tmp_path))
+    with session_settings(spark, {WHOLE_FILE_BYTES: limit}):
+        landed = read_landing(spark, str(tmp_path))
     assert tuples(landed.files, "file_name", "header_bytes") == [
         ("big.csv", b"A,B"),
         ("empty.csv", None),

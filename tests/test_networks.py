@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -104,12 +104,13 @@ def test_merged_top_vendors(spark, tables):
 
 
 def test_components_of_a_long_chain_a_star_and_no_edges(spark):
-    edges = [(n, n + 1) for n in range(999)] + [(5000, leaf) for leaf in range(4500, 5500)]
+    chain, star = range(50_000), range(-1000, -10)
+    edges = [*pairwise(chain), *((-500, leaf) for leaf in star)]
     labels = connected_components(frame(spark, edges, "a int, b int"))
     groups = defaultdict(list)
     for node, component in tuples(labels):
         groups[component].append(node)
-    assert sorted(groups.values()) == [list(range(1000)), list(range(4500, 5500))]
+    assert sorted(groups.values()) == [list(star), list(chain)]
     assert connected_components(frame(spark, [(1, 1)], "a int, b int")).count() == 0
 
 
