@@ -4,11 +4,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from outlay import queries
-from outlay.layouts import LEGACY, OFFICIAL, Filings
+from outlay.layouts import LEGACY, OFFICIAL
 from outlay.plans import loads, publish, statements
 from outlay.plans.cube import StoredCube
 from outlay.plans.rebuild import rebuild_all
@@ -122,9 +123,9 @@ def query(spark: SparkSession, name: str, tables: str, output: str | None = None
 
 def stream_filings(spark: SparkSession, tables: str, ledger: str, every: str | None = None) -> None:
     """Load archived official records into a ledger as they arrive."""
-    files, records = read_table(spark, tables, "filings"), stream_table(spark, tables, "filing_records")
-    for stream in ingest_filings(Filings(files, records), LedgerStore(spark, ledger), every):
-        stream.awaitTermination()
+    records = stream_table(spark, tables, "filing_records")
+    list_files = partial(read_table, spark, tables, "filings")
+    ingest_filings(records, list_files, LedgerStore(spark, ledger), every).awaitTermination()
 
 
 def stream_categories(

@@ -53,8 +53,10 @@ def score_payments(ledger: DataFrame) -> DataFrame:
     )
     tables = (moments.where(F.col("kind") == f"{kind}_group").drop("kind") for kind in _GROUPS)
     lookups = concurrently(ledger.sparkSession, *(partial(Lookup, table) for table in tables))
+    scanned = rows
     for kind, lookup in zip(_GROUPS, lookups):
-        rows = lookup.join(rows, [f"{kind}_group"], group=f"{kind}_group", sums=f"{kind}_sums")
+        lookup = lookup.renamed(group=f"{kind}_group", sums=f"{kind}_sums")
+        rows = lookup.join(rows, [f"{kind}_group"], keys_from=scanned)
 
     mean, variance = _baseline("category", size, F.lit(1.0), prior_payments=1)
     rows = rows.withColumns({"usual": mean, "usual_variance": variance})

@@ -21,8 +21,9 @@ def backfill_codes(ledger: DataFrame) -> DataFrame:
         lambda: _known_codes(ledger, "organization", "organization_code"),
         lambda: _known_codes(ledger, "vendor_name", "vendor_id"),
     )
-    rows = _fill(ledger, offices, "organization", "organization_code", "organization_status")
-    rows = _fill(rows, vendors, "vendor_name", "vendor_id", "vendor_status")
+    rows = _fill(offices.join(ledger, ["organization"]), "organization_code", "organization_status")
+    rows = vendors.join(rows, ["vendor_name"], keys_from=ledger)
+    rows = _fill(rows, "vendor_id", "vendor_status")
     return rows.select(*dict.fromkeys([*ledger.columns, "organization_status", "vendor_status"]))
 
 
@@ -55,7 +56,7 @@ def _known_codes(ledger: DataFrame, name: str, code: str) -> Lookup:
     return Lookup(pairs.groupBy(name).agg(F.count("*").alias("_codes"), F.min(code).alias("_code")))
 
 
-def _fill(rows: DataFrame, known: Lookup, name: str, code: str, status: str) -> DataFrame:
+def _fill(joined: DataFrame, code: str, status: str) -> DataFrame:
     given, certain = F.col(code) != "", F.col("_codes") == 1
     outcome = (
         F.when(given, "given")
@@ -64,5 +65,4 @@ def _fill(rows: DataFrame, known: Lookup, name: str, code: str, status: str) ->
         .otherwise("unknown")
     )
     value = F.when(given, F.col(code)).when(certain, F.col("_code")).otherwise("")
-    joined = known.join(rows, [name])
     return joined.withColumns({status: outcome, code: value}).drop("_codes", "_code")

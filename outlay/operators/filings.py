@@ -66,7 +66,10 @@ def with_headers(files: DataFrame) -> DataFrame:
 
 
 def detect_layouts(files: DataFrame) -> DataFrame:
-    """Each official filing's columns and layout, and how many files share those columns."""
+    """Each official filing's columns and layout, and how many files share those columns.
+
+    The window is over the file listing, which has one row per file however large the files are.
+    """
     return (
         with_headers(files.where(OFFICIAL.owns_file()))
         .withColumn("column_names", F.array_remove("names", ""))
@@ -140,6 +143,12 @@ def left_out(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
+def unlisted(filings: Filings) -> DataFrame:
+    """The records whose file, and so whose header, is unknown, in the form of `left_out`."""
+    strays = join_lookup(filings.records, filings.files.select("file_name"), ["file_name"], "anti")
+    return left_out(strays.selectExpr("*", "'unlisted_file' AS reason", "int(NULL) AS cell_count"))
+
+
 def ledger_rows(screened: DataFrame, feed: Feed) -> DataFrame:
     """The screened records that are loaded, as ledger rows that keep their `record_id`."""
     cells = screened.where(F.col("reason").isNull()).withColumnRenamed("file_name", "source_file")

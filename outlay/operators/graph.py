@@ -23,15 +23,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining:
         merge = Lookup(_first_neighbours(edges, step=len(merges)))
         merges.append(merge)
-        moved = merge.join(edges, ["a"], node="a", target="new_a")
-        moved = merge.join(moved, ["b"], node="b", target="new_b")
+        moved = merge.renamed(node="a", target="new_a").join(edges, ["a"])
+        moved = merge.renamed(node="b", target="new_b").join(moved, ["b"], keys_from=edges)
         edges, remaining = _stored_without_loops(moved.selectExpr("new_a AS a", "new_b AS b"))
 
     if not merges:
         return edges.toDF("node", "component")
     labels = merges[0].table.withColumnRenamed("target", "component")
     for merge in merges[1:]:
-        labels = merge.join(labels, ["component"], node="component")
+        labels = merge.renamed(node="component").join(labels, ["component"])
         labels = labels.select("node", F.coalesce("target", "component").alias("component"))
         if not merge.is_small:
             labels = materialize(labels)
@@ -112,6 +112,6 @@ def _links(edges: DataFrame, nodes: Lookup) -> DataFrame:
             (F.col("weight") / source["strength"]).alias("share"),
         )
 
-    known = nodes.join(edges, ["a"], node="a", facts="a_facts")
-    known = nodes.join(known, ["b"], node="b", facts="b_facts")
+    known = nodes.renamed(node="a", facts="a_facts").join(edges, ["a"])
+    known = nodes.renamed(node="b", facts="b_facts").join(known, ["b"], keys_from=edges)
     return known.select(F.inline(F.array(link("a_facts", "b_facts"), link("b_facts", "a_facts"))))

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,17 +35,23 @@ class Lookup:
         self.table, self.size = materialize_with(table, size_in_bytes(table))
         self.is_small = self.size <= setting(table.sparkSession, BROADCAST_BYTES)
 
+    def renamed(self, **names: str) -> "Lookup":
+        """The same table with other column names, as in `node="source"`."""
+        other = copy(self)
+        other.table = self.table.withColumnsRenamed(names)
+        return other
+
     def join(
-        self, rows: DataFrame, keys: Sequence[str], how: str = "left", **renamed: str
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        how: str = "left",
+        keys_from: DataFrame | None = None,
     ) -> DataFrame:
-        """Attach the table to `rows`: by broadcast if it is small, else by a salted shuffle.
-
-        Keyword arguments rename columns of the table for this join, as in `node="source"`.
-        """
-        table = self.table.withColumnsRenamed(renamed)
+        """Attach the table to `rows`: by broadcast if it is small, else by `salted_join`."""
         if self.is_small:
-            return rows.join(F.broadcast(table), list(keys), how)
-        return salted_join(rows, table, keys, how)
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        return salted_join(rows, self.table, keys, how, keys_from)
 
 
 def join_lookup(
@@ -55,20 +62,21 @@ def join_lookup(
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of `rows` over many tasks.
 
     Rows of a hot key are dealt into slices by a hash of their content, and the matching rows of
     `table` are copied to each slice. Nothing is random, so a retried task deals the same way.
+    Hot keys are found by counting `rows`, or `keys_from` if that has the same keys at less cost.
     """
-    if rows.isStreaming:
-        # A stream cannot be counted beforehand, so every key is treated as hot.
-        slices = F.lit(shuffle_partitions(rows.sparkSession))
-        rows, table = (side.withColumn("_slices", slices) for side in (rows, table))
-    else:
-        rows, table = _count_slices(rows, table, keys, setting(rows.sparkSession, SLICE_ROWS))
-    return _deal(rows).join(_copy(table), [*keys, "_slice"], how).drop("_slice")
+    hot = _hot_keys(keys_from or rows, keys, setting(rows.sparkSession, SLICE_ROWS))
+    joined = _deal(rows, keys, hot).join(_repeat(table, keys, hot), [*keys, "_slice"], how)
+    return joined.drop("_slice")
 
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,34 +85,38 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     The work of such a key grows with the product of its sides, so slices are small, and the number
     of tasks is fixed rather than derived from the size of the input.
     """
-    slice_rows = min(_PAIRING_SLICE_ROWS, setting(left.sparkSession, SLICE_ROWS))
-    left, right = _count_slices(left, right, keys, slice_rows)
-    on, tasks = [*keys, "_slice"], shuffle_partitions(left.sparkSession)
-    left, right = _deal(left).repartition(tasks, *on), _copy(right).repartition(tasks, *on)
+    spark = left.sparkSession
+    hot = _hot_keys(left, keys, min(_PAIRING_SLICE_ROWS, setting(spark, SLICE_ROWS)))
+    on, tasks = [*keys, "_slice"], shuffle_partitions(spark)
+    left = _deal(left, keys, hot).repartition(tasks, *on)
+    right = _repeat(right, keys, hot).repartition(tasks, *on)
     return left.join(right.hint("merge"), on).drop("_slice")
 
 
-def _count_slices(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], slice_rows: int
-) -> list[DataFrame]:
-    """Both sides with `_slices`, the number of slices that each row's key needs."""
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
+def _hot_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame | None:
+    """The keys that need several `_slices`; None if there are none."""
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / slice_rows).cast("int").alias("_slices"))
     hottest = sizes.where(F.col("_slices") > 1).orderBy(F.desc("_slices"), *keys).limit(_HOT_KEYS)
-    hot, hot_keys = materialize_with(hottest, F.count("*"))
-    if not hot_keys:
-        return [side.withColumn("_slices", F.lit(1)) for side in (rows, table)]
-    return [
-        side.join(F.broadcast(hot), list(keys), "left").fillna(1, ["_slices"])
-        for side in (rows, table)
-    ]
+    hot, found = materialize_with(hottest, F.count("*"))
+    return hot if found else None
+
 
+def _deal(rows: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
+    chosen = F.pmod(F.xxhash64(*rows.columns), F.col("_slices")).cast("int")
+    return _with_slice(rows, keys, hot, F.when(F.col("_slices") > 1, chosen).otherwise(0))
 
-def _deal(rows: DataFrame) -> DataFrame:
-    chosen = F.pmod(F.xxhash64(*rows.columns), F.col("_slices"))
-    chosen = F.when(F.col("_slices") > 1, chosen).otherwise(0)
-    return rows.withColumn("_slice", chosen.cast("int")).drop("_slices")
 
+def _repeat(table: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
+    return _with_slice(table, keys, hot, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
 
-def _copy(table: DataFrame) -> DataFrame:
-    every_slice = F.sequence(F.lit(0), F.col("_slices").cast("int") - 1)
-    return table.withColumn("_slice", F.explode(every_slice)).drop("_slices")
+
+def _with_slice(
+    rows: DataFrame, keys: Sequence[str], hot: DataFrame | None, number: Column
+) -> DataFrame:
+    if hot is None:
+        return rows.withColumn("_slice", F.lit(0))
+    # Null keys match nothing, but an outer join still shuffles their rows, so null can be hot too.
+    hot = hot.toDF(*(f"_hot_{key}" for key in keys), "_slices")
+    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
+    counted = rows.join(F.broadcast(hot), same_key, "left").fillna(1, ["_slices"])
+    return counted.withColumn("_slice", number).drop(*hot.columns)

@@ -20,6 +20,7 @@ from outlay.sources.landing import Part, list_landing, read_parts
 log = logging.getLogger(__name__)
 
 OK = "OK"
+NO_PAYMENTS = "FAILED: no payments"
 # The legacy layout, and a last column that leads back to the printed line. Loads ignore it.
 _DETAIL_HEADERS = LEGACY.headers | {"line_id": "LINE ID"}
 _SUMMARY_HEADERS = {
@@ -51,7 +52,7 @@ def convert_statements(lines: DataFrame, folder: str) -> dict[str, str]:
             log.exception("Statement %s could not be converted", batch[0])
             status[batch[0]] = f"FAILED: {str(error).strip().splitlines()[0]}"
         else:
-            status.update({q: OK if q in with_payments else "FAILED: no payments" for q in batch})
+            status.update({q: OK if q in with_payments else NO_PAYMENTS for q in batch})
         files.write_state(status_path, dict(sorted(status.items())))
 
     if pending := [name for name in quarters if status.get(name) != OK]:

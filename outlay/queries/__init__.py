@@ -14,17 +14,22 @@ from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame
 
+_SQL = files(__package__) / "sql"
 
-def reference_sql(query: str) -> str:
+
+def sql_twin(query: str) -> str:
     """The SQL twin of a query as one statement, over views named after the input tables."""
-    folder = files(__package__) / "sql"
-    shared, own = ((folder / f"{name}.sql").read_text() for name in ("shared_views", query))
-    return f"{shared}\nSELECT * FROM (\n{own})"
+    return with_shared_views((_SQL / f"{query}.sql").read_text())
+
+
+def with_shared_views(select: str) -> str:
+    """A statement that runs `select` with the views that all SQL twins share."""
+    return f"{(_SQL / 'shared_views.sql').read_text()}SELECT * FROM (\n{select})"
 
 
 def queries_with_sql() -> list[str]:
     """The names of the queries that have a SQL twin."""
-    names = (entry.name.removesuffix(".sql") for entry in (files(__package__) / "sql").iterdir())
+    names = (entry.name.removesuffix(".sql") for entry in _SQL.iterdir())
     return sorted(name for name in names if name != "shared_views")
 
 

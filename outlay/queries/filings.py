@@ -36,7 +36,9 @@ def diff_revised_filings(spark: SparkSession, tables: str) -> DataFrame:
 def parse_statement_text(spark: SparkSession, tables: str) -> DataFrame:
     """The payments in the text of printed statements, as converted to legacy filings."""
     folder = scratch_folder(spark, "statements")
-    statements.convert_statements(read_table(spark, tables, "statement_lines"), folder)
+    status = statements.convert_statements(read_table(spark, tables, "statement_lines"), folder)
+    if errors := set(status.values()) - {statements.OK, statements.NO_PAYMENTS}:
+        raise RuntimeError(f"The result would lack the quarters that failed: {sorted(errors)}")
     return statements.read_detail(spark, folder)
 
 

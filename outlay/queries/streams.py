@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outlay.layouts import Filings
 from outlay.operators.spending import control_totals
 from outlay.sources.ledger_store import LedgerStore
 from outlay.sources.scratch import scratch_folder
@@ -13,11 +12,9 @@ from outlay.streaming.filings import ingest_filings
 
 def stream_ingest_filings(spark: SparkSession, tables: str) -> DataFrame:
     """What each official filing added to a ledger that is loaded as records arrive."""
-    files = read_table(spark, tables, "filings")
     records = stream_table(spark, tables, "filing_records")
     store = LedgerStore(spark, scratch_folder(spark, "ledger"))
-    for stream in ingest_filings(Filings(files, records), store):
-        stream.awaitTermination()
+    ingest_filings(records, lambda: read_table(spark, tables, "filings"), store).awaitTermination()
     ledger = store.read().withColumnRenamed("source_file", "file_name")
     return control_totals(ledger, "file_name").drop("detail_records")
 

@@ -47,6 +47,13 @@ class Files:
         system.deleteOnExit(target)
         return path
 
+    def move(self, source: str, destination: str) -> None:
+        """Give a file or folder a new path that is not in use yet."""
+        system, target = self._locate(destination)
+        system.mkdirs(target.getParent())
+        if system.exists(target) or not system.rename(self._path_class(source), target):
+            raise OSError(f"Could not move {source} to {destination}")
+
     def entries(self, folder: str) -> list[Entry]:
         """What a folder holds, by name, leaving out what Spark treats as hidden."""
         system, target = self._locate(folder)

@@ -36,7 +36,7 @@ class LedgerStore:
     """A ledger folder. One job may write to it at a time.
 
     Replacing Parquet folders is not atomic: a reader can see a feed or quarter missing while it is
-    written, and a job that stopped has to be run again.
+    written, and a job that stopped has to be run again before any other.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -63,6 +63,8 @@ class LedgerStore:
 
     def partitions(self) -> list[Row]:
         """One row per partition that holds anything: feed, quarter, records, low_id, high_id."""
+        if not self.exists():
+            return []
         sizes = [
             F.count("*").alias("records"),
             F.min("id").alias("low_id"),
@@ -92,12 +94,16 @@ class LedgerStore:
             path = f"{self.rows_path}/feed={feed}/quarter={quarter}"
             self._overwrite(rows.drop(*PARTITION_COLUMNS).limit(0), path, "static")
 
-    def is_streamed(self) -> bool:
-        """Whether a stream writes this ledger. Readers then see only the files in its log."""
-        return self.files.exists(f"{self.rows_path}/_spark_metadata")
+    def stage(self, ledger: DataFrame) -> None:
+        """Write rows aside, where readers do not see them until `append_staged`."""
+        self._overwrite(typed(ledger), f"{self.folder}/staged", "static", *PARTITION_COLUMNS)
+
+    def append_staged(self) -> None:
+        """Move the staged files into their partitions. A second call moves only what is left."""
+        for file in self.files.walk(f"{self.folder}/staged"):
+            _, *place = file.path.rsplit("/", len(PARTITION_COLUMNS) + 1)
+            self.files.move(file.path, "/".join([self.rows_path, *place]))
 
     def _overwrite(self, rows: DataFrame, path: str, mode: str, *partition_by: str) -> None:
-        if self.is_streamed():
-            raise RuntimeError(f"{self.folder} is written by a stream; batch loads would be lost.")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.partitionBy(*partition_by).parquet(path)

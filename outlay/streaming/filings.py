@@ -1,29 +1,60 @@
 """Loading official records into a ledger as they arrive."""
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outlay.layouts import OFFICIAL, Filings
-from outlay.operators.filings import ledger_rows, left_out, screen
-from outlay.sources.ledger_store import PARTITION_COLUMNS, LedgerStore, typed
+from outlay.operators.filings import ledger_rows, left_out, screen, unlisted
+from outlay.session import concurrently
+from outlay.sources.ledger_store import LedgerStore
 from outlay.streaming.running import start
 
 
 def ingest_filings(
-    filings: Filings, store: LedgerStore, every: str | None = None
-) -> list[StreamingQuery]:
-    """Append a stream of records to the ledger, and what a load leaves out to its quarantine.
+    records: DataFrame,
+    list_files: Callable[[], DataFrame],
+    store: LedgerStore,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append a stream of raw records to a ledger, each exactly once across restarts.
+
+    `list_files` is called for every batch, so that the headers of newly landed files are known.
+    What cannot be loaded goes to `<ledger>/quarantine/stream`.
+    """
+    writer = records.where(OFFICIAL.owns_file()).writeStream.foreachBatch(_Appender(list_files, store))
+    return start(writer, f"{store.folder}/stream/checkpoint", every)
+
 
-    Both go through Spark's file sink, whose log makes each record appear exactly once across
-    restarts. That log owns the ledger, which therefore must not hold rows from batch loads.
+class _Appender:
+    """Writes a batch aside, notes that in a journal, and then moves its files into the ledger.
+
+    A replayed batch that is in the journal is not written again; it only moves what is left.
     """
-    if store.exists() and not store.is_streamed():
-        raise RuntimeError(f"{store.folder} holds batch loads, which a stream's log would hide.")
-    screened = screen(filings.named(OFFICIAL.owns_file()), OFFICIAL)
-    rows = typed(ledger_rows(screened, OFFICIAL).withColumn("id", F.col("record_id")))
-    to_ledger = rows.writeStream.partitionBy(*PARTITION_COLUMNS).option("path", store.rows_path)
-    to_quarantine = left_out(screened).writeStream.option("path", f"{store.folder}/quarantine/stream")
-    return [
-        start(writer.format("parquet"), f"{store.folder}/checkpoints/{name}", every)
-        for name, writer in (("rows", to_ledger), ("quarantine", to_quarantine))
-    ]
+
+    def __init__(self, list_files: Callable[[], DataFrame], store: LedgerStore):
+        self._list_files = list_files
+        self._store = store
+        self._journal = f"{store.folder}/stream/journal.json"
+        self._highest_stored_id = max([0, *(partition.high_id for partition in store.partitions())])
+
+    def __call__(self, records: DataFrame, batch_id: int) -> None:
+        journal = self._store.files.read_state(self._journal, {"batch": None, "highest_id": 0})
+        if journal["batch"] != batch_id:
+            next_id = max(journal["highest_id"], self._highest_stored_id) + 1
+            highest = self._stage(Filings(self._list_files(), records), batch_id, next_id)
+            self._store.files.write_state(self._journal, {"batch": batch_id, "highest_id": highest})
+        self._store.append_staged()
+
+    def _stage(self, filings: Filings, batch_id: int, next_id: int) -> int:
+        """Write the batch's rows and its quarantine; return the highest id that it may have used."""
+        spark = filings.records.sparkSession
+        span = filings.records.agg(F.min("record_id"), F.max("record_id")).fillna(0)
+        screened, (first, last) = concurrently(spark, lambda: screen(filings, OFFICIAL), span.first)
+        rows = ledger_rows(screened, OFFICIAL).withColumn("id", F.col("record_id") - first + next_id)
+        rejects = left_out(screened).unionByName(unlisted(filings)).write.mode("overwrite")
+        quarantine = f"{self._store.folder}/quarantine/stream/batch={batch_id}"
+        concurrently(spark, lambda: self._store.stage(rows), lambda: rejects.parquet(quarantine))
+        return next_id + last - first

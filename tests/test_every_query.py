@@ -85,8 +85,9 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, how):
-    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 1000, 1)) AS key")
+@pytest.mark.parametrize("hot", ["0", "NULL"])
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, how, hot):
+    rows = spark.range(30_000).selectExpr("id", f"if(id % 3 = 0, {hot}, id % 1000) AS key")
     table = spark.range(1800).selectExpr("id % 900 AS key", "id AS value")
     with session_settings(spark, PLAIN_SHUFFLES | {SLICE_ROWS: 100}):
         joined = salted_join(rows, table, ["key"], how)

@@ -1,14 +1,16 @@
 """Streams and the stored cube: many batches, restarts, replays and stops half-way."""
 
 from collections import defaultdict
+from functools import partial
 
 import pytest
 
-from outlay.layouts import OFFICIAL, Filings
+from outlay.layouts import OFFICIAL
 from outlay.operators.offices import office_cube
 from outlay.plans.cube import StoredCube
-from outlay.queries import reference_sql, streams
+from outlay.queries import sql_twin, streams
 from outlay.schema import FIELDS
+from outlay.sources.files import Files
 from outlay.sources.ledger_store import LedgerStore
 from outlay.sources.merged_table import MergedTable
 from outlay.sources.tables import read_ledger, read_table, stream_table
@@ -81,7 +83,7 @@ def test_running_totals_survive_restarts_and_replays(
             patch.setattr(totals.RunningTable, "add", stopping_after(totals.RunningTable.add))
             start(arriving, folder).awaitTermination()
         start(arriving, folder).awaitTermination()
-    expected = run_sql(awkward_tables, reference_sql(twin)).to_pylist()
+    expected = run_sql(awkward_tables, sql_twin(twin)).to_pylist()
     assert_same_rows(rows_of(table.read(spark, folder)), expected)
 
 
@@ -94,7 +96,7 @@ def test_duplicate_alerts_survive_restarts_and_replays(spark, awkward_tables, tm
         duplicates.alert_on_duplicates(arriving, folder).awaitTermination()
     alerts = rows_of(duplicates.read_alerts(spark, folder))
     assert {alert.pop("batch") for alert in alerts} == {0, 1, 2}
-    expected = run_sql(awkward_tables, reference_sql("stream_duplicate_alerts")).to_pylist()
+    expected = run_sql(awkward_tables, sql_twin("stream_duplicate_alerts")).to_pylist()
     assert_same_rows(alerts, expected)
 
 
@@ -115,19 +117,48 @@ def test_streamed_filings_query(spark, tables):
     assert tuples(streams.stream_ingest_filings(spark, tables)) == expected
 
 
-def test_streamed_records_are_loaded_once(spark, awkward_tables, as_if_large, tmp_path):
-    files = read_table(spark, awkward_tables, "filings")
+def test_streamed_records_join_a_ledger_once(spark, awkward_tables, tmp_path, monkeypatch):
     store = LedgerStore(spark, str(tmp_path / "ledger"))
-    for arriving in deliveries(spark, awkward_tables, "filing_records", tmp_path):
-        for stream in ingest_filings(Filings(files, arriving), store):
-            stream.awaitTermination()
-    loaded = rows_of(store.read().select("id", "source_file", *FIELDS))
-    assert len({row.pop("id") for row in loaded}) == len(loaded)
-    assert_same_rows(loaded, rules.loaded_rows(awkward_tables, OFFICIAL))
-    quarantine = spark.read.parquet(f"{store.folder}/quarantine/stream")
-    assert quarantine.count() + len(loaded) == len(rules.screened(awkward_tables, OFFICIAL))
-    with pytest.raises(RuntimeError, match="written by a stream"):
-        store.replace_all(ledger_of(spark, {}))
+    store.replace_all(read_ledger(spark, awkward_tables))
+    list_files = partial(read_table, spark, awkward_tables, "filings")
+    # One run stops before the batch is in the journal, the other after moving its first file.
+    stops = [(LedgerStore, "stage"), (Files, "move")]
+    for arriving, stop in zip(deliveries(spark, awkward_tables, "filing_records", tmp_path), stops):
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+            patch.setattr(*stop, stopping_after(getattr(*stop)))
+            ingest_filings(arriving, list_files, store).awaitTermination()
+        ingest_filings(arriving, list_files, store).awaitTermination()
+
+    stored = rows_of(store.read().select("id", "source_file", *FIELDS))
+    assert len({row.pop("id") for row in stored}) == len(stored)
+    loaded = rules.loaded_rows(awkward_tables, OFFICIAL)
+    assert_same_rows(stored, rules.imported_rows(awkward_tables) + loaded)
+    reasons = [record["reason"] for record in rules.screened(awkward_tables, OFFICIAL)]
+    quarantine = tuples(spark.read.parquet(f"{store.folder}/quarantine/stream"), "reason")
+    assert quarantine == sorted((reason,) for reason in [*reasons, "unlisted_file"] if reason)
+
+
+def test_a_running_stream_learns_the_headers_of_new_files(spark, tmp_path):
+    def land(number: int) -> None:
+        file = {"file_name": f"2020Q{number}_detail.csv", "header_bytes": b"AMOUNT"}
+        write_rows(tmp_path / f"filings.parquet/{number}.parquet", "filings", [file])
+        record = file | {"record_id": number, "record_bytes": b"5"}
+        draft = tmp_path / "filing_records.parquet/.draft"
+        write_rows(draft, "filing_records", [record])
+        draft.rename(draft.with_name(f"{number}.parquet"))
+
+    land(1)
+    store = LedgerStore(spark, str(tmp_path / "ledger"))
+    records = stream_table(spark, str(tmp_path), "filing_records")
+    list_files = partial(read_table, spark, str(tmp_path), "filings")
+    stream = ingest_filings(records, list_files, store, every="100 milliseconds")
+    try:
+        stream.processAllAvailable()
+        land(2)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert tuples(store.read(), "quarter", "amount") == [("2020Q1", 5), ("2020Q2", 5)]
 
 
 def test_cube_takes_each_quarter_once_even_after_a_stop(spark, awkward_tables, tmp_path, monkeypatch):

@@ -16,15 +16,14 @@ from outlay.models.peer_groups import cluster_offices
 from outlay.operators.identities import resolve_staff
 from outlay.operators.sketches import amount_quantiles
 from outlay.operators.views import payments
-from outlay.queries import audit, offices, reference_sql, spending, staff, vendors
+from outlay.queries import audit, offices, spending, staff, vendors, with_shared_views
 from outlay.sources.tables import read_ledger, read_table
 from tests.helpers import ledger_of, read_json, rows_of, run_sql, table_rows, tuples
 
 
 def select(tables: str, sql: str) -> list[tuple]:
     """Run SQL that may use the views shared by the SQL twins."""
-    shared = reference_sql("annual_spending").rpartition("SELECT * FROM (\nSELECT year")[0]
-    return [tuple(row.values()) for row in run_sql(tables, shared + sql).to_pylist()]
+    return [tuple(row.values()) for row in run_sql(tables, with_shared_views(sql)).to_pylist()]
 
 
 @pytest.mark.parametrize(
