@@ -69,7 +69,7 @@ def screen(spark: SparkSession, landing: str, output: str) -> None:
 def convert_statements(
     spark: SparkSession, tables: str, output: str, ledger: str | None = None
 ) -> None:
-    """Turn the text of printed statements into legacy filings, and load them if a ledger is given."""
+    """Turn printed statements into legacy filings, and load them if a ledger is given."""
     status = statements.convert_statements(read_table(spark, tables, "statement_lines"), output)
     for quarter, outcome in sorted(status.items()):
         print(quarter, outcome)
@@ -113,7 +113,7 @@ def refresh_cube(spark: SparkSession, ledger: str, output: str) -> None:
 
 
 def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:
-    """Run a ready-made query on input tables or a stored ledger; show it, or store it as a table."""
+    """Run a ready-made query on input tables or a stored ledger, and show or store the result."""
     result = queries.catalog()[name](spark, tables)
     if output:
         write_table(result, output, name)

@@ -88,6 +88,7 @@ LEGACY = Feed(
     amount_decoration=',$"',
     required=("OFFICE", "CATEGORY", "PAYEE", "PURPOSE", "YEAR", "RECORDID"),
 )
+FEEDS = (OFFICIAL, LEGACY)
 OFFICIAL_12_CELLS = tuple(
     cell for cell in OFFICIAL.headers if cell not in ("year_label", *CODE_FIELDS)
 )

@@ -16,14 +16,14 @@ from outlay.operators.views import payments
 from outlay.sources.scratch import materialize
 
 _MEMORY_QUARTERS = 12
-# How much weight a quarter keeps with each quarter of age. The first is used until others do better.
+# The share of its weight that a quarter keeps as it ages. The first is used until another wins.
 _DECAYS = (0.7, 0.85, 0.5, 0.2)
 
 
 def forecast_offices(ledger: DataFrame, test_quarters: int = 4) -> DataFrame:
     """Forecasts for the last `test_quarters` filed quarters and for the one after them.
 
-    Each row has the office's `previous` quarter, its `actual` spending if known, and the `forecast`.
+    Each row has the office's `previous` spending, the `actual` one if known, and the `forecast`.
     """
     origins = materialize(_origins(ledger))
     guesses = F.array(*(_smoothed(decay) for decay in _DECAYS))
@@ -39,7 +39,8 @@ def forecast_offices(ledger: DataFrame, test_quarters: int = 4) -> DataFrame:
 
 def _origins(ledger: DataFrame) -> DataFrame:
     """Each office's quarters, with its recent `history` and what it spent in the next quarter."""
-    spent = totals_by(payments(ledger.where(is_quarter()), "organization"), "organization", "quarter")
+    rows = payments(ledger.where(is_quarter()), "organization")
+    spent = totals_by(rows, "organization", "quarter")
     in_order = Window.partitionBy("office").orderBy("origin")
     point = F.struct("origin", F.col("previous").cast("double").alias("spent"))
     return spent.select(

@@ -21,7 +21,7 @@ _HELD_OUT_EVERY = 5
 def train_and_score(pairs: DataFrame, folder: str) -> DataFrame:
     """Learn from the labelled pairs and score all: pair_id, split, score, predicted.
 
-    The model goes to `<folder>/model`, and held-out precision and recall to `<folder>/metrics.json`.
+    The model goes to `<folder>/model`, its held-out precision and recall to `metrics.json` there.
     """
     truth, split, predicted = F.col("same_vendor"), F.col("split"), F.col("predicted")
     assigned = (
@@ -64,7 +64,8 @@ def with_features(pairs: DataFrame) -> DataFrame:
     def share(part: Column, whole: Column) -> Column:
         return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
-    shorter, longer = F.least(F.length("a"), F.length("b")), F.greatest(F.length("a"), F.length("b"))
+    lengths = F.length("a"), F.length("b")
+    shorter, longer = F.least(*lengths), F.greatest(*lengths)
     sizes = F.size("grams_a"), F.size("grams_b")
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     edits = F.levenshtein("a", "b")

@@ -3,7 +3,7 @@
 A *stint* is one name at one office. Names match regardless of case, punctuation and accents, and
 a missing middle initial is filled in where only one is possible. Two stints are the same person
 if one begins right as the other ends and no other stint of that name competes for the hand-over.
-Namesakes who work side by side, or years apart, therefore keep separate identifiers.
+Namesakes who work side by side, or many years apart, therefore keep separate identifiers.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +23,7 @@ _STINT = ("base", "initial", "office_key")
 _NAME_AND_INITIAL = r"(?s)^(.+ .+) ([A-Z])\z"
 
 
-def resolve_staff(ledger: DataFrame, longest_break: int = 8) -> DataFrame:
+def resolve_staff(ledger: DataFrame, longest_break: int = 20) -> DataFrame:
     """One row per payroll spelling and office, with the `staff_id` of the person behind it.
 
     A person may be off the payroll for up to `longest_break` quarters between two offices. The id
@@ -33,7 +33,9 @@ def resolve_staff(ledger: DataFrame, longest_break: int = 8) -> DataFrame:
     appearance = F.concat_ws("|", quarter_name(F.col("first")), "office_key", "name")
     stints = materialize(
         spellings.groupBy(*_STINT).agg(
-            F.min(appearance).alias("node"), F.min("first").alias("first"), F.max("last").alias("last")
+            F.min(appearance).alias("node"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
         )
     )
     careers = stints.join(connected_components(_hand_overs(stints, longest_break)), "node", "left")

@@ -107,7 +107,8 @@ def moves(ledger: DataFrame) -> DataFrame:
     """
     pay = _quarterly_pay(ledger).withColumn("number", quarter_number())
     leaves, arrives = ~F.col("has_after"), ~F.col("has_before")
-    edges = materialize(_with_neighbours(pay, ["person", "office"], "number").where(leaves | arrives))
+    posts = _with_neighbours(pay, ["person", "office"], "number")
+    edges = materialize(posts.where(leaves | arrives))
     departures = edges.where(leaves).select(
         "person",
         (F.col("number") + 1).alias("number"),

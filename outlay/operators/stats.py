@@ -89,6 +89,7 @@ def _shorten_rankings(entries: DataFrame, lengths: Mapping[str, int]) -> DataFra
     place = F.row_number().over(ranking.orderBy(F.desc("total"), "name", "label"))
     return (
         entries.withColumn("place", place)
-        .where((F.col("place") <= max(lengths.values())) & (F.col("place") <= F.nvl(length, F.lit(1))))
+        .where(F.col("place") <= max(lengths.values()))
+        .where(length.isNull() | (F.col("place") <= length))
         .drop("place")
     )

@@ -24,12 +24,13 @@ NO_PAYMENTS = "FAILED: no payments"
 # The legacy layout, and a last column that leads back to the printed line. Loads ignore it.
 _DETAIL_HEADERS = LEGACY.headers | {"line_id": "LINE ID"}
 _SUMMARY_HEADERS = {
-    cell: _DETAIL_HEADERS[cell] for cell in ("office", "year_label", "category", "amount", "line_id")
+    cell: _DETAIL_HEADERS[cell]
+    for cell in ("office", "year_label", "category", "amount", "line_id")
 }
 
 
 def convert_statements(lines: DataFrame, folder: str) -> dict[str, str]:
-    """Write CSVs to `<folder>/{detail,summary,trash}/filed=<quarter>`; return each quarter's status.
+    """Write CSVs to `<folder>/{detail,summary,trash}/filed=<quarter>`, with a status per quarter.
 
     The status, `OK` or `FAILED: <why>`, is kept in `<folder>/status.json`, and a rerun skips the
     quarters that are OK. All others are converted in one pass. If that fails, they are halved and

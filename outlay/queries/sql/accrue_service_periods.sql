@@ -17,5 +17,7 @@ costs AS (
     FROM months
 )
 SELECT month, category, (sum(share) * 0.01)::DECIMAL(28, 2) AS accrued, count(*) AS payments
-FROM (SELECT *, to_date - lag(to_date, 1, 0) OVER (PARTITION BY id ORDER BY month) AS share FROM costs)
+FROM (
+    SELECT *, to_date - lag(to_date, 1, 0) OVER (PARTITION BY id ORDER BY month) AS share FROM costs
+)
 GROUP BY ALL

@@ -1,7 +1,8 @@
 SELECT
     ledger.quarter,
     count(*) AS records,
-    count(*) FILTER (ledger.record_type NOT IN ('DETAIL', 'SUBTOTAL', 'GRAND TOTAL')) AS unknown_type,
+    count(*) FILTER (ledger.record_type NOT IN ('DETAIL', 'SUBTOTAL', 'GRAND TOTAL'))
+        AS unknown_type,
     count(*) FILTER (p.organization = '') AS empty_organization,
     count(*) FILTER (p.vendor_name = '') AS empty_vendor,
     count(*) FILTER (p.category = '') AS empty_category,

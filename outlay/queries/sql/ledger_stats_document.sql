@@ -4,7 +4,9 @@ WITH limits (section, most) AS (
 named AS (
     SELECT section, name, '' AS label, amount
     FROM payments UNPIVOT (
-        name FOR section IN (fiscal_year AS label, program, category, organization, vendor_name AS vendor)
+        name FOR section IN (
+            fiscal_year AS label, program, category, organization, vendor_name AS vendor
+        )
     )
     WHERE name <> ''
     UNION ALL

@@ -4,7 +4,6 @@ SELECT
     category,
     sum(amount)::DECIMAL(28, 2) AS total,
     count(*) AS transactions,
-    CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'unchanged' END
-        AS change
+    if(bool_and(is_new), 'inserted', if(bool_or(is_new), 'updated', 'unchanged')) AS change
 FROM (SELECT *, quarter = (SELECT max(quarter) FROM ledger) AS is_new FROM cell_payments)
 GROUP BY ALL

@@ -79,7 +79,8 @@ office_vendors AS (
 named_payments AS (
     SELECT
         *,
-        translate(vendor_name, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS folded,
+        translate(vendor_name, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+            AS folded,
         trim(regexp_replace(folded, '[ ,.]+', ' ', 'g'), ' ') AS name_key
     FROM payments
     WHERE vendor_name <> ''
@@ -88,7 +89,8 @@ purchases AS (
     SELECT * FROM named_payments WHERE category <> 'PERSONNEL COMPENSATION'
 ),
 payroll AS (
-    SELECT name_key AS person, organization AS office, quarter, filed_year AS year, description, amount
+    SELECT
+        name_key AS person, organization AS office, quarter, filed_year AS year, description, amount
     FROM named_payments
     WHERE category = 'PERSONNEL COMPENSATION' AND in_calendar AND office <> '' AND person <> ''
 ),

@@ -21,27 +21,31 @@ def stream_ingest_filings(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_category_spending(spark: SparkSession, tables: str) -> DataFrame:
     """The yearly category report, kept current batch by batch."""
-    arriving, folder = stream_table(spark, tables, "spending_ledger"), scratch_folder(spark, "report")
+    arriving = stream_table(spark, tables, "spending_ledger")
+    folder = scratch_folder(spark, "report")
     totals.maintain_category_report(arriving, folder).awaitTermination()
     return totals.CATEGORY_REPORT.read(spark, folder)
 
 
 def stream_vendor_upserts(spark: SparkSession, tables: str) -> DataFrame:
     """The table of all vendors, kept current batch by batch."""
-    arriving, folder = stream_table(spark, tables, "spending_ledger"), scratch_folder(spark, "payees")
+    arriving = stream_table(spark, tables, "spending_ledger")
+    folder = scratch_folder(spark, "payees")
     totals.maintain_vendors(arriving, folder).awaitTermination()
     return totals.VENDORS.read(spark, folder)
 
 
 def stream_duplicate_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """One alert for each arriving payment that repeats an earlier one."""
-    arriving, folder = stream_table(spark, tables, "spending_ledger"), scratch_folder(spark, "alerts")
+    arriving = stream_table(spark, tables, "spending_ledger")
+    folder = scratch_folder(spark, "alerts")
     duplicates.alert_on_duplicates(arriving, folder).awaitTermination()
     return duplicates.read_alerts(spark, folder).drop("batch")
 
 
 def stream_new_vendors(spark: SparkSession, tables: str) -> DataFrame:
     """The payees in arriving filing rows that the ledger has never seen."""
-    arriving, folder = stream_table(spark, tables, "official18_rows"), scratch_folder(spark, "payees")
+    arriving = stream_table(spark, tables, "official18_rows")
+    folder = scratch_folder(spark, "payees")
     totals.watch_new_vendors(arriving, read_ledger(spark, tables), folder).awaitTermination()
     return totals.NEW_VENDORS.read(spark, folder)

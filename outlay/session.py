@@ -21,7 +21,7 @@ def get_session(app_name: str = "outlay", settings: dict[str, str] | None = None
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
-        # Recording the Python call site of every column expression triples the time to build a plan.
+        # Recording the Python call site of each column expression costs several calls to the JVM.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # The JVM compiles no larger methods to machine code.
         "spark.sql.codegen.hugeMethodLimit": "8000",

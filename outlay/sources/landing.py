@@ -80,7 +80,7 @@ def _listing(spark: SparkSession, parts: Sequence[Part]) -> DataFrame:
     columns = {
         "uri": pa.array([part.file.uri for part in parts], pa.string()),
         "file_name": pa.array([part.file_name for part in parts], pa.string()),
-        "fetched_at": pa.array([part.file.modified_ms * 1000 for part in parts], pa.timestamp("us")),
+        "fetched_at": pa.array([part.file.modified_ms for part in parts], pa.timestamp("ms")),
         "id_offset": pa.array(offsets, pa.int64()),
     }
     schema = "uri string, file_name string, fetched_at timestamp_ntz, id_offset bigint"

@@ -86,7 +86,9 @@ class LedgerStore:
         path = f"{self.rows_path}/feed={feed}"
         self._overwrite(typed(ledger).drop("feed"), path, "static", "quarter")
 
-    def replace_partitions(self, ledger: DataFrame, vacated: Iterable[tuple[str, str]] = ()) -> None:
+    def replace_partitions(
+        self, ledger: DataFrame, vacated: Iterable[tuple[str, str]] = ()
+    ) -> None:
         """Replace the partitions that `ledger` has rows for, and those in `vacated` by no rows."""
         rows = typed(ledger)
         self._overwrite(rows, self.rows_path, "dynamic", *PARTITION_COLUMNS)

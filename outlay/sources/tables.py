@@ -39,7 +39,7 @@ def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_archive(spark: SparkSession, folder: str) -> Filings:
     """Raw filings that were archived as a listing and a table of their records."""
-    return Filings(read_table(spark, folder, "filings"), read_table(spark, folder, "filing_records"))
+    return Filings(*(read_table(spark, folder, name) for name in ("filings", "filing_records")))
 
 
 def stream_table(

@@ -24,7 +24,8 @@ def ingest_filings(
     `list_files` is called for every batch, so that the headers of newly landed files are known.
     What cannot be loaded goes to `<ledger>/quarantine/stream`.
     """
-    writer = records.where(OFFICIAL.owns_file()).writeStream.foreachBatch(_Appender(list_files, store))
+    official = records.where(OFFICIAL.owns_file())
+    writer = official.writeStream.foreachBatch(_Appender(list_files, store))
     return start(writer, f"{store.folder}/stream/checkpoint", every)
 
 
@@ -49,11 +50,12 @@ class _Appender:
         self._store.append_staged()
 
     def _stage(self, filings: Filings, batch_id: int, next_id: int) -> int:
-        """Write the batch's rows and its quarantine; return the highest id that it may have used."""
+        """Write the batch's rows and its quarantine; return the highest id it may have used."""
         spark = filings.records.sparkSession
         span = filings.records.agg(F.min("record_id"), F.max("record_id")).fillna(0)
         screened, (first, last) = concurrently(spark, lambda: screen(filings, OFFICIAL), span.first)
-        rows = ledger_rows(screened, OFFICIAL).withColumn("id", F.col("record_id") - first + next_id)
+        row_id = F.col("record_id") - first + next_id
+        rows = ledger_rows(screened, OFFICIAL).withColumn("id", row_id)
         rejects = left_out(screened).unionByName(unlisted(filings)).write.mode("overwrite")
         quarantine = f"{self._store.folder}/quarantine/stream/batch={batch_id}"
         concurrently(spark, lambda: self._store.stage(rows), lambda: rejects.parquet(quarantine))

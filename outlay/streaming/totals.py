@@ -101,7 +101,9 @@ def maintain_category_report(
 
 def maintain_vendors(ledger: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep `VENDORS` current: every payee's total, payment count and span of dates."""
-    needed = ledger.select("record_type", "fiscal_year", "vendor_name", "transaction_date", "amount")
+    needed = ledger.select(
+        "record_type", "fiscal_year", "vendor_name", "transaction_date", "amount"
+    )
     return VENDORS.maintain(needed, vendor_totals, folder, every)
 
 

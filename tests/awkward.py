@@ -24,7 +24,7 @@ AMOUNT_CELLS = [
     *MISSING,
     *("1234.5", "$1,234.50", "(34.50)", "($5.00)", "-34.50", "+7", ".5", "12.", "2e3", "1E-2"),
     *("4.005", "-4.005", "0.004", "0", " 8\xa0", "$ 9", "(5 )", "( 5)", "(-8)", "()", "(", "$"),
-    *("N/A", "75-", "nan", "inf", "1_0", "1e30", "0e50", "1e-999999999", "5d", "0x1F", "٥"),
+    *("N/A", "75-", "nan", "inf", "1_0", "1e30", "0e50", "1e-999999999", "5d", "0x1F", "\u0665"),
     *("9999999999999999.99", "9999999999999999.995", '"1,000.00"', '" (5) "', "5\n", "1 000"),
 ]
 DATE_CELLS = [
@@ -32,17 +32,18 @@ DATE_CELLS = [
     *("5-Jan-16", "05-JAN-2016", "5-jan-68", "5-Jan-69", "5-Foo-16", "5-January-16", "31-Feb-16"),
     *("1/5/2016", "1/5/16", "2/29/96", "2/29/00", "2/30/2018", "13/1/16", "0/1/16", "1/5/016"),
     *("2016-1-5", "2016-01-05", "2016-01-05 10:00", "0000-01-01", "1/1/0001", "1582-10-10", "TBD"),
-    *("10-15", "02-29", "2-3", "13-01", '" 10-15 "', ' "10/01/13"\t', " 1/5/16　", "1-2-3"),
+    *("10-15", "02-29", "2-3", "13-01", '" 10-15 "', ' "10/01/13"\t', "1-2-3"),
+    "\N{LINE SEPARATOR}1/5/16\N{IDEOGRAPHIC SPACE}",
 ]
 LABELS = [
     *MISSING,
     *("2012", "2013", "2016", "2018", "2019", "2023", "LY2023", "FY2023", "FISCAL YEAR 2016"),
-    *("2015-2016", "FY23", "1999", "2026", "0000", "20234", '" 2012"', "٢٠٢٣"),
+    *("2015-2016", "FY23", "1999", "2026", "0000", "20234", '" 2012"', "\u0662\u0660\u0662\u0663"),
 ]
 OFFICES = [
     *MISSING,
-    *("HON. MARY", "HON. Carl", "HON. \xc1R", "2016 HON. MARY", "2016\xa0 2017 X", "2016", "Ａ"),
-    "\U0001f600",
+    *("HON. MARY", "HON. Carl", "HON. \xc1R", "2016 HON. MARY", "2016\xa0 2017 X", "2016"),
+    *("\uff21", "\U0001f600"),
 ]
 FIRMS = [
     *MISSING,
@@ -58,7 +59,7 @@ LEDGER_VALUES = {
     "quarter": ["", "2009Q2", "2019Q4", "2020Q1", "2020Q2", "2020Q4", "2022Q1", "2020Q5", "000123"],
     "organization": OFFICES,
     "fiscal_year": LABELS + ["2023"] * 5,
-    "program": [*MISSING, "MEMBERS REPRESENTATIONAL ALLOWANCE", "member fund", "Representational", "X"],
+    "program": [*MISSING, "MEMBERS REPRESENTATIONAL", "member fund", "Representational", "X"],
     "category": [*MISSING, "Travel", "Franked Mail", *["TRAVEL", "PERSONNEL COMPENSATION"] * 2],
     "record_type": [*MISSING, "Detail", "SUBTOTAL", "GRAND TOTAL", *["DETAIL"] * 20],
     "transaction_date": DAYS + DAYS[2:6] * 3,
@@ -69,7 +70,7 @@ LEDGER_VALUES = {
     "start_date": DAYS,
     "end_date": DAYS,
     "description": TEXTS,
-    "amount": [None, *map(Decimal, "0 0.01 -0.01 0.05 10 10 10 -10 -10 33.33 12345678901.23".split())],
+    "amount": [None, *map(Decimal, "0 .01 -.01 .05 10 10 10 -10 -10 33.33 12345678901.23".split())],
     "organization_code": MISSING * 100 + ["K1", "K2"],
     "program_code": [*MISSING, "P1"],
     "budget_object_class": [*MISSING, "21"],
@@ -81,7 +82,7 @@ CELL_VALUES = {
     "sort_sequence": [*MISSING, "DETAIL", "DETAIL", " DETAIL\t", "Detail", "SUBTOTAL"],
     "vendor_id": [*MISSING, "01", " 02", "77"],
     **dict.fromkeys(["organization", "office"], OFFICES),
-    **dict.fromkeys(["vendor_name", "payee"], [*FIRMS, *MISSING * 3, " NEW FIRM", "NEW FIRM", "NEWER"]),
+    **dict.fromkeys(["vendor_name", "payee"], [*FIRMS, *MISSING * 3, " NEW", "NEW", "NEWER"]),
     **dict.fromkeys(["transaction_date", "perform_start_dt", "perform_end_dt"], DATE_CELLS),
     **dict.fromkeys(["date_text", "start_date", "end_date"], DATE_CELLS),
 }
@@ -167,9 +168,11 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
 def _ledger(chance: random.Random) -> list[dict]:
     rows = [{key: chance.choice(pool) for key, pool in LEDGER_VALUES.items()} for _ in range(3000)]
     repeats = [row | {"quarter": chance.choice(LEDGER_VALUES["quarter"])} for row in rows[:150] * 2]
-    printed = [row | {"record_type": kind} for row in rows[:50] for kind in ("SUBTOTAL", "GRAND TOTAL")]
+    totals = ("SUBTOTAL", "GRAND TOTAL")
+    printed = [row | {"record_type": kind} for row in rows[:50] for kind in totals]
     rows += repeats + printed
-    return [row | {"id": key} for row, key in zip(rows, chance.sample(range(-999, 9999), len(rows)))]
+    ids = chance.sample(range(-999, 9999), len(rows))
+    return [row | {"id": key} for row, key in zip(rows, ids)]
 
 
 def _cells(chance: random.Random, cells) -> list[str | None]:
@@ -188,7 +191,8 @@ def _archive(chance: random.Random) -> dict[str, list[dict]]:
         headers = LEGACY.headers if name.endswith(LEGACY.suffix) else OFFICIAL.headers
         padded = [headers.get(cell, cell) + chance.choice(["", " \xa0"]) for cell in cells or []]
         header = cells and chance.choice([b"", b"\xef\xbb\xbf"]) + _csv_record(padded)
-        files.append({"file_name": name, "fetched_at": datetime(2024, 1, day), "header_bytes": header})
+        arrived = datetime(2024, 1, day)
+        files.append({"file_name": name, "fetched_at": arrived, "header_bytes": header})
         bodies = [b"", b",,,", b" ", b"," * (len(padded) - 1)] * chance.randint(1, 2)
         for _ in range(60):
             row = _cells(chance, cells or OFFICIAL_12_CELLS) + ["surplus"]

@@ -42,7 +42,7 @@ def awkward_tables(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths meant for large data: nothing measured is broadcast, and keys are hot early."""
+    """Take the paths meant for large data: no measured table is broadcast, and all keys are hot."""
     settings = {
         BROADCAST_BYTES: -1,
         SLICE_ROWS: 3,

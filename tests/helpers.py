@@ -37,7 +37,8 @@ def arrow_table(rows: list[dict], schema: str) -> pa.Table:
 
 def frame(spark, rows: list[tuple], schema: str) -> DataFrame:
     names = StructType.fromDDL(schema).names
-    return spark.createDataFrame(arrow_table([dict(zip(names, row)) for row in rows], schema), schema)
+    table = arrow_table([dict(zip(names, row)) for row in rows], schema)
+    return spark.createDataFrame(table, schema)
 
 
 def ledger_rows(*changes: dict, first_id: int = 1) -> list[dict]:
@@ -64,7 +65,8 @@ def table_rows(tables: str, name: str) -> list[dict]:
 
 def write_landing(tables: str, folder: Path, line_end: bytes = b"\n") -> str:
     """Write the archived filings out as CSV files, and return the folder's path."""
-    lines = {file["file_name"]: [file["header_bytes"] or b""] for file in table_rows(tables, "filings")}
+    files = table_rows(tables, "filings")
+    lines = {file["file_name"]: [file["header_bytes"] or b""] for file in files}
     for record in sorted(table_rows(tables, "filing_records"), key=itemgetter("record_id")):
         lines.get(record["file_name"], []).append(record["record_bytes"])
     folder.mkdir(parents=True, exist_ok=True)

@@ -55,11 +55,12 @@ def test_label_years(spark):
 
 def test_quarters_count_across_years(spark):
     cases = {"2019Q4": "2020Q1", "0000Q1": "0000Q2"}
-    assert evaluate(spark, lambda quarter: quarter_name(quarter_number(quarter) + 1), cases) == cases
+    assert evaluate(spark, lambda name: quarter_name(quarter_number(name) + 1), cases) == cases
 
 
 def test_trimming_and_case_folding(spark):
-    cases = {f"{WHITE_SPACE}a b{WHITE_SPACE}": "A B", None: "", "​\xe9\xdfz": "​\xe9\xdfZ"}
+    cases = {f"{WHITE_SPACE}a b{WHITE_SPACE}": "A B", None: ""}
+    cases["\u200b\xe9\xdfz"] = "\u200b\xe9\xdfZ"
     assert evaluate(spark, lambda text: ascii_upper(strip(text)), cases) == cases
 
 
@@ -72,7 +73,8 @@ def test_search_ignores_ascii_case_only_and_has_no_wildcards(spark):
 @pytest.mark.parametrize("places", [1, 2])
 def test_ratios_round_half_away_from_zero(spark, places):
     chance = random.Random(places)
-    pairs = [(chance.randint(-2000, 2000), chance.choice([-5, 0, 4, 8, 200, 333])) for _ in range(300)]
+    divisors = [-5, 0, 4, 8, 200, 333]
+    pairs = [(chance.randint(-2000, 2000), chance.choice(divisors)) for _ in range(300)]
     pairs += [(5 * 10**24 - 1, 10**26), (-(10**24) - 1, 700)]
     amounts = [tuple(Decimal(cents).scaleb(-2) for cents in pair) for pair in pairs]
     numbers = frame(spark, amounts, "top decimal(28,2), bottom decimal(28,2)")
@@ -161,5 +163,5 @@ def test_legacy_date_outcomes(spark, tables):
         }
 
     fields = ("date_text", "start_date", "end_date")
-    expected = [outcome(row, field) for row in table_rows(tables, "legacy_rows") for field in fields]
+    expected = [outcome(row, name) for row in table_rows(tables, "legacy_rows") for name in fields]
     assert_same_rows(rows_of(cleaning.complete_legacy_dates(spark, tables)), expected)

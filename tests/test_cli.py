@@ -35,7 +35,8 @@ def test_a_ledger_is_built_extended_revised_and_published(spark, tmp_path, capsy
     run("publish-all", ledger, site)
     assert read_json(site / "data/summary.json")["total_spending"] == 980
     run("query", "annual_spending", ledger, "--output", output)
-    assert tuples(spark.read.parquet(f"{output}/annual_spending.parquet")) == [(2016, Decimal(980), 2)]
+    annual = spark.read.parquet(f"{output}/annual_spending.parquet")
+    assert tuples(annual) == [(2016, Decimal(980), 2)]
 
 
 def test_an_archived_landing_folder_can_be_streamed(spark, tmp_path, capsys):

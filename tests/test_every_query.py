@@ -1,4 +1,4 @@
-"""What must hold for all queries: empty tables are fine, and no plan is of a kind that cannot scale."""
+"""What holds for all queries: empty tables are fine, and no plan is of a kind that cannot scale."""
 
 import re
 

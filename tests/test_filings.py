@@ -37,7 +37,8 @@ def test_cells_of_a_landing_folder_are_bound_by_name(spark, tables, feed, tmp_pa
 
 def test_cells_are_the_same_without_broadcasts(spark, awkward_tables, as_if_large, tmp_path):
     landed = read_landing(spark, write_landing(awkward_tables, tmp_path, b"\r\n"))
-    assert_same_rows(rows_of(read_cells(landed, OFFICIAL)), expected_cells(awkward_tables, OFFICIAL))
+    cells = rows_of(read_cells(landed, OFFICIAL))
+    assert_same_rows(cells, expected_cells(awkward_tables, OFFICIAL))
 
 
 @pytest.mark.parametrize("seed", range(3))

@@ -17,15 +17,7 @@ from outlay.sources.tables import read_ledger, read_table, stream_table
 from outlay.streaming import duplicates, totals
 from outlay.streaming.filings import ingest_filings
 from tests import row_by_row as rules
-from tests.helpers import (
-    assert_same_rows,
-    ledger_of,
-    rows_of,
-    run_sql,
-    table_rows,
-    tuples,
-    write_rows,
-)
+from tests.helpers import assert_same_rows, rows_of, run_sql, table_rows, tuples, write_rows
 
 
 def deliveries(spark, tables: str, name: str, folder):
@@ -87,7 +79,7 @@ def test_running_totals_survive_restarts_and_replays(
     assert_same_rows(rows_of(table.read(spark, folder)), expected)
 
 
-def test_duplicate_alerts_survive_restarts_and_replays(spark, awkward_tables, tmp_path, monkeypatch):
+def test_alerts_survive_restarts_and_replays(spark, awkward_tables, tmp_path, monkeypatch):
     folder = str(tmp_path / "alerts")
     for arriving in deliveries(spark, awkward_tables, "spending_ledger", tmp_path):
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
@@ -161,7 +153,7 @@ def test_a_running_stream_learns_the_headers_of_new_files(spark, tmp_path):
     assert tuples(store.read(), "quarter", "amount") == [("2020Q1", 5), ("2020Q2", 5)]
 
 
-def test_cube_takes_each_quarter_once_even_after_a_stop(spark, awkward_tables, tmp_path, monkeypatch):
+def test_cube_takes_each_quarter_once_despite_a_stop(spark, awkward_tables, tmp_path, monkeypatch):
     ledger = read_ledger(spark, awkward_tables)
     cube = StoredCube(spark, str(tmp_path))
     cube.build(ledger.where("quarter NOT IN ('2020Q2', '2019Q4')"))

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,12 +48,14 @@ def assert_holds(store: LedgerStore, expected: list[dict]) -> None:
 def with_new_quarters(tables: str) -> list[dict]:
     stored = rules.imported_rows(tables)
     known = {row["quarter"] for row in stored} | {""}
-    return stored + [row for row in rules.loaded_rows(tables, OFFICIAL) if row["quarter"] not in known]
+    filed = rules.loaded_rows(tables, OFFICIAL)
+    return stored + [row for row in filed if row["quarter"] not in known]
 
 
 def winning_revisions(tables: str) -> dict[str, str]:
     headers = rules.headers(tables)
-    arrivals = sorted((file["fetched_at"], file["file_name"]) for file in table_rows(tables, "filings"))
+    files = table_rows(tables, "filings")
+    arrivals = sorted((file["fetched_at"], file["file_name"]) for file in files)
     return {
         name[:6]: name
         for _, name in arrivals
@@ -83,7 +86,7 @@ def test_official_rebuild_spares_legacy_rows_and_can_be_repeated(spark, tables,
     columns = ("file_name", "reason", "record_bytes")
     quarantine = spark.read.parquet(f"{store.folder}/quarantine/official")
     rejected = (record for record in rules.screened(tables, OFFICIAL) if record["reason"])
-    assert tuples(quarantine, *columns) == sorted(tuple(map(each.get, columns)) for each in rejected)
+    assert tuples(quarantine, *columns) == sorted(map(itemgetter(*columns), rejected))
     assert read_json(tmp_path / "ledger/stats.json")["total_records"] == len(legacy + loaded)
 
     first_run = tuples(store.read_typed())
@@ -119,14 +122,16 @@ def test_new_quarters_are_added_once(spark, awkward_tables, store):
     second = loads.ingest_new_quarters(read_archive(spark, awkward_tables), store)
     assert_holds(store, with_new_quarters(awkward_tables))
     assert first.inserted > 0 and (second.inserted, second.removed) == (0, 0)
-    assert spark.read.parquet(f"{store.folder}/quarantine/new_quarters").count() == first.quarantined
+    quarantine = spark.read.parquet(f"{store.folder}/quarantine/new_quarters")
+    assert quarantine.count() == first.quarantined
 
 
 def test_a_half_loaded_quarter_is_loaded_again(spark, awkward_tables, store, monkeypatch):
     store.replace_all(read_ledger(spark, awkward_tables))
     write = store.replace_partitions
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(store, "replace_partitions", lambda rows: stop(write(rows.where("id % 2 = 0"))))
+        half = F.col("id") % 2 == 0
+        patch.setattr(store, "replace_partitions", lambda rows: stop(write(rows.where(half))))
         loads.ingest_new_quarters(read_archive(spark, awkward_tables), store)
     loads.ingest_new_quarters(read_archive(spark, awkward_tables), store)
     assert_holds(store, with_new_quarters(awkward_tables))
@@ -159,7 +164,8 @@ def test_a_revision_without_rows_empties_its_quarter(spark, store, tmp_path):
 
 
 def test_revisions_query(spark, tables):
-    winners, totals = winning_revisions(tables), rules.control_totals(with_revisions(tables), "quarter")
+    winners = winning_revisions(tables)
+    totals = rules.control_totals(with_revisions(tables), "quarter")
     expected = sorted((quarter, winners.get(quarter), *totals[quarter]) for quarter in totals)
     assert tuples(filings.apply_revised_filings(spark, tables)) == expected
 

@@ -18,7 +18,7 @@ from outlay.operators.sketches import amount_quantiles
 from outlay.operators.views import payments
 from outlay.queries import audit, offices, spending, staff, vendors, with_shared_views
 from outlay.sources.tables import read_ledger, read_table
-from tests.helpers import ledger_of, read_json, rows_of, run_sql, table_rows, tuples
+from tests.helpers import ledger_of, read_json, rows_of, run_sql, tuples
 
 
 def select(tables: str, sql: str) -> list[tuple]:
@@ -37,7 +37,8 @@ def test_classifiers_on_held_out_quarters(spark, sample_tables, tmp_path, task,
     rows = rows_of(result)
     held_out = [row["predicted"] == row["label"] for row in rows if row["split"] == "test"]
     assert np.mean(held_out) >= least
-    assert float(read_json(tmp_path / "metrics.json")["accuracy"]) == pytest.approx(np.mean(held_out))
+    reported = read_json(tmp_path / "metrics.json")["accuracy"]
+    assert float(reported) == pytest.approx(np.mean(held_out))
 
     again = classifiers.predict(payments(ledger), task, classifiers.load_model(str(tmp_path)))
     assert tuples(again, "id", "predicted") == tuples(result, "id", "predicted")
@@ -46,7 +47,8 @@ def test_classifiers_on_held_out_quarters(spark, sample_tables, tmp_path, task,
 @pytest.mark.parametrize("query", [audit.predict_category, audit.predict_object_code])
 def test_every_odd_payment_gets_a_trained_label(spark, awkward_tables, query):
     rows = rows_of(query(spark, awkward_tables))
-    assert sorted((row["id"],) for row in rows) == sorted(select(awkward_tables, "SELECT id FROM payments"))
+    expected = select(awkward_tables, "SELECT id FROM payments")
+    assert sorted((row["id"],) for row in rows) == sorted(expected)
     assert {row["predicted"] for row in rows} <= {r["label"] for r in rows if r["split"] == "train"}
     assert all((row["label"] is None) == (row["split"] == "unlabeled") for row in rows)
     assert all(0 <= row.get("confidence", 0) <= 1 for row in rows)
@@ -63,7 +65,7 @@ def test_classifier_with_one_training_row_or_none(spark, tmp_path, quarter, expe
 
 def test_vendor_matches_on_held_out_pairs(spark, sample_tables, tmp_path):
     pairs = read_table(spark, sample_tables, "vendor_pairs")
-    truth = {row["pair_id"]: row["same_vendor"] for row in table_rows(sample_tables, "vendor_pairs")}
+    truth = dict(tuples(pairs, "pair_id", "same_vendor"))
     scored = vendor_matches.train_and_score(pairs, str(tmp_path))
     tested = tuples(scored.where("split = 'test'"), "pair_id", "predicted")
     outcomes = Counter((predicted, truth[pair_id]) for pair_id, predicted in tested)
@@ -72,7 +74,8 @@ def test_vendor_matches_on_held_out_pairs(spark, sample_tables, tmp_path):
     assert f1 >= 0.85 and float(read_json(tmp_path / "metrics.json")["f1"]) == pytest.approx(f1)
 
     lowered = F.translate("name_a", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    swapped = vendor_matches.with_features(pairs.withColumns({"name_a": F.col("name_b"), "name_b": lowered}))
+    exchanged = {"name_a": F.col("name_b"), "name_b": lowered}
+    swapped = vendor_matches.with_features(pairs.withColumns(exchanged))
     again = vendor_matches.score(swapped, vendor_matches.load_model(str(tmp_path)))
     assert tuples(again, "pair_id", "score") == tuples(scored, "pair_id", "score")
 
@@ -88,7 +91,7 @@ def test_vendor_matches_with_odd_names_and_labels(spark, awkward_tables, tmp_pat
 
 def test_forecast_rows(spark, tables):
     sums = "SELECT organization, quarter, sum(amount) FROM payments WHERE in_calendar GROUP BY ALL"
-    spent = {(office, quarter): amount for office, quarter, amount in select(tables, sums) if office}
+    spent = {(office, quarter): paid for office, quarter, paid in select(tables, sums) if office}
 
     def following(quarter: str) -> str:
         year, number = map(int, quarter.split("Q"))
@@ -139,7 +142,8 @@ def test_peer_groups_are_tight_and_settled(spark, sample_tables):
     active = sorted(office for office in counts if counts[office] >= 20)
     assert [row[:3] for row in rows] == [(o, counts[o], spent[o].total()) for o in active]
 
-    profiles = np.array([[float(spent[o][kind] / spent[o].total()) for kind in kinds] for o in active])
+    amounts = np.array([[spent[office][kind] for kind in kinds] for office in active], float)
+    profiles = amounts / amounts.sum(axis=1, keepdims=True)
     clusters = np.array([row[3] for row in rows])
     means = np.array([profiles[clusters == cluster].mean(axis=0) for cluster in range(5)])
     distances = ((profiles[:, None] - means) ** 2).sum(axis=2)
@@ -250,7 +254,8 @@ def assert_quantiles(figures: tuple, amounts: list[Decimal]) -> None:
 def test_amount_quantiles(spark, tables):
     lists = "SELECT year, category, list(amount ORDER BY amount) FROM reported GROUP BY ALL"
     exact = sorted(group for group in select(tables, lists) if group[1])
-    for row, group in zip(tuples(spending.approx_amount_quantiles(spark, tables)), exact, strict=True):
+    estimates = tuples(spending.approx_amount_quantiles(spark, tables))
+    for row, group in zip(estimates, exact, strict=True):
         assert row[:2] == group[:2]
         assert_quantiles(row[2:], group[2])
 

@@ -129,7 +129,8 @@ def test_network_rank_with_sliced_hubs(spark, awkward_tables, as_if_large):
 def test_similar_texts_of_every_length(spark, threshold):
     chance, texts = random.Random(1), set()
     for length in [*range(1, 30), *range(55, 105, 3), 400]:
-        text = "".join(chance.choices("AB" if length < 9 else "ABCDEFGHIJ \xe9\U0001f600", k=length))
+        alphabet = "AB" if length < 9 else "ABCDEFGHIJ \xe9\U0001f600"
+        text = "".join(chance.choices(alphabet, k=length))
         for _ in range(8):
             cut = chance.randrange(len(text) + 1)
             edited = text[:cut] + chance.choice("AXYZ") + text[cut + chance.randint(0, 2) :]

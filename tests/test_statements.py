@@ -7,10 +7,11 @@ from operator import itemgetter
 from pyspark.sql import functions as F
 
 from outlay.layouts import LEGACY
-from outlay.operators.statements import PAYMENT_CELLS
+from outlay.operators.statements import HEADINGS, PAYMENT_CELLS
 from outlay.plans import loads, statements
 from outlay.queries.filings import parse_statement_text
 from outlay.sources.ledger_store import LedgerStore
+from outlay.sources.scratch import materialize
 from outlay.sources.tables import SCHEMAS
 from tests.helpers import assert_same_rows, frame, read_json, rows_of, table_rows, tuples
 
@@ -25,15 +26,15 @@ PAGE = [
 ]
 
 
-def pages(spark, **lines_by_name: list[str]):
-    named = [(f"{name[1:]}-statement.txt", text) for name in lines_by_name for text in lines_by_name[name]]
+def pages(spark, lines: dict[str, list[str]]):
+    named = [(f"{quarter}-statement.txt", text) for quarter in lines for text in lines[quarter]]
     return frame(spark, [(at, *line) for at, line in enumerate(named)], SCHEMAS["statement_lines"])
 
 
 def read_in_order(lines: list[dict]) -> list[dict]:
     payments, headings = [], {}
     for line in sorted(lines, key=itemgetter("line_id")):
-        held = headings.setdefault(line["file_name"], {"office": "", "year_label": "", "category": ""})
+        held = headings.setdefault(line["file_name"], dict.fromkeys(HEADINGS, ""))
         cells = re.split(" {2,}", re.sub(r"\.{3,}", "", line["line_text"] or "").strip())
         if len(cells) == 1 and (office := re.fullmatch(r"((?:FISCAL YEAR )?\d{4}) (.+)", cells[0])):
             held.update(year_label=office[1], office=office[2], category="")
@@ -52,7 +53,7 @@ def test_headings_reach_each_payment_as_in_a_sequential_reading(spark, tables):
 
 def test_outputs_and_their_load_into_a_ledger(spark, tmp_path):
     folder = str(tmp_path / "converted")
-    assert statements.convert_statements(pages(spark, q2013Q3=PAGE), folder) == {"2013Q3": "OK"}
+    assert statements.convert_statements(pages(spark, {"2013Q3": PAGE}), folder) == {"2013Q3": "OK"}
     summary = spark.read.csv(f"{folder}/summary", header=True)
     assert tuples(summary, "OFFICE", "CATEGORY", "AMOUNT") == [("HON. A B", "TRAVEL", "1,373.81")]
     assert tuples(spark.read.csv(f"{folder}/trash", header=True), "TEXT") == [(PAGE[0],)]
@@ -65,7 +66,8 @@ def test_outputs_and_their_load_into_a_ledger(spark, tmp_path):
 
 def test_a_failing_quarter_stops_no_other_and_is_the_only_one_redone(spark, tmp_path):
     def unreadable(quarter: str):
-        lines = pages(spark, q2013Q1=PAGE, q2013Q2=PAGE, q2013Q3=PAGE, q2013Q4=PAGE[:1]).checkpoint()
+        filed = {"2013Q1": PAGE, "2013Q2": PAGE, "2013Q3": PAGE, "2013Q4": PAGE[:1]}
+        lines = materialize(pages(spark, filed))
         damaged = F.when(F.col("file_name").startswith(quarter), F.raise_error("damaged"))
         return lines.withColumn("line_text", damaged.otherwise(F.col("line_text")))
 
