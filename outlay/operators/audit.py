@@ -13,6 +13,7 @@ from outlay.operators.joins import join_lookup
 from outlay.operators.spending import control_totals, totals_by, totals_by_label
 from outlay.operators.views import filled, in_years, is_detail, payments
 from outlay.schema import DETAIL, GRAND_TOTAL, REPORT_YEARS, SUBTOTAL, TOTAL
+from outlay.sources.scratch import materialize
 
 # Rows that agree in these columns are the same payment, whichever quarter they were filed in.
 PAYMENT_KEY = ("organization", "vendor_name", "document", "transaction_date", "amount")
@@ -147,8 +148,8 @@ def duplicate_payments(ledger: DataFrame) -> DataFrame:
 def match_refunds(ledger: DataFrame) -> DataFrame:
     """Each refund with the latest charge of the same size, office and vendor up to its day.
 
-    This as-of join runs on one row per day, so even the busiest office and vendor bring no more
-    rows to the window than the calendar has days.
+    Charges that no refund could match are set aside first. The as-of join then runs on one row per
+    day, so even the busiest office and vendor bring no more rows than the calendar has days.
     """
     account = ["organization", "vendor_name", "size"]
     amount = F.col("amount")
@@ -156,10 +157,13 @@ def match_refunds(ledger: DataFrame) -> DataFrame:
     def dated(rows: DataFrame) -> DataFrame:
         columns = {"day": iso_date("transaction_date"), "size": F.abs(amount)}
         rows = payments(rows, "organization", "vendor_name").withColumns(columns)
-        return rows.where(F.col("day").isNotNull()).select(*account, "day", "id", "amount")
+        hashed = F.xxhash64(*account).alias("account_hash")
+        return rows.where(F.col("day").isNotNull()).select(*account, hashed, "day", "id", "amount")
 
+    refunds = materialize(dated(ledger.where(amount < 0)))
+    refunded = refunds.select("account_hash").distinct()
     days = (
-        dated(ledger.where(amount != 0))
+        join_lookup(dated(ledger.where(amount != 0)), refunded, ["account_hash"], "semi")
         .groupBy(*account, "day")
         .agg(
             F.max(F.when(amount > 0, F.col("id"))).alias("charge_id"),
@@ -173,7 +177,7 @@ def match_refunds(ledger: DataFrame) -> DataFrame:
         "days_between": F.datediff("day", charge_day),
     }
     matches = days.withColumns(latest).where("has_refund").drop("has_refund")
-    return join_lookup(dated(ledger.where(amount < 0)), matches, [*account, "day"]).select(
+    return join_lookup(refunds, matches, [*account, "day"]).select(
         F.col("id").alias("refund_id"),
         "organization",
         "vendor_name",

@@ -4,7 +4,7 @@ Each header is reduced to the position of every known column and joined to the f
 Files of all layouts are therefore parsed in one scan, and a large file by many tasks.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from outlay.functions.cells import decode_utf8, split_cells, unquote
@@ -24,10 +24,9 @@ from outlay.layouts import (
 from outlay.operators.conform import conform_legacy, is_blank_official, official_fields
 from outlay.operators.joins import join_lookup
 from outlay.schema import CODE_FIELDS
-from outlay.session import spread
+from outlay.session import id_run, spread
 
 QUARANTINE_COLUMNS = ("record_id", "file_name", "reason", "cell_count", "record_bytes")
-_RUN_BITS = 13
 
 
 def list_filings(filings: Filings) -> DataFrame:
@@ -52,6 +51,18 @@ def list_filings(filings: Filings) -> DataFrame:
     )
 
 
+def record_span(filings: Filings) -> Row:
+    """The number of `records` in the listed files, and their `first` and `last` id; 0 if none."""
+    per_file = filings.records.groupBy("file_name").agg(
+        F.count("*").alias("size"),
+        F.min("record_id").alias("low"),
+        F.max("record_id").alias("high"),
+    )
+    listed = per_file.join(filings.files, "file_name", "semi")
+    span = listed.selectExpr("sum(size) AS records", "min(low) AS first", "max(high) AS last")
+    return span.fillna(0).first()
+
+
 def with_headers(files: DataFrame) -> DataFrame:
     """Add `names`, the trimmed cells of each file's header, and `layout` and `has_amount`."""
     header = F.regexp_replace(decode_utf8("header_bytes"), r"^\x{FEFF}", "")
@@ -107,8 +118,7 @@ def bind_cells(filings: Filings, feed: Feed) -> DataFrame:
         last_position(F.transform(names, lambda name: feed.requires(name)), True).alias("reach"),
         F.transform(known, lambda header: last_position(names, header)).alias("positions"),
     )
-    # Runs of a file stay together, so that a task writes to few quarters.
-    records = spread(filings.records, "file_name", F.shiftright("record_id", _RUN_BITS))
+    records = spread(filings.records, "file_name", id_run("record_id"))
     cell_count = F.when(F.octet_length("record_bytes") > 0, F.size("cells")).otherwise(0)
     bound = F.transform("positions", lambda position: unquote(F.get("cells", position)))
     return (

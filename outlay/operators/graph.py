@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.operators.joins import Lookup
-from outlay.session import SLICE_ROWS, cached, setting, shuffle_partitions
-from outlay.sources.scratch import materialize, materialize_as_table, materialize_with
+from outlay.session import SLICE_ROWS, cached, setting, task_count
+from outlay.sources.scratch import materialize, materialize_as_table
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -18,14 +18,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of the nodes, so even a long chain takes a logarithmic number of ever cheaper passes. The label
     is some node of the component.
     """
-    edges, remaining = _stored_without_loops(edges)
+    edges = _stored_without_loops(edges)
     merges = []
-    while remaining:
+    while not edges.isEmpty():
         merge = Lookup(_first_neighbours(edges, step=len(merges)))
         merges.append(merge)
         moved = merge.renamed(node="a", target="new_a").join(edges, ["a"])
         moved = merge.renamed(node="b", target="new_b").join(moved, ["b"], keys_from=edges)
-        edges, remaining = _stored_without_loops(moved.selectExpr("new_a AS a", "new_b AS b"))
+        edges = _stored_without_loops(moved.selectExpr("new_a AS a", "new_b AS b"))
 
     if not merges:
         return edges.toDF("node", "component")
@@ -38,15 +38,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _stored_without_loops(edges: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct edges between different nodes, and their number.
+def _stored_without_loops(edges: DataFrame) -> DataFrame:
+    """The distinct edges between different nodes.
 
     They are written as a table. A checkpoint would keep Spark's size estimate, which the two joins
     of each pass cube, until planning stalls on the number itself.
     """
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    proper = edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
-    return materialize_with(proper, F.count("*"), store=materialize_as_table)
+    return materialize_as_table(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
 def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
@@ -67,7 +66,8 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     spark = edges.sparkSession
     edges = materialize(edges.withColumn("weight", F.col("weight").cast("double")))
     nodes = Lookup(_nodes(edges, setting(spark, SLICE_ROWS)))
-    size, most_slices = nodes.table.agg(F.count("*"), F.max("facts.slices")).first()
+    measures = F.count("*"), F.sum("facts.degree"), F.max("facts.slices")
+    size, link_count, most_slices = nodes.table.agg(*measures).first()
     if not size:
         return nodes.table.select("node", "facts.degree", F.lit(0.0).alias("score"))
 
@@ -76,7 +76,7 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     score = (1 - damping) / size + damping * F.sum(F.col("score") * F.col("share"))
     received = score.alias("score"), F.max("to_slices").alias("slices")
     scores = nodes.table.select("facts.id", "facts.slices", F.lit(1 / size).alias("score"))
-    with cached(_links(edges, nodes).repartition(shuffle_partitions(spark), *keys)) as links:
+    with cached(_links(edges, nodes).repartition(task_count(spark, link_count), *keys)) as links:
         for step in range(1, steps + 1):
             sent = scores.withColumn("slice", every_slice) if most_slices > 1 else scores
             arrived = links.join(sent.hint("shuffle_hash"), keys)

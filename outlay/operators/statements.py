@@ -1,6 +1,6 @@
 """The page text of printed statements, read back into payments."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.columns import computed_once
@@ -29,29 +29,24 @@ _TOTALS = "TOTALS:"
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Each non-blank line with its `cells`, its `kind`, and the headings in force.
 
-    The kinds are office, category, payment, total and unparsed. Headings hold across pages but not
+    The kinds are heading, payment, total and unparsed. Headings hold across pages but not
     across files, and a new office clears the category.
     """
-    text = strip(F.regexp_replace("line_text", r"\.{3,}", ""))
-    split = lines.withColumn("cells", computed_once(F.split(text, " {2,}")))
+    carried = carry_forward(_with_headings(lines), ["file_name"], "line_id", HEADINGS)
     first, count = F.col("cells")[0], F.size("cells")
     is_payment = count.isin(_SALARY_CELLS, len(PAYMENT_CELLS)) & _last_cell().rlike(_PRINTED_AMOUNT)
     kind = (
-        F.when((count == 1) & first.rlike(_OFFICE_HEADING), "office")
-        .when((count == 1) & first.endswith(":"), "category")
+        F.when(F.col("is_heading"), "heading")
         .when(is_payment, "payment")
         .when((count == 2) & first.endswith(_TOTALS), "total")
         .otherwise("unparsed")
     )
-    is_office, is_category = F.col("kind") == "office", F.col("kind") == "category"
-    headings = {
-        "office": F.when(is_office, F.regexp_extract(first, _OFFICE_HEADING, 2)),
-        "year_label": F.when(is_office, F.regexp_extract(first, _OFFICE_HEADING, 1)),
-        "category": F.when(is_office, "").when(is_category, F.left(first, F.length(first) - 1)),
-    }
-    marked = split.where(first != "").withColumn("kind", kind).withColumns(headings)
-    carried = carry_forward(marked, ["file_name"], "line_id", HEADINGS).fillna("", HEADINGS)
-    return carried.withColumn("quarter", legacy_quarter("file_name"))
+    return (
+        carried.fillna("", HEADINGS)
+        .withColumn("cells", computed_once(_cells()))
+        .where(first != "")
+        .withColumns({"kind": kind, "quarter": legacy_quarter("file_name")})
+    )
 
 
 def payment_lines(classified: DataFrame) -> DataFrame:
@@ -83,5 +78,24 @@ def unparsed_lines(classified: DataFrame) -> DataFrame:
     return rows.select("line_id", "quarter", "file_name", "line_text")
 
 
-def _last_cell(from_end: int = 1):
+def _with_headings(lines: DataFrame) -> DataFrame:
+    """Add the headings that each line sets; they are null on all other lines."""
+    # Most lines plainly have several cells, and are not split before the shuffle.
+    cells = F.when(~F.col("line_text").rlike(r"(?U)[^\s.]  +[^\s.]"), _cells())
+    text = F.when(F.size("cells") == 1, F.col("cells")[0])
+    is_office, is_category = text.rlike(_OFFICE_HEADING), text.endswith(":")
+    headings = {
+        "office": F.when(is_office, F.regexp_extract(text, _OFFICE_HEADING, 2)),
+        "year_label": F.when(is_office, F.regexp_extract(text, _OFFICE_HEADING, 1)),
+        "category": F.when(is_office, "").when(is_category, F.left(text, F.length(text) - 1)),
+        "is_heading": is_office | is_category,
+    }
+    return lines.withColumn("cells", cells).withColumns(headings).drop("cells")
+
+
+def _cells() -> Column:
+    return F.split(strip(F.regexp_replace("line_text", r"\.{3,}", "")), " {2,}")
+
+
+def _last_cell(from_end: int = 1) -> Column:
     return F.try_element_at("cells", F.lit(-from_end))

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The library's own session settings: the largest table to broadcast, the most rows of one key to
 # give to a task, and the largest CSV file that one task reads whole.
@@ -40,18 +41,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Partitions for a shuffle whose width must be fixed: at least one per core, more with size."""
+    by_size = max(spark.sparkContext.defaultParallelism, rows // setting(spark, SLICE_ROWS))
+    return min(by_size, shuffle_partitions(spark))
+
+
 def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal a scan out to all cores before costly row-by-row work, if it has too few partitions.
 
-    A large table has enough partitions of its own and is left alone. A stream's batches count as
-    small.
+    A large table has enough partitions of its own and is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() <= cores:
+    if 2 * scan.rdd.getNumPartitions() <= cores:
         return scan.repartition(cores, *keys)
     return scan
 
 
+def id_run(id_column: str) -> Column:
+    """A key for `spread` that keeps rows with nearby ids, and so their output files, together."""
+    return F.shiftright(id_column, 13)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that one's short stages fill the other's idle cores.
 

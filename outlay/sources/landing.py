@@ -90,9 +90,8 @@ def _listing(spark: SparkSession, parts: Sequence[Part]) -> DataFrame:
 def _read_small_files(spark: SparkSession, paths: list[str], listing: DataFrame) -> DataFrame:
     records = F.posexplode(split_records(F.col("value").cast("binary")))
     files = spark.read.text(paths, wholetext=True).withColumn("uri", F.col("_metadata.file_path"))
-    # The listing was built in this process from the paths above, so it is small enough to send.
     return (
-        files.join(F.broadcast(listing), "uri", "left")
+        files.join(listing, "uri", "left")
         .select("file_name", "id_offset", records)
         .select(
             (F.col("id_offset") + F.col("pos") + 1).alias("record_id"),

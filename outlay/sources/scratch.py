@@ -2,9 +2,9 @@
 
 import re
 import tempfile
-from collections.abc import Callable
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from outlay.sources.files import Files
 
@@ -43,10 +43,13 @@ def materialize_as_table(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_with(
-    frame: DataFrame, measure: Column, store: Callable[[DataFrame], DataFrame] = materialize
-) -> tuple[DataFrame, int]:
-    """Store a frame, and take a count or sum over its rows in the same pass."""
-    observation = Observation()
-    stored = store(frame.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"] or 0
+def materialize_with(frame: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+    """Like `materialize`, and take a count or sum over the rows in the same pass.
+
+    The figure is read from the finished plan. An `Observation` would wait for a listener event,
+    and forever if a busy application drops it.
+    """
+    name = uuid4().hex
+    observed = frame.observe(name, measure)
+    stored = materialize(observed)
+    return stored, observed._jdf.queryExecution().observedMetrics().apply(name).get(0) or 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outlay.layouts import OFFICIAL, Filings
-from outlay.operators.filings import ledger_rows, left_out, screen, unlisted
+from outlay.operators.filings import ledger_rows, left_out, record_span, screen, unlisted
 from outlay.session import concurrently
 from outlay.sources.ledger_store import LedgerStore
 from outlay.streaming.running import start
@@ -52,8 +52,9 @@ class _Appender:
     def _stage(self, filings: Filings, batch_id: int, next_id: int) -> int:
         """Write the batch's rows and its quarantine; return the highest id it may have used."""
         spark = filings.records.sparkSession
-        span = filings.records.agg(F.min("record_id"), F.max("record_id")).fillna(0)
-        screened, (first, last) = concurrently(spark, lambda: screen(filings, OFFICIAL), span.first)
+        screened, (_, first, last) = concurrently(
+            spark, lambda: screen(filings, OFFICIAL), lambda: record_span(filings)
+        )
         row_id = F.col("record_id") - first + next_id
         rows = ledger_rows(screened, OFFICIAL).withColumn("id", row_id)
         rejects = left_out(screened).unionByName(unlisted(filings)).write.mode("overwrite")
