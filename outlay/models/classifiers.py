@@ -20,11 +20,12 @@ from outlay.operators.ordering import top
 from outlay.operators.views import payments
 from outlay.session import concurrently, spread
 from outlay.sources.files import Files
-from outlay.sources.scratch import materialize
+from outlay.sources.scratch import materialize_with
 
 log = logging.getLogger(__name__)
 
-_VOCABULARY_SIZE = 1 << 16
+# The model knows the terms that make up at least one in this many uses, which bounds their number.
+_VOCABULARY_SIZE = 1 << 18
 _SMOOTHING = 0.1
 
 
@@ -84,19 +85,24 @@ def train(rows: DataFrame, task: Task) -> PipelineModel | None:
     Naive Bayes only adds up term counts, so each distinct text is tokenized once and weighted by
     how often it came with a label.
     """
-    counted = materialize(
+    counted, all_uses = materialize_with(
         rows.select("label", F.posexplode(F.array(*_evidence(task))).alias("mark", "text"))
         .groupBy("label", "mark", "text")
         .count()
-        .select("label", "count", _terms(F.col("text"), F.col("mark")).alias("terms"))
+        .select("label", "count", _terms(F.col("text"), F.col("mark")).alias("terms")),
+        F.sum(F.col("count") * F.size("terms")),
     )
-    uses = counted.select(F.explode("terms").alias("term"), "count").groupBy("term")
-    commonest = top(uses.agg(F.sum("count").alias("uses")), _VOCABULARY_SIZE, "uses", "term")
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE)
-    labels = sorted(row.label for row in counted.select("label").distinct().collect())
-    if not labels:
+    if not all_uses:
         return None
-    vectors = vectorizer.fit(commonest.select(F.array("term").alias("terms")))
+    labels = sorted(row.label for row in counted.select("label").distinct().collect())
+    common = (
+        counted.select(F.explode("terms").alias("term"), "count")
+        .groupBy("term")
+        .agg(F.sum("count").alias("uses"))
+        .where(F.col("uses") >= all_uses / _VOCABULARY_SIZE)
+    )
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE)
+    vectors = vectorizer.fit(common.select(F.array("term").alias("terms")))
     classes = StringIndexerModel.from_labels(labels, "label", "class")
     learner = NaiveBayes(labelCol="class", weightCol="count", smoothing=_SMOOTHING)
     classifier = learner.fit(classes.transform(vectors.transform(counted))).setRawPredictionCol("")

@@ -1,10 +1,11 @@
 """Session set-up and small helpers for running several Spark actions."""
 
+import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,20 +16,27 @@ SLICE_ROWS = "spark.outlay.sliceRows"
 WHOLE_FILE_BYTES = "spark.outlay.wholeFileBytes"
 _DEFAULTS = {BROADCAST_BYTES: 64 << 20, SLICE_ROWS: 100_000, WHOLE_FILE_BYTES: 32 << 20}
 
+_SPARK_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of each column expression costs several calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM compiles no larger methods to machine code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def get_session(app_name: str = "outlay", settings: dict[str, str] | None = None) -> SparkSession:
-    """Return a session for the library's jobs. Master and sizing are left to `spark-submit`."""
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        "spark.ui.enabled": "false",
-        # Recording the Python call site of each column expression costs several calls to the JVM.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        # The JVM compiles no larger methods to machine code.
-        "spark.sql.codegen.hugeMethodLimit": "8000",
-    }
+    """A session for the library's jobs. `spark-submit` and `settings` override its defaults."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map=defaults | (settings or {})).getOrCreate()
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        SparkContext._ensure_initialized()
+        given = dict(SparkConf().getAll())
+    else:
+        # This process starts the JVM itself, and Spark's 1 GB is too little for all cores to share.
+        given = {"spark.driver.memory": "4g"}
+    return builder.config(map=_SPARK_DEFAULTS | given | (settings or {})).getOrCreate()
 
 
 def setting(spark: SparkSession, name: str) -> int:

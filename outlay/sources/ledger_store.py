@@ -13,6 +13,7 @@ from outlay.sources.files import Files
 
 PARTITION_COLUMNS = ("feed", "quarter")
 
+_SLICES = 8
 _TYPES = {"id": "bigint", "year": "int", "amount": MONEY} | dict.fromkeys(DATE_FIELDS, "date")
 _TEXT_TWINS = {f"{name}_text": name for name in DATE_FIELDS}
 _COLUMNS = ("id", "source_file", "year", *FIELDS, *_TEXT_TWINS, "feed")
@@ -75,10 +76,11 @@ class LedgerStore:
     def replace_all(self, ledger: DataFrame) -> None:
         """Make `ledger` the whole table.
 
-        Rows may come in any order. They are rebalanced, which gathers a small quarter into one file
-        and splits a large one over many tasks.
+        Rows may come in any order. They are gathered into a few slices per quarter, so that files
+        are not tiny, and Spark cuts any slice that is too large for one task.
         """
-        rows = typed(ledger).hint("rebalance", *PARTITION_COLUMNS)
+        sliced = typed(ledger).withColumn("slice", F.pmod(F.shiftright("id", 15), F.lit(_SLICES)))
+        rows = sliced.hint("rebalance", *PARTITION_COLUMNS, "slice").drop("slice")
         self._overwrite(rows, self.rows_path, "static", *PARTITION_COLUMNS)
 
     def replace_feed(self, ledger: DataFrame, feed: str) -> None:
