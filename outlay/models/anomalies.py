@@ -10,83 +10,103 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outlay.functions.names import category_key
 from outlay.operators.joins import Lookup
 from outlay.operators.ordering import ranked_top
 from outlay.operators.views import payments
+from outlay.schema import TOTAL
 from outlay.session import concurrently
 from outlay.sources.scratch import materialize
 
-# The columns that make up each kind of comparison group.
-_GROUPS = {
-    "category": ("category",),
-    "office": ("category", "organization"),
-    "vendor": ("category", "vendor_name"),
-    "purpose": ("category", "description"),
-}
-_REASONS = ("office", "vendor", "purpose")
+# Within its category, a payment is compared with those that share each of these columns.
+_COMPARED_BY = {"office": "organization", "vendor": "vendor_name", "purpose": "description"}
+_GROUPS = ("category", *_COMPARED_BY)
+_SHOWN = ("id", "quarter", "organization", "vendor_name", "category", "description", "amount")
 # A category's baseline counts for this many payments in each of its groups.
 _PRIOR_PAYMENTS = 5
 # The least spread assumed, about 20%, so that a fixed fee's small rise is no alarm.
 _LEAST_SPREAD = 0.2
+# Paying too little puts less money at risk than paying too much.
+_SHORTFALL_WEIGHT = 0.5
 
 
 def score_payments(ledger: DataFrame) -> DataFrame:
-    """Every payment with its signed deviation in each group, and a `score` to sort a queue by.
+    """Every payment with a `score` to sort an audit queue by, and what explains it.
 
-    The score is the root mean square of the three deviations, in standard deviations. `reason`
-    names the group in which the payment stands out most.
+    `office_z`, `vendor_z` and `purpose_z` say how many standard deviations its size lies above each
+    group's norm. The score is their root mean square, `reason` names the largest, and
+    `typical_amount` is the size that the three groups suggest. A refund is judged by its size. A
+    zero amount moves no money: it scores 0 and is kept out of all norms.
     """
-    shown = ["id", "quarter", "organization", "vendor_name", "category", "amount"]
-    groups = {kind: F.xxhash64(*columns) for kind, columns in _GROUPS.items()}
+    rows = _with_group_sums(_grouped_sizes(ledger))
+    rows = rows.withColumn("category_norm", _norm("category", F.col("size"), F.lit(1.0), 1))
+    prior = F.col("category_norm.mean"), F.col("category_norm.variance"), _PRIOR_PAYMENTS
+    rows = rows.withColumns({kind: _norm(kind, *prior) for kind in _COMPARED_BY})
+
+    typical = F.expm1(sum(F.col(kind)["mean"] for kind in _COMPARED_BY) / len(_COMPARED_BY))
+    deviations = (_deviation(F.col(kind)).alias(f"{kind}_z") for kind in _COMPARED_BY)
+    rows = rows.select(*_SHOWN, typical.cast(TOTAL).alias("typical_amount"), *deviations)
+
+    concerns = {
+        kind: F.greatest(F.col(f"{kind}_z"), -_SHORTFALL_WEIGHT * F.col(f"{kind}_z"))
+        for kind in _COMPARED_BY
+    }
+    score = F.sqrt(sum(concern * concern for concern in concerns.values()) / len(concerns))
+    named = (F.struct(concern, F.lit(kind).alias("kind")) for kind, concern in concerns.items())
+    reason = F.when(score > 0, F.greatest(*named)["kind"]).otherwise("none")
+    return rows.withColumns({"score": F.round(score, 3), "reason": reason})
+
+
+def audit_queue(scored: DataFrame, limit: int = 1000) -> DataFrame:
+    """The most unusual of the scored payments, numbered in the order to look at them."""
+    return ranked_top(scored, limit, "score", "id")
+
+
+def _grouped_sizes(ledger: DataFrame) -> DataFrame:
+    """The payments with their `size` and, for each group, a hash that stands in for its text."""
     rows = payments(ledger).select(
-        *shown,
-        F.log1p(F.abs("amount")).alias("size"),
-        *(group.alias(f"{kind}_group") for kind, group in groups.items()),
+        *_SHOWN,
+        F.when(F.col("amount") != 0, F.log1p(F.abs("amount"))).alias("size"),
+        F.xxhash64(category_key("category")).alias("category_group"),
     )
+    return rows.withColumns(
+        {f"{kind}_group": F.xxhash64("category_group", by) for kind, by in _COMPARED_BY.items()}
+    )
+
+
+def _with_group_sums(rows: DataFrame) -> DataFrame:
+    """Add each group's count, sum and sum of squares; null where a payment is alone in a group."""
     size = F.col("size")
-    sums = F.struct(F.count("*").alias("n"), F.sum(size).alias("x"), F.sum(size * size).alias("xx"))
-    moments = materialize(
+    sums = F.struct(F.count(size).alias("n"), F.sum(size).alias("x"), F.sum(size**2).alias("xx"))
+    groups = materialize(
         rows.unpivot("size", [f"{kind}_group" for kind in _GROUPS], "kind", "group")
         .groupBy("kind", "group")
         .agg(sums.alias("sums"))
         .where(F.col("sums.n") > 1)
     )
-    tables = (moments.where(F.col("kind") == f"{kind}_group").drop("kind") for kind in _GROUPS)
-    lookups = concurrently(ledger.sparkSession, *(partial(Lookup, table) for table in tables))
-    scanned = rows
+    tables = (groups.where(F.col("kind") == f"{kind}_group").drop("kind") for kind in _GROUPS)
+    lookups = concurrently(rows.sparkSession, *(partial(Lookup, table) for table in tables))
+    joined = rows
     for kind, lookup in zip(_GROUPS, lookups):
         lookup = lookup.renamed(group=f"{kind}_group", sums=f"{kind}_sums")
-        rows = lookup.join(rows, [f"{kind}_group"], keys_from=scanned)
-
-    mean, variance = _baseline("category", size, F.lit(1.0), prior_payments=1)
-    rows = rows.withColumns({"usual": mean, "usual_variance": variance})
-    rows = rows.select(*shown, *(_deviation(kind).alias(f"{kind}_z") for kind in _REASONS))
-    deviations = {kind: F.col(f"{kind}_z") for kind in _REASONS}
-    score = F.sqrt(sum(z * z for z in deviations.values()) / len(deviations))
-    strengths = (F.struct(F.abs(z), F.lit(kind).alias("kind")) for kind, z in deviations.items())
-    return rows.withColumns({"score": F.round(score, 3), "reason": F.greatest(*strengths)["kind"]})
-
-
-def audit_queue(scored: DataFrame, limit: int = 1000) -> DataFrame:
-    """The most unusual of the scored payments, numbered in the order to look at them."""
-    return ranked_top(scored, limit, "score", "id")
+        joined = lookup.join(joined, [f"{kind}_group"], keys_from=rows)
+    return joined
 
 
-def _baseline(
-    kind: str, prior_mean: Column, prior_variance: Column, prior_payments: int
-) -> tuple[Column, Column]:
-    """Mean and variance of the group's other payments, pooled with some from the prior."""
+def _norm(kind: str, prior_mean: Column, prior_variance: Column, prior_payments: int) -> Column:
+    """The `mean` and `variance` of the group's other payments, pooled with some from the prior."""
     size, sums = F.col("size"), F.col(f"{kind}_sums")
     n, x, xx = (
         F.coalesce(sums[name] - own, F.lit(0.0))
-        for name, own in (("n", 1), ("x", size), ("xx", size * size))
+        for name, own in (("n", 1), ("x", size), ("xx", size**2))
     )
     weight = n + prior_payments
     mean = (x + prior_payments * prior_mean) / weight
-    mean_square = (xx + prior_payments * (prior_variance + prior_mean * prior_mean)) / weight
-    return mean, F.greatest(mean_square - mean * mean, F.lit(_LEAST_SPREAD**2))
+    mean_square = (xx + prior_payments * (prior_variance + prior_mean**2)) / weight
+    variance = F.greatest(mean_square - mean**2, F.lit(_LEAST_SPREAD**2))
+    return F.struct(mean.alias("mean"), variance.alias("variance"))
 
 
-def _deviation(kind: str) -> Column:
-    mean, variance = _baseline(kind, F.col("usual"), F.col("usual_variance"), _PRIOR_PAYMENTS)
-    return F.round((F.col("size") - mean) / F.sqrt(variance), 3)
+def _deviation(norm: Column) -> Column:
+    deviation = (F.col("size") - norm["mean"]) / F.sqrt(norm["variance"])
+    return F.coalesce(F.round(deviation, 3), F.lit(0.0))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from outlay.functions.names import category_key
 from outlay.functions.text import blank_to_null
-from outlay.operators.ordering import top
 from outlay.operators.views import payments
 from outlay.session import concurrently, spread
 from outlay.sources.files import Files

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.columns import computed_once
+from outlay.functions.money import parse_amount, total_if
 from outlay.functions.periods import legacy_quarter
 from outlay.functions.text import strip
 from outlay.operators.ordering import carry_forward
+from outlay.schema import TOTAL
 
 HEADINGS = ("office", "year_label", "category")
 # The cells of a payment line from left to right. Salary lines have only the last five.
@@ -72,6 +74,28 @@ def total_lines(classified: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_totals(classified: DataFrame) -> DataFrame:
+    """Per quarter and headings, the printed total, if any, against the payments that were read.
+
+    A difference means a misprinted total, or money that a load of the statement misses.
+    `damaged_lines` counts the unparsed lines that end like a payment, which is where to look.
+    """
+    kind, last = F.col("kind"), _last_cell()
+    damaged = (kind == "unparsed") & last.rlike(r"\d\.\w\w\z")
+    return (
+        classified.where(kind.isin("payment", "total") | damaged)
+        .withColumn("amount", parse_amount(last))
+        .groupBy("quarter", *HEADINGS)
+        .agg(
+            F.sum(F.when(kind == "total", F.col("amount"))).alias("printed"),
+            total_if(kind == "payment").alias("parsed"),
+            F.count_if(kind == "payment").alias("payment_lines"),
+            F.count_if(kind == "unparsed").alias("damaged_lines"),
+        )
+        .withColumn("difference", (F.col("printed") - F.col("parsed")).cast(TOTAL))
+    )
+
+
 def unparsed_lines(classified: DataFrame) -> DataFrame:
     """The lines that were not understood, as printed."""
     rows = classified.where(F.col("kind") == "unparsed")

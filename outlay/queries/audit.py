@@ -46,6 +46,11 @@ def score_unusual_payments(spark: SparkSession, tables: str) -> DataFrame:
     return anomalies.score_payments(read_ledger(spark, tables))
 
 
+def unusual_payment_queue(spark: SparkSession, tables: str, limit: int = 1000) -> DataFrame:
+    """The most unusual payments, in the order in which to audit them."""
+    return anomalies.audit_queue(score_unusual_payments(spark, tables), limit)
+
+
 def backfill_codes(spark: SparkSession, tables: str) -> DataFrame:
     """Each row's office code and vendor id, from a written ledger in which gaps were filled."""
     filled = codes.backfill_codes(read_ledger(spark, tables))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from outlay.operators import filings
 from outlay.operators.spending import control_totals
+from outlay.operators.statements import classify_lines, reconcile_totals
 from outlay.plans import loads, statements
 from outlay.plans.screening import screen_official_records
 from outlay.sources.ledger_store import LedgerStore
@@ -42,6 +43,11 @@ def parse_statement_text(spark: SparkSession, tables: str) -> DataFrame:
     return statements.read_detail(spark, folder)
 
 
+def reconcile_statement_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """The totals printed in the statements against the payments that could be read from them."""
+    return reconcile_totals(classify_lines(read_table(spark, tables, "statement_lines")))
+
+
 def ingest_new_quarters(spark: SparkSession, tables: str) -> DataFrame:
     """The quarters of a stored copy of the ledger after those it lacked are loaded."""
     store = stored_copy(spark, tables)

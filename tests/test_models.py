@@ -165,7 +165,7 @@ def test_planted_overpayments_head_the_audit_queue(spark, sample_tables):
     planted = [key for (key,) in random.Random(3).sample(ordinary, 40)]
     slipped = F.when(F.col("id").isin(planted), F.col("amount") * 1000).otherwise(F.col("amount"))
     scored = anomalies.score_payments(ledger.withColumn("amount", slipped))
-    queue = {key for (key,) in tuples(anomalies.audit_queue(scored, 200), "id")}
+    queue = {key for (key,) in tuples(anomalies.audit_queue(scored, 60), "id")}
     assert len(queue & set(planted)) >= 36
 
 
@@ -177,6 +177,22 @@ def test_the_reason_names_the_group_that_a_payment_breaks_with(spark):
     assert (first.id, first.reason) == (1, "vendor") and first.vendor_z > 3
 
 
+def test_zero_amounts_neither_fill_the_queue_nor_shift_the_norms(spark):
+    paid = [{"amount": amount} for amount in (90, 100, 110, 1000, 10)]
+    alone, with_zeros = (
+        dict(tuples(anomalies.score_payments(ledger_of(spark, *rows)), "amount", "score"))
+        for rows in (paid, [*paid, {"amount": 0}, {"amount": None}])
+    )
+    assert with_zeros == alone | {0: 0}
+    assert alone[1000] > alone[10] > alone[100]
+
+
+def test_audit_queue_query(spark, awkward_tables):
+    scores = tuples(audit.score_unusual_payments(spark, awkward_tables), "score")
+    queue = tuples(audit.unusual_payment_queue(spark, awkward_tables), "position", "score")
+    assert queue == [(place, score) for place, (score,) in enumerate(scores[::-1][:1000], 1)]
+
+
 def test_every_odd_payment_gets_a_finite_score(spark, awkward_tables, as_if_large):
     rows = tuples(audit.score_unusual_payments(spark, awkward_tables), "id", "score")
     assert [row[:1] for row in rows] == sorted(select(awkward_tables, "SELECT id FROM payments"))

@@ -1,15 +1,16 @@
 """Converting printed statements into legacy filings."""
 
 import re
+from collections import defaultdict
 from decimal import Decimal
 from operator import itemgetter
 
 from pyspark.sql import functions as F
 
 from outlay.layouts import LEGACY
-from outlay.operators.statements import HEADINGS, PAYMENT_CELLS
+from outlay.operators.statements import HEADINGS, PAYMENT_CELLS, classify_lines, reconcile_totals
 from outlay.plans import loads, statements
-from outlay.queries.filings import parse_statement_text
+from outlay.queries.filings import parse_statement_text, reconcile_statement_totals
 from outlay.sources.ledger_store import LedgerStore
 from outlay.sources.scratch import materialize
 from outlay.sources.tables import SCHEMAS
@@ -51,6 +52,22 @@ def test_headings_reach_each_payment_as_in_a_sequential_reading(spark, tables):
     assert_same_rows(rows_of(parse_statement_text(spark, tables)), expected)
 
 
+def test_reconciliation_covers_every_payment(spark, tables):
+    expected = defaultdict(list)
+    for row in read_in_order(table_rows(tables, "statement_lines")):
+        amount = Decimal(row["amount"].replace(",", ""))
+        expected[itemgetter("quarter", *HEADINGS)(row)].append(amount)
+    result = reconcile_statement_totals(spark, tables).where("payment_lines > 0")
+    actual = tuples(result, "quarter", *HEADINGS, "parsed", "payment_lines")
+    assert actual == sorted((*key, sum(paid), len(paid)) for key, paid in expected.items())
+
+
+def test_reconciliation_shows_the_money_in_damaged_lines(spark):
+    damaged = ["07-19   AP    0043  INN    07/10/13  07/11/13  ROOM    26.I9", "X TOTALS:   26.19"]
+    result = reconcile_totals(classify_lines(pages(spark, {"2013Q3": PAGE + damaged})))
+    assert tuples(result, "printed", "damaged_lines", "difference") == [(1400, 1, Decimal("26.19"))]
+
+
 def test_outputs_and_their_load_into_a_ledger(spark, tmp_path):
     folder = str(tmp_path / "converted")
     assert statements.convert_statements(pages(spark, {"2013Q3": PAGE}), folder) == {"2013Q3": "OK"}
