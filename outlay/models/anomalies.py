@@ -35,7 +35,7 @@ def score_payments(ledger: DataFrame) -> DataFrame:
 
     `office_z`, `vendor_z` and `purpose_z` say how many standard deviations its size lies above each
     group's norm. The score is their root mean square, `reason` names the largest, and
-    `typical_amount` is the size that the three groups suggest. A refund is judged by its size. A
+    `typical_amount` is the size that the three groups suggest. A refund is scored by its size. A
     zero amount moves no money: it scores 0 and is kept out of all norms.
     """
     rows = _with_group_sums(_grouped_sizes(ledger))

@@ -47,6 +47,7 @@ def train_and_predict(ledger: DataFrame, task: Task, folder: str) -> DataFrame:
     """Learn a task and label every payment: id, split, label, predicted, confidence.
 
     The model goes to `<folder>/model` and its held-out accuracy to `<folder>/metrics.json`.
+    A saved model is never replaced, so each training needs a folder of its own.
     """
     rows = labelled(ledger, task)
     model = train(rows.where(F.col("split") == "train"), task)
@@ -55,7 +56,7 @@ def train_and_predict(ledger: DataFrame, task: Task, folder: str) -> DataFrame:
     scored = predicted.where(F.col("split") == "test").agg(
         F.count("*").alias("test_rows"), F.avg(is_right).alias("accuracy")
     )
-    saving = [lambda: model.write().overwrite().save(f"{folder}/model")] if model else []
+    saving = [lambda: model.save(f"{folder}/model")] if model else []
     metrics, *_ = concurrently(ledger.sparkSession, scored.first, *saving)
     log.info("Accuracy on %d held-out rows: %s", *metrics)
     Files(ledger.sparkSession).write_state(f"{folder}/metrics.json", metrics.asDict())

@@ -22,6 +22,7 @@ def train_and_score(pairs: DataFrame, folder: str) -> DataFrame:
     """Learn from the labelled pairs and score all: pair_id, split, score, predicted.
 
     The model goes to `<folder>/model`, its held-out precision and recall to `metrics.json` there.
+    A saved model is never replaced, so each training needs a folder of its own.
     """
     truth, split, predicted = F.col("same_vendor"), F.col("split"), F.col("predicted")
     assigned = (
@@ -42,7 +43,7 @@ def train_and_score(pairs: DataFrame, folder: str) -> DataFrame:
         F.try_divide(hits, F.count_if(truth)).alias("recall"),
         F.try_divide(2 * hits, F.count_if(predicted) + F.count_if(truth)).alias("f1"),
     )
-    saving = [lambda: model.write().overwrite().save(f"{folder}/model")] if model else []
+    saving = [lambda: model.save(f"{folder}/model")] if model else []
     metrics, *_ = concurrently(pairs.sparkSession, measured.first, *saving)
     log.info("On %d held-out pairs: precision %s, recall %s, F1 %s", *metrics)
     Files(pairs.sparkSession).write_state(f"{folder}/metrics.json", metrics.asDict())

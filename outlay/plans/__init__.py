@@ -1 +1 @@
-"""Batch jobs that chain operators and write their results. Every job is safe to run again."""
+"""Batch jobs that chain operators and write their results."""

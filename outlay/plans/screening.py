@@ -12,13 +12,13 @@ def screen_official_records(filings: Filings, folder: str) -> DataFrame:
 
     Records go to `<folder>/records/outcome={accepted,left_out}` in one pass, with their original
     bytes. `<folder>/balance` has the counts per file, taken from the input and from the output.
+    Each run needs a folder of its own.
     """
     spark = filings.files.sparkSession
     official = filings.named(OFFICIAL.owns_file())
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("left_out")
     records = screen(official, OFFICIAL).select(*QUARANTINE_COLUMNS, outcome.alias("outcome"))
-    writer = records.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("outcome").parquet(f"{folder}/records")
+    records.write.partitionBy("outcome").parquet(f"{folder}/records")
     written = spark.read.schema(records.schema).parquet(f"{folder}/records")
 
     read = official.records.select("file_name", F.lit("read").alias("outcome"))
@@ -31,7 +31,7 @@ def screen_official_records(filings: Filings, folder: str) -> DataFrame:
         .join(official.files.select("file_name"), "file_name", "right")
         .fillna(0)
     )
-    balance.write.mode("overwrite").parquet(f"{folder}/balance")
+    balance.write.parquet(f"{folder}/balance")
     astray = spark.read.schema(balance.schema).parquet(f"{folder}/balance").where(~balanced).first()
     if astray:
         raise RuntimeError(f"Records went astray: {astray.asDict()}")

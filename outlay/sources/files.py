@@ -27,14 +27,18 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         self._gateway = spark.sparkContext._gateway
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path_class = self._hadoop.Path
+        self._path_class = self._hadoop_class("Path")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
     def exists(self, path: str) -> bool:
         system, target = self._locate(path)
         return system.exists(target)
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with its file system."""
+        system, target = self._locate(path)
+        return system.makeQualified(target).toString()
+
     def make_folder(self, path: str) -> None:
         system, target = self._locate(path)
         system.mkdirs(target)
@@ -99,10 +103,10 @@ class Files:
             stream.write(buffer)
         finally:
             stream.close()
-        rename = self._hadoop.Options.Rename
+        rename = self._hadoop_class("Options").Rename
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(system.getUri(), self._conf)
+        context = self._hadoop_class("FileContext").getFileContext(system.getUri(), self._conf)
         context.rename(draft, target, options)
 
     def write_state(self, path: str, state: object) -> None:
@@ -120,6 +124,9 @@ class Files:
         finally:
             stream.close()
 
+    def _hadoop_class(self, name: str):
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
+
     def _locate(self, path: str):
         target = self._path_class(path)
         return target.getFileSystem(self._conf), target

@@ -16,11 +16,14 @@ def shared_folder(spark: SparkSession) -> str:
     machine would be out of the executors' reach.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if not (current or "").startswith(Files(spark).qualified(configured)):
+            context.setCheckpointDir(configured)
+    elif not current:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="outlay-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="outlay-"))
     return context.getCheckpointDir()
 
 

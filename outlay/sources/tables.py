@@ -52,7 +52,7 @@ def stream_table(
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store a table in place of any earlier one of that name, and return it as stored."""
+    """Store a new table and return it as stored. An existing one of that name is an error."""
     path = f"{folder}/{name}.parquet"
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
