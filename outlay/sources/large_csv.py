@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from outlay.functions.cells import ends_in_quotes
 from outlay.operators.joins import join_lookup
 from outlay.operators.ordering import carry_forward
+from outlay.session import session_settings
 from outlay.sources.scratch import materialize_as_table
 
 
@@ -21,8 +22,11 @@ def read_large_files(spark: SparkSession, paths: list[str], listing: DataFrame)
     `listing` gives each file's uri, file_name and id_offset. A record's id is that offset plus the
     number of its first line, so it does not depend on where the splits fall.
     """
-    lines = _placed_lines(_physical_lines(spark, paths), listing)
-    return _join_broken_lines(materialize_as_table(lines))
+    # The files are scanned twice and must be split alike, even if executors come or go in between.
+    same_splits = {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism}
+    with session_settings(spark, same_splits):
+        lines = materialize_as_table(_placed_lines(_physical_lines(spark, paths), listing))
+    return _join_broken_lines(lines)
 
 
 def _physical_lines(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from outlay.cli import main
+from outlay.plans.statements import read_detail
 from tests.helpers import read_json, tuples
 
 # Made-up filings.
@@ -48,6 +49,39 @@ def test_an_archived_landing_folder_can_be_streamed(spark, tmp_path, capsys):
     assert "12.50" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "job, written",
+    [
+        ("import-ledger", "rows/feed=legacy/*/*.parquet"),
+        ("export-quarters", "exports/quarterly/json/*/*.gz"),
+        ("stream-categories", "rows/*/*.parquet"),
+        ("stream-vendors", "rows/*/*.parquet"),
+        ("stream-duplicates", "alerts/batch=0/*.parquet"),
+        ("stream-new-vendors", "rows/*/*.parquet"),
+    ],
+)
+def test_jobs_from_tables_to_a_folder(spark, awkward_tables, tmp_path, job, written):
+    main([job, awkward_tables, str(tmp_path)])
+    assert any(tmp_path.glob(written))
+
+
+def test_statements_are_converted_and_loaded(spark, awkward_tables, tmp_path, capsys):
+    converted, ledger = str(tmp_path / "converted"), str(tmp_path / "ledger")
+    main(["convert-statements", awkward_tables, converted, "--ledger", ledger])
+    printed = capsys.readouterr().out
+    assert "2013Q4 OK" in printed
+    assert f"inserted={read_detail(spark, converted).count()}" in printed
+
+
+def test_screening_and_the_legacy_load(spark, tmp_path, capsys):
+    (tmp_path / "2016Q1_detail.csv").write_text(HEADER + "cut,short\n")
+    (tmp_path / "2013Q4-parsed-detail.csv").write_text("OFFICE,AMOUNT\nHON. SAM ROE,5\n")
+    main(["screen", str(tmp_path), str(tmp_path / "dry-run")])
+    main(["load-legacy", str(tmp_path), str(tmp_path / "ledger")])
+    printed = capsys.readouterr().out
+    assert "short" in printed and "inserted=1" in printed
+
+
 def test_an_unknown_query_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         main(["query", "no_such_report", "tables"])

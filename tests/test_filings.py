@@ -12,7 +12,9 @@ from outlay.operators.filings import read_cells
 from outlay.plans.screening import screen_official_records
 from outlay.queries import filings
 from outlay.session import WHOLE_FILE_BYTES, session_settings
+from outlay.sources import large_csv
 from outlay.sources.landing import read_landing
+from outlay.sources.scratch import materialize_as_table
 from outlay.sources.tables import read_archive
 from tests import row_by_row as rules
 from tests.helpers import assert_same_rows, rows_of, tuples, write_landing
@@ -58,6 +60,21 @@ def test_any_text_is_cut_into_the_records_that_a_sequential_reader_finds(spark,
     assert tuples(split.records) == tuples(one_split.records)
 
 
+def test_a_large_file_is_read_although_the_cluster_changes_size(spark, tmp_path, monkeypatch):
+    cores = "spark.sql.leafNodeDefaultParallelism"
+
+    def lose_executors_first(lines):
+        spark.conf.set(cores, 3)
+        return materialize_as_table(lines)
+
+    monkeypatch.setattr(large_csv, "materialize_as_table", lose_executors_first)
+    records = [b'%d,"a\nb"' % number for number in range(200)]
+    (tmp_path / "large.csv").write_bytes(b"\n".join([b"A,B", *records]))
+    settings = {WHOLE_FILE_BYTES: 0, "spark.sql.files.openCostInBytes": 0, cores: 7}
+    with session_settings(spark, settings):
+        assert records_in_order(read_landing(spark, str(tmp_path))) == records
+
+
 @pytest.mark.parametrize("limit", [0, 7, 1000])
 def test_landing_folder_with_empty_files_part_folders_and_strays(spark, tmp_path, limit):
     (tmp_path / "big.csv").mkdir()
