@@ -2,7 +2,8 @@
 
 An office's own series is too short and noisy to show a season, so seasonal factors and the
 smoothing rate are learned across all offices. Both are running figures over the calendar, and a
-forecast uses them only as they stood in the quarter that it is made from.
+forecast uses them only as they stood in the quarter that it is made from. Their tables have one
+row per quarter, which bounds the global windows and the broadcasts below.
 """
 
 from itertools import accumulate

@@ -31,6 +31,7 @@ def cluster_offices(
     members = join_lookup(shares, assigned, ["office"])
 
     # |p - m|^2 is |m|^2 plus the sum of p(p - 2m) over the categories that the office has.
+    # The broadcast sizes and norms have one row per cluster.
     sizes = assigned.groupBy("cluster").count()
     means = materialize(
         members.join(F.broadcast(sizes), "cluster")

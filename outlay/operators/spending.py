@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.functions.columns import computed_once
@@ -16,12 +16,23 @@ from outlay.schema import ALLOWANCE_WORD, FRANKED_WORD, PERSONNEL, REPORT_YEARS,
 _TERM_ZERO_YEAR = 1787
 
 
+def condense(ledger: DataFrame, *columns: str) -> DataFrame:
+    """A small stand-in for the ledger, so that several reports can share one scan.
+
+    Payments that agree in `columns` become one row that records how many it `stands_for`. It serves
+    the reports that read no other columns and count with `totals_by`.
+    """
+    groups = payments(ledger).groupBy("record_type", *columns)
+    return groups.agg(total().alias("amount"), F.count("*").alias("stands_for"))
+
+
 def totals_by(rows: DataFrame, *keys: str) -> DataFrame:
     """The `total` amount and the number of `transactions` per group."""
-    return rows.groupBy(*keys).agg(total().alias("total"), F.count("*").alias("transactions"))
+    count = F.sum("stands_for") if "stands_for" in rows.columns else F.count("*")
+    return rows.groupBy(*keys).agg(total().alias("total"), count.alias("transactions"))
 
 
-def summed_totals() -> list:
+def summed_totals() -> list[Column]:
     """Aggregates that roll the output of `totals_by` up to coarser groups."""
     return [total("total").alias("total"), F.sum("transactions").alias("transactions")]
 
@@ -100,14 +111,13 @@ def quarterly_spending(ledger: DataFrame) -> DataFrame:
     """Total per filing quarter, with its salary, travel and franked mail parts."""
     category = F.col("category")
     return (
-        payments(ledger)
+        totals_by(payments(ledger), "quarter", "category")
         .groupBy("quarter")
         .agg(
-            total().alias("total"),
-            F.count("*").alias("transactions"),
-            total_if(category == PERSONNEL).alias("personnel"),
-            total_if(category == TRAVEL).alias("travel"),
-            total_if(mentions(category, FRANKED_WORD)).alias("franked_mail"),
+            *summed_totals(),
+            total_if(category == PERSONNEL, "total").alias("personnel"),
+            total_if(category == TRAVEL, "total").alias("travel"),
+            total_if(mentions(category, FRANKED_WORD), "total").alias("franked_mail"),
         )
     )
 

@@ -1,6 +1,6 @@
 """The workforce as seen through salary payments.
 
-Windows here run over one row per quarter or year, so the calendar bounds their size.
+Windows and broadcasts here have one row per quarter or year, so the calendar bounds their size.
 """
 
 from pyspark.sql import DataFrame, Window
