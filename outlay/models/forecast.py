@@ -6,9 +6,10 @@ forecast uses them only as they stood in the quarter that it is made from. Their
 row per quarter, which bounds the global windows and the broadcasts below.
 """
 
+from collections.abc import Callable
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from outlay.functions.periods import is_quarter, quarter_name, quarter_number
@@ -56,7 +57,7 @@ def _origins(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _known_by_then():
+def _known_by_then() -> WindowSpec:
     """Earlier origins, whose outcomes are known at this one. There is one row per quarter."""
     return Window.orderBy("origin").rowsBetween(Window.unboundedPreceding, -1)
 
@@ -91,7 +92,7 @@ def _smoothed(decay: float) -> Column:
     def season(quarter: Column) -> Column:
         return F.get("season", quarter % 4)
 
-    def weighted_sum(value) -> Column:
+    def weighted_sum(value: Callable[[Column], Column | int]) -> Column:
         def add(so_far: Column, point: Column) -> Column:
             return so_far + F.pow(decay, F.col("origin") - point["origin"]) * value(point)
 

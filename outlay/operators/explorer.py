@@ -30,6 +30,7 @@ def drill_down(
     category: str | None = None,
 ) -> DataFrame:
     """The single payments that match a piece of an office name, a fiscal year and a category."""
+    # A named category is tested at the scan; the empty one only once nulls have become ''.
     if category:
         ledger = ledger.where(F.col("category") == category)
     rows = payments(ledger)

@@ -7,7 +7,7 @@ block on its own.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _BANDS_PER_E_FOLD = 256
@@ -92,7 +92,7 @@ def carry_forward(
     return joined.drop("_block", *(f"_{name}" for name in columns))
 
 
-def _preceding(keys: Sequence[str], order: Sequence[Column | str], end: int):
+def _preceding(keys: Sequence[str], order: Sequence[Column | str], end: int) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
 
 
