@@ -17,12 +17,9 @@ SELECT
     arrival.pay AS pay_after
 FROM posts departure
 JOIN posts arrival ON arrival.person = departure.person AND arrival.number = departure.number + 1
-WHERE NOT EXISTS (
-    SELECT 1
-    FROM posts
-    WHERE posts.person = arrival.person
-        AND (
-            posts.office = departure.office AND posts.number = arrival.number
-            OR posts.office = arrival.office AND posts.number = departure.number
-        )
-)
+ANTI JOIN posts stayed
+    ON stayed.person = departure.person AND stayed.office = departure.office
+    AND stayed.number = departure.number + 1
+ANTI JOIN posts was_there
+    ON was_there.person = arrival.person AND was_there.office = arrival.office
+    AND was_there.number = arrival.number - 1
