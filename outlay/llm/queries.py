@@ -10,13 +10,16 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outlay.llm import bpe, language, mixing, secrets, simhash
-from outlay.llm.columns import in_fold
+from outlay.llm import bpe, language, lm, mixing, neighbours, quality, secrets, simhash, warc
+from outlay.llm.columns import document_key, in_fold
 from outlay.llm.inputs import read_table, vocabulary_file
+from outlay.llm.unigrams import unigram_scores
+from outlay.operators.joins import salted_join
 from outlay.session import spread
-from outlay.sources.scratch import materialize_as_table
+from outlay.sources.scratch import materialize_as_table, scratch_folder
 
 LANGUAGE_PIECES = "piece_bpe_32k.model"
+SUBWORDS = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER = "word_bpe_49k.json"
 NEAR_DUPLICATES = {"shingle_words": 3, "max_distance": 3}
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_copies": 2}
@@ -34,6 +37,22 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under word unigrams and under the attention model.
+
+    Both learn from all documents but the seventh that is `held_out`.
+    """
+    docs, held_out = _documents(spark, folder), in_fold(2, 7).alias("held_out")
+    subwords = lm.Subwords.read(vocabulary_file(SUBWORDS))
+    spelled = lm.with_subwords(docs, subwords)
+    spelled = materialize_as_table(spelled.select(document_key().alias("key"), held_out, "subwords"))
+    model = lm.fit_text_model(spelled.where("NOT held_out"), subwords)
+    scores = lm.score_texts(spelled, model).drop("subwords")
+    both = salted_join(scores, unigram_scores(docs, ~held_out), ["key"], keys_from=spelled)
+    counts = "n_tokens", "n_known", "train_tokens"
+    return both.select("key.doc_id", "held_out", *counts, "base_score", "score")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words `taken` from each document for a mix of one and a half times the corpus."""
     measured = mixing.measure(_documents(spark, folder)).select("doc_id", "source", "size", "draw")
@@ -42,6 +61,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others of largest inner product found."""
+    vectors = read_table(spark, folder, "embeddings")
+    queries = vectors.where(F.col("vec_id") % 20 == 0)
+    return neighbours.search(neighbours.build_index(vectors), queries, k=20)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality measures and verdict, trusting those labelled as of good quality."""
+    trusted = read_table(spark, folder, "labels").where("quality = 1")
+    return quality.judge_quality(_documents(spark, folder), trusted)
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, counts and a digest of its plain secrets, and all spans, encoded ones too."""
     plain = F.filter("secrets", lambda span: F.size(span["encodings"]) == 0)
@@ -61,6 +93,15 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page as it is read back from a web archive in which repeated payloads are revisits."""
+    captured, deduplicated = scratch_folder(spark, "captured"), scratch_folder(spark, "archive")
+    warc.write_pages(spread(read_table(spark, folder, "pages")), captured)
+    warc.deduplicate(spark, captured, deduplicated)
+    pages = warc.read_pages(spark, deduplicated, payloads=False)
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that did not see the third that is `held_out`."""
     held_out = in_fold(1, 3).alias("held_out")
