@@ -1,7 +1,8 @@
 """A small causal self-attention network in numpy, for batches of token windows.
 
 A position's state is its token's embedding plus what it draws, through one attention head, from
-itself and the positions before it. The state gives a softmax over classes of the next token.
+itself and the positions before it. A learned bias per distance tells the head their order. The state
+gives a softmax over classes of the next token.
 """
 
 from typing import NamedTuple
@@ -9,9 +10,9 @@ from typing import NamedTuple
 import numpy as np
 
 # Logits are kept within this bound, so that a softmax needs no other guard against overflow.
-_LOGIT_BOUND = 30
-# Attention fades by this factor per position, which is how the network knows their order.
-_FADE = 0.85
+_LOGIT_BOUND = 20
+# Before training, the attention logit falls by this much per position of distance.
+_FIRST_FADE = 0.2
 _ADAM_DECAYS = 0.9, 0.99
 
 
@@ -24,17 +25,18 @@ class Shape(NamedTuple):
     window: int
 
     def layers(self) -> list[tuple[int, int]]:
-        """The matrices in the order of the weight vector: embed, query, value, output, bias."""
-        square = self.width, self.width
+        """The matrices of the weight vector: embed, query, value, output, distance, bias."""
+        embed, square = (self.inputs, self.width), (self.width, self.width)
         output, bias = (self.width, self.classes), (1, self.classes)
-        return [(self.inputs, self.width), square, square, output, bias]
+        return [embed, square, square, output, (1, self.window), bias]
 
 
 def initial_weights(shape: Shape, class_shares: np.ndarray) -> np.ndarray:
     """Small fixed pseudo-random weights, with a bias that predicts each class at its share."""
-    size = sum(rows * columns for rows, columns in shape.layers()[:-1])
+    size = sum(rows * columns for rows, columns in shape.layers()[:-2])
     noise = np.random.default_rng(0).normal(0, 0.1, size)
-    return np.concatenate([noise, np.log(class_shares)]).astype(np.float32)
+    fading = -_FIRST_FADE * np.arange(shape.window)
+    return np.concatenate([noise, fading, np.log(class_shares)]).astype(np.float32)
 
 
 class Network:
@@ -44,8 +46,7 @@ class Network:
         self.weights, self._gradient = weights.copy(), np.zeros_like(weights)
         self._layers, self._slopes = _views(shape, self.weights), _views(shape, self._gradient)
         self._moments, self.steps = np.zeros((2, len(weights)), weights.dtype), 0
-        behind = np.arange(shape.window)[:, None] - np.arange(shape.window)
-        self._mask = np.tril(_FADE**behind).astype(weights.dtype)
+        self._apart = np.abs(np.arange(shape.window)[:, None] - np.arange(shape.window))
 
     def log_probs(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log probability of each target class, given its window's inputs so far."""
@@ -55,8 +56,8 @@ class Network:
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability of the `counted` targets."""
-        _, query, value, output, _ = self._layers
-        to_embed, to_query, to_value, to_output, to_bias = self._slopes
+        _, query, value, output, *_ = self._layers
+        to_embed, to_query, to_value, to_output, to_distance, to_bias = self._slopes
         tokens, asking, attention, drawn, state, errors = self._forward(inputs)
         share = (counted / counted.sum()).astype(errors.dtype).reshape(-1, 1)
         errors *= share / _row_sums(errors)
@@ -69,6 +70,7 @@ class Network:
         by_score = by_drawn @ tokens.transpose(0, 2, 1)
         by_score -= _row_sums(by_drawn * drawn)
         by_score *= attention
+        to_distance[:] = np.bincount(self._apart.ravel(), by_score.sum(axis=0).ravel())
         by_asking = _flat(by_score @ tokens)
         to_query[:] = _flat(tokens).T @ by_asking
 
@@ -89,11 +91,11 @@ class Network:
         self.weights -= rate * self._moments[0] / (np.sqrt(self._moments[1]) + 1e-8)
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        embed, query, value, output, bias = self._layers
+        embed, query, value, output, distance, bias = self._layers
         tokens = embed.take(inputs, axis=0)
         asking = (_flat(tokens) @ query).reshape(tokens.shape)
         attention = _exp(asking @ tokens.transpose(0, 2, 1))
-        attention *= self._mask
+        attention *= np.tril(_exp(distance.take(self._apart)))
         attention *= 1 / _row_sums(attention)
         drawn = attention @ tokens
         state = _flat(tokens) + _flat(drawn) @ value

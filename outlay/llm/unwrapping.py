@@ -11,6 +11,7 @@ import zlib
 from collections import deque
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -100,20 +101,19 @@ def _unwrap(layer: Layer, allowance: int) -> Iterator[Layer]:
 
 
 def _unescaped(layer: Layer) -> Iterator[Layer]:
-    """Each line that has escapes, with all of them undone once."""
+    """Each run of lines that have escapes, with all of them undone once."""
     if not _ESCAPE_START.search(layer.text):
         return
-    for line in _LINE.finditer(layer.text):
-        escapes = list(_ESCAPE.finditer(line[0]))
-        if not escapes:
-            continue
-        starts = np.arange(*line.span())
+    runs = groupby(_LINE.finditer(layer.text), lambda line: bool(_ESCAPE.search(line[0])))
+    for lines in (list(lines) for has_escapes, lines in runs if has_escapes):
+        passage = layer.text[lines[0].start() : lines[-1].end()]
+        starts = lines[0].start() + np.arange(len(passage))
         ends, stays = starts + 1, np.ones(len(starts), bool)
-        for escape in escapes:
+        for escape in _ESCAPE.finditer(passage):
             start, end = escape.span()
             ends[start] = ends[end - 1]
             stays[start + len(_character(escape)) : end] = False
-        yield layer.inner(_ESCAPE.sub(_character, line[0]), "escapes", starts[stays], ends[stays])
+        yield layer.inner(_ESCAPE.sub(_character, passage), "escapes", starts[stays], ends[stays])
 
 
 def _character(escape: re.Match) -> str:
