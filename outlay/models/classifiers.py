@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +19,15 @@ from outlay.functions.text import blank_to_null
 from outlay.operators.views import payments
 from outlay.session import concurrently, spread
 from outlay.sources.files import Files
-from outlay.sources.scratch import materialize_with
+from outlay.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# The model knows the terms that make up at least one in this many uses, which bounds their number.
-_VOCABULARY_SIZE = 1 << 18
+# The model is a matrix of labels by hashed terms, which every task gets. These bound its size.
+_MOST_LABELS = 1 << 12
+_MOST_WEIGHTS = 1 << 25
+_SLOTS_PER_TERM = 2
+_LEAST_SLOTS = 1 << 10
 _SMOOTHING = 0.1
 
 
@@ -83,26 +86,22 @@ def train(rows: DataFrame, task: Task) -> PipelineModel | None:
     """A model of `label`; None if there are no rows to learn from.
 
     Naive Bayes only adds up term counts, so each distinct text is tokenized once and weighted by
-    how often it came with a label.
+    how often it came with a label. Terms are hashed, and every one counts, however rare it is.
     """
-    counted, all_uses = materialize_with(
+    counted = materialize(
         rows.select("label", F.posexplode(F.array(*_evidence(task))).alias("mark", "text"))
         .groupBy("label", "mark", "text")
         .count()
-        .select("label", "count", _terms(F.col("text"), F.col("mark")).alias("terms")),
-        F.sum(F.col("count") * F.size("terms")),
+        .select("label", "count", _terms(F.col("text"), F.col("mark")).alias("terms"))
     )
-    if not all_uses:
+    labels = sorted(row.label for row in counted.select("label").distinct().take(_MOST_LABELS + 1))
+    if not labels:
         return None
-    labels = sorted(row.label for row in counted.select("label").distinct().collect())
-    common = (
-        counted.select(F.explode("terms").alias("term"), "count")
-        .groupBy("term")
-        .agg(F.sum("count").alias("uses"))
-        .where(F.col("uses") >= all_uses / _VOCABULARY_SIZE)
-    )
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE)
-    vectors = vectorizer.fit(common.select(F.array("term").alias("terms")))
+    if len(labels) > _MOST_LABELS:
+        raise ValueError(f"There are more than {_MOST_LABELS} labels to learn.")
+    (terms,) = counted.select(F.explode("terms")).agg(F.approx_count_distinct("col")).first()
+    slots = min(_LEAST_SLOTS + _SLOTS_PER_TERM * terms, _MOST_WEIGHTS // len(labels))
+    vectors = HashingTF(inputCol="terms", outputCol="features", numFeatures=slots)
     classes = StringIndexerModel.from_labels(labels, "label", "class")
     learner = NaiveBayes(labelCol="class", weightCol="count", smoothing=_SMOOTHING)
     classifier = learner.fit(classes.transform(vectors.transform(counted))).setRawPredictionCol("")

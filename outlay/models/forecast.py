@@ -17,7 +17,6 @@ from outlay.operators.spending import totals_by
 from outlay.operators.views import payments
 from outlay.sources.scratch import materialize
 
-_MEMORY_QUARTERS = 12
 # The share of its weight that a quarter keeps as it ages. The first is used until another wins.
 _DECAYS = (0.7, 0.85, 0.5, 0.2)
 
@@ -40,7 +39,7 @@ def forecast_offices(ledger: DataFrame, test_quarters: int = 4) -> DataFrame:
 
 
 def _origins(ledger: DataFrame) -> DataFrame:
-    """Each office's quarters, with its recent `history` and what it spent in the next quarter."""
+    """Each office's quarters, with its whole `history` and what it spent in the next quarter."""
     rows = payments(ledger.where(is_quarter()), "organization")
     spent = totals_by(rows, "organization", "quarter")
     in_order = Window.partitionBy("office").orderBy("origin")
@@ -52,7 +51,7 @@ def _origins(ledger: DataFrame) -> DataFrame:
     ).withColumns(
         {
             "actual": F.max("previous").over(in_order.rangeBetween(1, 1)),
-            "history": F.collect_list(point).over(in_order.rangeBetween(1 - _MEMORY_QUARTERS, 0)),
+            "history": F.collect_list(point).over(in_order),
         }
     )
 

@@ -3,20 +3,18 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from outlay.functions.names import category_key
 from outlay.operators.joins import join_lookup
-from outlay.operators.ordering import top
+from outlay.operators.ordering import ranked
 from outlay.operators.spending import summed_totals, totals_by
 from outlay.operators.views import member_payments, non_empty
 from outlay.session import concurrently
-from outlay.sources.scratch import materialize
-
-# k-means looks at this many of the weightiest categories; distances are measured over all.
-_DIMENSIONS = 64
+from outlay.sources.scratch import materialize, materialize_with
 
 
 def cluster_offices(
@@ -63,13 +61,23 @@ def _shares(ledger: DataFrame, min_payments: int) -> DataFrame:
 
 def _assign(shares: DataFrame, clusters: int, starts: int) -> DataFrame:
     weights = shares.groupBy("category").agg(F.sum("share").alias("weight"))
-    axes = [row.category for row in top(weights, _DIMENSIONS, "weight", "category").collect()]
-    if not axes:
+    weights, dimensions = materialize_with(weights, F.count("*"))
+    if not dimensions:
         return shares.select("office", F.lit(0).alias("cluster"))
-    along = (F.when(F.col("category") == axis, F.col("share")).otherwise(0.0) for axis in axes)
-    vector = array_to_vector(F.array(*map(F.sum, along))).alias("features")
-    profiles = materialize(shares.groupBy("office").agg(vector).sortWithinPartitions("office"))
+    axes = ranked(weights, "weight", "category").selectExpr("category", "position - 1 AS axis")
+    entries = F.sort_array(F.collect_list(F.struct("axis", "share")))
+    vector = _sparse_vector(dimensions, entries["axis"], entries["share"]).alias("features")
+    profiles = join_lookup(shares, axes, ["category"]).groupBy("office").agg(vector)
+    profiles = materialize(profiles.sortWithinPartitions("office"))
     learners = (KMeans(k=clusters, seed=seed, maxIter=50) for seed in range(starts))
     models = concurrently(shares.sparkSession, *(partial(each.fit, profiles) for each in learners))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(profiles).select("office", F.col("prediction").alias("cluster"))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector. No Spark function builds a sparse one, but it can be read from JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector)), schema)["vector"]

@@ -10,9 +10,9 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from outlay.session import BROADCAST_BYTES, SLICE_ROWS, setting, shuffle_partitions
 from outlay.sources.scratch import materialize_with
 
-# Only the hottest keys are sliced, which bounds their broadcast list. Any other key then holds
-# less than a ten-thousandth of the rows and is joined in the ordinary way.
-_HOT_KEYS = 10_000
+# A list of hot keys up to this size is broadcast whatever the session allows.
+_SHORT_LIST_BYTES = 1 << 20
+_COARSER_SLICES = 16
 _PAIRING_SLICE_ROWS = 256
 _FIELD_OVERHEAD_BYTES = 12
 
@@ -74,9 +74,8 @@ def salted_join(
     `table` are copied to each slice. Nothing is random, so a retried task deals the same way.
     Hot keys are found by counting `rows`, or `keys_from` if that has the same keys at less cost.
     """
-    hot = _hot_keys(keys_from or rows, keys, setting(rows.sparkSession, SLICE_ROWS))
-    joined = _deal(rows, keys, hot).join(_repeat(table, keys, hot), [*keys, "_slice"], how)
-    return joined.drop("_slice")
+    hot = _HotKeys.count(keys_from or rows, keys, setting(rows.sparkSession, SLICE_ROWS))
+    return hot.deal(rows).join(hot.repeat(table), [*keys, "_slice"], how).drop("_slice")
 
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -86,37 +85,50 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     of tasks is fixed rather than derived from the size of the input.
     """
     spark = left.sparkSession
-    hot = _hot_keys(left, keys, min(_PAIRING_SLICE_ROWS, setting(spark, SLICE_ROWS)))
+    hot = _HotKeys.count(left, keys, min(_PAIRING_SLICE_ROWS, setting(spark, SLICE_ROWS)))
     on, tasks = [*keys, "_slice"], shuffle_partitions(spark)
-    left = _deal(left, keys, hot).repartition(tasks, *on)
-    right = _repeat(right, keys, hot).repartition(tasks, *on)
+    left = hot.deal(left).repartition(tasks, *on)
+    right = hot.repeat(right).repartition(tasks, *on)
     return left.join(right.hint("merge"), on).drop("_slice")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame | None:
-    """The keys that need several `_slices`; None if there are none."""
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / slice_rows).cast("int").alias("_slices"))
-    hottest = sizes.where(F.col("_slices") > 1).orderBy(F.desc("_slices"), *keys).limit(_HOT_KEYS)
-    hot, found = materialize_with(hottest, F.count("*"))
-    return hot if found else None
-
-
-def _deal(rows: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
-    chosen = F.pmod(F.xxhash64(*rows.columns), F.col("_slices")).cast("int")
-    return _with_slice(rows, keys, hot, F.when(F.col("_slices") > 1, chosen).otherwise(0))
-
-
-def _repeat(table: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
-    return _with_slice(table, keys, hot, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+class _HotKeys:
+    """All the keys that need several `_slices`, however many they are.
 
+    A list that is too long to broadcast is itself joined in slices. Those are coarser, so its own
+    list of hot keys is shorter.
+    """
 
-def _with_slice(
-    rows: DataFrame, keys: Sequence[str], hot: DataFrame | None, number: Column
-) -> DataFrame:
-    if hot is None:
-        return rows.withColumn("_slice", F.lit(0))
-    # Null keys match nothing, but an outer join still shuffles their rows, so null can be hot too.
-    hot = hot.toDF(*(f"_hot_{key}" for key in keys), "_slices")
-    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-    counted = rows.join(F.broadcast(hot), same_key, "left").fillna(1, ["_slices"])
-    return counted.withColumn("_slice", number).drop(*hot.columns)
+    def __init__(self, sizes: DataFrame):
+        self._keys = sizes.drop("_slices").columns
+        self._table, self._size = materialize_with(sizes.where("_slices > 1"), size_in_bytes(sizes))
+        self._hotter = None
+        if self._size > max(setting(sizes.sparkSession, BROADCAST_BYTES), _SHORT_LIST_BYTES):
+            coarser = F.ceil(F.col("_slices") / _COARSER_SLICES).cast("int")
+            self._hotter = _HotKeys(self._table.withColumn("_slices", coarser))
+
+    @classmethod
+    def count(cls, rows: DataFrame, keys: Sequence[str], slice_rows: int) -> "_HotKeys":
+        slices = F.ceil(F.count("*") / slice_rows).cast("int").alias("_slices")
+        return cls(rows.groupBy(*keys).agg(slices))
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each row one `_slice` of its key."""
+        chosen = F.pmod(F.xxhash64(*rows.columns), F.col("_slices")).cast("int")
+        return self._with_slice(rows, F.when(F.col("_slices") > 1, chosen).otherwise(0))
+
+    def repeat(self, table: DataFrame) -> DataFrame:
+        """Copy each row to every `_slice` of its key."""
+        return self._with_slice(table, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+
+    def _with_slice(self, rows: DataFrame, number: Column) -> DataFrame:
+        if not self._size:
+            return rows.withColumn("_slice", F.lit(0))
+        hot, on = self._table.withColumnRenamed("_slices", "_count"), self._keys
+        if self._hotter:
+            rows, hot, on = self._hotter.deal(rows), self._hotter.repeat(hot), [*on, "_slice"]
+        hot = hot.toDF(*(f"_hot_{name}" if name in on else "_slices" for name in hot.columns))
+        # Null keys match nothing, but an outer join still shuffles their rows, so null can be hot.
+        same_key = [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in on]
+        counted = rows.join(hot if self._hotter else F.broadcast(hot), same_key, "left")
+        return counted.fillna(1, ["_slices"]).withColumn("_slice", number).drop(*hot.columns)
