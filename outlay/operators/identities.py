@@ -1,12 +1,14 @@
 """Lasting identifiers for staff, whom payroll names but never numbers.
 
-A *stint* is one name at one office. Names match regardless of case, punctuation and accents, and
-a missing middle initial is filled in where only one is possible. Two stints are the same person
-if one begins right as the other ends and no other stint of that name competes for the hand-over.
-Namesakes who work side by side, or many years apart, therefore keep separate identifiers.
+Names match regardless of case, punctuation and accents. A *tenure* is one name at one office,
+including returns after a break, and a *stint* is one unbroken run of its quarters. Two tenures are
+the same person if one begins as a stint of the other ends, and no stint of that name competes for
+the hand-over. Namesakes who work side by side, or many years apart, keep separate identifiers.
+
+Each decision looks only at earlier quarters, and at the next one to see whether a stint goes on.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from outlay.functions.money import total
@@ -19,55 +21,51 @@ from outlay.operators.ordering import largest
 from outlay.operators.staff import payroll
 from outlay.sources.scratch import materialize
 
-_STINT = ("base", "initial", "office_key")
 _NAME_AND_INITIAL = r"(?s)^(.+ .+) ([A-Z])\z"
+# Within a quarter, older stints end, then stints begin, then one-quarter stints end.
+_ENDS, _BEGINS, _ENDS_AT_ONCE = range(3)
+_ANY_INITIAL = "any"
 
 
-def resolve_staff(ledger: DataFrame, longest_break: int = 20) -> DataFrame:
-    """One row per payroll spelling and office, with the `staff_id` of the person behind it.
+def resolve_staff(
+    ledger: DataFrame, issued: DataFrame | None = None, longest_break: int = 20
+) -> DataFrame:
+    """One row per person, payroll spelling and office, with the person's `staff_id`.
 
-    A person may be off the payroll for up to `longest_break` quarters between two offices. The id
-    is a hash of the person's first appearance, so later filings do not change it.
+    A person may be off the payroll for up to `longest_break` quarters. A new id is a hash of the
+    person's first appearance. Pass the last result as `issued` and every id in it is kept, even if
+    earlier quarters were filled in or a hand-over in its last quarter turned out to be none.
     """
-    spellings = materialize(_with_initials(_spellings(ledger)))
-    appearance = F.concat_ws("|", quarter_name(F.col("first")), "office_key", "name")
-    stints = materialize(
-        spellings.groupBy(*_STINT).agg(
-            F.min(appearance).alias("node"),
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
+    posts = materialize(_with_tenures(_posts(ledger), longest_break))
+    careers = connected_components(_hand_overs(posts, longest_break)).toDF("tenure", "career")
+    posts = join_lookup(posts, careers, ["tenure"])
+    posts = _with_issued_ids(posts.withColumn("career", F.coalesce("career", "tenure")), issued)
+
+    latest = F.max(F.when(F.col("issued").isNotNull(), F.struct("quarter", "issued")))["issued"]
+    fresh = F.substring(F.sha2(F.min("tenure"), 256), 1, 24)
+    ids = posts.groupBy("career").agg(F.coalesce(latest, fresh).alias("career_id"))
+    spellings = materialize(
+        join_lookup(posts, ids, ["career"])
+        .groupBy(F.coalesce("issued", "career_id").alias("staff_id"), "name", "office")
+        .agg(
+            quarter_name(F.min("quarter")).alias("first_quarter"),
+            quarter_name(F.max("quarter")).alias("last_quarter"),
+            F.sum("payments").alias("payments"),
+            total("pay").alias("pay"),
         )
     )
-    careers = stints.join(connected_components(_hand_overs(stints, longest_break)), "node", "left")
-    careers = careers.select(*_STINT, "node", F.coalesce("component", "node").alias("career"))
-    spellings = join_lookup(spellings, careers, _STINT)
-    people = spellings.groupBy("career").agg(
-        F.substring(F.sha2(F.min("node"), 256), 1, 24).alias("staff_id"),
-        largest("payments", "name")["name"].alias("display_name"),
-    )
-    return join_lookup(spellings, people, ["career"]).select(
-        "staff_id",
-        "display_name",
-        "name",
-        "office",
-        quarter_name(F.col("first")).alias("first_quarter"),
-        quarter_name(F.col("last")).alias("last_quarter"),
-        "payments",
-        "pay",
-    )
+    display_name = largest("payments", "name")["name"].alias("display_name")
+    named = join_lookup(spellings, spellings.groupBy("staff_id").agg(display_name), ["staff_id"])
+    return named.select("staff_id", "display_name", *spellings.columns[1:])
 
 
-def _spellings(ledger: DataFrame) -> DataFrame:
+def _posts(ledger: DataFrame) -> DataFrame:
+    """Pay per spelling, office and quarter, with the name split into `base` and middle `initial`."""
     plain = name_key(F.replace(without_accents("name"), F.lit("'")))
     return (
         payroll(ledger)
-        .groupBy(F.col("vendor_name").alias("name"), "office")
-        .agg(
-            F.min(quarter_number()).alias("first"),
-            F.max(quarter_number()).alias("last"),
-            F.count("*").alias("payments"),
-            total().alias("pay"),
-        )
+        .groupBy(F.col("vendor_name").alias("name"), "office", quarter_number().alias("quarter"))
+        .agg(F.count("*").alias("payments"), total().alias("pay"))
         .withColumns(
             {
                 "base": F.regexp_replace(plain, _NAME_AND_INITIAL, "$1"),
@@ -78,37 +76,104 @@ def _spellings(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _with_initials(spellings: DataFrame) -> DataFrame:
-    """Fill a missing initial with the only one that the name has at its office, or anywhere."""
-    spellings = materialize(spellings)
-    given = spellings.where(F.col("initial").isNotNull())
-    for scope in (["base", "office_key"], ["base"]):
-        only = F.when(F.min("initial") == F.max("initial"), F.min("initial")).alias("only")
-        spellings = join_lookup(spellings, given.groupBy(*scope).agg(only), scope)
-        spellings = spellings.withColumn("initial", F.coalesce("initial", "only")).drop("only")
-    return spellings.fillna("", ["initial"])
+def _with_tenures(posts: DataFrame, longest_break: int) -> DataFrame:
+    """Add each post's `tenure`, named after its first post, and the quarter its `stint` began.
 
+    A missing initial is the latest one that the name had at the office, or else the first that it
+    will have. A window holds one name at one office: a row per quarter for each of its spellings.
+    """
 
-def _hand_overs(stints: DataFrame, longest_break: int) -> DataFrame:
-    """Edges from a stint that ends to the next stint of that name, if neither has a rival."""
+    def in_order(*keys: str) -> WindowSpec:
+        order = "quarter", F.asc_nulls_last("initial"), "name", "office"
+        return Window.partitionBy("base", "office_key", *keys).orderBy(*order)
 
-    def event(quarter: str, phase: Column) -> Column:
-        return F.struct(F.col(quarter).alias("quarter"), phase.alias("phase"))
+    def follows_break(window: WindowSpec, quarters: int) -> Column:
+        absent = F.col("quarter") - F.lag("quarter").over(window) - 1
+        return F.coalesce(absent > quarters, F.lit(True))
 
-    # Within a quarter, older stints end, then stints begin, then one-quarter stints end.
-    begins = 1
-    ends = F.when(F.col("first") < F.col("last"), 0).otherwise(2)
-    events = F.array(event("first", F.lit(begins)), event("last", ends))
-    moments = (
-        stints.select("base", "initial", "node", F.inline(events))
-        .groupBy("base", "initial", "quarter", "phase")
-        .agg(F.when(F.count("*") == 1, F.min("node")).alias("node"))
+    def latest(value: Column | str, window: WindowSpec) -> Column:
+        return F.last(value, ignorenulls=True).over(window)
+
+    in_era, on_track = in_order("era"), in_order("era", "track")
+    whole_era = in_era.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    appearance = F.concat_ws("|", quarter_name(F.col("quarter")), "office_key", "name")
+    beginnings = {
+        "tenure": F.when(follows_break(on_track, longest_break), appearance),
+        "stint": F.when(follows_break(on_track, 0), F.col("quarter")),
+    }
+    return (
+        posts.withColumn("is_new", follows_break(in_order(), longest_break))
+        .withColumn("era", F.count_if("is_new").over(in_order()))
+        .withColumn("known", latest("initial", in_era))
+        .withColumn("track", F.coalesce("known", F.first("initial", True).over(whole_era)))
+        .withColumns(beginnings)
+        .withColumns({name: latest(name, on_track) for name in beginnings})
     )
+
+
+def _hand_overs(posts: DataFrame, longest_break: int) -> DataFrame:
+    """Edges from a tenure to the one whose stint ended right before it, if neither has a rival.
+
+    Stints with the same initial are tried first. One without an initial may then hand over to or
+    from any other, but only if the name has had a single initial within the longest break.
+    """
     in_order = Window.partitionBy("base", "initial").orderBy("quarter", "phase")
+    lately = Window.partitionBy("base", "initial").orderBy("quarter")
+    lately = lately.rangeBetween(-longest_break - 1, 0)
+    last, earlier = (
+        F.lag(F.struct("quarter", "phase", "tenure"), back).over(in_order) for back in (1, 2)
+    )
+    # A stint that ended the quarter before is a likelier origin than one that still overlaps.
+    just_left = (earlier["phase"] != _BEGINS) & (earlier["quarter"] == F.col("quarter") - 1)
+    origin = F.when(just_left & (last["quarter"] == F.col("quarter")), earlier).otherwise(last)
+    one_initial = F.min("lowest").over(lately).eqNullSafe(F.max("highest").over(lately))
+    return (
+        _moments(posts)
+        .withColumns({"origin": origin, "one_initial": one_initial})
+        .where((F.col("phase") == _BEGINS) & F.col("opens_tenure") & F.col("one_initial"))
+        .where((F.col("origin.phase") != _BEGINS) & F.col("origin.tenure").isNotNull())
+        .where(F.col("quarter") - F.col("origin.quarter") - 1 <= longest_break)
+        .dropna(subset=["tenure"])
+        .groupBy(F.col("tenure").alias("a"))
+        .agg(F.min_by("origin.tenure", F.col("initial") == _ANY_INITIAL).alias("b"))
+    )
+
+
+def _moments(posts: DataFrame) -> DataFrame:
+    """When stints of a name begin and end, by initial and for any; `tenure` is null for several."""
+
+    def event(quarter: str, phase: Column, known: str) -> Column:
+        fields = {"quarter": F.col(quarter), "phase": phase, "known": F.col(known)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    stints = posts.groupBy("base", "tenure", "stint").agg(
+        F.max("quarter").alias("last"),
+        F.max(F.when(F.col("quarter") == F.col("stint"), F.col("known"))).alias("known_first"),
+        F.max("known").alias("known_last"),
+    )
+    ends = F.when(F.col("stint") < F.col("last"), _ENDS).otherwise(_ENDS_AT_ONCE)
+    events = event("stint", F.lit(_BEGINS), "known_first"), event("last", ends, "known_last")
     return (
-        moments.withColumn("next", F.lead(F.struct("quarter", "phase", "node")).over(in_order))
-        .where((F.col("phase") != begins) & (F.col("next.phase") == begins))
-        .where(F.col("next.quarter") - F.col("quarter") - 1 <= longest_break)
-        .select(F.col("node").alias("a"), F.col("next.node").alias("b"))
-        .dropna()
+        stints.select("base", "tenure", "stint", F.inline(F.array(*events)))
+        .withColumn("initial", F.explode(F.array(F.nvl("known", F.lit("")), F.lit(_ANY_INITIAL))))
+        .groupBy("base", "initial", "quarter", "phase")
+        .agg(
+            F.when(F.count("*") == 1, F.min("tenure")).alias("tenure"),
+            F.bool_and(F.startswith("tenure", quarter_name(F.col("stint")))).alias("opens_tenure"),
+            F.min("known").alias("lowest"),
+            F.max("known").alias("highest"),
+        )
+    )
+
+
+def _with_issued_ids(posts: DataFrame, issued: DataFrame | None) -> DataFrame:
+    """Add the id that an earlier result gave to each post, if it covered the post."""
+    if issued is None:
+        return posts.withColumn("issued", F.lit(None).cast("string"))
+    covered = F.sequence(*(quarter_number(F.col(f"{end}_quarter")) for end in ("first", "last")))
+    known = (
+        issued.withColumn("quarter", F.explode(covered))
+        .groupBy("name", "office", "quarter")
+        .agg(F.max_by("staff_id", "first_quarter").alias("issued"))
     )
+    return posts.join(known, ["name", "office", "quarter"], "left")

@@ -31,9 +31,17 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """The middle-sized sample of the input tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables(sample_tables) -> str:
+    """The largest sample of the input tables."""
+    return str(Path(sample_tables).with_name("sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(spark, tmp_path_factory) -> str:
     """Small tables full of nulls, ties, repeats and odd text."""

@@ -63,6 +63,22 @@ def test_classifier_with_one_training_row_or_none(spark, tmp_path, quarter, expe
     assert tuples(result, "predicted") == [(expected,)] * 2
 
 
+def test_a_payee_seen_twice_among_millions_of_terms_decides_its_label(spark):
+    payee = "if(id < 2, 'RARE BINDERY', concat('SHOP ', id % 101)) AS vendor_name"
+    label = "if(id < 2 OR id % 5 < 2, 'PRINTING', 'TRAVEL') AS label"
+    texts = payee, "'MONTHLY INVOICE' AS description", "10 AS amount"
+    rows = spark.range(600_000).selectExpr("id", label, *texts)
+    model = classifiers.train(rows, classifiers.CATEGORY)
+    predicted = classifiers.predict(rows.where("id < 3"), classifiers.CATEGORY, model)
+    assert tuples(predicted, "id", "predicted") == [(0, "PRINTING"), (1, "PRINTING"), (2, "TRAVEL")]
+
+
+def test_the_vendor_match_query_scores_every_pair(spark, awkward_tables):
+    scored = tuples(vendors.learn_vendor_matches(spark, awkward_tables), "pair_id", "score")
+    pairs = sorted(select(awkward_tables, "SELECT pair_id FROM vendor_pairs"))
+    assert [row[:1] for row in scored] == pairs and all(0 <= score <= 1 for _, score in scored)
+
+
 def test_vendor_matches_on_held_out_pairs(spark, sample_tables, tmp_path):
     pairs = read_table(spark, sample_tables, "vendor_pairs")
     truth = dict(tuples(pairs, "pair_id", "same_vendor"))
@@ -128,6 +144,28 @@ def test_forecast_beats_the_last_quarter_without_seeing_its_target(spark, sample
     assert after == pytest.approx(before)
 
 
+def test_spending_of_many_years_ago_enters_the_forecast(spark):
+    recent = [{"organization": office, "quarter": "2020Q1", "amount": 100} for office in "AB"]
+    ledger = ledger_of(spark, *recent, {"organization": "B", "quarter": "2015Q1", "amount": 9000})
+    latest = forecast_offices(ledger).where("quarter = '2020Q2'")
+    (_, without), (_, with_past) = tuples(latest, "office", "forecast")
+    assert without == pytest.approx(100) and with_past > 105
+
+
+def test_peer_groups_that_differ_only_in_minor_categories(spark):
+    spent = [
+        {"organization": f"HON. {office}", "category": category, "amount": amount}
+        for office in range(50)
+        for category, amount in [
+            *((f"COMMON {kind}", 100 + (office * kind) % 3) for kind in range(64)),
+            *((f"OWN {office % 5} {kind}", 400) for kind in range(4)),
+        ]
+    ]
+    five, two = (rows_of(cluster_offices(ledger_of(spark, *spent), k)) for k in (5, 2))
+    assert len({(int(row["office"][5:]) % 5, row["cluster"]) for row in five}) == 5
+    assert sum(row["distance"] for row in five) < 0.01 * sum(row["distance"] for row in two)
+
+
 def test_peer_groups_are_tight_and_settled(spark, sample_tables):
     cells = select(
         sample_tables,
@@ -234,6 +272,50 @@ def test_staff_keep_one_id_and_namesakes_get_their_own(spark):
     assert len(found[first_id]) == 4
 
 
+def staff_ids(spark, *stints: tuple[str, str, str], issued=None) -> list[str]:
+    """The id behind each of the stints."""
+    rows = rows_of(resolve_staff(salaries(spark, *stints), issued))
+    return [
+        row["staff_id"]
+        for name, office, quarters in stints
+        for row in rows
+        if (row["name"], row["office"]) == (name, office)
+        and row["first_quarter"] <= quarters[:6] <= row["last_quarter"]
+    ]
+
+
+def test_returns_and_strangers_leave_earlier_ids_alone(spark):
+    earlier = [
+        ("KAY, LU M.", "HON. A", "2019Q1 2019Q2"),
+        ("KAY, LU M.", "HON. B", "2019Q3 2019Q4"),
+        ("DOE, JO", "HON. A", "2019Q1 2019Q2"),
+        ("DOE, JO A.", "HON. B", "2019Q3 2019Q4"),
+        ("POE, ED", "HON. A", "2009Q3"),
+    ]
+    later = [
+        ("KAY, LU M.", "HON. A", "2020Q1"),
+        ("DOE, JO Z.", "HON. C", "2024Q1"),
+        ("POE ED", "HON. A", "2025Q1"),
+    ]
+    kay, _, doe, _, poe = before = staff_ids(spark, *earlier)
+    *after, returned, other_doe, other_poe = staff_ids(spark, *earlier, *later)
+    assert after == before == [kay, kay, doe, doe, poe] and returned == kay
+    assert len({kay, doe, poe, other_doe, other_poe}) == 5
+
+
+def test_issued_ids_outlast_a_quarter_that_is_filled_in_late(spark):
+    known, filled_in = ("ROE, AL", "HON. B", "2020Q1"), ("ROE AL", "HON. A", "2019Q4")
+    issued = resolve_staff(salaries(spark, known))
+    assert staff_ids(spark, known, filled_in, issued=issued) == [issued.first().staff_id] * 2
+
+
+def test_no_issued_id_changes_when_two_more_years_arrive(spark, large_tables):
+    ledger, columns = read_ledger(spark, large_tables), ("name", "office", "first_quarter", "staff_id")
+    issued = resolve_staff(ledger.where("quarter <= '2023Q4'"))
+    again = resolve_staff(ledger, issued).where("first_quarter <= '2023Q4'")
+    assert tuples(again, *columns) == tuples(issued, *columns)
+
+
 def test_staff_ids_cover_the_payroll(spark, tables):
     expected = select(
         tables,
@@ -242,7 +324,7 @@ def test_staff_ids_cover_the_payroll(spark, tables):
         AND name_key <> '' GROUP BY ALL""",
     )
     resolved = staff.resolve_staff_identities(spark, tables).dropna()
-    assert tuples(resolved, "name", "office", "payments", "pay") == sorted(expected)
+    assert tuples(resolved.groupBy("name", "office").sum("payments", "pay")) == sorted(expected)
 
 
 def test_distinct_counts_from_stored_sketches(spark, tables):
