@@ -46,7 +46,7 @@ def totals_by_label(rows: DataFrame, *keys: str) -> DataFrame:
 def totals_by_year(rows: DataFrame, years: Iterable[int] | None, *keys: str) -> DataFrame:
     """`totals_by` fiscal year and keys, for the given years or, with None, for any year."""
     wanted = F.col("year").isNotNull() if years is None else in_years(years)
-    return totals_by_label(rows, *keys).where(wanted).groupBy("year", *keys).agg(*summed_totals())
+    return totals_by(rows.where(wanted), "year", *keys)
 
 
 def summary(ledger: DataFrame) -> DataFrame:

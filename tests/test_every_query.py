@@ -71,6 +71,15 @@ def test_a_quarter_of_the_stored_ledger_is_read_alone(spark, awkward_tables, tmp
     assert re.search(r"PartitionFilters: \[.*2020Q1", plan_of(one_quarter))
 
 
+def test_the_years_of_the_cube_reach_the_scan_of_a_stored_ledger(spark, awkward_tables, tmp_path):
+    ledger, store = read_ledger(spark, awkward_tables), LedgerStore(spark, str(tmp_path))
+    store.replace_all(ledger)
+    cube = offices.office_cube(store.read())
+    assert re.search(r"PushedFilters: \[.*In\(year, ", plan_of(cube))
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(cube))) == 1
+    assert tuples(cube) == tuples(offices.office_cube(ledger))
+
+
 @pytest.mark.parametrize("ranking", [offices.office_top_vendors, stats_entries])
 def test_rankings_per_group_are_cut_before_the_shuffle(spark, sample_tables, ranking):
     plan = plan_of(ranking(read_ledger(spark, sample_tables)))
@@ -95,6 +104,17 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, how, hot):
         assert largest_task_share(joined) < 0.25
 
 
+def test_any_number_of_hot_keys_is_split_without_a_large_broadcast(spark):
+    key = "lpad(string(if(id % 3 = 0, 0, id div 3 % 12000)), 100, '0') AS key"
+    rows = spark.range(360_000).selectExpr("id", key)
+    table = rows.select("key").distinct()
+    with session_settings(spark, PLAIN_SHUFFLES | {SLICE_ROWS: 1, BROADCAST_BYTES: 0}):
+        joined = salted_join(rows, table, ["key"]).withColumn("task", F.spark_partition_id())
+        per_key = joined.groupBy("key").agg(F.count("*"), F.count_distinct("task"))
+        _, sizes, tasks = zip(*per_key.collect())
+    assert (len(sizes), sum(sizes)) == (12_000, 360_000) and min(tasks) > 1
+
+
 def test_a_pair_join_spreads_the_product_of_one_key(spark):
     left, right = (spark.range(400).selectExpr(f"id AS {name}", "id % 1 AS key") for name in "ab")
     with session_settings(spark, PLAIN_SHUFFLES | {SLICE_ROWS: 4}):
