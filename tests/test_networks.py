@@ -1,5 +1,6 @@
 """Vendor entities, network rank and similarity joins against brute force."""
 
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -8,11 +9,12 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from outlay.operators import similarity
 from outlay.operators.graph import connected_components
 from outlay.operators.similarity import similar_sets, similar_texts
-from outlay.queries import vendors
+from outlay.queries import offices, sql_twin, vendors
 from tests import row_by_row as rules
-from tests.helpers import assert_same_rows, frame, rows_of, tuples
+from tests.helpers import assert_same_rows, frame, rows_of, run_sql, tuples
 
 
 def purchases(tables: str) -> list[dict]:
@@ -146,6 +148,22 @@ def test_similar_sets_with_items_that_most_share(spark, as_if_large, threshold):
     chance, weights = random.Random(2), [1 / (item + 1) for item in range(60)]
     sets = {owner: set(chance.choices(range(60), weights, k=owner % 40 + 1)) for owner in range(90)}
     members = [(owner, item) for owner in sets for item in sets[owner]] * 2
-    pairs = similar_sets(frame(spark, members, "owner int, item int"), threshold, min_size=3)
+    table = frame(spark, members, "owner int, item int")
+    pairs = similar_sets(table, threshold, min_size=3, miss_rate=1e-5)
     large = {owner: items for owner, items in sets.items() if len(items) >= 3}
     assert tuples(pairs, "a", "b", "similarity") == all_similar_pairs(large, threshold)
+
+
+def test_few_offices_meet_and_nearly_all_similar_ones_do(spark, large_tables, monkeypatch):
+    shares, meet = [], similarity.meeting_sets
+
+    def measured(members, *settings):
+        owners, met = members.select("owner").distinct().count(), meet(members, *settings)
+        shares.append(met.count() / math.comb(owners, 2))
+        return met
+
+    monkeypatch.setattr(similarity, "meeting_sets", measured)
+    found = set(tuples(offices.similar_offices(spark, large_tables)))
+    exact = set(zip(*run_sql(large_tables, sql_twin("similar_offices")).to_pydict().values()))
+    assert found <= exact and len(found) >= 0.98 * len(exact)
+    assert shares[0] < 0.18
