@@ -2,6 +2,10 @@
 
 Spark's CSV reader binds by position, takes one header for all files and reads both an empty and a
 missing cell as null. Filings need the opposite on each count, so their records are split here.
+
+A quoted cell may hold line breaks, but only if it is closed right before a comma or a line end.
+Otherwise its record is *broken* and ends with the line that the cell opens on, so that a record
+which was cut short cannot swallow those after it.
 """
 
 from pyspark.sql import Column
@@ -12,12 +16,14 @@ from outlay.functions.columns import as_column
 # The quantifiers are possessive, so long cells are matched without backtracking or recursion.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT})?+[^,]*+'
-_CELL_IN_FILE = rf'(?:"{_QUOTED_TEXT})?+[^,\n]*+'
+_CELL_IN_FILE = rf'(?>"{_QUOTED_TEXT}"(?:(?=,)|\r?(?=\n|\z))|"[^\n]*+|[^,\n]*+)'
+_SOUND_CELL = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
+_OPEN_END = rf'(?:{_SOUND_CELL},)*+"{_QUOTED_TEXT}\z'
 
 
 def split_records(content: Column) -> Column:
     """The records of a whole file, each as Latin-1 text, which keeps every byte as it is."""
-    record = rf"(?!\z)(?:\A\xEF\xBB\xBF)?({_CELL_IN_FILE}(?:,{_CELL_IN_FILE})*+)\n?"
+    record = rf"(?!\z)((?:\A\xEF\xBB\xBF)?{_CELL_IN_FILE}(?:,{_CELL_IN_FILE})*+)\n?"
     return F.regexp_extract_all(F.decode(content, "ISO-8859-1"), F.lit(record), 1)
 
 
@@ -38,8 +44,24 @@ def unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
-    """Whether a quoted cell is still open at the end of a physical line."""
-    text = F.concat(F.lit('"'), line) if starts_in_quotes else line
-    is_open = text.rlike(rf'^(?:{_CELL},)*+"{_QUOTED_TEXT}\z')
-    return F.when(line.contains('"'), is_open).otherwise(starts_in_quotes)
+def is_broken(raw: Column | str) -> Column:
+    """Whether a record has a quoted cell that is not closed right before a comma or its end."""
+    record = decode_utf8(raw)
+    sound = rf"^\x{{FEFF}}?+(?:{_SOUND_CELL},)*+{_SOUND_CELL}\z"
+    return record.contains('"') & ~record.rlike(sound)
+
+
+def quoting(line: Column) -> dict[str, Column]:
+    """What a physical line does to quoted cells.
+
+    It `opens` one if it ends inside it when read as the start of a record. If a cell is open before
+    it, it `decides` that cell's fate, which is that it `closes` it soundly or else shows it to be
+    broken; having closed it, it may be that it `reopens` another.
+    """
+    patterns = {
+        "decides": f'^{_QUOTED_TEXT}"',
+        "opens": f"^{_OPEN_END}",
+        "closes": rf'^{_QUOTED_TEXT}"(?:,|\r?\z)',
+        "reopens": f'^{_QUOTED_TEXT}",{_OPEN_END}',
+    }
+    return {name: line.contains('"') & line.rlike(pattern) for name, pattern in patterns.items()}

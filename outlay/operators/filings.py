@@ -7,7 +7,7 @@ Files of all layouts are therefore parsed in one scan, and a large file by many
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from outlay.functions.cells import decode_utf8, split_cells, unquote
+from outlay.functions.cells import decode_utf8, is_broken, split_cells, unquote
 from outlay.functions.columns import computed_once
 from outlay.functions.periods import legacy_quarter, official_quarter
 from outlay.functions.text import strip
@@ -23,6 +23,7 @@ from outlay.layouts import (
 )
 from outlay.operators.conform import conform_legacy, is_blank_official, official_fields
 from outlay.operators.joins import join_lookup
+from outlay.operators.ordering import running_sums
 from outlay.schema import CODE_FIELDS
 from outlay.session import id_run, spread
 
@@ -51,6 +52,24 @@ def list_filings(filings: Filings) -> DataFrame:
     )
 
 
+def inventory(filings: Filings) -> DataFrame:
+    """Every record with its `position` in its file, size, SHA-256, and whether it is `broken`.
+
+    The header is at position 0, and is empty for an empty file.
+    """
+
+    def facts(content: Column) -> list[Column]:
+        size = F.octet_length(content).cast("long").alias("size_bytes")
+        return [size, F.sha2(content, 256).alias("sha256"), is_broken(content).alias("broken")]
+
+    header = F.coalesce("header_bytes", F.lit(b""))
+    headers = filings.files.select("file_name", F.lit(0).alias("position"), *facts(header))
+    bodies = filings.records.select("file_name", "record_id", *facts(F.col("record_bytes")))
+    block = id_run("record_id")
+    placed = running_sums(bodies, ["file_name"], block, ["record_id"], position=F.lit(1))
+    return headers.unionByName(placed.drop("record_id"))
+
+
 def record_span(filings: Filings) -> Row:
     """The number of `records` in the listed files, and their `first` and `last` id; 0 if none."""
     per_file = filings.records.groupBy("file_name").agg(

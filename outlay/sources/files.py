@@ -1,6 +1,7 @@
 """Listing and small-file access on whatever file system the cluster uses."""
 
 import json
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from uuid import uuid4
@@ -21,6 +22,11 @@ class Entry:
     size: int
     modified_ms: int
 
+    @property
+    def pattern(self) -> str:
+        """The path for Spark's readers, with the characters escaped that they read as a pattern."""
+        return re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", self.path)
+
 
 class Files:
     """The session's Hadoop file systems: local disk, HDFS or an object store."""
@@ -88,6 +94,15 @@ class Files:
             else:
                 yield entry
 
+    def head(self, path: str, size: int) -> bytes:
+        """The first bytes of a file."""
+        system, target = self._locate(path)
+        stream = system.open(target)
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def write_text(self, path: str, chunks: Iterable[str]) -> None:
         """Stream text to a file. Readers see the earlier file or the whole new one."""
         system, target = self._locate(path)

@@ -1,6 +1,5 @@
 """A landing folder of CSV filings, read byte for byte."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
@@ -51,12 +50,11 @@ def read_parts(spark: SparkSession, parts: Sequence[Part]) -> Filings:
     A small file is cut by the task that reads it, with no shuffle. A large one is shared by many.
     """
     listing, limit = _listing(spark, parts), setting(spark, WHOLE_FILE_BYTES)
-    small = [_literal(part.file.path) for part in parts if part.file.size <= limit]
-    large = [_literal(part.file.path) for part in parts if part.file.size > limit]
-    cut = _read_small_files(spark, small, listing)
+    small = [part.file.pattern for part in parts if part.file.size <= limit]
+    large = [part.file for part in parts if part.file.size > limit]
+    records = materialize_as_table(_without_line_ends(_read_small_files(spark, small, listing)))
     if large:
-        cut = cut.unionByName(read_large_files(spark, large, listing))
-    records = materialize_as_table(_without_line_ends(cut))
+        records = records.unionByName(_without_line_ends(read_large_files(spark, large, listing)))
 
     files = (
         listing.unionByName(records.where("is_header"), allowMissingColumns=True)
@@ -69,11 +67,6 @@ def read_parts(spark: SparkSession, parts: Sequence[Part]) -> Filings:
     return Filings(materialize(files), records.where(~F.col("is_header")).drop("is_header"))
 
 
-def _literal(path: str) -> str:
-    """A path with the characters escaped that Spark would read as a pattern."""
-    return re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", path)
-
-
 def _listing(spark: SparkSession, parts: Sequence[Part]) -> DataFrame:
     # A file has no more lines than bytes, so byte offsets give each file its own range of ids.
     offsets = list(accumulate((part.file.size for part in parts), initial=0))[:-1]

@@ -1,70 +1,125 @@
 """Cutting CSV files of any size into records, split by split.
 
 Quoted cells may hold line breaks, and Spark's multi-line CSV mode would give each file to a single
-task. Here files are read as splittable lines instead. Each line is summed up by where it ends,
-inside or outside quotes, for either way it could start. Those summaries compose, first per split
-and then per file, so every split learns how it starts without reading the splits before it.
+task. Here files are read as splittable lines instead, and stored once. What the lines do to quotes
+is packed into bit masks, and only those are shuffled to find the records that span several lines.
+Their effects compose, first per split and then per file, so no task follows a whole file.
 """
 
+from codecs import BOM_UTF8
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from outlay.functions.cells import ends_in_quotes
-from outlay.operators.joins import join_lookup
+from outlay.functions.cells import quoting
+from outlay.operators.joins import Lookup, join_lookup
 from outlay.operators.ordering import carry_forward
-from outlay.session import session_settings
-from outlay.sources.scratch import materialize_as_table
+from outlay.sources.files import Entry, Files
+from outlay.sources.scratch import materialize, materialize_as_table
+
+_LINES_PER_MASK = 64
 
 
-def read_large_files(spark: SparkSession, paths: list[str], listing: DataFrame) -> DataFrame:
+def read_large_files(spark: SparkSession, files: Sequence[Entry], listing: DataFrame) -> DataFrame:
     """The records of the files: record_id, file_name, value, is_header.
 
     `listing` gives each file's uri, file_name and id_offset. A record's id is that offset plus the
     number of its first line, so it does not depend on where the splits fall.
     """
-    # The files are scanned twice and must be split alike, even if executors come or go in between.
-    same_splits = {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism}
-    with session_settings(spark, same_splits):
-        lines = materialize_as_table(_placed_lines(_physical_lines(spark, paths), listing))
-    return _join_broken_lines(lines)
-
-
-def _physical_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    text = F.col("value")
-    return spark.read.text(paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("order"),
-        text,
-        ends_in_quotes(text, starts_in_quotes=False).alias("open_from_outside"),
-        ends_in_quotes(text, starts_in_quotes=True).alias("open_from_inside"),
+    effects = quoting(F.col("value"))
+    stored = materialize_as_table(
+        spark.read.text([file.pattern for file in files], lineSep="\n").select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("order"),
+            *(effect.alias(name) for name, effect in effects.items()),
+            F.col("value").cast("binary"),
+        )
+    )
+    lines = _with_byte_order_marks(_numbered(stored, listing), files)
+    pieces = Lookup(_pieces(materialize(_deciding_lines(lines, list(effects)))))
+    return _join_pieces(lines, pieces)
+
+
+def _numbered(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """Add each line's `file_name`, its `line_id`, and whether it `is_header`."""
+    in_file = Window.partitionBy("uri").orderBy("split")
+    first_id = F.col("id_offset") + F.sum("lines").over(in_file) - F.col("lines") + 1
+    splits = (
+        lines.groupBy("uri", "split")
+        .agg(F.count("*").alias("lines"), F.min("order").alias("first"))
+        .join(listing, "uri", "left")
+        .select("uri", "split", "file_name", "first", first_id.alias("first_id"))
+    )
+    return join_lookup(lines, splits, ["uri", "split"]).withColumns(
+        {
+            "line_id": F.col("first_id") + F.col("order") - F.col("first"),
+            "is_header": (F.col("split") == 0) & (F.col("order") == F.col("first")),
+        }
     )
 
 
-def _placed_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
-    """Each line with its id, and whether it starts or ends inside a quoted cell."""
-    in_split = Window.partitionBy("first_id").orderBy("order")
-    lines = join_lookup(lines, _splits(lines, listing), ["uri", "split"])
-    lines = _follow_quotes(lines, in_split, F.col("split_starts_open"))
-    number = F.row_number().over(in_split)
-    return lines.select(
-        (F.col("first_id") + number).alias("line_id"),
-        "file_name",
-        F.col("value").cast("binary"),
-        ((F.col("split") == 0) & (number == 1)).alias("is_header"),
-        "starts_open",
-        "ends_open",
+def _with_byte_order_marks(lines: DataFrame, files: Sequence[Entry]) -> DataFrame:
+    """Put back the mark that Spark's line reader drops from the start of a file."""
+    access = Files(lines.sparkSession)
+    marked = [file.uri for file in files if access.head(file.path, len(BOM_UTF8)) == BOM_UTF8]
+    lacks_mark = F.col("is_header") & F.col("uri").isin(marked)
+    restored = F.when(lacks_mark, F.concat(F.lit(BOM_UTF8), "value")).otherwise(F.col("value"))
+    return lines.withColumn("value", restored)
+
+
+def _deciding_lines(lines: DataFrame, effects: list[str]) -> DataFrame:
+    """The lines that would decide an open cell, with whether a cell is open after them.
+
+    Most such lines neither open nor close a cell. In a mask with only those, one stands for all.
+    """
+    place = (F.col("line_id") % _LINES_PER_MASK).cast("int")
+    masks = (
+        F.bit_or(F.call_function("shiftleft", F.col(name).cast("long"), place)).alias(name)
+        for name in effects
+    )
+    every_place = F.sequence(F.lit(0), F.lit(_LINES_PER_MASK - 1))
+    places = F.filter(every_place, lambda at: F.getbit("decides", at) == 1)
+    needed = F.when((F.col("opens") == 0) & (F.col("closes") == 0), 1).otherwise(_LINES_PER_MASK)
+    opens, closes, reopens = (F.getbit(name, "at") == 1 for name in ("opens", "closes", "reopens"))
+    return (
+        lines.where("decides")
+        .groupBy("uri", "split", (F.col("line_id") - place).alias("base"))
+        .agg(*masks)
+        .withColumn("at", F.explode(F.slice(places, 1, needed)))
+        .select(
+            "uri",
+            "split",
+            (F.col("base") + F.col("at")).alias("line_id"),
+            opens.alias("open_from_outside"),
+            F.when(closes, reopens).otherwise(opens).alias("open_from_inside"),
+            closes.alias("closes"),
+        )
     )
 
 
-def _splits(lines: DataFrame, listing: DataFrame) -> DataFrame:
-    """One row per split of a file: the id before its first line and whether it starts in quotes."""
-    outside, inside, order = F.col("open_from_outside"), F.col("open_from_inside"), F.col("order")
-    summaries = lines.groupBy("uri", "split").agg(
-        F.count("*").alias("lines"),
-        F.max(F.when(outside & inside, order).otherwise(-1)).alias("last_opening"),
-        F.max(F.when(~outside & ~inside, order).otherwise(-1)).alias("last_closing"),
-        F.collect_list(F.when(outside & ~inside, order)).alias("flips"),
+def _pieces(deciding: DataFrame) -> DataFrame:
+    """The `line_id`s of records that span several lines, and whether each `continues` one."""
+    in_split = Window.partitionBy("uri", "split").orderBy("line_id")
+    lines = join_lookup(deciding, _split_starts(deciding), ["uri", "split"])
+    cells = (
+        _follow_quotes(lines, in_split, F.col("split_starts_open"))
+        .withColumn("opener", F.coalesce(F.lag("line_id").over(in_split), "line_before"))
+        .where("starts_open AND closes")
+    )
+    spanned = cells.select("opener", F.explode(F.sequence("opener", "line_id")).alias("line_id"))
+    return spanned.groupBy("line_id").agg((F.min("opener") < F.col("line_id")).alias("continues"))
+
+
+def _split_starts(deciding: DataFrame) -> DataFrame:
+    """Per split: whether it starts in quotes, and the last deciding line before it."""
+    outside, inside, line = F.col("open_from_outside"), F.col("open_from_inside"), F.col("line_id")
+    summaries = deciding.groupBy("uri", "split").agg(
+        F.max(line).alias("last_line"),
+        F.max(F.when(outside & inside, line).otherwise(-1)).alias("last_opening"),
+        F.max(F.when(~outside & ~inside, line).otherwise(-1)).alias("last_closing"),
+        F.collect_list(F.when(outside & ~inside, line)).alias("flips"),
     )
     opening, closing = F.col("last_opening"), F.col("last_closing")
     flipped = F.size(F.filter("flips", lambda at: at > F.greatest(opening, closing))) % 2 == 1
@@ -75,17 +130,11 @@ def _splits(lines: DataFrame, listing: DataFrame) -> DataFrame:
         }
     )
     in_file = Window.partitionBy("uri").orderBy("split")
-    lines_before = F.sum("lines").over(in_file) - F.col("lines")
-    return (
-        _follow_quotes(summaries, in_file, F.lit(False))
-        .join(listing, "uri", "left")
-        .select(
-            "uri",
-            "split",
-            "file_name",
-            (F.col("id_offset") + lines_before).alias("first_id"),
-            F.col("starts_open").alias("split_starts_open"),
-        )
+    return _follow_quotes(summaries, in_file, F.lit(False)).select(
+        "uri",
+        "split",
+        F.col("starts_open").alias("split_starts_open"),
+        F.lag("last_line").over(in_file).alias("line_before"),
     )
 
 
@@ -105,17 +154,23 @@ def _follow_quotes(pieces: DataFrame, in_order: WindowSpec, first_open: Column)
     )
 
 
-def _join_broken_lines(lines: DataFrame) -> DataFrame:
-    """Records from lines. Only the few lines of records that span several are shuffled."""
-    is_piece = F.col("starts_open") | F.col("ends_open")
-    lines = lines.withColumn("record_id", F.when(~F.col("starts_open"), F.col("line_id")))
+def _join_pieces(lines: DataFrame, pieces: Lookup) -> DataFrame:
+    """Records from lines. Only the lines of records that span several are gathered."""
+    lines = lines.select("line_id", "file_name", "value", "is_header")
+    if not pieces.size:
+        return lines.withColumnRenamed("line_id", "record_id")
+    first_line = F.when(~F.col("continues"), F.col("line_id"))
+    parts = pieces.join(lines, ["line_id"], "inner").withColumn("record_id", first_line)
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "value")))["value"]
     joined = (
-        carry_forward(lines.where(is_piece), ["file_name"], "line_id", ["record_id"])
+        carry_forward(materialize(parts), ["file_name"], "line_id", ["record_id"])
         .groupBy("record_id", "file_name")
         .agg(
             F.array_join(in_order.cast("array<string>"), "\n").cast("binary").alias("value"),
             F.bool_or("is_header").alias("is_header"),
         )
     )
-    return lines.where(~is_piece).select(*joined.columns).unionByName(joined)
+    single = pieces.join(lines, ["line_id"], "anti").withColumnRenamed("line_id", "record_id")
+    if pieces.is_small:
+        return single.unionByName(materialize(joined))
+    return materialize_as_table(single.unionByName(joined))

@@ -30,6 +30,14 @@ PAYMENT = {
     "amount": 1,
 }
 
+# A made-up filing with nine payments of $100, and a second record that is cut inside its quotes.
+CUT_FILING = (
+    "ORGANIZATION,DESCRIPTION,SORT SEQUENCE,AMOUNT\n2021 HON. A,FARE,DETAIL,100\n"
+    + '2021 HON. A,"TAXI, CU\n'
+    + "2021 HON. A,FARE,DETAIL,100\n" * 7
+    + '2021 HON. A,"TWO\nLINES",DETAIL,100\n'
+)
+
 
 def arrow_table(rows: list[dict], schema: str) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
@@ -75,6 +83,21 @@ def write_landing(tables: str, folder: Path, line_end: bytes = b"\n") -> str:
     return str(folder)
 
 
+def file_states(folder: Path) -> dict[Path, int]:
+    """When each file below a folder was last written."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
+
+
+def stopping_after(work):
+    """`work`, followed by a failure as if the job were killed before it could note its success."""
+
+    def interrupted(*arguments):
+        work(*arguments)
+        raise InterruptedError("stopped")
+
+    return interrupted
+
+
 def read_json(path: Path):
     """A JSON document, with exact numbers."""
     return json.loads(path.read_text(), parse_float=Decimal)

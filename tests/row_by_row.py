@@ -1,5 +1,6 @@
 """The loading rules in plain Python, one row at a time, to check the Spark jobs against."""
 
+import codecs
 import csv
 import io
 import re
@@ -120,6 +121,27 @@ def legacy_row(cells: dict, file_name: str, has_year: bool = True) -> dict:
     }
 
 
+def csv_records(content: bytes) -> list[tuple[bytes, bool]]:
+    """The records of a file without their line ends, and whether the quoting of each is broken."""
+    content = content if content.endswith(b"\n") else content + b"\n"
+    records, start, at = [], 0, 3 if content.startswith(codecs.BOM_UTF8) else 0
+    while start < len(content):
+        broken = False
+        if content[at : at + 1] == b'"':
+            close = content.find(b'"', at + 1)
+            while close >= 0 and content.startswith(b'""', close):
+                close = content.find(b'"', close + 2)
+            broken = close < 0 or not content.startswith((b",", b"\n", b"\r\n"), close + 1)
+            at = content.index(b"\n", at) if broken else close
+        while content[at] not in b",\n":
+            at += 1
+        at += 1
+        if content[at - 1 : at] == b"\n":
+            records.append((content[start : at - 1].removesuffix(b"\r"), broken))
+            start = at
+    return records
+
+
 def csv_cells(raw: bytes | None, encoding: str = "utf-8") -> list[str]:
     return next(csv.reader(io.StringIO((raw or b"").decode(encoding, "replace"), newline="")), [])
 

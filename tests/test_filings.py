@@ -1,14 +1,12 @@
 """Reading raw filings, from the archive tables and from a landing folder."""
 
-import csv
-import io
 import random
 from collections import Counter
 
 import pytest
 
 from outlay.layouts import LEGACY, OFFICIAL
-from outlay.operators.filings import read_cells
+from outlay.operators.filings import inventory, read_cells
 from outlay.plans.screening import screen_official_records
 from outlay.queries import filings
 from outlay.session import WHOLE_FILE_BYTES, session_settings
@@ -46,16 +44,16 @@ def test_cells_are_the_same_without_broadcasts(spark, awkward_tables, as_if_larg
 @pytest.mark.parametrize("seed", range(3))
 def test_any_text_is_cut_into_the_records_that_a_sequential_reader_finds(spark, tmp_path, seed):
     # Made-up noise, with stray and unclosed quotes, in which records span lines and splits.
-    pieces = ['"', '"', '""', ",", ",", "\n", "\n", "a", "b c", ',"' + "long\n" * 50]
+    pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "a", "b c", ',"' + "long\n" * 50]
     text = "HEADER\n" + "".join(random.Random(seed).choices(pieces, [20] * 9 + [1], k=1200)) + "z"
-    (tmp_path / "noise.csv").write_text(text)
+    (tmp_path / "noise.csv").write_bytes(text.encode())
     whole = read_landing(spark, str(tmp_path))
     with session_settings(spark, {WHOLE_FILE_BYTES: 0}):
         one_split = read_landing(spark, str(tmp_path))
         with session_settings(spark, TINY_SPLITS):
             split = read_landing(spark, str(tmp_path))
-    expected = list(csv.reader(io.StringIO(text)))[1:]
-    assert [rules.csv_cells(record) for record in records_in_order(split)] == expected
+    broken = [flag for _, flag in tuples(inventory(whole), "position", "broken")]
+    assert list(zip([b"HEADER", *records_in_order(split)], broken)) == rules.csv_records(text.encode())
     assert records_in_order(split) == records_in_order(whole)
     assert tuples(split.records) == tuples(one_split.records)
 
@@ -93,7 +91,7 @@ def test_landing_folder_with_empty_files_part_folders_and_strays(spark, tmp_path
     assert tuples(landed.files, "file_name", "header_bytes") == [
         ("big.csv", b"A,B"),
         ("empty.csv", None),
-        ("wrapped.csv", b'"A\r\nB",C'),
+        ("wrapped.csv", b'\xef\xbb\xbf"A\r\nB",C'),
     ]
     assert records_in_order(landed) == [b"1,2", b"3,4", b"", b'"x\r\n\xff",y']
 
@@ -125,6 +123,13 @@ def test_layouts(spark, tables):
     assert_same_rows(rows_of(filings.detect_layouts(spark, tables)), expected)
 
 
+def test_quarantine_query(spark, awkward_tables):
+    left_out = filings.quarantine_bad_records(spark, awkward_tables)
+    records = (record for record in rules.screened(awkward_tables, OFFICIAL) if record["reason"])
+    expected = [{key: record[key] for key in left_out.columns} for record in records]
+    assert_same_rows(rows_of(left_out), expected)
+
+
 def test_every_record_is_accepted_or_left_out_with_its_bytes(spark, tables, tmp_path):
     records = rules.screened(tables, OFFICIAL)
     left_out = screen_official_records(read_archive(spark, tables), str(tmp_path))
