@@ -26,11 +26,14 @@ def alert_on_duplicates(ledger: DataFrame, folder: str, every: str | None = None
     """
     spark = ledger.sparkSession
     Files(spark).make_folder(f"{folder}/alerts")
-    copies = vouchered_charges(ledger).groupBy(*PAYMENT_KEY).agg(F.count("*").alias("copies"))
+    arrivals = vouchered_charges(ledger).select(*PAYMENT_KEY)
     writer = (
-        copies.where(F.col("copies") > 1)
+        arrivals.groupBy(*PAYMENT_KEY)
+        .agg(F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+        .unionByName(arrivals, allowMissingColumns=True)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda repeated, batch_id: raise_alerts(repeated, batch_id, folder))
+        .foreachBatch(lambda batch, batch_id: raise_alerts(batch, batch_id, folder))
     )
     with session_settings(spark, {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}):
         return start(writer, f"{folder}/checkpoint", every)
@@ -41,15 +44,20 @@ def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_SCHEMA).parquet(f"{folder}/alerts")
 
 
-def raise_alerts(repeated: DataFrame, batch_id: int, folder: str) -> None:
+def raise_alerts(batch: DataFrame, batch_id: int, folder: str) -> None:
     """Write the alerts that bring each payment up to its number of `copies`.
 
-    A batch looks only at earlier batches and writes only its own partition, so it can be replayed.
+    The batch has a row without `copies` for each arrival, and the new count from the stream's state
+    for each repeated payment. Their difference is what was alerted before, so no earlier alert is
+    read. A batch writes only its own partition, so it can be replayed.
     """
-    spark = repeated.sparkSession
-    earlier = read_alerts(spark, folder).where(F.col("batch") < batch_id)
-    raised = earlier.groupBy(*PAYMENT_KEY).agg(F.max("copy_no").alias("raised"))
-    due = repeated.join(raised, list(PAYMENT_KEY), "left").fillna(1, ["raised"])
+    spark = batch.sparkSession
+    earlier = F.max("copies") - F.count_if(F.col("copies").isNull())
+    due = (
+        batch.groupBy(*PAYMENT_KEY)
+        .agg(F.greatest(earlier, F.lit(1)).alias("raised"), F.max("copies").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
     # A payment may repeat millions of times, so its alerts are cut into runs for separate tasks.
     step, first = setting(spark, SLICE_ROWS), F.col("first")
     alerts = (

@@ -1,7 +1,9 @@
 """Stored tables of running totals.
 
-Each batch is reduced to one row per key and added to a `MergedTable`, which is the stream's only
-state. The table remembers the latest batch, so a replayed batch changes nothing.
+Each batch is reduced to one row per key and stored as a run of its own, and readers add the runs up.
+Every sixteenth run of a size takes in the fifteen before it, as the digits of a counter carry. So a
+batch usually touches no earlier file, and a row is rewritten a logarithmic number of times. The
+table remembers the latest batch, so a replayed batch changes nothing.
 """
 
 from collections.abc import Callable, Iterable
@@ -19,10 +21,10 @@ from outlay.operators.vendors import date_span, vendor_totals
 from outlay.operators.views import in_years, non_empty, payments
 from outlay.schema import DETAIL, REPORT_YEARS, TOTAL
 from outlay.session import concurrently
-from outlay.sources.merged_table import MergedTable
+from outlay.sources.files import Files
 from outlay.streaming.running import start
 
-_BUCKETS = 16
+_RUNS_PER_LEVEL = 16
 
 
 @dataclass(frozen=True)
@@ -35,17 +37,21 @@ class RunningTable:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The table as of the latest finished batch."""
-        return self._stored(spark, folder).read().drop("bucket")
+        runs = _runs(folder, _journal(spark, folder)["count"])
+        return self._summed(spark.read.schema(self.schema).parquet(*runs))
 
     def add(self, rows: DataFrame, batch_id: int, folder: str) -> None:
-        """Insert new keys and update known ones, rewriting only the buckets that they fall in."""
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(_BUCKETS)).cast("int")
-        self._stored(rows.sparkSession, folder).merge(
-            batch_id,
-            rows.withColumn("bucket", bucket),
-            lambda both: both.groupBy(*self.keys, "bucket").agg(*self.measures()),
-            remember=1,
-        )
+        """Insert new keys and update known ones. The new run counts once the journal says so."""
+        spark = rows.sparkSession
+        journal = _journal(spark, folder)
+        if journal["batch"] == batch_id:
+            return
+        count = journal["count"] + 1
+        before, after = _runs(folder, count - 1), _runs(folder, count)
+        taken_in = spark.read.schema(self.schema).parquet(*before - after)
+        (run,) = after - before
+        self._summed(rows.unionByName(taken_in)).write.mode("overwrite").parquet(run)
+        Files(spark).write_state(f"{folder}/journal.json", {"batch": batch_id, "count": count})
 
     def maintain(
         self,
@@ -60,8 +66,22 @@ class RunningTable:
         )
         return start(writer, f"{folder}/checkpoint", every)
 
-    def _stored(self, spark: SparkSession, folder: str) -> MergedTable:
-        return MergedTable(spark, folder, f"{self.schema}, bucket int", "bucket")
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*self.measures())
+
+
+def _journal(spark: SparkSession, folder: str) -> dict:
+    return Files(spark).read_state(f"{folder}/journal.json", {"batch": None, "count": 0})
+
+
+def _runs(folder: str, batches: int) -> set[str]:
+    """The folders that make up a table of so many batches. Any others are free to be reused."""
+    runs, level = set(), 0
+    while batches:
+        batches, filled = divmod(batches, _RUNS_PER_LEVEL)
+        runs |= {f"{folder}/rows/run-{level}-{slot}" for slot in range(filled)}
+        level += 1
+    return runs
 
 
 CATEGORY_REPORT = RunningTable(

@@ -7,6 +7,7 @@ import pytest
 
 from outlay.layouts import OFFICIAL
 from outlay.operators.offices import office_cube
+from outlay.operators.vendors import vendor_totals
 from outlay.plans.cube import StoredCube
 from outlay.queries import sql_twin, streams
 from outlay.schema import FIELDS
@@ -17,7 +18,18 @@ from outlay.sources.tables import read_ledger, read_table, stream_table
 from outlay.streaming import duplicates, totals
 from outlay.streaming.filings import ingest_filings
 from tests import row_by_row as rules
-from tests.helpers import assert_same_rows, rows_of, run_sql, table_rows, tuples, write_rows
+from tests.helpers import (
+    assert_same_rows,
+    file_states,
+    ledger_of,
+    ledger_rows,
+    rows_of,
+    run_sql,
+    stopping_after,
+    table_rows,
+    tuples,
+    write_rows,
+)
 
 
 def deliveries(spark, tables: str, name: str, folder):
@@ -29,16 +41,6 @@ def deliveries(spark, tables: str, name: str, folder):
         yield stream_table(spark, str(folder), name, files_per_batch=1)
 
 
-def stopping_after(work):
-    """`work`, followed by a failure as if the job were killed before it could note its success."""
-
-    def interrupted(*arguments):
-        work(*arguments)
-        raise InterruptedError("stopped")
-
-    return interrupted
-
-
 def new_vendors(tables: str) -> list[dict]:
     ledger = table_rows(tables, "spending_ledger")
     names, ids = ({row[column] for row in ledger} - {""} for column in ("vendor_name", "vendor_id"))
@@ -79,6 +81,29 @@ def test_running_totals_survive_restarts_and_replays(
     assert_same_rows(rows_of(table.read(spark, folder)), expected)
 
 
+def test_a_batch_leaves_earlier_files_alone_until_runs_are_combined(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(totals, "_RUNS_PER_LEVEL", 3)
+    for batch in range(10):
+        before = file_states(tmp_path / "rows")
+        arriving = vendor_totals(ledger_of(spark, {"vendor_name": "AB"[batch % 2]}))
+        totals.VENDORS.add(arriving, batch, str(tmp_path))
+        assert batch > 2 or before.items() <= file_states(tmp_path / "rows").items()
+    table = totals.VENDORS.read(spark, str(tmp_path))
+    assert tuples(table, "name", "transactions") == [("A", 5), ("B", 5)]
+    assert len({file.split("/")[-2] for file in table.inputFiles()}) == 2
+
+
+def test_alerts_are_numbered_without_reading_earlier_ones(spark, tmp_path):
+    for batch in range(2):
+        write_rows(tmp_path / f"spending_ledger.parquet/{batch}", "spending_ledger", ledger_rows({}, {}))
+        for file in tmp_path.glob("alerts/*/*.parquet"):
+            file.write_bytes(b"Made unreadable for the test.")
+        arriving = stream_table(spark, str(tmp_path), "spending_ledger")
+        duplicates.alert_on_duplicates(arriving, str(tmp_path)).awaitTermination()
+    latest = duplicates.read_alerts(spark, str(tmp_path)).where("batch = 1")
+    assert tuples(latest, "copy_no") == [(3,), (4,)]
+
+
 def test_alerts_survive_restarts_and_replays(spark, awkward_tables, tmp_path, monkeypatch):
     folder = str(tmp_path / "alerts")
     for arriving in deliveries(spark, awkward_tables, "spending_ledger", tmp_path):
