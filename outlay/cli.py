@@ -3,18 +3,22 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
 from outlay import queries
 from outlay.layouts import LEGACY, OFFICIAL
+from outlay.operators.identities import resolve_staff
 from outlay.plans import loads, publish, statements
+from outlay.plans import rebuild as stages
+from outlay.plans.archive import archive_landing
 from outlay.plans.cube import StoredCube
-from outlay.plans.rebuild import rebuild_all
 from outlay.plans.screening import screen_official_records
 from outlay.plans.stats import publish_stats
+from outlay.schema import COMPARISON_YEARS, REPORT_YEARS
 from outlay.session import get_session
 from outlay.sources import downloads
 from outlay.sources.landing import read_landing
@@ -29,14 +33,44 @@ _ARGUMENTS = {
     "site": "folder for reports and downloads",
     "tables": "folder of the Parquet input tables",
     "output": "folder to write to",
-    "name": "name of the query",
+    "cube": "folder of a stored office cube",
+    "previous": "output folder of the last run, whose ids are kept",
+    "years": "fiscal years of the yearly reports and downloads, such as 2005-2026",
+    "comparison_years": "fiscal years of the office comparisons, such as 2016-2025",
+    "text": "piece of an office name",
+    "office": "piece of an office name",
+    "year": "fiscal year",
+    "category": "category, exactly as written",
+    "first": "first quarter, such as 2009Q3",
+    "last": "last quarter",
+    "limit": "number of rows",
     "every": "keep running with a batch at this interval, such as '5 minutes'",
 }
 
 
-def rebuild(spark: SparkSession, landing: str, ledger: str, site: str) -> None:
+def rebuild(
+    spark: SparkSession,
+    landing: str,
+    ledger: str,
+    site: str,
+    years: range = REPORT_YEARS,
+    comparison_years: range = COMPARISON_YEARS,
+) -> None:
     """Load both feeds and publish everything, skipping stages that are up to date."""
-    print("Stages run:", ", ".join(rebuild_all(spark, landing, ledger, site)) or "none")
+    _list("Stages run", stages.rebuild_all(spark, landing, ledger, site, years, comparison_years))
+
+
+def republish(
+    spark: SparkSession,
+    ledger: str,
+    site: str,
+    cube: str | None = None,
+    years: range = REPORT_YEARS,
+    comparison_years: range = COMPARISON_YEARS,
+) -> None:
+    """Update the reports, downloads and cube cells that changes to the ledger have outdated."""
+    store = _existing_store(spark, ledger)
+    _list("Stages run", stages.republish(store, site, cube, years, comparison_years))
 
 
 def load_official(spark: SparkSession, landing: str, ledger: str) -> None:
@@ -81,10 +115,12 @@ def convert_statements(
 
 
 def archive(spark: SparkSession, landing: str, tables: str) -> None:
-    """Store a landing folder, byte for byte, as the tables `filings` and `filing_records`."""
-    filings = read_landing(spark, landing)
-    write_table(filings.files, tables, "filings")
-    write_table(filings.records, tables, "filing_records")
+    """Add new files of a landing folder, byte for byte, to `filings` and `filing_records`."""
+    report = archive_landing(spark, landing, tables)
+    _list("Added", report.added)
+    _list("Skipped", report.skipped)
+    if report.failed:
+        raise SystemExit(f"Failed: {', '.join(report.failed)}")
 
 
 def import_ledger(spark: SparkSession, tables: str, ledger: str) -> None:
@@ -92,12 +128,19 @@ def import_ledger(spark: SparkSession, tables: str, ledger: str) -> None:
     LedgerStore(spark, ledger).replace_all(read_table(spark, tables, "spending_ledger"))
 
 
-def publish_all(spark: SparkSession, ledger: str, site: str) -> None:
+def publish_all(
+    spark: SparkSession,
+    ledger: str,
+    site: str,
+    years: range = REPORT_YEARS,
+    comparison_years: range = COMPARISON_YEARS,
+) -> None:
     """Write the statistics, all reports, and the yearly and complete downloads."""
     rows = read_ledger(spark, ledger)
+    stages.forget_site(spark, site)
     publish_stats(rows, f"{site}/data")
-    publish.publish_site_data(rows, site)
-    publish.publish_office_details(rows, site)
+    publish.publish_site_data(rows, site, years)
+    publish.publish_office_details(rows, site, comparison_years)
     publish.site_control_totals(spark, site).show(truncate=False)
 
 
@@ -106,15 +149,25 @@ def export_quarters(spark: SparkSession, ledger: str, site: str) -> None:
     downloads.write_quarterly(read_ledger(spark, ledger), publish.exports_folder(site))
 
 
-def refresh_cube(spark: SparkSession, ledger: str, output: str) -> None:
-    """Bring a stored office cube up to date with the ledger's quarters."""
-    added = StoredCube(spark, output).refresh(read_ledger(spark, ledger))
-    print("Quarters added:", ", ".join(added) or "none")
+def refresh_cube(
+    spark: SparkSession, ledger: str, output: str, comparison_years: range = COMPARISON_YEARS
+) -> None:
+    """Bring a stored office cube up to date with the ledger's new and restated quarters."""
+    done = StoredCube(spark, output, comparison_years).refresh(_existing_store(spark, ledger))
+    _list("Quarters added", done.added_quarters)
+    if done.rebuilt_years:
+        _list("Years computed again", done.rebuilt_years)
+
+
+def staff_ids(spark: SparkSession, ledger: str, output: str, previous: str | None = None) -> None:
+    """Store the table `staff_ids`, which gives each person on the payroll a lasting identifier."""
+    issued = spark.read.parquet(f"{previous}/staff_ids.parquet") if previous else None
+    write_table(resolve_staff(read_ledger(spark, ledger), issued), output, "staff_ids")
 
 
-def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:
+def query(spark: SparkSession, name: str, tables: str, output: str | None, **options) -> None:
     """Run a ready-made query on input tables or a stored ledger, and show or store the result."""
-    result = queries.catalog()[name](spark, tables)
+    result = queries.catalog()[name](spark, tables, **options)
     if output:
         write_table(result, output, name)
     else:
@@ -160,7 +213,7 @@ def stream_new_vendors(
 
 _JOBS = (
     *(rebuild, load_official, load_legacy, load_new, load_revisions, screen, convert_statements),
-    *(archive, import_ledger, publish_all, export_quarters, refresh_cube, query),
+    *(archive, import_ledger, publish_all, republish, export_quarters, refresh_cube, staff_ids),
     *(stream_filings, stream_categories, stream_vendors, stream_duplicates, stream_new_vendors),
 )
 
@@ -173,18 +226,50 @@ def build_parser() -> argparse.ArgumentParser:
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            prefix = "" if parameter.default is parameter.empty else "--"
-            choices = sorted(queries.catalog()) if parameter.name == "name" else None
-            command.add_argument(
-                prefix + parameter.name,
-                metavar=parameter.name,
-                help=_ARGUMENTS[parameter.name] + (": %(choices)s" if choices else ""),
-                choices=choices,
-            )
+        _add_parameters(command, job)
+
+    command = commands.add_parser("query", help=query.__doc__, description=query.__doc__)
+    command.set_defaults(job=query)
+    names = command.add_subparsers(required=True, dest="name", metavar="name")
+    for name, function in sorted(queries.catalog().items()):
+        command = names.add_parser(name, help=function.__doc__.replace("%", "%%"))
+        _add_parameters(command, function)
+        command.add_argument("--output", help=_ARGUMENTS["output"])
     return parser
 
 
+def year_range(text: str) -> range:
+    """The years from the first to the last of `2016-2025`, or a single one."""
+    first, _, last = text.partition("-")
+    years = range(int(first), int(last or first) + 1)
+    if not years:
+        raise ValueError(text)
+    return years
+
+
+def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> None:
+    """Add all but the session. An option that may be None is None unless it is given."""
+    for parameter in list(inspect.signature(function).parameters.values())[1:]:
+        kind, *or_none = get_args(parameter.annotation) or [parameter.annotation]
+        described = {"help": _ARGUMENTS[parameter.name], "type": year_range if kind is range else kind}
+        if parameter.default is parameter.empty:
+            command.add_argument(parameter.name, **described)
+        else:
+            flag = "--" + parameter.name.replace("_", "-")
+            command.add_argument(flag, default=None if or_none else parameter.default, **described)
+
+
+def _existing_store(spark: SparkSession, ledger: str) -> LedgerStore:
+    store = LedgerStore(spark, ledger)
+    if not store.exists():
+        raise SystemExit(f"{ledger} is not a stored ledger.")
+    return store
+
+
+def _list(caption: str, items: Sequence) -> None:
+    print(f"{caption}:", ", ".join(map(str, items)) or "none")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")

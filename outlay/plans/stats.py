@@ -63,8 +63,8 @@ def _section(section: str, entries: Iterable[Row]) -> Iterator[tuple[str, Iterab
     if section == "quarter":
         entries = list(entries)
         quarters = [entry.name for entry in entries]
-        yield "earliest_quarter", json.dumps(min(quarters, default=None))
-        yield "latest_quarter", json.dumps(max(quarters, default=None))
+        yield "earliest_quarter", json.dumps(min(filter(None, quarters), default=None))
+        yield "latest_quarter", json.dumps(max(filter(None, quarters), default=None))
         yield "quarters", json.dumps(quarters)
     if section in _MAPS:
         yield _MAPS[section], json_object((entry.name, entry.json) for entry in entries)

@@ -1,25 +1,57 @@
 """The stored ledger: plain Parquet under `<folder>/rows`, partitioned by feed and quarter."""
 
+from collections import defaultdict
 from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field
+from hashlib import sha256
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlay.functions.dates import iso_date
 from outlay.layouts import LEGACY, OFFICIAL
-from outlay.operators.views import filled
+from outlay.operators.views import filled, is_detail
 from outlay.schema import DATE_FIELDS, FIELDS, LEGACY_SOURCE, MONEY
 from outlay.sources.files import Files
 
 PARTITION_COLUMNS = ("feed", "quarter")
 
 _SLICES = 8
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _TYPES = {"id": "bigint", "year": "int", "amount": MONEY} | dict.fromkeys(DATE_FIELDS, "date")
 _TEXT_TWINS = {f"{name}_text": name for name in DATE_FIELDS}
 _COLUMNS = ("id", "source_file", "year", *FIELDS, *_TEXT_TWINS, "feed")
 _SCHEMA = ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in _COLUMNS)
 
 
+@dataclass(frozen=True)
+class Partition:
+    """What one feed holds for one quarter. Every write gives it a new `version`."""
+
+    feed: str
+    quarter: str
+    version: str
+    records: int = 0
+    low_id: int | None = None
+    high_id: int | None = None
+    years: list[int] = field(default_factory=list)
+
+
+def digest(value: object) -> str:
+    """A short text that changes whenever the value does."""
+    return sha256(repr(value).encode()).hexdigest()
+
+
+def year_versions(partitions: Iterable[Partition]) -> dict[int, str]:
+    """For each fiscal year with payments, a version that changes with any partition it is in."""
+    versions = defaultdict(list)
+    for partition in partitions:
+        for year in partition.years:
+            versions[year].append(partition.version)
+    return {year: digest(versions[year]) for year in versions}
+
+
 def typed(ledger: DataFrame) -> DataFrame:
     """Ledger rows as they are stored: real dates beside the text, plus `year` and `feed`."""
     feed = F.when(F.col("data_source") == LEGACY_SOURCE, LEGACY.name).otherwise(OFFICIAL.name)
@@ -62,16 +94,13 @@ class LedgerStore:
         """The rows with their dates as text, which is what reports and exports take."""
         return self.read_typed().drop(*DATE_FIELDS).withColumnsRenamed(_TEXT_TWINS)
 
-    def partitions(self) -> list[Row]:
-        """One row per partition that holds anything: feed, quarter, records, low_id, high_id."""
-        if not self.exists():
-            return []
-        sizes = [
-            F.count("*").alias("records"),
-            F.min("id").alias("low_id"),
-            F.max("id").alias("high_id"),
-        ]
-        return self.read_typed().groupBy(*PARTITION_COLUMNS).agg(*sizes).collect()
+    def partitions(self) -> list[Partition]:
+        """The partitions that hold anything.
+
+        They come from the manifest, without opening a data file. The manifest is checked against
+        the names of the files, so it is right even after a job that stopped before updating it.
+        """
+        return [partition for partition in self._update_manifest() if partition.records]
 
     def replace_all(self, ledger: DataFrame) -> None:
         """Make `ledger` the whole table.
@@ -82,11 +111,13 @@ class LedgerStore:
         sliced = typed(ledger).withColumn("slice", F.pmod(F.shiftright("id", 15), F.lit(_SLICES)))
         rows = sliced.hint("rebalance", *PARTITION_COLUMNS, "slice").drop("slice")
         self._overwrite(rows, self.rows_path, "static", *PARTITION_COLUMNS)
+        self._update_manifest()
 
     def replace_feed(self, ledger: DataFrame, feed: str) -> None:
         """Make `ledger` all that there is of one feed."""
         path = f"{self.rows_path}/feed={feed}"
         self._overwrite(typed(ledger).drop("feed"), path, "static", "quarter")
+        self._update_manifest()
 
     def replace_partitions(
         self, ledger: DataFrame, vacated: Iterable[tuple[str, str]] = ()
@@ -97,6 +128,7 @@ class LedgerStore:
         for feed, quarter in vacated:
             path = f"{self.rows_path}/feed={feed}/quarter={quarter}"
             self._overwrite(rows.drop(*PARTITION_COLUMNS).limit(0), path, "static")
+        self._update_manifest()
 
     def stage(self, ledger: DataFrame) -> None:
         """Write rows aside, where readers do not see them until `append_staged`."""
@@ -107,6 +139,39 @@ class LedgerStore:
         for file in self.files.walk(f"{self.folder}/staged"):
             _, *place = file.path.rsplit("/", len(PARTITION_COLUMNS) + 1)
             self.files.move(file.path, "/".join([self.rows_path, *place]))
+        self._update_manifest()
+
+    def _update_manifest(self) -> list[Partition]:
+        """Measure the partitions whose version `manifest.json` does not know, and no others."""
+        path, versions = f"{self.folder}/manifest.json", self._versions()
+        noted = [Partition(**entry) for entry in self.files.read_state(path, [])]
+        known = {partition.version: partition for partition in noted}
+        measured = self._measure([place for place in versions if versions[place] not in known])
+        current = [
+            known.get(version) or Partition(*place, version, *measured.get(place, ()))
+            for place, version in sorted(versions.items())
+        ]
+        if current != noted:
+            self.files.write_state(path, [asdict(partition) for partition in current])
+        return current
+
+    def _versions(self) -> dict[tuple[str, str], str]:
+        """Per feed and quarter, a digest of the file names, which Spark never gives twice."""
+        names = defaultdict(list)
+        for uri in self.read_typed().inputFiles() if self.exists() else []:
+            *folders, name = unquote(uri).rsplit("/", len(PARTITION_COLUMNS) + 1)[1:]
+            values = (folder.partition("=")[2].replace(_EMPTY_VALUE, "") for folder in folders)
+            names[tuple(map(unquote, values))].append(name)
+        return {place: digest((place, sorted(names[place]))) for place in names}
+
+    def _measure(self, places: list[tuple[str, str]]) -> dict[tuple[str, str], tuple]:
+        if not places:
+            return {}
+        wanted = F.concat_ws("/", *PARTITION_COLUMNS).isin(["/".join(place) for place in places])
+        years = F.sort_array(F.collect_set(F.when(is_detail(), F.col("year"))))
+        groups = self.read_typed().where(wanted).groupBy(*PARTITION_COLUMNS)
+        figures = groups.agg(F.count("*"), F.min("id"), F.max("id"), years).collect()
+        return {(feed, quarter): rest for feed, quarter, *rest in figures}
 
     def _overwrite(self, rows: DataFrame, path: str, mode: str, *partition_by: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)

@@ -5,8 +5,9 @@ from decimal import Decimal
 import pytest
 
 from outlay.cli import main
+from outlay.plans.cube import StoredCube
 from outlay.plans.statements import read_detail
-from tests.helpers import read_json, tuples
+from tests.helpers import ledger_rows, read_json, tuples, write_rows
 
 # Made-up filings.
 HEADER = "ORGANIZATION,PROGRAM,SORT SUBTOTAL DESCRIPTION,SORT SEQUENCE,VENDOR NAME,AMOUNT  ,\n"
@@ -33,6 +34,8 @@ def test_a_ledger_is_built_extended_revised_and_published(spark, tmp_path, capsy
 
     (landing / "2016Q2_revised_1.csv").write_text(HEADER + PAYMENT.format("(20)"))
     assert "removed=1, inserted=1" in run("load-revisions", landing, ledger)
+    assert "Years computed again: 2016" in run("refresh-cube", ledger, tmp_path / "cube")
+    assert tuples(StoredCube(spark, str(tmp_path / "cube")).read(), "total") == [(980,)]
     run("publish-all", ledger, site)
     assert read_json(site / "data/summary.json")["total_spending"] == 980
     run("query", "annual_spending", ledger, "--output", output)
@@ -41,13 +44,57 @@ def test_a_ledger_is_built_extended_revised_and_published(spark, tmp_path, capsy
 
 
 def test_an_archived_landing_folder_can_be_streamed(spark, tmp_path, capsys):
-    (tmp_path / "2016Q1_detail.csv").write_text(HEADER + PAYMENT.format("12.5"))
-    tables, ledger = str(tmp_path / "tables"), str(tmp_path / "ledger")
-    main(["archive", str(tmp_path), tables])
+    landing, tables, ledger = tmp_path / "in", str(tmp_path / "tables"), str(tmp_path / "ledger")
+    landing.mkdir()
+    (landing / "2016Q1_detail.csv").write_text(HEADER + PAYMENT.format("12.5"))
+    main(["archive", str(landing), tables])
     main(["stream-filings", tables, ledger])
     main(["query", "quarterly_spending", ledger])
     assert "12.50" in capsys.readouterr().out
 
+    (landing / "2016Q2_detail.csv").write_text(HEADER + PAYMENT.format("7"))
+    main(["archive", str(landing), tables])
+    assert capsys.readouterr().out == "Added: 2016Q2_detail.csv\nSkipped: 2016Q1_detail.csv\n"
+    main(["stream-filings", tables, ledger])
+    main(["query", "annual_spending", ledger])
+    assert "19.50" in capsys.readouterr().out
+
+
+def test_a_rebuild_takes_years_and_follows_a_revision(spark, tmp_path):
+    landing, ledger, site = (tmp_path / name for name in ("in", "ledger", "site"))
+    landing.mkdir()
+    payment = PAYMENT.replace("2016", "2031")
+    years = ["--years", "2030-2031", "--comparison-years", "2031"]
+    (landing / "2031Q1_detail.csv").write_text(HEADER + payment.format("100"))
+    main(["rebuild", str(landing), str(ledger), str(site), *years])
+    (landing / "2031Q1_revised_1.csv").write_text(HEADER + payment.format("250"))
+    main(["load-revisions", str(landing), str(ledger)])
+    main(["rebuild", str(landing), str(ledger), str(site), *years])
+    assert read_json(site / "data/annual_spending.json")[0]["total"] == 250
+    assert read_json(site / "data/member_details.json")[0]["yearly_totals"] == {"2031": 250}
+
+
+@pytest.mark.parametrize(
+    "arguments, shown",
+    [
+        ("search_offices --text roe", ["SAM ROE"]),
+        ("drill_down_transactions --office doe", ["ALEX DOE"]),
+        ("drill_down_transactions --year 2021 --category RENT", ["SAM ROE"]),
+        ("drill_down_transactions", ["ALEX DOE", "SAM ROE"]),
+    ],
+)
+def test_queries_take_their_parameters(spark, tmp_path, capsys, arguments, shown):
+    other = {"organization": "HON. SAM ROE", "fiscal_year": "2021", "category": "RENT"}
+    write_rows(tmp_path / "spending_ledger.parquet", "spending_ledger", ledger_rows({}, other))
+    main(["query", *arguments.split(), str(tmp_path)])
+    printed = capsys.readouterr().out
+    assert [name for name in ("ALEX DOE", "SAM ROE") if name in printed] == shown
+
+
+def test_a_misspelt_ledger_does_not_empty_the_site(spark, tmp_path):
+    with pytest.raises(SystemExit, match="not a stored ledger"):
+        main(["republish", str(tmp_path / "misspelt"), str(tmp_path / "site")])
+
 
 @pytest.mark.parametrize(
     "job, written",

@@ -8,14 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from outlay.layouts import LEGACY, OFFICIAL
+from outlay.operators.filings import read_cells
 from outlay.plans import loads, rebuild
 from outlay.queries import filings
 from outlay.schema import FIELDS
+from outlay.session import WHOLE_FILE_BYTES, session_settings
 from outlay.sources.landing import read_landing
 from outlay.sources.ledger_store import LedgerStore
 from outlay.sources.tables import read_archive, read_ledger
 from tests import row_by_row as rules
 from tests.helpers import (
+    CUT_FILING,
     assert_same_rows,
     ledger_of,
     read_json,
@@ -106,6 +109,28 @@ def test_legacy_reload_drops_quarters_without_a_file(spark, tables, store, tmp_p
     assert read_json(tmp_path / "ledger/reports/legacy.json")["inserted"] == len(loaded)
 
 
+@pytest.mark.parametrize("limit", [0, 10**6], ids=["large file", "small file"])
+def test_a_record_cut_inside_quotes_takes_no_other_with_it(spark, store, tmp_path, limit):
+    (tmp_path / "2020Q1_detail.csv").write_text(CUT_FILING)
+    with session_settings(spark, {WHOLE_FILE_BYTES: limit}):
+        landed = read_landing(spark, str(tmp_path))
+    report = loads.replace_feed(landed, store, OFFICIAL)
+    assert read_cells(landed, OFFICIAL).count() == 10
+    assert (report.inserted, report.quarantined, report.badly_quoted) == (9, 1, 1)
+    booked = tuples(store.read().groupBy("description").sum("amount"))
+    assert booked == [("FARE", 800), ("TWO\nLINES", 100)]
+
+
+def test_adding_a_quarter_opens_no_stored_data_file(spark, store, tmp_path):
+    store.replace_all(ledger_of(spark, {"quarter": "2019Q4"}, {"quarter": "50% a/b"}))
+    for file in (tmp_path / "ledger/rows").rglob("*.parquet"):
+        file.write_bytes(b"Made unreadable for the test.")
+    (tmp_path / "2020Q1_detail.csv").write_text(CUT_FILING)
+    assert loads.ingest_new_files(spark, str(tmp_path), store.folder).inserted == 9
+    found = [(each.quarter, each.records, each.low_id, each.years) for each in store.partitions()]
+    assert found == [("2019Q4", 1, 1, [2020]), ("2020Q1", 9, 3, [2021]), ("50% a/b", 1, 2, [2020])]
+
+
 def test_the_order_of_the_feeds_does_not_matter(spark, awkward_tables, tmp_path):
     results = []
     for first, second in ([OFFICIAL, LEGACY], [LEGACY, OFFICIAL]):
