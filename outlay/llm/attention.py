@@ -1,8 +1,8 @@
 """A small causal self-attention network in numpy, for batches of token windows.
 
 A position's state is its token's embedding plus what it draws, through one attention head, from
-itself and the positions before it. A learned bias per distance tells the head their order. The state
-gives a softmax over classes of the next token.
+itself and the positions before it. A learned bias per distance tells the head their order. The
+state gives a softmax over classes of the next token.
 """
 
 from typing import NamedTuple

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<double>",
     "pages": "page_id bigint, url string, html string",
 }
+_LEAST_SPLIT_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,6 +20,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal a table out to all cores before costly work, if it is too small for Spark to split."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return scan.repartition(cores) if size < cores * _LEAST_SPLIT_BYTES else scan
+
+
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
     """A tokenizer's file in `folder`, by default the one that `TOKENIZER_DIR` names.
 

@@ -23,6 +23,7 @@ from outlay.session import cached
 
 UNDETERMINED = "und"
 
+_LETTER = r"\pL"
 _MOST_LANGUAGES = 500
 _SAMPLE_SLOTS = 1 << 53
 # The share of each language's probability that is spread evenly over the vocabulary.
@@ -73,7 +74,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, to which `identify_languages` gives a language with enough certainty."""
+    """The rows, unchanged, to which `identify_languages` gives a language with enough certainty.
+
+    A model that knows no language has no grounds to reject a text, unless it has no letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     rows = docs.select(F.struct("*").alias("row"), "text")
     certain = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return identify_languages(rows, model).where(certain).select("row.*")
@@ -131,7 +137,7 @@ def _classifier(docs: DataFrame, model: LanguageModel):
     @F.arrow_udf("lang_pred string, score double")
     def identify(texts: pa.Array) -> pa.Array:
         best, score = np.full(len(texts), -1), np.zeros(len(texts))
-        readable = np.flatnonzero(pc.match_substring_regex(texts, r"\pL"))
+        readable = np.flatnonzero(pc.match_substring_regex(texts, _LETTER))
         if len(readable) and len(log_priors):
             texts = texts.take(readable)
             found = np.concatenate([posteriors(texts[part]) for part in slices(texts)])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from outlay.llm.attention import Network, Shape, initial_weights
 from outlay.llm.batches import joined_bytes, offsets, places, run_sums, slices, split_words
 from outlay.llm.columns import text_or_empty, with_fields
-from outlay.session import spread
+from outlay.llm.inputs import on_all_cores
 
 _ID = np.dtype("<u2")
 # Words are merged one by one, and an overlong one in stretches, as merging time is quadratic.
@@ -133,7 +133,7 @@ def score_texts(rows: DataFrame, model: TextModel, overlap: int = 8) -> DataFram
         network = Network(model.shape, model.weights)
         return pa.array(np.concatenate([log10_probs(network, texts[at]) for at in slices(texts)]))
 
-    return with_fields(spread(rows), F.struct(score("subwords").alias("score")))
+    return with_fields(on_all_cores(rows), F.struct(score("subwords").alias("score")))
 
 
 class _Speller:

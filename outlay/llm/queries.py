@@ -1,4 +1,4 @@
-"""Ready-made queries. Each takes a session and the folder of corpus tables, and returns a DataFrame.
+"""Ready-made queries. Each takes a session and the folder of corpus tables.
 
 They apply one operator to a whole table, and report digests in place of bulky outputs so that two
 runs can be compared. Where SQL can state a query's columns, or some of them, `sql/` has it in
@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from outlay.llm import bpe, language, lm, mixing, neighbours, quality, secrets, simhash, warc
 from outlay.llm.columns import document_key, in_fold
-from outlay.llm.inputs import read_table, vocabulary_file
+from outlay.llm.inputs import on_all_cores, read_table, vocabulary_file
 from outlay.llm.unigrams import unigram_scores
 from outlay.operators.joins import salted_join
-from outlay.session import spread
 from outlay.sources.scratch import materialize_as_table, scratch_folder
 
 LANGUAGE_PIECES = "piece_bpe_32k.model"
@@ -44,8 +43,8 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs, held_out = _documents(spark, folder), in_fold(2, 7).alias("held_out")
     subwords = lm.Subwords.read(vocabulary_file(SUBWORDS))
-    spelled = lm.with_subwords(docs, subwords)
-    spelled = materialize_as_table(spelled.select(document_key().alias("key"), held_out, "subwords"))
+    spelled = lm.with_subwords(docs, subwords).withColumn("key", document_key())
+    spelled = materialize_as_table(spelled.select("key", held_out, "subwords"))
     model = lm.fit_text_model(spelled.where("NOT held_out"), subwords)
     scores = lm.score_texts(spelled, model).drop("subwords")
     both = salted_join(scores, unigram_scores(docs, ~held_out), ["key"], keys_from=spelled)
@@ -96,7 +95,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Each page as it is read back from a web archive in which repeated payloads are revisits."""
     captured, deduplicated = scratch_folder(spark, "captured"), scratch_folder(spark, "archive")
-    warc.write_pages(spread(read_table(spark, folder, "pages")), captured)
+    warc.write_pages(on_all_cores(read_table(spark, folder, "pages")), captured)
     warc.deduplicate(spark, captured, deduplicated)
     pages = warc.read_pages(spark, deduplicated, payloads=False)
     return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
@@ -123,4 +122,4 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "documents"))
+    return on_all_cores(read_table(spark, folder, "documents"))

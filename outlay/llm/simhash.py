@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.llm.columns import array_constant, document_key, text_or_empty, unused_name
+from outlay.llm.inputs import on_all_cores
 from outlay.operators.graph import connected_components
 from outlay.operators.joins import Lookup, join_lookup
-from outlay.session import shuffle_partitions, spread
+from outlay.session import shuffle_partitions
 from outlay.sources.scratch import materialize_as_table, materialize_with
 
 _BITS = 64
@@ -99,7 +100,7 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     anchors = variants(inner).groupBy("variant").agg(F.min(origin).alias("anchor"))
     visitors = variants(F.when(F.bit_count("fingerprint") % 2 == 0, outer).otherwise(inner))
     met = visitors.join(anchors.hint("shuffle_hash"), "variant")
-    pairs = met.select(F.least(origin, "anchor").alias("a"), F.greatest(origin, "anchor").alias("b"))
+    pairs = met.select(F.least(origin, "anchor"), F.greatest(origin, "anchor")).toDF("a", "b")
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     return pairs.distinct().where(distance.between(1, max_distance))
 
@@ -128,7 +129,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         return F.min(F.struct(F.col(key)["doc_id"].isNull(), key))[key].alias("first")
 
     rows = materialize_as_table(
-        spread(docs.select("doc_id", "text")).select(
+        on_all_cores(docs.select("doc_id", "text")).select(
             document_key().alias("key"), fingerprint("text", shingle_words).alias("fingerprint")
         )
     )

@@ -29,20 +29,21 @@ def unigram_scores(docs: DataFrame, is_training: Column, head_bytes: int = 32 <<
     of tokens and V that of distinct ones in the training rows. `n_known` counts those with c > 0.
     """
     counts = _token_counts(docs, is_training)
-    tokens, distinct, ends = counts.agg(
-        F.sum("trained"),
-        F.count_if(F.col("trained") > 0),
-        F.sum(F.when(F.col("word") == _END, F.col("trained"))),
-    ).fillna(0).first()
+    trained, is_end = F.col("trained"), F.col("word") == _END
+    totals = counts.agg(F.sum(trained), F.count_if(trained > 0), F.sum(F.when(is_end, trained)))
+    tokens, distinct, ends = totals.fillna(0).first()
 
     look_up = _head_lookup(counts, head_bytes)
     rows = with_fields(docs.select(document_key().alias("key"), "text"), look_up(text_or_empty()))
-    rows = materialize_as_table(rows.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    # The row numbers hold once they are stored.
+    rows = rows.drop("text").withColumn("row", F.monotonically_increasing_id())
+    rows = materialize_as_table(rows)
     tails = (
         rows.select("row", F.explode("tail").alias("word"))
         .join(counts.where("trained > 0"), "word")
         .groupBy("row")
-        .agg(F.count("*").alias("tail_known"), F.sum(F.log10(F.col("trained") + 1)).alias("tail_sum"))
+        .agg(F.count("*"), F.sum(F.log10(trained + 1)))
+        .toDF("row", "tail_known", "tail_sum")
     )
     whole = rows.drop("tail").join(tails, "row", "left").fillna(0, ["tail_known", "tail_sum"])
     numerators = F.col("head_sum") + F.col("tail_sum") + float(np.log10(ends + 1))
@@ -71,7 +72,7 @@ def _token_counts(docs: DataFrame, is_training: Column) -> DataFrame:
                 }
                 yield pa.record_batch(columns)
 
-    rows = docs.select(text_or_empty().alias("text"), is_training.eqNullSafe(True).alias("training"))
+    rows = docs.select(text_or_empty(), is_training.eqNullSafe(True)).toDF("text", "training")
     partial = rows.mapInArrow(count, "word string, uses bigint, trained bigint")
     sums = (F.sum(name).alias(name) for name in ("uses", "trained"))
     return materialize_as_table(partial.groupBy("word").agg(*sums))

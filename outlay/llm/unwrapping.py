@@ -129,7 +129,7 @@ def _character(escape: re.Match) -> str:
 
 
 def _from_base64(layer: Layer) -> Iterator[Layer]:
-    """Each run that is not just a long word, in all four alignments, as a prefix may be attached."""
+    """Each run that is not just a long word, in all four alignments in case it has a prefix."""
     for run in _BASE64.finditer(layer.text):
         if run[0].isalpha() and run[0][1:].islower():
             continue

@@ -16,8 +16,8 @@ def conversations(spark, *rows: tuple):
 
 
 def test_digests_read_back_equal_those_of_the_input(spark, corpus):
-    examples = chat.expand_examples(read_table(spark, corpus, "conversations"), keep_unanswered=True)
-    audit = chat.audit_examples(examples)
+    turns = read_table(spark, corpus, "conversations")
+    audit = chat.audit_examples(chat.expand_examples(turns, keep_unanswered=True))
     assert_matches_sql(audit, corpus, "conversation_digests")
     assert "Python" not in audit._jdf.queryExecution().executedPlan().toString()
 

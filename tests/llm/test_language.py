@@ -71,3 +71,4 @@ def test_without_labels_no_language_is_known(spark):
     docs = documents(spark, ["some words"]).selectExpr("*", "string(NULL) AS lang")
     model = language.fit_languages(docs, vocabulary_file(queries.LANGUAGE_PIECES))
     assert tuples(language.identify_languages(docs, model), "lang_pred", "score") == [("und", 0)]
+    assert tuples(language.keep_identified(docs, model)) == tuples(docs)

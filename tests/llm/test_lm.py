@@ -1,4 +1,4 @@
-"""The attention model against numeric gradients and token-by-token scoring; unigrams against SQL."""
+"""Attention against numeric gradients and token-by-token scoring; unigrams against SQL."""
 
 import math
 import random
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from outlay.llm import lm, queries
 from outlay.llm.attention import Network, Shape, initial_weights
-from outlay.llm.columns import in_fold
+from outlay.llm.columns import document_key, in_fold
 from outlay.llm.inputs import read_table, vocabulary_file
 from outlay.llm.unigrams import unigram_scores
 from outlay.sources.scratch import materialize
@@ -107,6 +107,7 @@ def test_scores_of_a_corpus(spark, corpus):
 
 @pytest.mark.parametrize("head_bytes", [0, 2000])
 def test_words_beyond_the_broadcast_are_joined(spark, odd_corpus, head_bytes):
-    scores = unigram_scores(read_table(spark, odd_corpus, "documents"), ~in_fold(2, 7), head_bytes)
-    rows = read_table(spark, odd_corpus, "documents").withColumn("held_out", in_fold(2, 7))
-    assert_matches_sql(rows.join(scores, queries.document_key() == F.col("key")), odd_corpus, "unigram_scores")
+    docs = read_table(spark, odd_corpus, "documents").withColumn("held_out", in_fold(2, 7))
+    scores = unigram_scores(docs, ~F.col("held_out"), head_bytes)
+    per_row = docs.join(scores, document_key() == F.col("key"))
+    assert_matches_sql(per_row, odd_corpus, "unigram_scores")

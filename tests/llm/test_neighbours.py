@@ -15,7 +15,7 @@ SCHEMA = "vec_id bigint, embedding array<double>"
 def exact_neighbours(vectors: dict[int, list], asked: list[int], k: int) -> list[tuple]:
     rows = []
     for query in asked:
-        alike = (key for key in vectors if key != query and len(vectors[key]) == len(vectors[query]))
+        alike = {key for key in vectors if len(vectors[key]) == len(vectors[query])} - {query}
         best = sorted((-float(np.dot(vectors[query], vectors[key])), key) for key in alike)[:k]
         rows += [(query, rank, key, -loss) for rank, (loss, key) in enumerate(best, 1)]
     return rows

@@ -31,7 +31,7 @@ def test_scores_do_not_grow_with_length_and_no_python_runs(spark, as_if_large, m
     texts = [prose(at, 300, "aa" if at < 40 else "cc") for at in range(80)]
     docs = with_clutter(documents(spark, [*texts, prose(80, 6000, "cc")]), "words", "score")
     trusted = frame(spark, [(at,) for at in range(30)], "doc_id bigint")
-    rows = sorted(rows_of(quality.judge_quality(docs, trusted, 1024)), key=lambda row: row["doc_id"])
+    rows = rows_of(quality.judge_quality(docs, trusted, 1024).orderBy("doc_id"))
     assert [row["kept"] for row in rows] == [True] * 40 + [False] * 41
     short = [row["score"] for row in rows[40:80]]
     assert min(short) < rows[80]["score"] < max(short)
@@ -40,5 +40,5 @@ def test_scores_do_not_grow_with_length_and_no_python_runs(spark, as_if_large, m
 
 def test_with_nothing_trusted_the_rules_alone_decide(spark):
     docs = documents(spark, [prose(0, 49), prose(1, 50), None])
-    verdicts = quality.judge_quality(docs, docs.limit(0))
-    assert tuples(verdicts, "doc_id", "kept", "score") == [(0, False, 0), (1, True, 0), (2, False, 0)]
+    verdicts = tuples(quality.judge_quality(docs, docs.limit(0)), "doc_id", "kept", "score")
+    assert verdicts == [(0, False, 0), (1, True, 0), (2, False, 0)]

@@ -34,7 +34,8 @@ def close_pairs(prints, radius: int) -> set[tuple[int, int]]:
 
 
 def test_groups_equal_those_of_all_pairs(spark, corpus):
-    docs = [(row["doc_id"], slow_fingerprint(row["text"])) for row in table_rows(corpus, "documents")]
+    rows = table_rows(corpus, "documents")
+    docs = [(row["doc_id"], slow_fingerprint(row["text"])) for row in rows]
     prints = [bits for _, bits in docs]
     groups = groups_of(prints, close_pairs(prints, 3))
 

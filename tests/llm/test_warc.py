@@ -33,7 +33,8 @@ def test_pages_of_a_corpus(spark, corpus):
         original = first.get(payload) if len(payload) >= 100 else None
         first.setdefault(payload, page["page_id"])
         kind = "response" if original is None else "revisit"
-        expected.append((page["page_id"], len(payload), sha256(payload).hexdigest(), kind, original))
+        digest = sha256(payload).hexdigest()
+        expected.append((page["page_id"], len(payload), digest, kind, original))
     assert tuples(queries.archived_pages(spark, corpus)) == expected
 
 
