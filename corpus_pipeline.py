@@ -9,16 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlay.llm import bpe, language, mixing, secrets, simhash
-from outlay.llm.inputs import read_table, vocabulary_file
+from outlay.llm.inputs import on_all_cores, read_table, vocabulary_file
 from outlay.llm.queries import LANGUAGE_PIECES, MIX, NEAR_DUPLICATES, TOKENIZER
-from outlay.session import spread
 from outlay.sources.scratch import materialize_as_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and those that fit none of the labelled languages clearly."""
     model = language.fit_languages(docs, vocabulary_file(LANGUAGE_PIECES))
-    return language.keep_identified(spread(docs), model)
+    return language.keep_identified(on_all_cores(docs), model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,19 +27,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Blank out plain and encoded credentials, and bring `n_chars` up to date."""
-    redacted = secrets.redact_secrets(spread(docs))
+    redacted = secrets.redact_secrets(on_all_cores(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents so that each source comes near its share of the words."""
-    return mixing.resample(spread(docs), **MIX)
+    return mixing.resample(on_all_cores(docs), **MIX)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row of the mix: `doc_id`, `lang`, `source`, the `ids` of its text, and `n_tokens`."""
     keep = ("doc_id", "lang", "source")
-    encoded = bpe.encode(spread(docs), vocabulary_file(TOKENIZER), keep)
+    encoded = bpe.encode(on_all_cores(docs), vocabulary_file(TOKENIZER), keep)
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
