@@ -251,7 +251,8 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
     """Add all but the session. An option that may be None is None unless it is given."""
     for parameter in list(inspect.signature(function).parameters.values())[1:]:
         kind, *or_none = get_args(parameter.annotation) or [parameter.annotation]
-        described = {"help": _ARGUMENTS[parameter.name], "type": year_range if kind is range else kind}
+        parse = year_range if kind is range else kind
+        described = {"help": _ARGUMENTS[parameter.name], "type": parse}
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name, **described)
         else:

@@ -60,7 +60,7 @@ def resolve_staff(
 
 
 def _posts(ledger: DataFrame) -> DataFrame:
-    """Pay per spelling, office and quarter, with the name split into `base` and middle `initial`."""
+    """Pay per spelling, office and quarter, with the `base` and middle `initial` of the name."""
     plain = name_key(F.replace(without_accents("name"), F.lit("'")))
     return (
         payroll(ledger)

@@ -114,7 +114,8 @@ class _HotKeys:
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Give each row one `_slice` of its key."""
-        chosen = F.pmod(F.xxhash64(*rows.columns), F.col("_slices")).cast("int")
+        hashable = (f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind)
+        chosen = F.pmod(F.xxhash64(*hashable), F.col("_slices")).cast("int")
         return self._with_slice(rows, F.when(F.col("_slices") > 1, chosen).otherwise(0))
 
     def repeat(self, table: DataFrame) -> DataFrame:

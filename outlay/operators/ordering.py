@@ -5,7 +5,7 @@ blocks that follow its order, pass one summary row per block along the group, an
 block on its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -41,18 +41,22 @@ def running_sums(
     keys: Sequence[str],
     block: Column,
     order: Sequence[Column | str],
+    overall: Mapping[str, str] | None = None,
     **values: Column,
 ) -> DataFrame:
     """Add, per keyword, the sum of its value over the group's rows up to and including this one.
 
     `block` must not decrease along `order`. `rows` is read twice, so pass a materialized frame.
+    `overall` names further columns, each with the whole group's sum for one of the keywords.
     """
     rows = rows.withColumn("_block", block)
     earlier_blocks = _preceding(keys, ["_block"], -1)
     sums = [F.sum(value).alias(f"_{name}") for name, value in values.items()]
+    group = Window.partitionBy(*keys)
     offsets = (
         rows.groupBy(*keys, "_block")
         .agg(*sums)
+        .withColumns({new: F.sum(f"_{name}").over(group) for new, name in (overall or {}).items()})
         .withColumns({f"_{name}": F.sum(f"_{name}").over(earlier_blocks) for name in values})
     )
     in_block = _preceding([*keys, "_block"], order, 0)

@@ -1,6 +1,6 @@
 """Spending by period, category and program."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,20 +10,34 @@ from outlay.functions.money import total, total_if
 from outlay.functions.periods import is_quarter, label_year, quarter_year
 from outlay.functions.text import blank_to_null, mentions
 from outlay.operators.views import filled, in_years, is_detail, payments
-from outlay.schema import ALLOWANCE_WORD, FRANKED_WORD, PERSONNEL, REPORT_YEARS, TOTAL, TRAVEL
+from outlay.schema import (
+    ALLOWANCE_WORD,
+    DETAIL,
+    FRANKED_WORD,
+    PERSONNEL,
+    REPORT_YEARS,
+    TOTAL,
+    TRAVEL,
+)
+from outlay.sources.scratch import materialize
 
 # Two-year legislative terms are counted so that the first one begins in 1789.
 _TERM_ZERO_YEAR = 1787
 
 
-def condense(ledger: DataFrame, *columns: str) -> DataFrame:
-    """A small stand-in for the ledger, so that several reports can share one scan.
+def condense(ledger: DataFrame, *breakdowns: Sequence[str]) -> list[DataFrame]:
+    """Small stand-ins for the ledger, one per breakdown, so that many reports can share one scan.
 
-    Payments that agree in `columns` become one row that records how many it `stands_for`. It serves
-    the reports that read no other columns and count with `totals_by`.
+    Payments that agree in a breakdown's columns become one row that records how many it
+    `stands_for`. It serves the reports that read no other columns and count with `totals_by`.
     """
-    groups = payments(ledger).groupBy("record_type", *columns)
-    return groups.agg(total().alias("amount"), F.count("*").alias("stands_for"))
+    columns = sorted({name for names in breakdowns for name in names})
+    groups = payments(ledger).groupingSets(breakdowns, *columns)
+    sums = groups.agg(total().alias("amount"), F.count("*").alias("stands_for"))
+    stored = materialize(sums).withColumn("record_type", F.lit(DETAIL))
+    # Payments have no null text, so the nulls of a row tell which breakdown it belongs to.
+    pattern = F.array(*(F.col(name).isNotNull() for name in columns))
+    return [stored.where(pattern == F.lit([c in names for c in columns])) for names in breakdowns]
 
 
 def totals_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -56,11 +70,16 @@ def summary(ledger: DataFrame) -> DataFrame:
     values = (
         payments(ledger)
         .groupingSets([[axis] for axis in axes], *axes)
-        .agg(F.sum("amount").alias("amount"), F.count("*").alias("records"))
+        .agg(F.sum("amount").alias("amount"), F.count("*").alias("stands_for"))
     )
+    return summary_of(values)
+
+
+def summary_of(values: DataFrame) -> DataFrame:
+    """`summary`, from rows that each break the payments down by just one of its three axes."""
     by_quarter = F.col("quarter").isNotNull()
     return values.agg(
-        F.coalesce(F.sum(F.when(by_quarter, F.col("records"))), F.lit(0)).alias("total_records"),
+        F.coalesce(F.sum(F.when(by_quarter, F.col("stands_for"))), F.lit(0)).alias("total_records"),
         total_if(by_quarter).alias("total_spending"),
         F.count("organization").alias("total_organizations"),
         F.count(blank_to_null("vendor_name")).alias("total_vendors"),

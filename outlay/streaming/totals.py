@@ -1,9 +1,9 @@
 """Stored tables of running totals.
 
-Each batch is reduced to one row per key and stored as a run of its own, and readers add the runs up.
-Every sixteenth run of a size takes in the fifteen before it, as the digits of a counter carry. So a
-batch usually touches no earlier file, and a row is rewritten a logarithmic number of times. The
-table remembers the latest batch, so a replayed batch changes nothing.
+Each batch is reduced to one row per key and stored as a run of its own, and readers add the runs
+up. Every sixteenth run of a size takes in the fifteen before it, as the digits of a counter carry.
+So a batch usually touches no earlier file, and a row is rewritten a logarithmic number of times.
+The table remembers the latest batch, so a replayed batch changes nothing.
 """
 
 from collections.abc import Callable, Iterable

@@ -53,7 +53,8 @@ def test_any_text_is_cut_into_the_records_that_a_sequential_reader_finds(spark,
         with session_settings(spark, TINY_SPLITS):
             split = read_landing(spark, str(tmp_path))
     broken = [flag for _, flag in tuples(inventory(whole), "position", "broken")]
-    assert list(zip([b"HEADER", *records_in_order(split)], broken)) == rules.csv_records(text.encode())
+    found = list(zip([b"HEADER", *records_in_order(split)], broken))
+    assert found == rules.csv_records(text.encode())
     assert records_in_order(split) == records_in_order(whole)
     assert tuples(split.records) == tuples(one_split.records)
 

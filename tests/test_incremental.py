@@ -95,7 +95,8 @@ def test_a_batch_leaves_earlier_files_alone_until_runs_are_combined(spark, tmp_p
 
 def test_alerts_are_numbered_without_reading_earlier_ones(spark, tmp_path):
     for batch in range(2):
-        write_rows(tmp_path / f"spending_ledger.parquet/{batch}", "spending_ledger", ledger_rows({}, {}))
+        twice = ledger_rows({}, {})
+        write_rows(tmp_path / f"spending_ledger.parquet/{batch}", "spending_ledger", twice)
         for file in tmp_path.glob("alerts/*/*.parquet"):
             file.write_bytes(b"Made unreadable for the test.")
         arriving = stream_table(spark, str(tmp_path), "spending_ledger")

@@ -310,7 +310,8 @@ def test_issued_ids_outlast_a_quarter_that_is_filled_in_late(spark):
 
 
 def test_no_issued_id_changes_when_two_more_years_arrive(spark, large_tables):
-    ledger, columns = read_ledger(spark, large_tables), ("name", "office", "first_quarter", "staff_id")
+    ledger = read_ledger(spark, large_tables)
+    columns = "name", "office", "first_quarter", "staff_id"
     issued = resolve_staff(ledger.where("quarter <= '2023Q4'"))
     again = resolve_staff(ledger, issued).where("first_quarter <= '2023Q4'")
     assert tuples(again, *columns) == tuples(issued, *columns)

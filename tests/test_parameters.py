@@ -49,5 +49,5 @@ def test_positions_run_on_across_blocks_signs_and_ties(spark):
 )
 def test_a_condensed_ledger_gives_the_same_report(spark, awkward_tables, report):
     ledger = read_ledger(spark, awkward_tables)
-    condensed = spending.condense(ledger, "quarter", "fiscal_year", "category")
+    condensed, _ = spending.condense(ledger, ["quarter", "fiscal_year", "category"], ["quarter"])
     assert tuples(report(condensed)) == tuples(report(ledger))
