@@ -38,7 +38,8 @@ def archive_landing(spark: SparkSession, landing: str, tables: str) -> ArchiveRe
     """Archive, byte for byte, each file of the landing folder whose name the archive lacks.
 
     New files are read together. If that fails they are read in halves, down to the files at fault,
-    which are reported and tried again by the next run.
+    which are reported and tried again by the next run. Names that start with `.` or `_` are taken
+    for unfinished uploads and left out, and a compressed file is archived as what it holds.
     """
     archive, landed = _Archive(spark, tables), defaultdict(list)
     for part in list_landing(spark, landing, "*"):
