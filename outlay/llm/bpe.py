@@ -5,26 +5,20 @@ encoded in parallel. Neighbours are then joined level by level. At each join a w
 cut is encoded anew, and grows until both of its ends agree with what the two sides had.
 """
 
-import os
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from outlay.functions.columns import computed_once
-from outlay.llm.batches import slices, split_words
+from outlay.llm.codec import IDS, Codec
 from outlay.llm.columns import text_or_empty, with_fields
 
-_IDS = pa.list_(pa.int32())
-_TEXTS_PER_CALL = 4096
-_REMEMBERED_BYTES = 32 << 20
 _FIRST_WINDOW_CHARS = 256
 # More tokens than a special token or a contraction can be split into.
 _AGREEING_TOKENS = 32
@@ -77,61 +71,6 @@ def decode(rows: DataFrame, tokenizer: Path | str) -> DataFrame:
     return with_fields(rows, F.struct(to_text(ids).alias("decoded")))
 
 
-class Codec:
-    """A task's tokenizer, applied to Arrow arrays."""
-
-    def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._tokens = None
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _IDS)
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        first, second, spaced = self.encode_each(["a", "b", " a \t\n\v\f\rb "])
-        self._ignores_spacing = first + second == spaced and all(
-            token.content.split() == [token.content] for token in added
-        )
-
-    def encode_each(self, texts: list[str]) -> list[list[int]]:
-        """The ids of each text, straight from the tokenizer."""
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text. If white space only separates words, each word is encoded once."""
-        step = self._encode_by_word if self._ignores_spacing else self._encode_array
-        return pa.concat_arrays([step(texts[part].cast(pa.string())) for part in slices(texts)])
-
-    def decode(self, ids: pa.Array) -> pa.Array:
-        """The text of each list of ids. Without a decoder, that is its tokens between spaces."""
-        if self._tokenizer.decoder is not None:
-            texts = (self._tokenizer.decode(row.as_py(), skip_special_tokens=False) for row in ids)
-            return pa.array(texts, pa.string())
-        if self._tokens is None:
-            count = max(self._tokenizer.get_vocab().values()) + 1
-            self._tokens = np.array([*map(self._tokenizer.id_to_token, range(count)), None], object)
-        rows = (self._tokens.take(row.values.to_numpy(), mode="clip").tolist() for row in ids)
-        return pa.array((" ".join(filter(None, tokens)) for tokens in rows), pa.string())
-
-    def _encode_array(self, texts: pa.Array) -> pa.Array:
-        calls = (texts.slice(at, _TEXTS_PER_CALL) for at in range(0, len(texts), _TEXTS_PER_CALL))
-        encoded = [pa.array(self.encode_each(call.to_pylist()), _IDS) for call in calls]
-        return pa.chunked_array(encoded, _IDS).combine_chunks()
-
-    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
-            self._words, self._word_ids = self._words[:0], self._word_ids[:0]
-        words = split_words(texts)
-        place = pc.index_in(words.distinct, self._words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(place < 0)
-        place[new] = len(self._words) + np.arange(len(new))
-        new_words = words.distinct.take(new)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_array(new_words)])
-        return words.spell(self._word_ids.take(place))
-
-
 class Part(NamedTuple):
     """A stretch of text and the ids that it has when encoded alone."""
 
@@ -190,7 +129,7 @@ def _join_trees(codec: Codec, trees: pa.Array) -> pa.Array:
     def parts(leaves: pa.ListScalar) -> list[Part]:
         return [Part(leaf["text"].as_py(), leaf["ids"].values.to_numpy()) for leaf in leaves]
 
-    return pa.array([join_parts(codec, parts(leaves)).ids for leaves in trees], _IDS)
+    return pa.array([join_parts(codec, parts(leaves)).ids for leaves in trees], IDS)
 
 
 def _encoded_leaves(rows: DataFrame, definition: Broadcast, leaf_chars: int) -> DataFrame:
