@@ -89,17 +89,20 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     tasks = math.ceil(count * len(ball) / _ANCHORS_PER_TASK)
     tasks = max(tasks, shuffle_partitions(distinct.sparkSession))
     distinct = distinct.repartition(tasks, "fingerprint")
-
-    def variants(flips: Column) -> DataFrame:
-        flipped = distinct.withColumn("flip", F.explode(flips))
-        variant = F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("variant")
-        return flipped.select(variant, "flip").repartition(tasks, "variant")
-
-    origin = F.col("variant").bitwiseXOR(F.col("flip"))
-    inner, outer = array_constant(ball, "bigint"), array_constant(ball + rim, "bigint")
-    anchors = variants(inner).groupBy("variant").agg(F.min(origin).alias("anchor"))
-    visitors = variants(F.when(F.bit_count("fingerprint") % 2 == 0, outer).otherwise(inner))
-    met = visitors.join(anchors.hint("shuffle_hash"), "variant")
+    flips = array_constant(ball + rim, "bigint")
+
+    def variants(emitters: DataFrame, first: int, count: int) -> DataFrame:
+        """Each variant with the number of its flip, which is enough to get its origin back."""
+        flipped = emitters.select("fingerprint", F.posexplode(F.slice(flips, first + 1, count)))
+        variant = F.col("fingerprint").bitwiseXOR(F.col("col")).alias("variant")
+        numbered = flipped.select(variant, (F.col("pos") + first).alias("flip"))
+        return numbered.repartition(tasks, "variant")
+
+    inner = variants(distinct, 0, len(ball))
+    outer = variants(distinct.where(F.bit_count("fingerprint") % 2 == 0), len(ball), len(rim))
+    origin = F.col("variant").bitwiseXOR(flips[F.col("flip")])
+    anchors = inner.groupBy("variant").agg(F.min(origin).alias("anchor")).hint("shuffle_hash")
+    met = inner.join(anchors, "variant").union(outer.join(anchors, "variant"))
     pairs = met.select(F.least(origin, "anchor"), F.greatest(origin, "anchor")).toDF("a", "b")
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     return pairs.distinct().where(distance.between(1, max_distance))
