@@ -19,6 +19,7 @@ from outlay.functions.columns import computed_once
 from outlay.llm.codec import IDS, Codec
 from outlay.llm.columns import text_or_empty, with_fields
 
+_INPUT_BYTES_PER_RESULT = 3 << 20
 _FIRST_WINDOW_CHARS = 256
 # More tokens than a special token or a contraction can be split into.
 _AGREEING_TOKENS = 32
@@ -160,6 +161,8 @@ def _codec_udf(
         codec = None
         for values in batches:
             codec = codec or Codec(definition.value)
-            yield step(codec, values)
+            # Results are several times their input, so they are handed back in small batches.
+            rows = len(values) * _INPUT_BYTES_PER_RESULT // (values.nbytes + 1) + 1
+            yield from (step(codec, values.slice(at, rows)) for at in range(0, len(values), rows))
 
     return tokenize
