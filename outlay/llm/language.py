@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.llm.batches import Words, slices, split_words
-from outlay.llm.columns import text_or_empty, with_fields
+from outlay.llm.columns import in_sample, text_or_empty, with_fields
 from outlay.llm.lattice import Lattice, Pieces, read_pieces
 from outlay.session import cached
 
@@ -25,7 +25,6 @@ UNDETERMINED = "und"
 
 _LETTER = r"\pL"
 _MOST_LANGUAGES = 500
-_SAMPLE_SLOTS = 1 << 53
 # The share of each language's probability that is spread evenly over the vocabulary.
 _SMOOTHING = 0.01
 # A longer run without white space is read as several words, which keeps lattices shallow.
@@ -89,7 +88,7 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], docs_per_language: int)
     """Distinct texts with the number of their `language`, dealt evenly to tasks."""
     number = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
     share = F.get(F.lit([docs_per_language / size for size in sizes.values()]), number)
-    chosen = F.pmod(F.xxhash64("text"), F.lit(_SAMPLE_SLOTS)) < share * _SAMPLE_SLOTS
+    chosen = in_sample("text", share)
     sample = labelled.where(chosen).select(number.alias("language"), text_or_empty().alias("text"))
     cores = labelled.sparkSession.sparkContext.defaultParallelism
     return sample.distinct().repartition(cores).sortWithinPartitions("language", "text")
