@@ -7,6 +7,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SLICE_BYTES = 4 << 20
 
@@ -27,6 +30,24 @@ class Words(NamedTuple):
         used = parts.take(self.uses)
         return pa.ListArray.from_arrays(used.offsets.take(offsets(self.per_text)), used.values)
 
+    def blocks(self, size: int) -> Iterator["Words"]:
+        """The same texts several times, each with another `size` bytes of the distinct words."""
+        bounds = offsets(self.per_text)
+        for part in slices(self.distinct, size):
+            inside = np.flatnonzero((self.uses >= part.start) & (self.uses < part.stop))
+            per_text = np.diff(np.searchsorted(inside, bounds))
+            yield Words(self.distinct[part], self.uses[inside] - part.start, per_text)
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless it has a limit of its own.
+
+    Spark's default suits short rows. Of texts it sends up to 64 MiB at once, and several copies of
+    such a batch lie outside the executor's heap.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, _SLICE_BYTES)
+
 
 def split_words(texts: pa.Array) -> Words:
     """Split texts at ASCII white space, so that costly work is done once per distinct word."""
@@ -39,10 +60,10 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), per_text)
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Ranges of whole strings or binaries of a few megabytes each, which bounds working memory."""
+def slices(values: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Ranges of whole strings or binaries of about `size` bytes, which bounds working memory."""
     starts = offsets(pc.binary_length(values).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // _SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(starts // size)) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(values)]):
         yield slice(start, end)
 

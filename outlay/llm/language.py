@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outlay.llm.batches import Words, slices, split_words
+from outlay.llm.batches import Words, limit_batch_bytes, slices, split_words
 from outlay.llm.columns import in_sample, text_or_empty, with_fields
 from outlay.llm.lattice import Lattice, Pieces, read_pieces
 from outlay.session import cached
@@ -30,6 +30,8 @@ _SMOOTHING = 0.01
 # A longer run without white space is read as several words, which keeps lattices shallow.
 _WORD_CHARS = 256
 _LONG_RUN = re.compile(rf"\S{{{_WORD_CHARS}}}", re.ASCII)
+# A lattice takes some 150 times the bytes of its words, so it is built for this many at a time.
+_LATTICE_BYTES = 128 << 10
 
 
 class LanguageModel(NamedTuple):
@@ -50,6 +52,7 @@ def fit_languages(
     the text, with copies counted once. Its prior comes from all rows. Rows whose `lang` is null or
     `und` are not learned from. Over 500 languages is an error, which bounds the model's size.
     """
+    limit_batch_bytes(docs.sparkSession)
     pieces = read_pieces(vocabulary)
     labelled = docs.where(F.col("lang") != UNDETERMINED)
     sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(_MOST_LANGUAGES + 1))
@@ -69,6 +72,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets `und` and 0, as does any text if the model knows no
     language. Ties go to the first language by name. Columns of these two names are replaced.
     """
+    limit_batch_bytes(docs.sparkSession)
     return with_fields(docs, _classifier(docs, model)(text_or_empty()))
 
 
@@ -102,14 +106,13 @@ def _refit(sample: DataFrame, pieces: Pieces, log_probs: np.ndarray) -> np.ndarr
         for batch in batches:
             for language in batch["language"].unique():
                 texts = batch["text"].filter(pc.equal(batch["language"], language))
-                current = shared.value[language.as_py()]
+                current, uses = shared.value[language.as_py()], np.zeros(pieces.count)
                 for part in slices(texts):
-                    words = _words(texts[part])
-                    lattice = Lattice(pieces, words.distinct)
-                    uses = lattice.expected_uses(current, np.bincount(words.uses))
-                    used = np.flatnonzero(uses)
-                    columns = pa.repeat(language, len(used)), used, uses[used].astype(float)
-                    yield pa.record_batch(list(columns), ["language", "piece", "uses"])
+                    for words, lattice in _lattices(texts[part], pieces):
+                        uses += lattice.expected_uses(current, np.bincount(words.uses))
+                used = np.flatnonzero(uses)
+                columns = pa.repeat(language, len(used)), used, uses[used]
+                yield pa.record_batch(list(columns), ["language", "piece", "uses"])
 
     expected = sample.mapInArrow(expect, "language int, piece bigint, uses double")
     found = expected.groupBy("language", "piece").agg(F.sum("uses").alias("uses")).toArrow()
@@ -126,10 +129,10 @@ def _classifier(docs: DataFrame, model: LanguageModel):
     shared = docs.sparkSession.sparkContext.broadcast(model.log_probs)
 
     def posteriors(texts: pa.Array) -> np.ndarray:
-        words = _words(texts)
-        lattice = Lattice(pieces, words.distinct)
-        likelihoods = [words.total(lattice.log_likelihoods(row)) for row in shared.value]
-        joint = np.column_stack(likelihoods) + log_priors
+        joint = np.tile(log_priors, (len(texts), 1))
+        for words, lattice in _lattices(texts, pieces):
+            for language, log_probs in enumerate(shared.value):
+                joint[:, language] += words.total(lattice.log_likelihoods(log_probs))
         odds = np.exp(joint - joint.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
@@ -147,6 +150,11 @@ def _classifier(docs: DataFrame, model: LanguageModel):
     return identify
 
 
+def _lattices(texts: pa.Array, pieces: Pieces) -> Iterator[tuple[Words, Lattice]]:
+    for words in _words(texts).blocks(_LATTICE_BYTES):
+        yield words, Lattice(pieces, words.distinct)
+
+
 def _words(texts: pa.Array) -> Words:
     texts = pc.utf8_lower(texts)
     words = split_words(texts)

@@ -1,8 +1,9 @@
 """All the ways to spell a batch of words with a fixed vocabulary of pieces, and sums over them."""
 
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,21 @@ _SPACE = ord(" ")
 _WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
-class Pieces(NamedTuple):
+@dataclass(frozen=True)
+class Pieces:
     """A byte trie of `count` pieces. Node 0 is its root, and `edges[n - 1]` leads to node n."""
 
     count: int
     edges: np.ndarray
     piece_at: np.ndarray
 
+    @cached_property
+    def children(self) -> np.ndarray:
+        """At `256 * node + byte`, the node that the byte leads to, or 0. Tasks build their own."""
+        table = np.zeros(len(self.piece_at) * _BYTES, np.min_scalar_type(len(self.edges)))
+        table[self.edges] = np.arange(1, len(self.edges) + 1)
+        return table
+
 
 def read_pieces(path: Path | str) -> Pieces:
     """The pieces of a SentencePiece model. With every single byte added, they spell any text."""
@@ -91,12 +100,10 @@ class Lattice:
 
 def _matches(pieces: Pieces, text: np.ndarray) -> list[np.ndarray]:
     """Start, length and number of every piece found in a text that ends with an extra space."""
-    child = np.zeros(len(pieces.piece_at) * _BYTES, np.min_scalar_type(len(pieces.edges)))
-    child[pieces.edges] = np.arange(1, len(pieces.edges) + 1)
     at = np.arange(len(text) - 1, dtype=np.int32)
     node, found = np.zeros_like(at), []
     while len(at) or not found:
-        node = child.take(node * _BYTES + text.take(at + len(found))).astype(np.int32)
+        node = pieces.children.take(node * _BYTES + text.take(at + len(found))).astype(np.int32)
         at, node = at[node > 0], node[node > 0]
         piece = pieces.piece_at.take(node)
         whole = piece >= 0
