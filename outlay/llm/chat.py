@@ -31,7 +31,8 @@ def expand_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFram
     Turns are ordered by `turn`, nulls last, then by role and text; a repeated row is a repeated
     turn. A null role or text is empty, rows without `conv_id` are one conversation, and other
     columns are ignored. A task holds no more of a conversation than its last example does, and the
-    examples of a long one, whose total size is quadratic, are dealt out to many tasks.
+    examples of a long one, whose total size is quadratic, are dealt out to many tasks and marked
+    `is_dealt`.
     """
     role, text = text_or_empty("role").alias("role"), text_or_empty().alias("text")
     in_order = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", role, text)))
@@ -45,7 +46,8 @@ def expand_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFram
     rendered = F.transform("turns", _rendered)
     conversations = gathered.withColumn("ends", ends).withColumn("turns", rendered)
     is_long = F.col("total") > 2 * _EXAMPLES_PER_BLOCK
-    return _examples(conversations.where(~is_long).union(_dealt(conversations.where(is_long))))
+    together = _examples(conversations.where(~is_long), is_dealt=False)
+    return together.union(_examples(_dealt(conversations.where(is_long)), is_dealt=True))
 
 
 def parse_turns(text: Column | str) -> Column:
@@ -75,6 +77,11 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     `turns_sha256` covers role and text of all turns, each followed by a line break; `loss_sha256`
     covers the trained texts in order. Make the examples with `keep_unanswered`.
     """
+    # The examples that were not dealt out still lie together, so they need no second shuffle.
+    return _audit(examples.where("NOT is_dealt")).union(_audit(examples.where("is_dealt")))
+
+
+def _audit(examples: DataFrame) -> DataFrame:
     read = examples.select(
         "conv_id",
         F.length("text").alias("chars"),
@@ -118,7 +125,7 @@ def _dealt(conversations: DataFrame) -> DataFrame:
     )
 
 
-def _examples(conversations: DataFrame) -> DataFrame:
+def _examples(conversations: DataFrame, is_dealt: bool) -> DataFrame:
     targets = conversations.withColumn("n_turns", F.explode("ends"))
     text = F.array_join(F.slice("turns", 1, "n_turns")["written"], "")
     masked = targets.withColumn("text", text).withColumn("end", F.length("text") - len(_CLOSE))
@@ -129,6 +136,7 @@ def _examples(conversations: DataFrame) -> DataFrame:
         (F.col("end") - F.element_at("turns", F.col("n_turns"))["trained"]).alias("loss_start"),
         F.col("end").alias("loss_end"),
         (F.col("n_turns") == F.col("total")).alias("is_complete"),
+        F.lit(is_dealt).alias("is_dealt"),
     )
 
 

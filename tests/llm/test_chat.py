@@ -1,6 +1,7 @@
 """Prefix-target examples: exact round trips, and loss masks that cover one reply each."""
 
 import random
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def test_each_reply_is_trained_once_after_all_that_came_before(spark):
     first = "### user: hi</turn>\n### assistant: one</turn>\n"
     second = first + "### assistant: \U0001f600 two</turn>\n"
     examples = tuples(chat.expand_examples(with_clutter(turns, "turns", "total", "n_turns")))
-    assert [(text, text[start:end]) for _, _, text, start, end, _ in examples] == [
+    assert [(text, text[start:end]) for _, _, text, start, end, *_ in examples] == [
         (first, "one"),
         (second, "\U0001f600 two"),
     ]
@@ -83,3 +84,15 @@ def test_the_examples_of_a_long_conversation_are_shared_among_tasks(spark):
     found = tuples(examples.select("n_turns", chat.trained_text(), F.spark_partition_id()))
     assert [row[:2] for row in found] == [(at + 1, str(at)) for at in range(1, 1000, 2)]
     assert len({task for *_, task in found}) > 4
+
+
+def test_long_conversations_are_audited_too_and_only_they_are_shuffled_again(spark):
+    lengths = {1: 64, 2: 65, 3: 300}
+    rows = [(key, at, "assistant", str(at)) for key in lengths for at in range(lengths[key])]
+    examples = chat.expand_examples(conversations(spark, *rows), keep_unanswered=True)
+    assert tuples(chat.audit_examples(examples), "conv_id", "n_turns", "loss_sha256") == [
+        (key, turns, sha256("".join(map(str, range(turns))).encode()).hexdigest())
+        for key, turns in lengths.items()
+    ]
+    short = chat.audit_examples(examples.where("NOT is_dealt"))
+    assert short._jdf.queryExecution().executedPlan().toString().count("Exchange hash") <= 1
