@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_SMALL_BATCH_BYTES = 2 << 20
 _SLICE_BYTES = 4 << 20
 
 
@@ -46,7 +47,17 @@ def limit_batch_bytes(spark: SparkSession) -> None:
     such a batch lie outside the executor's heap.
     """
     if spark.conf.get(BATCH_BYTES, None) is None:
-        spark.conf.set(BATCH_BYTES, _SLICE_BYTES)
+        spark.conf.set(BATCH_BYTES, _SMALL_BATCH_BYTES)
+
+
+def shed_memory() -> None:
+    """Inside a task: give back the memory that earlier batches and jobs left with its worker.
+
+    Spark reuses Python workers, and each allocator would keep the most that it ever held. So Arrow
+    is also made to share the one that numpy uses.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
 
 
 def split_words(texts: pa.Array) -> Words:

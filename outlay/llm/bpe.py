@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.columns import computed_once
+from outlay.llm.batches import limit_batch_bytes, shed_memory
 from outlay.llm.codec import IDS, Codec
 from outlay.llm.columns import text_or_empty, with_fields
 
-_INPUT_BYTES_PER_RESULT = 3 << 20
 _FIRST_WINDOW_CHARS = 256
 # More tokens than a special token or a contraction can be split into.
 _AGREEING_TOKENS = 32
@@ -39,6 +39,7 @@ def encode(
     empty text has no ids, and repeated rows stay repeated. Only texts of more than `leaf_chars`
     characters are shuffled. The new columns replace kept ones of the same name.
     """
+    limit_batch_bytes(docs.sparkSession)
     definition = _broadcast_tokenizer(docs, tokenizer)
     schema = "ids array<int>, decoded string" if round_trip else "ids array<int>"
 
@@ -67,6 +68,7 @@ def decode(rows: DataFrame, tokenizer: Path | str) -> DataFrame:
 
     Null or unknown ids are passed over, and a null or empty list gives an empty text.
     """
+    limit_batch_bytes(rows.sparkSession)
     to_text = _codec_udf(_broadcast_tokenizer(rows, tokenizer), Codec.decode, "string")
     ids = F.coalesce(F.filter("ids", lambda token: token >= 0), F.array()).cast("array<int>")
     return with_fields(rows, F.struct(to_text(ids).alias("decoded")))
@@ -160,9 +162,8 @@ def _codec_udf(
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = None
         for values in batches:
+            shed_memory()
             codec = codec or Codec(definition.value)
-            # Results are several times their input, so they are handed back in small batches.
-            rows = len(values) * _INPUT_BYTES_PER_RESULT // (values.nbytes + 1) + 1
-            yield from (step(codec, values.slice(at, rows)) for at in range(0, len(values), rows))
+            yield step(codec, values)
 
     return tokenize

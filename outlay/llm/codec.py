@@ -90,13 +90,17 @@ class Codec:
         """The ids of distinct words, encoding only those that the task has not met lately."""
         if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
             self._words, self._word_ids = self._words[:0], self._word_ids[:0]
-        new = words.filter(pc.invert(pc.is_in(words, self._words)))
-        is_bare = pc.utf8_is_alpha(new)
-        bare, others = new.filter(is_bare), new.filter(pc.invert(is_bare))
+        # The hash table is built over the batch's words, which are the fewer.
+        met, place = pc.index_in(self._words, words), np.full(len(words), -1)
+        place[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
+        new = np.flatnonzero(place < 0)
+        is_bare = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)[new]
+        place[np.append(new[is_bare], new[~is_bare])] = len(self._words) + np.arange(len(new))
+        bare, others = words.take(new[is_bare]), words.take(new[~is_bare])
         encoded = self._encode_bare_words(bare), self._encode_array(others)
         self._words = pa.concat_arrays([self._words, bare, others])
         self._word_ids = pa.concat_arrays([self._word_ids, *encoded])
-        return self._word_ids.take(pc.index_in(words, self._words))
+        return self._word_ids.take(place)
 
     def _encode_bare_words(self, words: pa.Array) -> pa.Array:
         """Encode many words as one text, if the tokens then show where each of them ends."""

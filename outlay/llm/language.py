@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outlay.llm.batches import Words, limit_batch_bytes, slices, split_words
+from outlay.llm.batches import Words, limit_batch_bytes, shed_memory, slices, split_words
 from outlay.llm.columns import in_sample, text_or_empty, with_fields
 from outlay.llm.lattice import Lattice, Pieces, read_pieces
 from outlay.session import cached
@@ -151,6 +151,7 @@ def _classifier(docs: DataFrame, model: LanguageModel):
 
 
 def _lattices(texts: pa.Array, pieces: Pieces) -> Iterator[tuple[Words, Lattice]]:
+    shed_memory()
     for words in _words(texts).blocks(_LATTICE_BYTES):
         yield words, Lattice(pieces, words.distinct)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from outlay.llm.batches import limit_batch_bytes
 from outlay.llm.columns import text_or_empty, with_fields
 from outlay.llm.unwrapping import Layer, layers
 
@@ -56,6 +57,7 @@ def find_secrets(docs: DataFrame, allowance: int = _ALLOWANCE) -> DataFrame:
     def scan(texts: pa.Array) -> pa.Array:
         return pa.array([_spans(text.as_py(), allowance) for text in texts], _SPANS)
 
+    limit_batch_bytes(docs.sparkSession)
     return with_fields(docs, F.struct(scan(text_or_empty()).alias("secrets")))
 
 
@@ -71,6 +73,7 @@ def redact_secrets(
     def redact(texts: pa.Array) -> pa.Array:
         return pa.array([_redacted(text.as_py(), mark, allowance) for text in texts], pa.string())
 
+    limit_batch_bytes(docs.sparkSession)
     cleaned = F.when(F.col("text").isNotNull(), redact(text_or_empty()))
     return with_fields(docs, F.struct(cleaned.alias("text")))
 

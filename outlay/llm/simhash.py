@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outlay.llm.batches import limit_batch_bytes
 from outlay.llm.columns import array_constant, document_key, text_or_empty, unused_name
 from outlay.llm.inputs import on_all_cores
 from outlay.operators.graph import connected_components
@@ -131,6 +132,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     def first(key: str) -> Column:
         return F.min(F.struct(F.col(key)["doc_id"].isNull(), key))[key].alias("first")
 
+    limit_batch_bytes(docs.sparkSession)
     rows = materialize_as_table(
         on_all_cores(docs.select("doc_id", "text")).select(
             document_key().alias("key"), fingerprint("text", shingle_words).alias("fingerprint")

@@ -32,7 +32,7 @@ def test_long_texts_arrive_a_few_at_a_time(spark):
     limit_batch_bytes(spark)
     texts = spark.range(100, 200, numPartitions=1).selectExpr("repeat(string(id), 70000) AS text")
     sizes = [size for (size,) in tuples(texts.select(batch_bytes("text")))]
-    assert len(sizes) == 100 and max(sizes) < 5 << 20
+    assert len(sizes) == 100 and max(sizes) < 3 << 20
 
 
 def test_a_limit_of_the_session_is_left_alone(spark):
