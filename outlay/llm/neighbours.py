@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from outlay.llm.batches import offsets, places
 from outlay.llm.proximity_graph import build_graph, search_graph
-from outlay.sources.scratch import materialize_as_table, materialize_with
+from outlay.sources.scratch import materialize_as_table, scratch_folder
 
 _INDEX = "shard int, dimensions int, vec_ids array<bigint>, vector array<double>, edges array<int>"
 _FINDS = "query_id bigint, query_hash bigint, vec_id bigint, score double"
 _QUERIES_PER_BLOCK = 4096
+# A pass shuffles one copy of the index for each of its blocks.
+_BLOCKS_PER_PASS = 2
+# Queries are copied to every shard. That work is split into a task for each so many shards.
+_SHARDS_PER_SENDER = 32
 # With more tasks than groups, few tasks are dealt two.
 _TASKS_PER_GROUP = 3
 
@@ -58,18 +62,36 @@ def search(index: DataFrame, queries: DataFrame, k: int, beam: int = 96) -> Data
     The score is the inner product of the original vectors in double precision; ties go to the
     smaller id. A query never finds its own id, nor a vector of another length. Queries that could
     not be indexed take no part, and an id with several vectors gets a ranking for each.
+
+    The queries are answered in passes of a few blocks, and each pass is stored before the next
+    begins. So the tasks and the shuffle of a job grow with the index alone, however many ask.
     """
-    asked, count = materialize_with(_usable(queries).distinct(), F.count("*"))
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    blocks = max(math.ceil(count / _QUERIES_PER_BLOCK), 1)
+    spark, asked = index.sparkSession, _usable(queries)
+    blocks = range(max(math.ceil(asked.count() / _QUERIES_PER_BLOCK), 1))
+    asked = asked.withColumn("block", _dealt_to(len(blocks))).repartition("block").distinct()
+    asked = materialize_as_table(asked.sortWithinPartitions("block"))
+    shards = range((index.agg(F.max("shard")).first()[0] or 0) + 1)
+    answers = scratch_folder(spark, "neighbours")
+    for first in blocks[::_BLOCKS_PER_PASS]:
+        best = _search_blocks(index, asked, shards, blocks[first:][:_BLOCKS_PER_PASS], k, beam)
+        best.write.parquet(answers, mode="append")
+    return spark.read.schema(best.schema).parquet(answers)
+
+
+def _search_blocks(
+    index: DataFrame, asked: DataFrame, shards: range, blocks: range, k: int, beam: int
+) -> DataFrame:
+    """The rankings of the queries in `blocks`, merged from their finds in every shard."""
     nodes = index.withColumn("block", _each_of(blocks))
-    asked = asked.withColumns({"block": _dealt_to(blocks), "query_hash": F.xxhash64("vector")})
-    asked = asked.withColumn("shard", _each_of(shards))
+    asked = asked.where(F.col("block").between(blocks[0], blocks[-1]))
+    asked = asked.withColumn("query_hash", F.xxhash64("vector"))
+    senders = math.ceil(len(shards) / _SHARDS_PER_SENDER)
+    asked = asked.repartition(senders, "vec_id", "query_hash").withColumn("shard", _each_of(shards))
 
     def search_shard(nodes: pa.Table, block: pa.Table) -> pa.Table:
         return _search_shard(nodes, block, k, max(beam, 2 * k))
 
-    tasks, pairing = _TASKS_PER_GROUP * shards * blocks, ("shard", "block", "dimensions")
+    tasks, pairing = _TASKS_PER_GROUP * len(shards) * len(blocks), ("shard", "block", "dimensions")
     nodes, asked = (rows.repartition(tasks, *pairing).groupBy(*pairing) for rows in (nodes, asked))
     finds = nodes.cogroup(asked).applyInArrow(search_shard, _FINDS)
     best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
@@ -115,8 +137,8 @@ def _dealt_to(groups: int) -> Column:
     return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(groups)).cast("int")
 
 
-def _each_of(groups: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+def _each_of(groups: range) -> Column:
+    return F.explode(F.sequence(F.lit(groups[0]), F.lit(groups[-1])))
 
 
 def _matrix(rows: pa.Table, column: str = "vector") -> np.ndarray:

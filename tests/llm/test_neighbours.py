@@ -51,6 +51,16 @@ def test_recall_over_several_shards_and_query_blocks(spark, monkeypatch, kind):
     assert_recall(tuples(neighbours.search(index, table.where("vec_id % 20 = 0"), 20)), vectors)
 
 
+def test_every_query_is_answered_once_over_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_QUERIES_PER_BLOCK", 50)
+    monkeypatch.setattr(neighbours, "_SHARDS_PER_SENDER", 1)
+    points = np.random.default_rng(0).integers(1, 4, (60, 3)).astype(float)
+    vectors = dict(enumerate(points))
+    table = frame(spark, list(vectors.items()), SCHEMA)
+    found = neighbours.search(neighbours.build_index(table, shard_rows=30), table.union(table), 5)
+    assert tuples(found) == exact_neighbours(vectors, list(vectors), 5)
+
+
 def test_odd_vectors_ties_and_too_few_candidates(spark):
     usable = {-20: [1, 0], 0: [1, 0], 1: [1, 5], 2: [-3e38, 1], 3: [1e-40, 0], 4: [1, 2, 3]}
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1]]
