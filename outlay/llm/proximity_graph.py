@@ -6,7 +6,9 @@
 import numpy as np
 
 _ENTRY_POINTS = 16
-_POINTS_PER_BATCH = 256
+_POINTS_PER_BATCH = 128
+_EXPANDED_PER_STEP = 6
+_LARGEST_INT = np.iinfo(np.int32).max
 # Its square still fits a single-precision number.
 _LONGEST_INVERSE = 1e15
 
@@ -60,36 +62,52 @@ def _entry_points(points: np.ndarray) -> np.ndarray:
 
 
 def _beam_search(points, edges, entries, queries, beam) -> np.ndarray:
-    """Follow the edges of each query's best unexpanded point until its beam has no such point."""
+    """Follow the edges of each query's best unexpanded points until its beam has no such point."""
     padding, active = len(points), np.arange(len(queries))
-    result = np.full((len(queries), beam), padding, np.int32)
+    result = np.empty((len(queries), beam), np.int32)
     seen = np.zeros((len(queries), padding + 1), bool)
-    seen[:, padding] = True
-    nodes, scores = result.copy(), np.full(result.shape, -np.inf, np.float32)
-    unexpanded = np.zeros(result.shape, bool)
+    beams = _beam_keys(np.full(result.shape, -np.inf, np.float32), padding) | 1
     reached = np.tile(entries.astype(np.int32), (len(queries), 1))
     while len(active):
-        fresh = ~seen[active[:, None], reached]
-        seen[active[:, None], reached] = True
-        products = (points.take(reached, axis=0, mode="clip") @ queries[active, :, None])[:, :, 0]
-        pool = np.hstack([scores, np.where(fresh, products, -np.inf)])
-        rows = np.arange(len(active))
-        best = np.argpartition(-pool, beam - 1, axis=1)[:, :beam] + pool.shape[1] * rows[:, None]
-        scores = pool.take(best)
-        nodes = np.hstack([nodes, np.where(fresh, reached, padding)]).take(best)
-        unexpanded = np.hstack([unexpanded, fresh]).take(best)
-
-        chosen = np.where(unexpanded, scores, -np.inf).argmax(axis=1)
-        going = unexpanded[rows, chosen]
-        unexpanded[rows, chosen] = False
-        reached = edges[nodes[rows, chosen][going]]
-        if not going.all():
-            result[active[~going]] = nodes[~going]
-            active, nodes = active[going], nodes[going]
-            scores, unexpanded = scores[going], unexpanded[going]
+        fresh = _first_met(reached, seen, active)
+        products = (points.take(fresh, axis=0, mode="clip") @ queries[active, :, None])[:, :, 0]
+        products[fresh == padding] = -np.inf
+        arrivals = _beam_keys(products, fresh) | (fresh == padding)
+        beams = np.sort(np.hstack([beams, arrivals]), axis=1)[:, :beam]
+
+        low_bits = beams.astype(np.int32)
+        nodes, expanded = low_bits >> 1, (low_bits & 1).astype(bool)
+        next_up = np.argsort(expanded, axis=1, kind="stable")[:, :_EXPANDED_PER_STEP]
+        chosen, done = (np.arange(len(active))[:, None], next_up), expanded.all(axis=1)
+        beams[chosen] |= 1
+        reached = edges.take(nodes[chosen], axis=0, mode="clip").reshape(len(active), -1)
+        if done.any():
+            result[active[done]] = nodes[done]
+            active, beams, reached = active[~done], beams[~done], reached[~done]
     return result
 
 
+def _beam_keys(products: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
+    """Integers that sort by falling product, then by node. The last bit is for marking as expanded.
+
+    Sorting these is several times faster than ordering three arrays by one of them.
+    """
+    bits = (-products).view(np.int32)
+    return (bits ^ (bits >> 31 & _LARGEST_INT)).astype(np.int64) << 32 | nodes << 1
+
+
+def _first_met(reached: np.ndarray, seen: np.ndarray, active: np.ndarray) -> np.ndarray:
+    """Per active query, a padded row of the reached points that are new to it; now `seen`."""
+    padding, row_starts = seen.shape[1] - 1, active[:, None] * seen.shape[1]
+    reached = np.sort(reached, axis=1)
+    known = seen.take(reached + row_starts)
+    known[:, 1:] |= reached[:, 1:] == reached[:, :-1]
+    fresh = np.sort(np.maximum(reached, known * np.int32(padding)), axis=1)
+    fresh = fresh[:, : np.count_nonzero(fresh.min(axis=0) < padding)]
+    seen.ravel()[fresh + row_starts] = True
+    return fresh
+
+
 def _offer(points, edges, nodes, candidates, relaxation) -> None:
     """Let each node choose its edges anew from those it has and its row of candidates."""
     for rows in _batches(np.arange(len(nodes))):
@@ -108,20 +126,23 @@ def _robust_prune(points, nodes, pool, degree, relaxation) -> np.ndarray:
     usable = (pool != padding) & (pool != nodes[:, None]) & (np.diff(pool, prepend=-1) != 0)
     spokes = points.take(pool, axis=0, mode="clip") - points[nodes, None]
     lengths = np.einsum("ncd,ncd->nc", spokes, spokes)
-    order = np.arange(len(nodes))[:, None], np.argsort(lengths, axis=1, kind="stable")
-    pool, usable, spokes, lengths = pool[order], usable[order], spokes[order], lengths[order]
-    apart = lengths[:, :, None] + lengths[:, None, :] - 2 * spokes @ spokes.transpose(0, 2, 1)
+    cross = spokes @ spokes.transpose(0, 2, 1)
 
-    kept, room = np.zeros(pool.shape, bool), np.full(len(nodes), degree)
-    to_kept = np.full(pool.shape, np.inf, np.float32)
+    kept, room = np.full((len(nodes), degree), padding, np.int32), np.full(len(nodes), degree)
+    waiting, to_kept = np.where(usable, lengths, np.inf), np.full_like(lengths, np.inf)
     for factor in sorted({1.0, relaxation**2}):
-        for at in range(pool.shape[1]):
-            is_diverse = factor * to_kept[:, at] > lengths[:, at]
-            takers = np.flatnonzero(usable[:, at] & ~kept[:, at] & (room > 0) & is_diverse)
-            kept[takers, at] = True
+        while True:
+            diverse = (factor * to_kept > waiting) & (room > 0)[:, None]
+            takers = np.flatnonzero(diverse.any(axis=1))
+            if not len(takers):
+                break
+            at = np.where(diverse, waiting, np.inf).argmin(axis=1)[takers]
             room[takers] -= 1
-            to_kept[takers, at:] = np.minimum(to_kept[takers, at:], apart[takers, at, at:])
-    return np.sort(np.where(kept, pool, padding), axis=1)[:, :degree]
+            kept[takers, room[takers]], waiting[takers, at] = pool[takers, at], np.inf
+            taken, others = lengths[takers, at, None], lengths[takers]
+            apart = np.where(others >= taken, taken + others - 2 * cross[takers, at], np.inf)
+            to_kept[takers] = np.minimum(to_kept[takers], apart)
+    return np.sort(kept, axis=1)
 
 
 def _incoming(edges: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
