@@ -27,6 +27,9 @@ _LETTER = r"\pL"
 _MOST_LANGUAGES = 500
 # The share of each language's probability that is spread evenly over the vocabulary.
 _SMOOTHING = 0.01
+# An unlearned language spreads this much evenly. Being between the smoothing and 1, it wins only
+# where most pieces of a text are new to every learned language.
+_UNLEARNED_SHARE = 0.1
 # A longer run without white space is read as several words, which keeps lattices shallow.
 _WORD_CHARS = 256
 _LONG_RUN = re.compile(rf"\S{{{_WORD_CHARS}}}", re.ASCII)
@@ -69,6 +72,9 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, the likeliest language of each whole `text`, and its posterior `score`.
 
+    The posterior allows for a language that was not learned, so a text in a script that the model
+    has never seen scores near 0, however far the best learned language leads the others.
+
     A text that is null or has no letter gets `und` and 0, as does any text if the model knows no
     language. Ties go to the first language by name. Columns of these two names are replaced.
     """
@@ -124,26 +130,29 @@ def _refit(sample: DataFrame, pieces: Pieces, log_probs: np.ndarray) -> np.ndarr
 
 
 def _classifier(docs: DataFrame, model: LanguageModel):
-    pieces, log_priors = model.pieces, model.log_priors
+    # The unlearned language comes last, with the prior of a single document.
+    pieces, log_priors = model.pieces, np.append(model.log_priors, 0.0)
+    unlearned = np.full(pieces.count, np.log(_UNLEARNED_SHARE / pieces.count), np.float32)
     names = np.array([*model.languages, UNDETERMINED], object)
-    shared = docs.sparkSession.sparkContext.broadcast(model.log_probs)
+    shared = docs.sparkSession.sparkContext.broadcast(np.vstack([model.log_probs, unlearned]))
 
-    def posteriors(texts: pa.Array) -> np.ndarray:
+    def log_joints(texts: pa.Array) -> np.ndarray:
         joint = np.tile(log_priors, (len(texts), 1))
         for words, lattice in _lattices(texts, pieces):
             for language, log_probs in enumerate(shared.value):
                 joint[:, language] += words.total(lattice.log_likelihoods(log_probs))
-        odds = np.exp(joint - joint.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+        return joint
 
     @F.arrow_udf("lang_pred string, score double")
     def identify(texts: pa.Array) -> pa.Array:
         best, score = np.full(len(texts), -1), np.zeros(len(texts))
         readable = np.flatnonzero(pc.match_substring_regex(texts, _LETTER))
-        if len(readable) and len(log_priors):
+        if len(readable) and len(names) > 1:
             texts = texts.take(readable)
-            found = np.concatenate([posteriors(texts[part]) for part in slices(texts)])
-            best[readable], score[readable] = found.argmax(axis=1), found.max(axis=1)
+            joint = np.concatenate([log_joints(texts[part]) for part in slices(texts)])
+            odds = np.exp(joint - joint.max(axis=1, keepdims=True))
+            best[readable] = joint[:, :-1].argmax(axis=1)
+            score[readable] = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
         columns = [pa.array(names[best], pa.string()), score]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 

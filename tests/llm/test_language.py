@@ -67,6 +67,15 @@ def test_whole_texts_decide_and_those_without_letters_are_rejected(spark, odd_co
     assert set(tuples(kept, "text", "score")) == {(text, "clutter") for text in lettered}
 
 
+def test_unlearned_scripts_are_rejected_but_quotations_of_them_are_not(spark, odd_corpus):
+    training = read_table(spark, odd_corpus, "documents")
+    model = language.fit_languages(training, vocabulary_file(queries.LANGUAGE_PIECES))
+    foreign = ["это совсем другой язык " * 5, "这是另一种语言。" * 5]
+    known = [prose(700, 3, "cc"), prose(701, 200, "bb"), f"{prose(702, 80)} {foreign[0]}"]
+    kept = language.keep_identified(documents(spark, foreign + known), model)
+    assert {text for (text,) in tuples(kept, "text")} == set(known)
+
+
 def test_without_labels_no_language_is_known(spark):
     docs = documents(spark, ["some words"]).selectExpr("*", "string(NULL) AS lang")
     model = language.fit_languages(docs, vocabulary_file(queries.LANGUAGE_PIECES))
