@@ -38,6 +38,9 @@ _PLAIN_DIGITS = str.maketrans("-_", "+/", "\r\n=")
 # The signatures that compressed streams start with.
 _COMPRESSED = re.compile(r"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]|BZh[1-9]1AY|\xfd7zXZ|\(\xb5/\xfd")
 _ZLIB_OR_GZIP = zlib.MAX_WBITS | 32
+# A decompressor copies the input that it leaves unread, and `x^` is a signature too. Fed the whole
+# rest each time, it would take quadratic time over a text of formulas.
+_FEED_BYTES = 4096
 
 
 class Layer(NamedTuple):
@@ -163,4 +166,8 @@ def _inflate(data: memoryview, most_bytes: int) -> tuple[bytes, int]:
         stream = lzma.LZMADecompressor()
     else:
         stream = zlib.decompressobj(_ZLIB_OR_GZIP)
-    return stream.decompress(data, most_bytes), len(stream.unused_data)
+    content = bytearray()
+    while data and len(content) < most_bytes and not stream.eof:
+        content += stream.decompress(data[:_FEED_BYTES], most_bytes - len(content))
+        data = data[_FEED_BYTES:]
+    return bytes(content), (len(stream.unused_data) + len(data) if stream.eof else 0)

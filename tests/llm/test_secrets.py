@@ -4,11 +4,13 @@ import base64
 import bz2
 import gzip
 import lzma
+import random
 import re
 import zlib
 from hashlib import sha256
 from itertools import product
 
+import pytest
 import zstandard
 
 from outlay.llm import queries, secrets, unwrapping
@@ -101,6 +103,32 @@ def test_a_compression_bomb_is_reported_and_hides_nothing_after_it(spark):
     assert spans_of(spark, [text], allowance=100_000) == [expected]
 
 
+@pytest.mark.parametrize("compress", [gzip.compress, zlib.compress, bz2.compress, lzma.compress])
+def test_a_long_stream_is_read_whole_and_no_further(compress):
+    content = random.Random(0).randbytes(20_000) + f" {ACCESS}".encode()
+    stream = compress(content).decode("latin-1")
+    found = unwrapping.layers(f"a {stream}" + " and more" * 2000, 10**6)
+    whole = [layer for layer in found if layer.text == content.decode("latin-1")]
+    assert whole[0].locate(0, len(content)) == (2, 2 + len(stream))
+
+
+def test_false_signatures_cost_in_proportion_to_the_text(monkeypatch):
+    fed = []
+
+    class Refusing:
+        eof = False
+
+        def decompress(self, data, _):
+            fed[-1] += len(data)
+            raise zlib.error
+
+    monkeypatch.setattr(zlib, "decompressobj", lambda _: Refusing())
+    for formulas in (2000, 8000):
+        fed.append(0)
+        list(unwrapping.layers("so x^2 + y = z holds. " * formulas, 10**6))
+    assert fed[1] < 5 * fed[0]
+
+
 def test_a_layer_that_decodes_to_itself_is_opened_once(monkeypatch):
     def same_again(layer, _):
         yield layer.inner(layer.text, "compressed", 0, len(layer.text))
