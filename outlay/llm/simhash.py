@@ -7,6 +7,8 @@ fingerprints than a ball has points.
 """
 
 import math
+import re
+from collections.abc import Iterator
 from itertools import combinations, repeat
 
 import numpy as np
@@ -25,6 +27,9 @@ from outlay.sources.scratch import materialize_as_table, materialize_with
 
 _BITS = 64
 _SEED = 42
+_SPACE = re.compile(rb"\s")
+# Words and their votes take some 30 times the bytes of a text, so it is read this much at a time.
+_RUN_BYTES = 64 << 10
 # The rows of a task's hash table when variants are joined.
 _ANCHORS_PER_TASK = 500_000
 
@@ -153,12 +158,29 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shifted = (words[start:] for start in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
-    return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
+    votes, voters = np.zeros(_BITS, np.int64), 0
+    for words in _word_runs(text, shingle_words):
+        shifted = (words[start:] for start in range(min(shingle_words, len(words))))
+        shingles = map(b" ".join, zip(*shifted))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
+        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS)
+        votes += bits.sum(axis=0, dtype=np.uint32)
+        voters += len(hashes)
+    return int(np.packbits(votes > voters // 2).view(np.int64)[0])
+
+
+def _word_runs(text: bytes, shingle_words: int) -> Iterator[list[bytes]]:
+    """Overlapping runs of lower-cased words that hold each shingle of the text exactly once."""
+    words, start, is_short = [], 0, True
+    while start < len(text):
+        gap = _SPACE.search(text, start + _RUN_BYTES)
+        end = gap.end() if gap else len(text)
+        words, start = words + text[start:end].lower().split(), end
+        if len(words) >= shingle_words:
+            yield words
+            words, is_short = words[len(words) - shingle_words + 1 :], False
+    if is_short:
+        yield words
 
 
 def _signed(bits: int) -> int:

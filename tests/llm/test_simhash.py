@@ -10,7 +10,7 @@ import xxhash
 from outlay.llm import queries, simhash
 from outlay.llm.columns import WORD
 from tests.helpers import assert_same_rows, frame, rows_of, table_rows, tuples
-from tests.llm.support import documents, prose, with_clutter
+from tests.llm.support import ODD_TEXTS, documents, prose, with_clutter
 
 
 def slow_fingerprint(text: str | None) -> int:
@@ -33,6 +33,13 @@ def close_pairs(prints, radius: int) -> set[tuple[int, int]]:
     return {(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= radius}
 
 
+@pytest.mark.parametrize("run_bytes", [1, 7, 500])
+def test_reading_a_text_in_runs_changes_no_bit(monkeypatch, run_bytes):
+    monkeypatch.setattr(simhash, "_RUN_BYTES", run_bytes)
+    for text in [*ODD_TEXTS[1:-1], *(prose(words, words) for words in (2, 3, 4, 5, 400))]:
+        assert simhash._simhash(text.encode(), 3) % 2**64 == slow_fingerprint(text)
+
+
 def test_groups_equal_those_of_all_pairs(spark, corpus):
     rows = table_rows(corpus, "documents")
     docs = [(row["doc_id"], slow_fingerprint(row["text"])) for row in rows]
