@@ -85,9 +85,11 @@ def deduplicate(spark: SparkSession, source: str, target: str, min_bytes: int =
     repeats = repeats.select("file", "position", "payload_digest", "original")
 
     def rewrite(listed: pa.Table, repeats: pa.Table) -> pa.Table:
-        repeat_at = {repeat["position"]: repeat for repeat in repeats.to_pylist()}
+        repeated = set(repeats["position"].to_pylist())
+        batches = repeats.sort_by("position").to_batches(_BATCH_BYTES // _HEADER_BYTES)
+        pointers = (repeat for batch in batches for repeat in batch.to_pylist())
         records = enumerate(read_file(f"{source}/{listed['file'][0]}"))
-        kept = (_revisit(old, repeat_at[at]) if at in repeat_at else old for at, old in records)
+        kept = (_revisit(old, next(pointers)) if at in repeated else old for at, old in records)
         return _manifest(write_files(target, kept, math.inf))
 
     files, tasks = _files(spark, source)
