@@ -12,9 +12,9 @@ from pyspark.sql import SparkSession
 from outlay import queries
 from outlay.layouts import LEGACY, OFFICIAL
 from outlay.operators.identities import resolve_staff
+from outlay.plans import archive as archiving
 from outlay.plans import loads, publish, statements
 from outlay.plans import rebuild as stages
-from outlay.plans.archive import archive_landing
 from outlay.plans.cube import StoredCube
 from outlay.plans.screening import screen_official_records
 from outlay.plans.stats import publish_stats
@@ -114,13 +114,18 @@ def convert_statements(
         print(loads.replace_feed(filings, LedgerStore(spark, ledger), LEGACY))
 
 
-def archive(spark: SparkSession, landing: str, tables: str) -> None:
+def archive(spark: SparkSession, landing: str, tables: str, output: str | None = None) -> None:
     """Add new files of a landing folder, byte for byte, to `filings` and `filing_records`."""
-    report = archive_landing(spark, landing, tables)
-    _list("Added", report.added)
-    _list("Skipped", report.skipped)
-    if report.failed:
-        raise SystemExit(f"Failed: {', '.join(report.failed)}")
+    report = archiving.archive_landing(spark, landing, tables)
+    _report_files(report, output, "archived_files", archiving.FAILED)
+
+
+def audit_archive(
+    spark: SparkSession, landing: str, tables: str, output: str | None = None
+) -> None:
+    """Compare a landing folder with the archive, to find filings that changed under their name."""
+    report = archiving.audit_archive(spark, landing, tables)
+    _report_files(report, output, "archive_audit", archiving.CHANGED, archiving.UNREADABLE)
 
 
 def import_ledger(spark: SparkSession, tables: str, ledger: str) -> None:
@@ -213,7 +218,8 @@ def stream_new_vendors(
 
 _JOBS = (
     *(rebuild, load_official, load_legacy, load_new, load_revisions, screen, convert_statements),
-    *(archive, import_ledger, publish_all, republish, export_quarters, refresh_cube, staff_ids),
+    *(archive, audit_archive, import_ledger),
+    *(publish_all, republish, export_quarters, refresh_cube, staff_ids),
     *(stream_filings, stream_categories, stream_vendors, stream_duplicates, stream_new_vendors),
 )
 
@@ -267,6 +273,17 @@ def _existing_store(spark: SparkSession, ledger: str) -> LedgerStore:
     return store
 
 
+def _report_files(report: archiving.FileReport, output: str | None, name: str, *bad: str) -> None:
+    """Print the counts, store the report if asked to, and fail if any file has a `bad` status."""
+    counts = report.counts()
+    _list("Files", [f"{count} {status}" for status, count in counts.items()])
+    if output:
+        write_table(report.files, output, name)
+    if any(counts[status] for status in bad):
+        report.files.where(report.files.status.isin(*bad)).show(50, truncate=100)
+        raise SystemExit(f"Some files are {' or '.join(bad)}.")
+
+
 def _list(caption: str, items: Sequence) -> None:
     print(f"{caption}:", ", ".join(map(str, items)) or "none")
 

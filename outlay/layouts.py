@@ -108,3 +108,7 @@ class Filings:
     def named(self, condition: Column) -> "Filings":
         """The filings whose `file_name` meets a condition, which reaches both scans."""
         return Filings(self.files.where(condition), self.records.where(condition))
+
+    def union(self, other: "Filings") -> "Filings":
+        """These filings and others. Record ids may then repeat, but not within a file."""
+        return Filings(self.files.unionByName(other.files), self.records.unionByName(other.records))

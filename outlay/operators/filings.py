@@ -4,6 +4,8 @@ Each header is reduced to the position of every known column and joined to the f
 Files of all layouts are therefore parsed in one scan, and a large file by many tasks.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -70,6 +72,30 @@ def inventory(filings: Filings) -> DataFrame:
     return headers.unionByName(placed.drop("record_id"))
 
 
+def compare_filings(**sides: Filings) -> DataFrame:
+    """Per `file_name` of any side, its `<side>_records` and the `first_difference` among the sides.
+
+    That is the lowest position of `inventory` where they differ or one has ended; null if they
+    agree or a side lacks the file, whose count is then null too. Only digests are shuffled.
+    """
+    records = reduce(
+        lambda some, more: some.unionByName(more),
+        (inventory(filings).withColumn("side", F.lit(side)) for side, filings in sides.items()),
+    )
+    counts = [f"{side}_records" for side in sides]
+    agree = (F.count("*") == len(sides)) & (F.min("sha256") == F.max("sha256"))
+    positions = records.groupBy("file_name", "position").agg(
+        agree.alias("agree"),
+        *(F.max(F.when(F.col("side") == side, 1)).alias(name) for side, name in zip(sides, counts)),
+    )
+    on_all_sides = F.least(F.lit(1), *map(F.count, counts)) == 1
+    first = F.min(F.when(~F.col("agree"), F.col("position")))
+    return positions.groupBy("file_name").agg(
+        *(F.sum(name).alias(name) for name in counts),
+        F.when(on_all_sides, first).alias("first_difference"),
+    )
+
+
 def record_span(filings: Filings) -> Row:
     """The number of `records` in the listed files, and their `first` and `last` id; 0 if none."""
     per_file = filings.records.groupBy("file_name").agg(

@@ -1,69 +1,108 @@
-"""Adding newly landed files to the archive tables `filings` and `filing_records`.
+"""The archive tables `filings` and `filing_records`: adding landed files, and auditing them.
 
 Files are first written aside and noted in a journal, and only then moved into the tables, headers
 before records. So a stream never sees a record without its header, and a run that finds a note
 finishes those moves before it looks at which files are new.
 """
 
-import logging
-from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlay.layouts import Filings
+from outlay.operators.filings import compare_filings
 from outlay.session import concurrently
 from outlay.sources.files import Files
-from outlay.sources.landing import list_landing, read_parts
+from outlay.sources.landing import Unreadable, list_landing, read_in_batches
+from outlay.sources.scratch import materialize
 from outlay.sources.tables import read_archive
 
-log = logging.getLogger(__name__)
+ADDED, SKIPPED, FAILED = "added", "skipped", "failed"
+INTACT, CHANGED, WAITING, GONE, UNREADABLE = "intact", "changed", "waiting", "gone", "unreadable"
 
 _TABLES = ("filings", "filing_records")
 
 
 @dataclass(frozen=True)
-class ArchiveReport:
-    """The names of the files that a run added, that were there already, and that it cannot read."""
+class FileReport:
+    """`files` has a row per `file_name`, with one of the `statuses` and, if it failed, an `error`."""
 
-    added: list[str]
-    skipped: list[str]
-    failed: list[str]
+    files: DataFrame
+    statuses: tuple[str, ...]
 
+    def counts(self) -> dict[str, int]:
+        """How many files have each status."""
+        found = self.files.groupBy("status").count().collect()
+        return dict.fromkeys(self.statuses, 0) | dict(found)
 
-def archive_landing(spark: SparkSession, landing: str, tables: str) -> ArchiveReport:
+
+def archive_landing(spark: SparkSession, landing: str, tables: str) -> FileReport:
     """Archive, byte for byte, each file of the landing folder whose name the archive lacks.
 
-    New files are read together. If that fails they are read in halves, down to the files at fault,
-    which are reported and tried again by the next run. Names that start with `.` or `_` are taken
-    for unfinished uploads and left out, and a compressed file is archived as what it holds.
+    Every file is reported as `added`, `skipped` or `failed`, whatever its name, and none is ever
+    unpacked. One that cannot be read does not stop the others, and the next run tries it again.
+    """
+    archive, listing, unread = _Archive(spark, tables), list_landing(spark, landing, "*"), []
+    new = materialize(listing.join(read_archive(spark, tables).files, "file_name", "anti"))
+    for read in read_in_batches(new):
+        if isinstance(read, Unreadable):
+            unread.append(read)
+        else:
+            archive.append(read)
+
+    status = F.when(F.col("error").isNotNull(), FAILED).when(F.col("is_new"), ADDED)
+    files = _per_file(
+        listing.select("file_name"),
+        new.select("file_name", F.lit(True).alias("is_new")),
+        _errors(spark, unread),
+    )
+    files = files.select("file_name", status.otherwise(SKIPPED).alias("status"), "error")
+    return FileReport(files, (ADDED, SKIPPED, FAILED))
+
+
+def audit_archive(spark: SparkSession, landing: str, tables: str) -> FileReport:
+    """Set each file of a landing folder against the archive, and change neither.
+
+    Archiving goes by name, so it cannot notice a filing that was replaced. Here a file is `intact`
+    if both sides hold the same records in the same order, and else `changed`, with the position of
+    the `first_difference`; the header is at 0. It is `waiting` if it has only landed, `gone` if it
+    is only archived, and `unreadable` if it has landed but cannot be read. `size_bytes` is that of
+    the landed file, and `landed_records` and `archived_records` include the header.
     """
-    archive, landed = _Archive(spark, tables), defaultdict(list)
-    for part in list_landing(spark, landing, "*"):
-        landed[part.file_name].append(part)
-    known = archive.file_names()
-    report = ArchiveReport([], sorted(landed.keys() & known), [])
-
-    def add(names: list[str]) -> None:
-        try:
-            filings = read_parts(spark, [part for name in names for part in landed[name]])
-        except (Py4JJavaError, PySparkException) as error:
-            if len(names) == 1:
-                log.error("Could not read %s: %s", names[0], error)
-                report.failed.extend(names)
-            else:
-                add(names[: len(names) // 2])
-                add(names[len(names) // 2 :])
+    listing, archived = list_landing(spark, landing, "*"), read_archive(spark, tables)
+    landed, unread = archived.named(F.lit(False)), []
+    for read in read_in_batches(listing):
+        if isinstance(read, Unreadable):
+            unread.append(read)
         else:
-            archive.append(filings)
-            report.added.extend(names)
+            landed = landed.union(read)
+
+    sizes = listing.groupBy("file_name").agg(F.sum("size").alias("size_bytes"))
+    status = (
+        F.when(F.col("error").isNotNull(), UNREADABLE)
+        .when(F.col("archived_records").isNull(), WAITING)
+        .when(F.col("landed_records").isNull(), GONE)
+        .when(F.col("first_difference").isNull(), INTACT)
+        .otherwise(CHANGED)
+    )
+    compared = compare_filings(landed=landed, archived=archived)
+    files = _per_file(sizes, compared, _errors(spark, unread))
+    files = files.select("file_name", status.alias("status"), *files.columns[1:])
+    return FileReport(materialize(files), (INTACT, CHANGED, WAITING, GONE, UNREADABLE))
 
-    if new := sorted(landed.keys() - known):
-        add(new)
-    return report
+
+def _errors(spark: SparkSession, unread: list[Unreadable]) -> DataFrame:
+    schema = pa.schema(dict.fromkeys(Unreadable._fields, pa.string()))
+    return spark.createDataFrame(pa.Table.from_pylist([one._asdict() for one in unread], schema))
+
+
+def _per_file(*facts: DataFrame) -> DataFrame:
+    """One row for each `file_name` in any of the tables, with what each of them says about it."""
+    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), facts)
+    return rows.groupBy("file_name").agg(*(F.max(name).alias(name) for name in rows.columns[1:]))
 
 
 class _Archive:
@@ -77,10 +116,6 @@ class _Archive:
             self._files.make_folder(f"{tables}/{name}.parquet")
         self._move_staged()
 
-    def file_names(self) -> set[str]:
-        names = read_archive(self._spark, self._tables).files.select("file_name")
-        return {name for (name,) in names.collect()}
-
     def append(self, filings: Filings) -> None:
         """Add filings whose record ids are positive; they are moved above all stored ones."""
         stored = read_archive(self._spark, self._tables)

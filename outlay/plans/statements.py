@@ -2,7 +2,6 @@
 
 import logging
 from functools import partial
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,8 +13,8 @@ from outlay.layouts import LEGACY, Filings
 from outlay.operators import statements
 from outlay.session import cached, concurrently
 from outlay.sources.downloads import csv_writer, read_csv
-from outlay.sources.files import Files
-from outlay.sources.landing import Part, list_landing, read_parts
+from outlay.sources.files import Files, partition_value
+from outlay.sources.landing import list_landing, read_listed
 
 log = logging.getLogger(__name__)
 
@@ -71,11 +70,9 @@ def read_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 def converted_filings(spark: SparkSession, folder: str) -> Filings:
     """The converted payments as legacy filings, ready for `loads.replace_feed`."""
-    parts = [
-        Part(unquote(part.file_name.removeprefix("filed=")) + LEGACY.suffix, part.file)
-        for part in list_landing(spark, f"{folder}/detail", "filed=*")
-    ]
-    return read_parts(spark, parts)
+    listing = list_landing(spark, f"{folder}/detail", "filed=*")
+    file_name = F.concat(partition_value("file_name"), F.lit(LEGACY.suffix))
+    return read_listed(listing.withColumn("file_name", file_name))
 
 
 def _write_outputs(lines: DataFrame, folder: str) -> set[str]:

@@ -1,38 +1,55 @@
 """Listing and small-file access on whatever file system the cluster uses."""
 
 import json
-import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _WRITE_BUFFER_BYTES = 1 << 20
+_FILES_PER_PAGE = 10_000
+# The columns of a listing: their types, and the getters that lead to them from a file's status.
+_LISTED = {
+    "path": ("string", "FileStatus.getPath", "Path.toString"),
+    "uri": ("string", "FileStatus.getPath", "Path.toUri", "URI.toString"),
+    "is_folder": ("boolean", "FileStatus.isDirectory"),
+    "size": ("bigint", "FileStatus.getLen"),
+    "modified_ms": ("bigint", "FileStatus.getModificationTime"),
+}
 
 
-@dataclass(frozen=True)
-class Entry:
-    """A file or folder. `uri` is the path as Spark's `_metadata.file_path` spells it."""
+class Entry(NamedTuple):
+    """A file or folder."""
 
     name: str
     path: str
-    uri: str
     is_folder: bool
-    size: int
-    modified_ms: int
 
-    @property
-    def pattern(self) -> str:
-        """The path for Spark's readers, with the characters escaped that they read as a pattern."""
-        return re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", self.path)
+
+def is_hidden(relative_path: Column | str) -> Column:
+    """Whether any name along a path is one that Spark keeps for markers and unfinished work."""
+    return F.rlike(relative_path, F.lit("(?:^|/)[_.]"))
+
+
+def partition_value(folder_name: Column | str) -> Column:
+    """The value in the name of a partition folder such as `quarter=2020Q1`; '' for none."""
+    written = F.regexp_replace(folder_name, "^[^=]*=(?:__HIVE_DEFAULT_PARTITION__$)?", "")
+    return F.url_decode(F.replace(written, F.lit("+"), F.lit("%2B")))
+
+
+def version_of(*columns: str) -> Column:
+    """Aggregate over a listing: a text that changes with these facts about any of its files."""
+    hashes = F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))
+    return F.sha2(F.concat_ws(":", F.count("*"), hashes), 256)
 
 
 class Files:
     """The session's Hadoop file systems: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession):
-        self._gateway = spark.sparkContext._gateway
+        self._spark, self._gateway = spark, spark.sparkContext._gateway
         self._path_class = self._hadoop_class("Path")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -64,27 +81,40 @@ class Files:
         if system.exists(target) or not system.rename(self._path_class(source), target):
             raise OSError(f"Could not move {source} to {destination}")
 
+    def listing(self, folder: str) -> DataFrame:
+        """Every file below a folder, hidden and empty ones too: name, path, uri, size, modified_ms.
+
+        `name` is relative to the folder, and `uri` is the path as `_metadata.file_path` spells it.
+        The table is put together inside the JVM, with a few calls per folder and none per file.
+        """
+        java, statuses = self._gateway.jvm, self._statuses_below(folder)
+        pages, count = java.java.util.ArrayList(), statuses.size()
+        for first in range(0, count, _FILES_PER_PAGE):
+            page = statuses.subList(first, min(first + _FILES_PER_PAGE, count))
+            columns = self._gateway.new_array(java.Object, len(_LISTED))
+            for at, (_, *getters) in enumerate(_LISTED.values()):
+                columns[at] = self._each(page, *getters)
+            pages.add(getattr(java, "org.apache.spark.sql.RowFactory").create(columns))
+        schema = ", ".join(f"{name} array<{kind}>" for name, (kind, *_) in _LISTED.items())
+        schema = getattr(java, "org.apache.spark.sql.types.StructType").fromDDL(schema)
+        paged = DataFrame(self._spark._jsparkSession.createDataFrame(pages, schema), self._spark)
+        files = paged.select(F.inline(F.arrays_zip(*_LISTED))).where("NOT is_folder")
+        return files.select(
+            F.substr("path", F.lit(len(self.qualified(folder).rstrip("/")) + 2)).alias("name"),
+            "path",
+            F.regexp_replace("uri", "^([^/]+:)///", "$1/").alias("uri"),
+            "size",
+            "modified_ms",
+        )
+
     def entries(self, folder: str) -> list[Entry]:
-        """What a folder holds, by name, leaving out what Spark treats as hidden."""
-        system, target = self._locate(folder)
-        if not system.exists(target):
-            raise FileNotFoundError(folder)
+        """What a small folder holds, by name, leaving out what Spark treats as hidden."""
+        system, target = self._existing(folder)
         found = []
         for status in system.listStatus(target):
             path = status.getPath().toString()
-            name = path.rpartition("/")[2]
-            if not name.startswith(("_", ".")):
-                found.append(
-                    Entry(
-                        name=name,
-                        path=path,
-                        uri=self._path_class(path).toUri().toString(),
-                        is_folder=status.isDirectory(),
-                        size=status.getLen(),
-                        modified_ms=status.getModificationTime(),
-                    )
-                )
-        return sorted(found, key=lambda entry: entry.name)
+            found.append(Entry(path.rpartition("/")[2], path, status.isDirectory()))
+        return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
 
     def walk(self, folder: str) -> Iterator[Entry]:
         """All visible files below a folder, in name order."""
@@ -139,6 +169,42 @@ class Files:
         finally:
             stream.close()
 
+    def _statuses_below(self, folder: str):
+        """A Java list with the status of everything below a folder."""
+        system, target = self._existing(folder)
+        java, is_folder = self._gateway.jvm, self._getter("FileStatus.isDirectory")
+        to_list = getattr(java, "org.apache.hadoop.util.functional.RemoteIterators").toList
+        by_kind = getattr(java, "java.util.stream.Collectors").groupingBy(is_folder)
+        found, folders = java.java.util.ArrayList(), [target]
+        while folders:
+            level = java.java.util.ArrayList()
+            for path in folders:
+                level.addAll(to_list(system.listStatusIterator(path)))
+            found.addAll(level)
+            folders = [status.getPath() for status in level.stream().collect(by_kind)[True] or ()]
+        return found
+
+    def _each(self, values, *getters: str):
+        """The Java list of what these getters, one after the other, give for each of the values."""
+        stream = values.stream()
+        for name in getters:
+            stream = stream.map(self._getter(name))
+        return stream.toList()
+
+    def _getter(self, name: str):
+        """A method without arguments, such as `Path.toUri`, as a Java function."""
+        java, (owner, method) = self._gateway.jvm, name.split(".")
+        package = "java.net" if owner == "URI" else "org.apache.hadoop.fs"
+        declared = java.Class.forName(f"{package}.{owner}").getMethod(method, None)
+        invokers = getattr(java, "org.apache.commons.lang3.function.MethodInvokers")
+        return invokers.asFunction(declared)
+
+    def _existing(self, folder: str):
+        system, target = self._locate(folder)
+        if not system.exists(target):
+            raise FileNotFoundError(folder)
+        return system, target
+
     def _hadoop_class(self, name: str):
         return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
 

@@ -1,63 +1,117 @@
-"""A landing folder of CSV filings, read byte for byte."""
+"""A landing folder of CSV filings, read byte for byte.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from fnmatch import fnmatchcase
-from itertools import accumulate
+The listing is a table, so jobs choose their files by filters and joins. Only the paths of the files
+that are then read come back from the cluster, because Spark's reader has to be given them.
+"""
+
+import logging
+import re
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain, groupby, islice
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlay.functions.cells import split_records
 from outlay.layouts import Filings
 from outlay.session import WHOLE_FILE_BYTES, setting
-from outlay.sources.files import Entry, Files
+from outlay.sources.files import Files, is_hidden
 from outlay.sources.large_csv import read_large_files
+from outlay.sources.raw_text import Part, RawText
 from outlay.sources.scratch import materialize, materialize_as_table
 
+log = logging.getLogger(__name__)
+
+_LISTED = ("file_name", "path", "uri", "size", "modified_ms")
+_FILINGS_PER_BATCH = 5_000
+
 
-@dataclass(frozen=True)
-class Part:
-    """A headed CSV file that holds all or some of the records of the filing `file_name`."""
+class Unreadable(NamedTuple):
+    """A filing that could not be read, and why."""
 
     file_name: str
-    file: Entry
+    error: str
 
 
-def list_landing(spark: SparkSession, folder: str, *patterns: str) -> list[Part]:
-    """The filings whose names match any of the case-sensitive shell patterns, in name order.
+def list_landing(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """The files of the filings whose name matches: file_name, path, uri, size, modified_ms.
 
-    A filing is a CSV file, or a folder of part files that all start with the same header.
+    In `pattern`, case matters and `*` stands for any text. A filing is a file of any name, or a
+    folder of part files that all start with the same header. Only inside such a folder are hidden
+    names, like `_SUCCESS`, left out.
     """
-    files = Files(spark)
-    return [
-        Part(entry.name, file)
-        for entry in files.entries(folder)
-        if any(fnmatchcase(entry.name, pattern) for pattern in patterns or ["*.csv"])
-        for file in (files.walk(entry.path) if entry.is_folder else [entry])
-    ]
+    file_name = F.substring_index("name", "/", 1)
+    matches = file_name.rlike(rf"(?s)\A{'.*'.join(map(re.escape, pattern.split('*')))}\z")
+    below_filing = F.substr("name", F.length(file_name) + 1)
+    listing = Files(spark).listing(folder).where(matches & ~is_hidden(below_filing))
+    return listing.withColumn("file_name", file_name).select(*_LISTED)
 
 
-def read_landing(spark: SparkSession, folder: str, *patterns: str) -> Filings:
+def read_landing(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Filings:
     """Read the filings that `list_landing` finds."""
-    return read_parts(spark, list_landing(spark, folder, *patterns))
+    return read_listed(list_landing(spark, folder, pattern))
 
 
-def read_parts(spark: SparkSession, parts: Sequence[Part]) -> Filings:
-    """Cut files into headers and records, once, and keep the result on shared storage.
+def read_listed(listing: DataFrame) -> Filings:
+    """Cut the listed files into headers and records, once, and keep these on shared storage.
 
     A small file is cut by the task that reads it, with no shuffle. A large one is shared by many.
     """
-    listing, limit = _listing(spark, parts), setting(spark, WHOLE_FILE_BYTES)
-    small = [part.file.pattern for part in parts if part.file.size <= limit]
-    large = [part.file for part in parts if part.file.size > limit]
-    records = materialize_as_table(_without_line_ends(_read_small_files(spark, small, listing)))
-    if large:
-        records = records.unionByName(_without_line_ends(read_large_files(spark, large, listing)))
+    parts = map(_part, listing.select(*_LISTED).collect())
+    return _read_parts(listing.sparkSession, parts)
+
+
+def read_in_batches(listing: DataFrame) -> Iterator[Filings | Unreadable]:
+    """Like `read_listed`, a few thousand filings at a time, and going on past those that fail.
 
+    A batch that fails is read again in halves, down to the filings at fault.
+    """
+
+    def attempt(batch: list[list[Part]]) -> Iterator[Filings | Unreadable]:
+        try:
+            read = _read_parts(listing.sparkSession, chain.from_iterable(batch))
+        except (Py4JJavaError, PySparkException) as error:
+            reason = str(getattr(error, "java_exception", error)).strip().splitlines()[0]
+            read = Unreadable(batch[0][0].file_name, reason)
+        if isinstance(read, Filings):
+            yield read
+        elif len(batch) == 1:
+            log.error("Could not read %s: %s", *read)
+            yield read
+        else:
+            yield from attempt(batch[: len(batch) // 2])
+            yield from attempt(batch[len(batch) // 2 :])
+
+    parts = map(_part, listing.select(*_LISTED).orderBy("file_name").toLocalIterator())
+    filings = (list(own) for _, own in groupby(parts, attrgetter("file_name")))
+    while batch := list(islice(filings, _FILINGS_PER_BATCH)):
+        yield from attempt(batch)
+
+
+def _part(row: tuple) -> Part:
+    return Part(*row)
+
+
+def _read_parts(spark: SparkSession, parts: Iterable[Part]) -> Filings:
+    parts, limit = sorted(parts), setting(spark, WHOLE_FILE_BYTES)
+    # A file has no more lines than bytes, so byte offsets give each file its own range of ids.
+    offsets = accumulate((part.size for part in parts), initial=0)
+    parts = [part._replace(id_offset=offset) for part, offset in zip(parts, offsets)]
+    small = [part for part in parts if part.size <= limit]
+    large = [part for part in parts if part.size > limit]
+
+    records = _without_line_ends(_read_small_files(RawText(spark, small)))
+    records = materialize_as_table(records) if small else records.limit(0)
+    if large:
+        records = records.unionByName(_without_line_ends(read_large_files(RawText(spark, large))))
     files = (
-        listing.unionByName(records.where("is_header"), allowMissingColumns=True)
+        _arrivals(spark, parts)
+        .unionByName(records.where("is_header"), allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
             F.max("fetched_at").alias("fetched_at"),
@@ -67,25 +121,19 @@ def read_parts(spark: SparkSession, parts: Sequence[Part]) -> Filings:
     return Filings(materialize(files), records.where(~F.col("is_header")).drop("is_header"))
 
 
-def _listing(spark: SparkSession, parts: Sequence[Part]) -> DataFrame:
-    # A file has no more lines than bytes, so byte offsets give each file its own range of ids.
-    offsets = list(accumulate((part.file.size for part in parts), initial=0))[:-1]
+def _arrivals(spark: SparkSession, parts: list[Part]) -> DataFrame:
     columns = {
-        "uri": pa.array([part.file.uri for part in parts], pa.string()),
         "file_name": pa.array([part.file_name for part in parts], pa.string()),
-        "fetched_at": pa.array([part.file.modified_ms for part in parts], pa.timestamp("ms")),
-        "id_offset": pa.array(offsets, pa.int64()),
+        "fetched_at": pa.array([part.modified_ms for part in parts], pa.timestamp("ms")),
     }
-    schema = "uri string, file_name string, fetched_at timestamp_ntz, id_offset bigint"
-    return spark.createDataFrame(pa.table(columns), schema)
+    return spark.createDataFrame(pa.table(columns), "file_name string, fetched_at timestamp_ntz")
 
 
-def _read_small_files(spark: SparkSession, paths: list[str], listing: DataFrame) -> DataFrame:
-    records = F.posexplode(split_records(F.col("value").cast("binary")))
-    files = spark.read.text(paths, wholetext=True).withColumn("uri", F.col("_metadata.file_path"))
+def _read_small_files(files: RawText) -> DataFrame:
     return (
-        files.join(listing, "uri", "left")
-        .select("file_name", "id_offset", records)
+        files.scan(wholetext=True)
+        .join(files.sources(), "uri", "left")
+        .select("file_name", "id_offset", F.posexplode(split_records(F.col("value"))))
         .select(
             (F.col("id_offset") + F.col("pos") + 1).alias("record_id"),
             "file_name",

@@ -1,96 +1,103 @@
 """Cutting CSV files of any size into records, split by split.
 
 Quoted cells may hold line breaks, and Spark's multi-line CSV mode would give each file to a single
-task. Here files are read as splittable lines instead, and stored once. What the lines do to quotes
-is packed into bit masks, and only those are shuffled to find the records that span several lines.
-Their effects compose, first per split and then per file, so no task follows a whole file.
+task. Here files are read as splittable lines instead, and stored once. If no line leaves a quote
+open, the lines are the records. Otherwise, what the lines do to quotes is packed into bit masks,
+and only those are shuffled to find the records that span several lines. Each split is followed both
+as if it began inside a cell and outside one, so no task has to wait for, or follow, a whole file.
 """
 
 from codecs import BOM_UTF8
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from outlay.functions.cells import quoting
-from outlay.operators.joins import Lookup, join_lookup
-from outlay.operators.ordering import carry_forward
-from outlay.sources.files import Entry, Files
+from outlay.operators.joins import Lookup
+from outlay.sources.files import Files
+from outlay.sources.raw_text import RawText
 from outlay.sources.scratch import materialize, materialize_as_table
 
 _LINES_PER_MASK = 64
+_SPLIT = ["uri", "split"]
 
 
-def read_large_files(spark: SparkSession, files: Sequence[Entry], listing: DataFrame) -> DataFrame:
+def read_large_files(files: RawText) -> DataFrame:
     """The records of the files: record_id, file_name, value, is_header.
 
-    `listing` gives each file's uri, file_name and id_offset. A record's id is that offset plus the
-    number of its first line, so it does not depend on where the splits fall.
+    A record's id is its file's offset plus the number of its first line, so it does not depend on
+    where the splits fall.
     """
     effects = quoting(F.col("value"))
-    stored = materialize_as_table(
-        spark.read.text([file.pattern for file in files], lineSep="\n").select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("order"),
-            *(effect.alias(name) for name, effect in effects.items()),
-            F.col("value").cast("binary"),
+    scan = files.scan(lineSep="\n").withColumn("order", F.monotonically_increasing_id())
+    stored = materialize_as_table(scan.withColumns(effects))
+    splits = Lookup(_splits(stored, files))
+    lines = _numbered(splits.join(stored, _SPLIT))
+    records = lines.select(F.col("line_id").alias("record_id"), "file_name", "value", "is_header")
+    if splits.table.where("any_opens").isEmpty():
+        return records
+    return _join_pieces(records, Lookup(_pieces(_deciding_lines(lines, list(effects)))))
+
+
+def _splits(lines: DataFrame, files: RawText) -> DataFrame:
+    """Per split: its file, the `first` order and `first_id` of its lines, and if `any_opens`."""
+    access = Files(files.spark)
+    marked = [access.head(part.path, len(BOM_UTF8)) == BOM_UTF8 for part in files.parts]
+    in_file = Window.partitionBy("uri").orderBy("split")
+    first_id = F.col("id_offset") + F.sum("lines").over(in_file) - F.col("lines") + 1
+    return (
+        lines.groupBy(*_SPLIT)
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("order").alias("first"),
+            F.bool_or("opens").alias("any_opens"),
         )
+        .join(files.sources(is_marked=marked), "uri", "left")
+        .withColumn("first_id", first_id)
+        .drop("lines", "id_offset")
     )
-    lines = _with_byte_order_marks(_numbered(stored, listing), files)
-    pieces = Lookup(_pieces(materialize(_deciding_lines(lines, list(effects)))))
-    return _join_pieces(lines, pieces)
 
 
-def _numbered(lines: DataFrame, listing: DataFrame) -> DataFrame:
-    """Add each line's `file_name`, its `line_id`, and whether it `is_header`."""
-    in_file = Window.partitionBy("uri").orderBy("split")
-    first_id = F.col("id_offset") + F.sum("lines").over(in_file) - F.col("lines") + 1
-    splits = (
-        lines.groupBy("uri", "split")
-        .agg(F.count("*").alias("lines"), F.min("order").alias("first"))
-        .join(listing, "uri", "left")
-        .select("uri", "split", "file_name", "first", first_id.alias("first_id"))
-    )
-    return join_lookup(lines, splits, ["uri", "split"]).withColumns(
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add `line_id` and `is_header`, and put back the byte order mark that Spark's reader drops."""
+    is_header = (F.col("split") == 0) & (F.col("order") == F.col("first"))
+    restored = F.when(is_header & F.col("is_marked"), F.concat(F.lit(BOM_UTF8), "value"))
+    return lines.withColumns(
         {
             "line_id": F.col("first_id") + F.col("order") - F.col("first"),
-            "is_header": (F.col("split") == 0) & (F.col("order") == F.col("first")),
+            "is_header": is_header,
+            "value": restored.otherwise(F.col("value")),
         }
     )
 
 
-def _with_byte_order_marks(lines: DataFrame, files: Sequence[Entry]) -> DataFrame:
-    """Put back the mark that Spark's line reader drops from the start of a file."""
-    access = Files(lines.sparkSession)
-    marked = [file.uri for file in files if access.head(file.path, len(BOM_UTF8)) == BOM_UTF8]
-    lacks_mark = F.col("is_header") & F.col("uri").isin(marked)
-    restored = F.when(lacks_mark, F.concat(F.lit(BOM_UTF8), "value")).otherwise(F.col("value"))
-    return lines.withColumn("value", restored)
-
-
 def _deciding_lines(lines: DataFrame, effects: list[str]) -> DataFrame:
     """The lines that would decide an open cell, with whether a cell is open after them.
 
-    Most such lines neither open nor close a cell. In a mask with only those, one stands for all.
+    Most such lines neither open nor close a cell. Of several in a row, the first stands for all.
     """
     place = (F.col("line_id") % _LINES_PER_MASK).cast("int")
     masks = (
         F.bit_or(F.call_function("shiftleft", F.col(name).cast("long"), place)).alias(name)
         for name in effects
     )
-    every_place = F.sequence(F.lit(0), F.lit(_LINES_PER_MASK - 1))
-    places = F.filter(every_place, lambda at: F.getbit("decides", at) == 1)
-    needed = F.when((F.col("opens") == 0) & (F.col("closes") == 0), 1).otherwise(_LINES_PER_MASK)
+    places = F.filter(F.lit(list(range(_LINES_PER_MASK))), lambda at: F.getbit("decides", at) == 1)
+
+    def is_plain(at: Column) -> Column:
+        return F.getbit(F.col("opens").bitwiseOR(F.col("closes")), at) == 0
+
+    def is_needed(at: Column, rank: Column) -> Column:
+        return (rank == 0) | ~is_plain(at) | ~is_plain(F.get("places", rank - 1))
+
     opens, closes, reopens = (F.getbit(name, "at") == 1 for name in ("opens", "closes", "reopens"))
     return (
         lines.where("decides")
-        .groupBy("uri", "split", (F.col("line_id") - place).alias("base"))
+        .groupBy(*_SPLIT, (F.col("line_id") - place).alias("base"))
         .agg(*masks)
-        .withColumn("at", F.explode(F.slice(places, 1, needed)))
+        .withColumn("places", places)
+        .withColumn("at", F.explode(F.filter("places", is_needed)))
         .select(
-            "uri",
-            "split",
+            *_SPLIT,
             (F.col("base") + F.col("at")).alias("line_id"),
             opens.alias("open_from_outside"),
             F.when(closes, reopens).otherwise(opens).alias("open_from_inside"),
@@ -100,41 +107,47 @@ def _deciding_lines(lines: DataFrame, effects: list[str]) -> DataFrame:
 
 
 def _pieces(deciding: DataFrame) -> DataFrame:
-    """The `line_id`s of records that span several lines, and whether each `continues` one."""
-    in_split = Window.partitionBy("uri", "split").orderBy("line_id")
-    lines = join_lookup(deciding, _split_starts(deciding), ["uri", "split"])
-    cells = (
-        _follow_quotes(lines, in_split, F.col("split_starts_open"))
-        .withColumn("opener", F.coalesce(F.lag("line_id").over(in_split), "line_before"))
-        .where("starts_open AND closes")
-    )
-    spanned = cells.select("opener", F.explode(F.sequence("opener", "line_id")).alias("line_id"))
-    return spanned.groupBy("line_id").agg((F.min("opener") < F.col("line_id")).alias("continues"))
-
-
-def _split_starts(deciding: DataFrame) -> DataFrame:
-    """Per split: whether it starts in quotes, and the last deciding line before it."""
-    outside, inside, line = F.col("open_from_outside"), F.col("open_from_inside"), F.col("line_id")
-    summaries = deciding.groupBy("uri", "split").agg(
-        F.max(line).alias("last_line"),
-        F.max(F.when(outside & inside, line).otherwise(-1)).alias("last_opening"),
-        F.max(F.when(~outside & ~inside, line).otherwise(-1)).alias("last_closing"),
-        F.collect_list(F.when(outside & ~inside, line)).alias("flips"),
+    """The lines of records that span several: the `record_id` of each, and that of the `whole`."""
+    in_split = Window.partitionBy(*_SPLIT, "begins_inside").orderBy("line_id")
+    both_ways = deciding.withColumn("begins_inside", F.explode(F.lit([False, True])))
+    continues, line = F.col("starts_open") & F.col("closes"), F.col("line_id")
+    followed = materialize(
+        _follow_quotes(both_ways, in_split, F.col("begins_inside")).select(
+            *_SPLIT,
+            "begins_inside",
+            "line_id",
+            "ends_open",
+            continues.alias("continues"),
+            F.lag(line).over(in_split).alias("opener"),
+            F.max(F.when(~continues, line)).over(in_split).alias("whole"),
+        )
     )
-    opening, closing = F.col("last_opening"), F.col("last_closing")
-    flipped = F.size(F.filter("flips", lambda at: at > F.greatest(opening, closing))) % 2 == 1
-    summaries = summaries.withColumns(
-        {
-            "open_from_outside": (opening > closing) != flipped,
-            "open_from_inside": (opening >= closing) != flipped,
-        }
+    cells = followed.where("continues").join(_split_starts(followed), [*_SPLIT, "begins_inside"])
+    opener, whole = F.coalesce("opener", "line_before"), F.coalesce("whole", "whole_before")
+    # A line that closes one cell and opens the next is counted with the first.
+    spanned = F.sequence(F.when(opener == whole, opener).otherwise(opener + 1), line)
+    return cells.select(whole.alias("whole"), F.explode(spanned).alias("record_id"))
+
+
+def _split_starts(followed: DataFrame) -> DataFrame:
+    """Per split: whether it `begins_inside` a cell, and the deciding line and record before it."""
+
+    def last_line(begins_inside: bool) -> Column:
+        state = F.struct("line_id", "ends_open", "whole")
+        return F.max(F.when(F.col("begins_inside") == begins_inside, state))
+
+    ends = followed.groupBy(*_SPLIT).agg(
+        last_line(False).alias("outside"), last_line(True).alias("inside")
     )
+    effects = {f"open_from_{side}": F.col(side)["ends_open"] for side in ("outside", "inside")}
     in_file = Window.partitionBy("uri").orderBy("split")
-    return _follow_quotes(summaries, in_file, F.lit(False)).select(
-        "uri",
-        "split",
-        F.col("starts_open").alias("split_starts_open"),
-        F.lag("last_line").over(in_file).alias("line_before"),
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    end = F.when(F.col("starts_open"), F.col("inside")).otherwise(F.col("outside"))
+    return _follow_quotes(ends.withColumns(effects), in_file, F.lit(False)).select(
+        *_SPLIT,
+        F.col("starts_open").alias("begins_inside"),
+        F.max(end["line_id"]).over(before).alias("line_before"),
+        F.max(end["whole"]).over(before).alias("whole_before"),
     )
 
 
@@ -156,21 +169,19 @@ def _follow_quotes(pieces: DataFrame, in_order: WindowSpec, first_open: Column)
 
 def _join_pieces(lines: DataFrame, pieces: Lookup) -> DataFrame:
     """Records from lines. Only the lines of records that span several are gathered."""
-    lines = lines.select("line_id", "file_name", "value", "is_header")
     if not pieces.size:
-        return lines.withColumnRenamed("line_id", "record_id")
-    first_line = F.when(~F.col("continues"), F.col("line_id"))
-    parts = pieces.join(lines, ["line_id"], "inner").withColumn("record_id", first_line)
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "value")))["value"]
+        return lines
+    in_order = F.sort_array(F.collect_list(F.struct("record_id", "value")))["value"]
     joined = (
-        carry_forward(materialize(parts), ["file_name"], "line_id", ["record_id"])
-        .groupBy("record_id", "file_name")
+        pieces.join(lines, ["record_id"], "inner")
+        .groupBy("whole", "file_name")
         .agg(
             F.array_join(in_order.cast("array<string>"), "\n").cast("binary").alias("value"),
             F.bool_or("is_header").alias("is_header"),
         )
+        .withColumnRenamed("whole", "record_id")
     )
-    single = pieces.join(lines, ["line_id"], "anti").withColumnRenamed("line_id", "record_id")
+    single = pieces.join(lines, ["record_id"], "anti")
     if pieces.is_small:
         return single.unionByName(materialize(joined))
     return materialize_as_table(single.unionByName(joined))

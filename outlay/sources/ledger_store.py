@@ -4,7 +4,6 @@ from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from hashlib import sha256
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +12,11 @@ from outlay.functions.dates import iso_date
 from outlay.layouts import LEGACY, OFFICIAL
 from outlay.operators.views import filled, is_detail
 from outlay.schema import DATE_FIELDS, FIELDS, LEGACY_SOURCE, MONEY
-from outlay.sources.files import Files
+from outlay.sources.files import Files, is_hidden, partition_value, version_of
 
 PARTITION_COLUMNS = ("feed", "quarter")
 
 _SLICES = 8
-_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _TYPES = {"id": "bigint", "year": "int", "amount": MONEY} | dict.fromkeys(DATE_FIELDS, "date")
 _TEXT_TWINS = {f"{name}_text": name for name in DATE_FIELDS}
 _COLUMNS = ("id", "source_file", "year", *FIELDS, *_TEXT_TWINS, "feed")
@@ -157,12 +155,13 @@ class LedgerStore:
 
     def _versions(self) -> dict[tuple[str, str], str]:
         """Per feed and quarter, a digest of the file names, which Spark never gives twice."""
-        names = defaultdict(list)
-        for uri in self.read_typed().inputFiles() if self.exists() else []:
-            *folders, name = unquote(uri).rsplit("/", len(PARTITION_COLUMNS) + 1)[1:]
-            values = (folder.partition("=")[2].replace(_EMPTY_VALUE, "") for folder in folders)
-            names[tuple(map(unquote, values))].append(name)
-        return {place: digest((place, sorted(names[place]))) for place in names}
+        if not self.exists():
+            return {}
+        steps = F.split("name", "/")
+        place = [partition_value(F.get(steps, at)) for at in range(len(PARTITION_COLUMNS))]
+        data = self.files.listing(self.rows_path).where(~is_hidden("name"))
+        partitions = data.where(F.size(steps) > len(place)).groupBy(*place).agg(version_of("name"))
+        return {(feed, quarter): version for feed, quarter, version in partitions.collect()}
 
     def _measure(self, places: list[tuple[str, str]]) -> dict[tuple[str, str], tuple]:
         if not places:

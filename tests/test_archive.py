@@ -1,16 +1,62 @@
-"""Archiving a landing folder run by run, and streaming the archive into a ledger."""
+"""Archiving a landing folder run by run, auditing the archive, and streaming it into a ledger."""
 
+import gzip
 from functools import partial
+from hashlib import sha256
+from itertools import zip_longest
+from pathlib import Path
 
 import pytest
 
-from outlay.plans.archive import ArchiveReport, archive_landing
+from outlay import cli
+from outlay.operators.filings import inventory
+from outlay.plans.archive import FileReport, archive_landing, audit_archive
+from outlay.session import WHOLE_FILE_BYTES, session_settings
 from outlay.sources.files import Files
 from outlay.sources.ledger_store import LedgerStore
 from outlay.sources.tables import read_archive, read_table, stream_table
 from outlay.streaming.filings import ingest_filings
+from tests import row_by_row as rules
 from tests.helpers import CUT_FILING, file_states, stopping_after, tuples
 
+AWKWARD_NAMES = ["_b.csv", ".c.csv", "d.csv.gz", "e.BZ2", "f.csv._COPYING_", "g [1],{a}* %41\xe9"]
+
+
+def land(folder: Path, contents: dict[str, bytes]) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def statuses(report: FileReport) -> dict[str, str]:
+    return dict(tuples(report.files, "file_name", "status"))
+
+
+def vanish_once_listed(monkeypatch, file: Path) -> None:
+    """Make a file unreadable, as if it were withdrawn right after the folder was listed."""
+    listing = Files.listing
+
+    def list_and_withdraw(files: Files, folder: str):
+        listed = listing(files, folder)
+        file.unlink(missing_ok=True)
+        return listed
+
+    monkeypatch.setattr(Files, "listing", list_and_withdraw)
+
+
+def expected_audit(landed: dict[str, bytes], archived: dict[str, bytes]) -> list[tuple]:
+    rows = []
+    for name in sorted(landed | archived):
+        new, old = (name in side and rules.csv_records(side[name]) for side in (landed, archived))
+        pairs = enumerate(zip_longest(new, old)) if new and old else []
+        first = next((at for at, (one, other) in pairs if one != other), None)
+        on_both = "intact" if first is None else "changed"
+        status = "gone" if not new else "waiting" if not old else on_both
+        size, counts = len(landed[name]) if new else None, [len(s) if s else None for s in (new, old)]
+        rows.append((name, status, size, *counts, first))
+    return rows
+
 
 def test_each_file_reaches_the_stream_once_despite_a_stop(spark, tmp_path, monkeypatch):
     landing, tables = tmp_path / "landing", str(tmp_path / "tables")
@@ -25,7 +71,7 @@ def test_each_file_reaches_the_stream_once_despite_a_stop(spark, tmp_path, monke
         return tuples(store.read().groupBy("quarter").sum("amount"))
 
     (landing / "2020Q1_detail.csv").write_text(CUT_FILING)
-    assert archive() == ArchiveReport(["2020Q1_detail.csv"], [], [])
+    assert statuses(archive()) == {"2020Q1_detail.csv": "added"}
     assert streamed() == [("2020Q1", 900)]
     first = tuples(read_archive(spark, tables).records)
 
@@ -39,16 +85,75 @@ def test_each_file_reaches_the_stream_once_despite_a_stop(spark, tmp_path, monke
     assert both[:10] == first and len({record_id for record_id, *_ in both}) == len(both) == 20
 
     before = file_states(tmp_path / "tables")
-    assert archive() == ArchiveReport([], ["2020Q1_detail.csv", "2020Q2_detail.csv"], [])
+    assert statuses(archive()) == {"2020Q1_detail.csv": "skipped", "2020Q2_detail.csv": "skipped"}
     assert file_states(tmp_path / "tables") == before
 
 
-def test_an_unreadable_file_does_not_stop_the_others(spark, tmp_path):
-    landing, tables = tmp_path / "landing", str(tmp_path / "tables")
-    landing.mkdir()
-    # The second file is deliberately not what its name says.
-    for name in ("a.csv", "b.csv.gz", "c.txt"):
-        (landing / name).write_text("A\n1\n")
-    report = archive_landing(spark, str(landing), tables)
-    assert report == ArchiveReport(["a.csv", "c.txt"], [], ["b.csv.gz"])
+@pytest.mark.parametrize("whole_file_bytes", [0, 1000])
+def test_files_of_any_name_are_archived_byte_for_byte(spark, tmp_path, whole_file_bytes):
+    contents = {name: b'\xef\xbb\xbfA\n"%d\n\xff"\n' % at for at, name in enumerate(AWKWARD_NAMES)}
+    contents |= {"packed.csv.gz": gzip.compress(b"A\n1\n", mtime=0), "_empty": b""}
+    landing, tables = land(tmp_path / "in [box]", contents), str(tmp_path / "tables")
+    with session_settings(spark, {WHOLE_FILE_BYTES: whole_file_bytes}):
+        assert statuses(archive_landing(spark, landing, tables)) == dict.fromkeys(contents, "added")
+    stored = inventory(read_archive(spark, tables))
+    assert tuples(stored, "file_name", "position", "sha256") == sorted(
+        (name, at, sha256(record).hexdigest())
+        for name, content in contents.items()
+        for at, (record, _) in enumerate(rules.csv_records(content))
+    )
+
+
+def test_an_unreadable_file_does_not_stop_the_others(spark, tmp_path, monkeypatch):
+    contents = dict.fromkeys(["a.csv", "b.csv", "c.txt"], b"A\n1\n")
+    landing, tables = land(tmp_path / "landing", contents), str(tmp_path / "tables")
+    with monkeypatch.context() as patch:
+        patch.setattr("outlay.sources.landing._FILINGS_PER_BATCH", 2)
+        vanish_once_listed(patch, tmp_path / "landing" / "b.csv")
+        report = archive_landing(spark, landing, tables)
+    assert statuses(report) == {"a.csv": "added", "b.csv": "failed", "c.txt": "added"}
     assert tuples(read_archive(spark, tables).files, "file_name") == [("a.csv",), ("c.txt",)]
+
+    again = archive_landing(spark, land(tmp_path / "landing", contents), tables)
+    assert again.counts() == {"added": 1, "skipped": 2, "failed": 0}
+    assert len(set(tuples(read_archive(spark, tables).records, "record_id"))) == 3
+
+
+def test_an_audit_finds_every_kind_of_change_and_makes_none(spark, tmp_path, monkeypatch):
+    original = b"A\n1\n2\n2\n"
+    landed = {
+        "_same": original,
+        "other line ends.csv": b"A\r\n1\r\n2\r\n2",
+        "header.csv": b"B\n1\n2\n2\n",
+        "swapped.csv.gz": b"A\n2\n1\n2\n",
+        "one repeat less.csv": b"A\n1\n2\n",
+        "longer.csv": original + b"\n",
+        "emptied.csv": b"",
+    }
+    archived = dict.fromkeys([*landed, "GONE.csv", "withdrawn.csv"], original)
+    tables = str(tmp_path / "tables")
+    archive_landing(spark, land(tmp_path / "first", archived), tables)
+    landed |= {"gone.csv": original, ".waiting": b""}
+    landing = land(tmp_path / "second", landed)
+    before = file_states(tmp_path)
+
+    land(tmp_path / "second", {"withdrawn.csv": original})
+    vanish_once_listed(monkeypatch, tmp_path / "second" / "withdrawn.csv")
+    report = audit_archive(spark, landing, tables)
+    *readable, withdrawn = tuples(report.files)
+    assert [row[:-1] for row in readable] == expected_audit(landed, archived)[:-1]
+    assert withdrawn[:-1] == ("withdrawn.csv", "unreadable", 8, None, 4, None)
+    assert "withdrawn.csv" in withdrawn[-1]
+    assert report.counts() == {"intact": 2, "changed": 5, "waiting": 2, "gone": 1, "unreadable": 1}
+    assert file_states(tmp_path) == before
+
+
+def test_the_audit_command_stores_its_report_and_fails_on_a_change(spark, tmp_path, capsys):
+    landing, tables = land(tmp_path / "landing", {"a.csv": b"A\n1\n"}), str(tmp_path / "tables")
+    cli.main(["archive", landing, tables])
+    land(tmp_path / "landing", {"a.csv": b"A\n2\n"})
+    with pytest.raises(SystemExit, match="changed"):
+        cli.main(["audit-archive", landing, tables, "--output", str(tmp_path)])
+    assert "0 intact, 1 changed" in capsys.readouterr().out
+    stored = spark.read.parquet(f"{tmp_path}/archive_audit.parquet")
+    assert tuples(stored) == [("a.csv", "changed", 4, 2, 2, 1, None)]

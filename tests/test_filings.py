@@ -11,7 +11,7 @@ from outlay.plans.screening import screen_official_records
 from outlay.queries import filings
 from outlay.session import WHOLE_FILE_BYTES, session_settings
 from outlay.sources import large_csv
-from outlay.sources.landing import read_landing
+from outlay.sources.landing import list_landing, read_landing
 from outlay.sources.scratch import materialize_as_table
 from outlay.sources.tables import read_archive
 from tests import row_by_row as rules
@@ -97,6 +97,27 @@ def test_landing_folder_with_empty_files_part_folders_and_strays(spark, tmp_path
     assert records_in_order(landed) == [b"1,2", b"3,4", b"", b'"x\r\n\xff",y']
 
 
+def test_lines_that_leave_no_quote_open_are_the_records(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(large_csv, "_deciding_lines")
+    records = [b'%d,"a, ""b""",c"d' % number for number in range(50)]
+    (tmp_path / "large.csv").write_bytes(b"\r\n".join([b"A,B,C", *records]))
+    with session_settings(spark, {WHOLE_FILE_BYTES: 0} | TINY_SPLITS):
+        assert records_in_order(read_landing(spark, str(tmp_path))) == records
+
+
+def test_a_folder_is_listed_without_a_call_per_file(spark, tmp_path, monkeypatch):
+    for number in range(2500):
+        (tmp_path / f"{number}.csv").write_bytes(b"x" * (number % 3))
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    with monkeypatch.context() as patch:
+        patch.setattr("outlay.sources.files._FILES_PER_PAGE", 1000)
+        patch.setattr(client, "send_command", lambda *a, **k: calls.append(a[0]) or send(*a, **k))
+        listing = list_landing(spark, str(tmp_path))
+    assert sum(call.startswith("c") for call in calls) < 500
+    assert tuples(listing, "file_name", "size") == sorted((f"{n}.csv", n % 3) for n in range(2500))
+
+
 def test_an_empty_landing_folder_is_fine_but_a_missing_one_is_not(spark, tmp_path):
     assert read_cells(read_landing(spark, str(tmp_path)), OFFICIAL).count() == 0
     with pytest.raises(FileNotFoundError):
