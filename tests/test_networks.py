@@ -9,7 +9,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from outlay.operators import similarity
+from outlay.operators import minhash
 from outlay.operators.graph import connected_components
 from outlay.operators.similarity import similar_sets, similar_texts
 from outlay.queries import offices, sql_twin, vendors
@@ -154,16 +154,34 @@ def test_similar_sets_with_items_that_most_share(spark, as_if_large, threshold):
     assert tuples(pairs, "a", "b", "similarity") == all_similar_pairs(large, threshold)
 
 
-def test_few_offices_meet_and_nearly_all_similar_ones_do(spark, large_tables, monkeypatch):
-    shares, meet = [], similarity.meeting_sets
+def test_copies_of_a_set_are_all_paired(spark):
+    sets = {owner: set(range(owner // 9, 30)) for owner in range(12)} | {12: set(range(50, 70))}
+    members = [(owner, item) for owner in sets for item in sets[owner]]
+    pairs = similar_sets(frame(spark, members, "owner int, item int"), Fraction(1, 2))
+    assert tuples(pairs, "a", "b", "similarity") == all_similar_pairs(sets, Fraction(1, 2))
 
-    def measured(members, *settings):
-        owners, met = members.select("owner").distinct().count(), meet(members, *settings)
-        shares.append(met.count() / math.comb(owners, 2))
+
+def test_the_share_of_offices_that_meet_falls_as_they_grow_in_number(
+    spark, sample_tables, large_tables, monkeypatch
+):
+    shares, meet = [], minhash.meeting_signatures
+
+    def measured(signed, sets, banding):
+        met = meet(signed, sets, banding)
+        shares.append(met.where("a_id != b_id").count() / math.comb(sets, 2))
         return met
 
-    monkeypatch.setattr(similarity, "meeting_sets", measured)
-    found = set(tuples(offices.similar_offices(spark, large_tables)))
-    exact = set(zip(*run_sql(large_tables, sql_twin("similar_offices")).to_pydict().values()))
-    assert found <= exact and len(found) >= 0.98 * len(exact)
-    assert shares[0] < 0.18
+    monkeypatch.setattr(minhash, "meeting_signatures", measured)
+    for tables in (sample_tables, large_tables):
+        found = set(tuples(offices.similar_offices(spark, tables)))
+        exact = set(zip(*run_sql(tables, sql_twin("similar_offices")).to_pydict().values()))
+        assert found <= exact and len(found) >= 0.98 * len(exact)
+    assert shares[1] < min(0.6 * shares[0], 0.12)
+
+
+def test_all_work_per_pair_falls_with_the_number_of_sets():
+    work = []
+    for sets in (10**2, 10**4, 10**6):
+        width, bands, _ = minhash.Banding.choose(sets, 0.2, 0.01)
+        work.append(bands * (sets / math.comb(sets, 2) + 0.1**width))
+    assert work[0] > 2 * work[1] > 4 * work[2]
