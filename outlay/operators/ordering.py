@@ -10,6 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from outlay.sources.scratch import materialize
+
 _BANDS_PER_E_FOLD = 256
 _ID_BLOCK_BITS = 16
 
@@ -68,6 +70,17 @@ def running_sums(
     return joined.drop("_block", *(f"_{name}" for name in values))
 
 
+def sums_along(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **values: Column
+) -> DataFrame:
+    """`running_sums` along any order. Spark picks the blocks, and cuts a long run of ties too."""
+    told_apart = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
+    ranges = told_apart.repartitionByRange(*keys, *order, "_tie")
+    blocks = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+    summed = running_sums(blocks, keys, F.col("_range"), [*order, "_tie"], **values)
+    return summed.drop("_tie", "_range")
+
+
 def ranked(rows: DataFrame, measure: str, *names: str) -> DataFrame:
     """All rows with a leading `position` from 1, largest measure first; see `running_sums`."""
     block, order = magnitude_band(-F.col(measure)), [F.desc(measure), *names]

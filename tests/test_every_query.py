@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from outlay.operators import offices, spending
 from outlay.operators.joins import join_lookup, pair_join, salted_join
+from outlay.operators.ordering import sums_along
 from outlay.operators.stats import stats_entries
 from outlay.queries import catalog
 from outlay.session import BROADCAST_BYTES, SLICE_ROWS, session_settings
@@ -115,6 +116,16 @@ def test_any_number_of_hot_keys_is_split_without_a_large_broadcast(spark):
     assert (len(sizes), sum(sizes)) == (12_000, 360_000) and min(tasks) > 1
 
 
+def test_running_sums_spread_a_group_of_equal_rows(spark):
+    rows = spark.range(9000).selectExpr("int(id > 8000) AS key", "greatest(id, 6000) AS place")
+    with session_settings(spark, PLAIN_SHUFFLES | {"spark.sql.shuffle.partitions": 32}):
+        summed = sums_along(rows, ["key"], ["place"], position=F.lit(1))
+        assert largest_task_share(summed) < 0.25
+        assert tuples(summed.where("key = 0"), "position", "place") == [
+            (at + 1, max(at, 6000)) for at in range(8001)
+        ]
+
+
 def test_a_pair_join_spreads_the_product_of_one_key(spark):
     left, right = (spark.range(400).selectExpr(f"id AS {name}", "id % 1 AS key") for name in "ab")
     with session_settings(spark, PLAIN_SHUFFLES | {SLICE_ROWS: 4}):
