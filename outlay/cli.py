@@ -13,7 +13,7 @@ from outlay import queries
 from outlay.layouts import LEGACY, OFFICIAL
 from outlay.operators.identities import resolve_staff
 from outlay.plans import archive as archiving
-from outlay.plans import loads, publish, statements
+from outlay.plans import loads, publish, releases, statements
 from outlay.plans import rebuild as stages
 from outlay.plans.cube import StoredCube
 from outlay.plans.screening import screen_official_records
@@ -33,6 +33,7 @@ _ARGUMENTS = {
     "site": "folder for reports and downloads",
     "tables": "folder of the Parquet input tables",
     "output": "folder to write to",
+    "dataset": "folder of the releases for researchers",
     "cube": "folder of a stored office cube",
     "previous": "output folder of the last run, whose ids are kept",
     "years": "fiscal years of the yearly reports and downloads, such as 2005-2026",
@@ -170,6 +171,11 @@ def staff_ids(spark: SparkSession, ledger: str, output: str, previous: str | Non
     write_table(resolve_staff(read_ledger(spark, ledger), issued), output, "staff_ids")
 
 
+def release(spark: SparkSession, ledger: str, dataset: str) -> None:
+    """Add a validated release of linked tables to a dataset, keeping the keys of the last one."""
+    print(releases.publish_release(read_ledger(spark, ledger), dataset))
+
+
 def query(spark: SparkSession, name: str, tables: str, output: str | None, **options) -> None:
     """Run a ready-made query on input tables or a stored ledger, and show or store the result."""
     result = queries.catalog()[name](spark, tables, **options)
@@ -219,7 +225,7 @@ def stream_new_vendors(
 _JOBS = (
     *(rebuild, load_official, load_legacy, load_new, load_revisions, screen, convert_statements),
     *(archive, audit_archive, import_ledger),
-    *(publish_all, republish, export_quarters, refresh_cube, staff_ids),
+    *(publish_all, republish, export_quarters, refresh_cube, staff_ids, release),
     *(stream_filings, stream_categories, stream_vendors, stream_duplicates, stream_new_vendors),
 )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outlay.operators.joins import Lookup
+from outlay.operators.joins import Lookup, join_lookup
 from outlay.session import SLICE_ROWS, cached, setting, task_count
 from outlay.sources.scratch import materialize, materialize_as_table
 
@@ -38,6 +38,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def components_sharing(rows: DataFrame, node: str, shared: str) -> DataFrame:
+    """A `component` for each value of `node` that is chained to another by values of `shared`.
+
+    Nodes that share a value are linked to the lowest of them, not to each other.
+    """
+    coded = rows.select(shared, F.col(node).alias("a"))
+    hubs = (
+        coded.groupBy(shared)
+        .agg(F.min("a").alias("b"), (F.min("a") != F.max("a")).alias("is_shared"))
+        .where("is_shared")
+    )
+    links = join_lookup(coded, hubs, [shared], "inner").select("a", "b")
+    return connected_components(links).withColumnRenamed("node", node)
+
+
 def _stored_without_loops(edges: DataFrame) -> DataFrame:
     """The distinct edges between different nodes.
 

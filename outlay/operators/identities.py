@@ -36,6 +36,20 @@ def resolve_staff(
     person's first appearance. Pass the last result as `issued` and every id in it is kept, even if
     earlier quarters were filled in or a hand-over in its last quarter turned out to be none.
     """
+    spellings = materialize(_spellings(_identified_posts(ledger, issued, longest_break)))
+    named = join_lookup(spellings, _display_names(spellings), ["staff_id"])
+    return named.select("staff_id", "display_name", *spellings.columns[1:])
+
+
+def staff_by_post(ledger: DataFrame, longest_break: int = 20) -> DataFrame:
+    """The `staff_id` and `display_name` behind each payroll `name`, by `office` and `quarter`."""
+    posts = materialize(_identified_posts(ledger, None, longest_break))
+    named = join_lookup(posts, _display_names(_spellings(posts)), ["staff_id"])
+    quarter = quarter_name(F.col("quarter")).alias("quarter")
+    return named.select("name", "office", quarter, "staff_id", "display_name")
+
+
+def _identified_posts(ledger: DataFrame, issued: DataFrame | None, longest_break: int) -> DataFrame:
     posts = materialize(_with_tenures(_posts(ledger), longest_break))
     careers = connected_components(_hand_overs(posts, longest_break)).toDF("tenure", "career")
     posts = join_lookup(posts, careers, ["tenure"])
@@ -44,19 +58,23 @@ def resolve_staff(
     latest = F.max(F.when(F.col("issued").isNotNull(), F.struct("quarter", "issued")))["issued"]
     fresh = F.substring(F.sha2(F.min("tenure"), 256), 1, 24)
     ids = posts.groupBy("career").agg(F.coalesce(latest, fresh).alias("career_id"))
-    spellings = materialize(
-        join_lookup(posts, ids, ["career"])
-        .groupBy(F.coalesce("issued", "career_id").alias("staff_id"), "name", "office")
-        .agg(
-            quarter_name(F.min("quarter")).alias("first_quarter"),
-            quarter_name(F.max("quarter")).alias("last_quarter"),
-            F.sum("payments").alias("payments"),
-            total("pay").alias("pay"),
-        )
+    staff_id = F.coalesce("issued", "career_id").alias("staff_id")
+    identified = join_lookup(posts, ids, ["career"])
+    return identified.select(staff_id, "name", "office", "quarter", "payments", "pay")
+
+
+def _spellings(posts: DataFrame) -> DataFrame:
+    return posts.groupBy("staff_id", "name", "office").agg(
+        quarter_name(F.min("quarter")).alias("first_quarter"),
+        quarter_name(F.max("quarter")).alias("last_quarter"),
+        F.sum("payments").alias("payments"),
+        total("pay").alias("pay"),
     )
-    display_name = largest("payments", "name")["name"].alias("display_name")
-    named = join_lookup(spellings, spellings.groupBy("staff_id").agg(display_name), ["staff_id"])
-    return named.select("staff_id", "display_name", *spellings.columns[1:])
+
+
+def _display_names(spellings: DataFrame) -> DataFrame:
+    most_paid = largest("payments", "name")["name"]
+    return spellings.groupBy("staff_id").agg(most_paid.alias("display_name"))
 
 
 def _posts(ledger: DataFrame) -> DataFrame:

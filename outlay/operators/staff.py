@@ -3,7 +3,7 @@
 Windows and broadcasts here have one row per quarter or year, so the calendar bounds their size.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.functions.money import total
@@ -11,17 +11,21 @@ from outlay.functions.names import name_key
 from outlay.functions.periods import is_quarter, quarter_number, quarter_year
 from outlay.operators.joins import pair_join
 from outlay.operators.ordering import largest
-from outlay.operators.views import payments
+from outlay.operators.views import non_empty, payments
 from outlay.schema import PERSONNEL
 from outlay.sources.scratch import materialize
 
 
+def is_salary() -> Column:
+    """Whether a payment is the salary of a named person, at an office and in a calendar quarter."""
+    is_named = F.col("vendor_name").rlike("[^ ,.]")
+    return (F.col("category") == PERSONNEL) & is_quarter() & is_named & non_empty("organization")
+
+
 def payroll(ledger: DataFrame) -> DataFrame:
     """Salary payments with `person`, `office`, and the calendar `year` of the filing quarter."""
-    is_named = F.col("vendor_name").rlike("[^ ,.]")
-    salaries = ledger.where((F.col("category") == PERSONNEL) & is_quarter() & is_named)
     return (
-        payments(salaries, "organization")
+        payments(ledger.where(is_salary()))
         .withColumnRenamed("organization", "office")
         .withColumns({"person": name_key("vendor_name"), "year": quarter_year()})
     )

@@ -28,7 +28,7 @@ _TABLES = ("filings", "filing_records")
 
 @dataclass(frozen=True)
 class FileReport:
-    """`files` has a row per `file_name`, with one of the `statuses` and, if it failed, an `error`."""
+    """`files` has a row per `file_name`, with one of the `statuses` and any `error`."""
 
     files: DataFrame
     statuses: tuple[str, ...]

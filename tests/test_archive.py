@@ -53,8 +53,8 @@ def expected_audit(landed: dict[str, bytes], archived: dict[str, bytes]) -> list
         first = next((at for at, (one, other) in pairs if one != other), None)
         on_both = "intact" if first is None else "changed"
         status = "gone" if not new else "waiting" if not old else on_both
-        size, counts = len(landed[name]) if new else None, [len(s) if s else None for s in (new, old)]
-        rows.append((name, status, size, *counts, first))
+        counts = (len(records) if records else None for records in (new, old))
+        rows.append((name, status, len(landed[name]) if new else None, *counts, first))
     return rows
 
 

@@ -53,8 +53,10 @@ def test_an_archived_landing_folder_can_be_streamed(spark, tmp_path, capsys):
     assert "12.50" in capsys.readouterr().out
 
     (landing / "2016Q2_detail.csv").write_text(HEADER + PAYMENT.format("7"))
-    main(["archive", str(landing), tables])
-    assert capsys.readouterr().out == "Added: 2016Q2_detail.csv\nSkipped: 2016Q1_detail.csv\n"
+    main(["archive", str(landing), tables, "--output", str(tmp_path)])
+    assert capsys.readouterr().out == "Files: 1 added, 1 skipped, 0 failed\n"
+    reported = spark.read.parquet(f"{tmp_path}/archived_files.parquet").drop("error").collect()
+    assert dict(reported) == {"2016Q1_detail.csv": "skipped", "2016Q2_detail.csv": "added"}
     main(["stream-filings", tables, ledger])
     main(["query", "annual_spending", ledger])
     assert "19.50" in capsys.readouterr().out
