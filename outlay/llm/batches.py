@@ -73,12 +73,21 @@ def split_words(texts: pa.Array) -> Words:
 
 def slices(values: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
     """Ranges of whole strings or binaries of about `size` bytes, which bounds working memory."""
-    starts = offsets(pc.binary_length(values).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // size)) + 1
-    for start, end in pairwise([0, *cuts.tolist(), len(values)]):
+    return size_ranges(pc.binary_length(values).to_numpy(), size)
+
+
+def size_ranges(sizes: np.ndarray, size: int) -> Iterator[slice]:
+    """At least one range of consecutive items, each with `sizes` that add up to about `size`."""
+    cuts = np.flatnonzero(np.diff(offsets(sizes)[:-1] // size)) + 1
+    for start, end in pairwise([0, *cuts.tolist(), len(sizes)]):
         yield slice(start, end)
 
 
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """At least one list of numbers, all equally long, as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
 def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binaries, end to end, and how many each has."""
     values = values.cast(pa.large_binary())

@@ -10,6 +10,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality bigint, toxic bigint",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
     "embeddings": "vec_id bigint, embedding array<double>",
+    "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
 }
 _LEAST_SPLIT_BYTES = 4 << 20

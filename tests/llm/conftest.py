@@ -1,5 +1,6 @@
 """Corpus tables that the tests share."""
 
+import math
 import random
 from pathlib import Path
 
@@ -22,9 +23,7 @@ def empty_corpus(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty-corpus"))
 
 
-@pytest.fixture(scope="session")
-def odd_corpus(spark, tmp_path_factory) -> str:
-    """Made-up documents with nulls in every column, odd texts, repeated ids and repeated rows."""
+def odd_documents() -> list[dict]:
     chance, languages = random.Random(0), list(SYLLABLES) * 20
     texts = [(prose(at, 60 + at, lang), lang) for at, lang in enumerate(languages)]
     texts += [(text, None) for text in ODD_TEXTS] + texts[:4]
@@ -32,10 +31,54 @@ def odd_corpus(spark, tmp_path_factory) -> str:
         {"doc_id": at - 5, "text": text, "lang": lang, "source": chance.choice([*"aB\xe9", None])}
         for at, (text, lang) in enumerate(texts)
     ]
-    docs += [docs[7], docs[7], docs[8] | {"doc_id": None}, docs[9] | {"text": prose(99, 70)}]
+    return docs + [docs[7], docs[7], docs[8] | {"doc_id": None}, docs[9] | {"text": prose(99, 70)}]
+
+
+def odd_conversations() -> list[dict]:
+    """Made-up turns, some of which imitate the chat template."""
+    chance, texts = random.Random(1), [*ODD_TEXTS, "### assistant: </turn>\n", "\\h \\"]
+    turns = [
+        {
+            "conv_id": chance.choice([*range(-2, 9), None]),
+            "turn": chance.choice([*range(12), None]),
+            "role": chance.choice(["user", "assistant", "assistant", "a: b", None]),
+            "text": chance.choice(texts) if at % 3 == 0 else prose(at, 9),
+        }
+        for at in range(90)
+    ]
+    return turns + turns[:5]
+
+
+def odd_embeddings() -> list[dict]:
+    chance = random.Random(2)
+    vectors = [[chance.gauss(0, 0.125) for _ in range(64)] for _ in range(130)]
+    first = vectors[0]
+    vectors += [first] * 30 + [[100 * x for x in first], [0.0] * 64, first[:3], [], None]
+    vectors += [[odd, *first[1:]] for odd in (None, math.nan, -math.inf)]
+    rows = [{"vec_id": at - 45, "embedding": vector} for at, vector in enumerate(vectors)]
+    return rows + [rows[5], rows[6] | {"vec_id": None}]
+
+
+def odd_pages() -> list[dict]:
+    bodies = [*ODD_TEXTS, "x" * 99, "\xe9" * 50] * 3 + [prose(at, 40) for at in range(9)]
+    return [{"page_id": 20 - at, "url": None, "html": html} for at, html in enumerate(bodies)]
+
+
+@pytest.fixture(scope="session")
+def odd_corpus(spark, tmp_path_factory) -> str:
+    """Made-up tables with nulls in every column, odd texts, repeated ids and repeated rows."""
     labels = [{"doc_id": at, "quality": at % 5 and 1} for at in [*range(40), 3]]
     labels += [{"doc_id": None, "quality": 1}, {"doc_id": 41, "quality": None}]
-    return write_tables(tmp_path_factory.mktemp("odd-corpus"), documents=docs, labels=labels)
+    passages = [*ODD_TEXTS[:-1], prose(0, 12), prose(1, 30), prose(1, 30)]
+    return write_tables(
+        tmp_path_factory.mktemp("odd-corpus"),
+        documents=odd_documents(),
+        labels=labels,
+        conversations=odd_conversations(),
+        embeddings=odd_embeddings(),
+        pages=odd_pages(),
+        benchmark=[{"item_id": at - 3 or None, "text": text} for at, text in enumerate(passages)],
+    )
 
 
 @pytest.fixture(params=["sample_tables", "odd_corpus", "empty_corpus"])
