@@ -5,12 +5,27 @@ runs can be compared. Where SQL can state a query's columns, or some of them, `s
 DuckDB's dialect.
 """
 
+from hashlib import sha256
 from importlib.resources import files
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from outlay.llm import bpe, language, lm, mixing, neighbours, quality, secrets, simhash, warc
+from outlay.llm import (
+    bpe,
+    chat,
+    clustering,
+    decontamination,
+    language,
+    lm,
+    merkle,
+    mixing,
+    neighbours,
+    quality,
+    secrets,
+    simhash,
+    warc,
+)
 from outlay.llm.columns import document_key, in_fold
 from outlay.llm.inputs import on_all_cores, read_table, vocabulary_file
 from outlay.llm.unigrams import unigram_scores
@@ -36,6 +51,16 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def conversation_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """`example_digests` of all conversations."""
+    return example_digests(read_table(spark, folder, "conversations"))
+
+
+def example_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation, the counts and digests that are read back from its training examples."""
+    return chat.audit_examples(chat.expand_examples(turns, keep_unanswered=True))
+
+
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under word unigrams and under the attention model.
 
@@ -121,5 +146,58 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each 64-dimensional vector's cluster among 40, with the summed distances in it and in all.
+
+    A sum that does not fit 64 bits is null.
+    """
+    vectors = clustering.quantize(on_all_cores(read_table(spark, folder, "embeddings")), 64)
+    vectors = materialize_as_table(vectors)
+    centroids = clustering.fit_centroids(vectors, clusters=40, passes=5, seed=2)
+    assigned = materialize_as_table(clustering.assign_clusters(vectors, centroids).drop("vector"))
+
+    own = F.when(F.every(F.col("distance").isNotNull()), F.try_sum("distance"))
+    all_clusters = Window.partitionBy()
+    all_known = F.every(F.col("cluster_inertia").isNotNull()).over(all_clusters)
+    digests = [sha256(",".join(map(str, each)).encode()).hexdigest() for each in centroids]
+    clusters = (
+        assigned.groupBy("cluster")
+        .agg(own.alias("cluster_inertia"))
+        .withColumn("inertia", F.when(all_known, F.try_sum("cluster_inertia").over(all_clusters)))
+        .withColumn("centroid_sha256", F.get(F.lit(digests).cast("array<string>"), "cluster"))
+    )
+    described = assigned.join(F.broadcast(clusters), "cluster")
+    return described.select(*assigned.columns, *clusters.columns[1:])
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its words inside ten-word passages of the benchmark, and their items."""
+    benchmark = read_table(spark, folder, "benchmark")
+    return decontamination.find_overlaps(_documents(spark, folder), benchmark, 10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's leaf, its language's subroot, the root, and a digest of its proof."""
+    return _proof_digests(merkle.build_manifest(_documents(spark, folder)))
+
+
+def receipt_digests(docs: DataFrame) -> DataFrame:
+    """`dataset_manifest`, and whether the text that was `received` for each document fits it."""
+    checked = merkle.verify_received(docs, {"text": "received"})
+    return _proof_digests(checked, "folded_root", "verified")
+
+
+def _proof_digests(manifest: DataFrame, *more: str) -> DataFrame:
+    proof = merkle.proof_digest().alias("proof_sha256")
+    return manifest.select("doc_id", "leaf", "subroot", "root", proof, *more)
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return on_all_cores(read_table(spark, folder, "documents"))
