@@ -1,8 +1,8 @@
 """Helpers for the Arrow batches that a task works on."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,9 @@ BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SMALL_BATCH_BYTES = 2 << 20
 _SLICE_BYTES = 4 << 20
+_RUN_BYTES = 8 << 20
+
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 
 
 class Words(NamedTuple):
@@ -31,6 +34,13 @@ class Words(NamedTuple):
         used = parts.take(self.uses)
         return pa.ListArray.from_arrays(used.offsets.take(offsets(self.per_text)), used.values)
 
+    def only(self, chosen: np.ndarray) -> "Words":
+        """The same texts without the distinct words for which `chosen` is false."""
+        if chosen.all():
+            return self
+        uses = (np.cumsum(chosen) - 1)[self.uses[chosen[self.uses]]]
+        return Words(self.distinct.filter(chosen), uses, self.total(chosen).astype(np.int64))
+
     def blocks(self, size: int) -> Iterator["Words"]:
         """The same texts several times, each with another `size` bytes of the distinct words."""
         bounds = offsets(self.per_text)
@@ -44,7 +54,8 @@ def limit_batch_bytes(spark: SparkSession) -> None:
     """Have the session send Python a few megabytes at a time, unless it has a limit of its own.
 
     Spark's default suits short rows. Of texts it sends up to 64 MiB at once, and several copies of
-    such a batch lie outside the executor's heap.
+    such a batch lie outside the executor's heap. The setting is read when a result is computed, so
+    it has to outlast the call. Every operator that runs Python makes it, so all run alike.
     """
     if spark.conf.get(BATCH_BYTES, None) is None:
         spark.conf.set(BATCH_BYTES, _SMALL_BATCH_BYTES)
@@ -76,6 +87,23 @@ def slices(values: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
     return size_ranges(pc.binary_length(values).to_numpy(), size)
 
 
+def regrouped(batches: Iterable[Batch], join: Callable[[list[Batch]], Batch]) -> Iterator[Batch]:
+    """The same rows in runs of one size, in whatever batches they came.
+
+    Work that is done once per distinct word is less for longer runs than Spark should send at once.
+    """
+    held = []
+    for batch in batches:
+        step = max(len(batch) * _SMALL_BATCH_BYTES // (batch.nbytes + 1), 1)
+        for start in range(0, len(batch), step):
+            held.append(batch.slice(start, step))
+            if sum(part.nbytes for part in held) >= _RUN_BYTES:
+                yield join(held)
+                held = []
+    if held:
+        yield join(held)
+
+
 def size_ranges(sizes: np.ndarray, size: int) -> Iterator[slice]:
     """At least one range of consecutive items, each with `sizes` that add up to about `size`."""
     cuts = np.flatnonzero(np.diff(offsets(sizes)[:-1] // size)) + 1

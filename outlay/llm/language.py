@@ -5,7 +5,6 @@ by expectation-maximisation, and a text is scored with the forward algorithm, so
 cutting it into pieces is ever chosen.
 """
 
-import re
 from collections.abc import Iterator
 from pathlib import Path
 from typing import NamedTuple
@@ -13,13 +12,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.llm.batches import Words, limit_batch_bytes, shed_memory, slices, split_words
-from outlay.llm.columns import in_sample, text_or_empty, with_fields
+from outlay.llm.columns import text_or_empty, with_fields
 from outlay.llm.lattice import Lattice, Pieces, read_pieces
+from outlay.llm.long_words import Strip
 from outlay.session import cached
+from outlay.sources.scratch import materialize_as_table
 
 UNDETERMINED = "und"
 
@@ -30,9 +31,8 @@ _SMOOTHING = 0.01
 # An unlearned language spreads this much evenly. Being between the smoothing and 1, it wins only
 # where most pieces of a text are new to every learned language.
 _UNLEARNED_SHARE = 0.1
-# A longer run without white space is read as several words, which keeps lattices shallow.
-_WORD_CHARS = 256
-_LONG_RUN = re.compile(rf"\S{{{_WORD_CHARS}}}", re.ASCII)
+# Longer runs without white space get the same sums from a `Strip`, in fewer steps.
+_LATTICE_WORD_BYTES = 256
 # A lattice takes some 150 times the bytes of its words, so it is built for this many at a time.
 _LATTICE_BYTES = 128 << 10
 
@@ -51,19 +51,21 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from `text` and `lang`, over the pieces of the SentencePiece file `vocabulary`.
 
-    Each language is fitted on about `docs_per_language` whole texts at most, chosen by a hash of
-    the text, with copies counted once. Its prior comes from all rows. Rows whose `lang` is null or
-    `und` are not learned from. Over 500 languages is an error, which bounds the model's size.
+    Copies of a text count once. Each language is fitted on the `docs_per_language` whole texts that
+    have the smallest hashes, and its prior comes from all its texts. Rows whose `lang` is null or
+    `und` are not learned from, so an empty table gives a model without languages. Over 500
+    languages is an error, which bounds the model's size.
     """
     limit_batch_bytes(docs.sparkSession)
     pieces = read_pieces(vocabulary)
-    labelled = docs.where(F.col("lang") != UNDETERMINED)
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(_MOST_LANGUAGES + 1))
+    labelled = docs.where(F.col("lang") != UNDETERMINED).select("lang", "text", _text_hash())
+    distinct = materialize_as_table(labelled.drop("text").distinct())
+    sizes = dict(distinct.groupBy("lang").count().orderBy("lang").take(_MOST_LANGUAGES + 1))
     if len(sizes) > _MOST_LANGUAGES:
         raise ValueError(f"`lang` has more than {_MOST_LANGUAGES} different values.")
     log_probs = np.full((len(sizes), pieces.count), -np.log(pieces.count))
     if sizes:
-        with cached(_sample(labelled, sizes, docs_per_language)) as sample:
+        with cached(_sample(labelled, distinct, sizes, docs_per_language)) as sample:
             for _ in range(steps):
                 log_probs = _refit(sample, pieces, log_probs)
     return LanguageModel(pieces, list(sizes), np.log(list(sizes.values())), log_probs)
@@ -76,30 +78,48 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     has never seen scores near 0, however far the best learned language leads the others.
 
     A text that is null or has no letter gets `und` and 0, as does any text if the model knows no
-    language. Ties go to the first language by name. Columns of these two names are replaced.
+    language. Ties go to the first language by name. Words of any length are summed over whole, and
+    each row is scored on its own. Columns of these two names are replaced.
     """
     limit_batch_bytes(docs.sparkSession)
     return with_fields(docs, _classifier(docs, model)(text_or_empty()))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, to which `identify_languages` gives a language with enough certainty.
+    """The rows to which `identify_languages` gives a language with enough certainty.
 
-    A model that knows no language has no grounds to reject a text, unless it has no letter.
+    If they have a `lang` column, that language replaces null and `und` there; all else stays. A
+    model that knows no language has no grounds to reject a text, unless it has no letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(_LETTER))
     rows = docs.select(F.struct("*").alias("row"), "text")
     certain = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return identify_languages(rows, model).where(certain).select("row.*")
+    kept = identify_languages(rows, model).where(certain)
+    if "lang" in docs.columns:
+        lang = F.coalesce(F.nullif("row.lang", F.lit(UNDETERMINED)), "lang_pred")
+        kept = kept.withColumn("row", F.col("row").withField("lang", lang))
+    return kept.select("row.*")
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], docs_per_language: int) -> DataFrame:
-    """Distinct texts with the number of their `language`, dealt evenly to tasks."""
+def _text_hash() -> Column:
+    return F.xxhash64("text").alias("hash")
+
+
+def _sample(labelled: DataFrame, distinct: DataFrame, sizes: dict[str, int], k: int) -> DataFrame:
+    """The `k` distinct texts of least hash per `language`, by its number, dealt evenly to tasks."""
     number = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
-    share = F.get(F.lit([docs_per_language / size for size in sizes.values()]), number)
-    chosen = in_sample("text", share)
-    sample = labelled.where(chosen).select(number.alias("language"), text_or_empty().alias("text"))
+
+    def up_to(limits: list[int]) -> Column:
+        return F.col("hash") <= F.get(F.lit(limits), number)
+
+    # Hashes are uniform, so the least lie far inside this share, and only it has to be ranked.
+    bounds = [min((2 * k + 100 << 64) // size, 2**64 - 1) - 2**63 for size in sizes.values()]
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    least = distinct.where(up_to(bounds)).withColumn("rank", rank).where(F.col("rank") <= k)
+    last = dict(least.groupBy("lang").max("hash").collect())
+    chosen = labelled.where(up_to([last.get(lang) for lang in sizes]))
+    sample = chosen.select(number.alias("language"), text_or_empty().alias("text"))
     cores = labelled.sparkSession.sparkContext.defaultParallelism
     return sample.distinct().repartition(cores).sortWithinPartitions("language", "text")
 
@@ -139,8 +159,8 @@ def _classifier(docs: DataFrame, model: LanguageModel):
     def log_joints(texts: pa.Array) -> np.ndarray:
         joint = np.tile(log_priors, (len(texts), 1))
         for words, lattice in _lattices(texts, pieces):
-            for language, log_probs in enumerate(shared.value):
-                joint[:, language] += words.total(lattice.log_likelihoods(log_probs))
+            for language, per_word in enumerate(lattice.log_likelihoods(shared.value)):
+                joint[:, language] += words.total(per_word)
         return joint
 
     @F.arrow_udf("lang_pred string, score double")
@@ -159,15 +179,10 @@ def _classifier(docs: DataFrame, model: LanguageModel):
     return identify
 
 
-def _lattices(texts: pa.Array, pieces: Pieces) -> Iterator[tuple[Words, Lattice]]:
+def _lattices(texts: pa.Array, pieces: Pieces) -> Iterator[tuple[Words, Lattice | Strip]]:
     shed_memory()
-    for words in _words(texts).blocks(_LATTICE_BYTES):
-        yield words, Lattice(pieces, words.distinct)
-
-
-def _words(texts: pa.Array) -> Words:
-    texts = pc.utf8_lower(texts)
-    words = split_words(texts)
-    if pc.utf8_length(words.distinct).to_numpy().max(initial=0) <= _WORD_CHARS:
-        return words
-    return split_words(pa.array([_LONG_RUN.sub(r"\g<0> ", text) for text in texts.to_pylist()]))
+    words = split_words(pc.utf8_lower(texts))
+    is_long = pc.binary_length(words.distinct).to_numpy() > _LATTICE_WORD_BYTES
+    for kind, chosen in ((Lattice, ~is_long), (Strip, is_long)):
+        for block in words.only(chosen).blocks(_LATTICE_BYTES) if chosen.any() else ():
+            yield block, kind(pieces, block.distinct)

@@ -11,16 +11,18 @@ import sentencepiece
 
 from outlay.llm.batches import joined_bytes, offsets, places
 
+SPACE = ord(" ")
+
 _BYTES = 256
-_SPACE = ord(" ")
 _WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """A byte trie of `count` pieces. Node 0 is its root, and `edges[n - 1]` leads to node n."""
+    """A byte trie of `count` pieces of up to `longest` bytes. `edges[n - 1]` leads to node n."""
 
     count: int
+    longest: int
     edges: np.ndarray
     piece_at: np.ndarray
 
@@ -50,7 +52,7 @@ def read_pieces(path: Path | str) -> Pieces:
         ends.append(node)
     piece_at = np.full(len(nodes) + 1, -1, np.int32)
     piece_at[ends] = np.arange(len(ends))
-    return Pieces(len(ends), np.fromiter(nodes, np.int64), piece_at)
+    return Pieces(len(ends), max(map(len, spellings)), np.fromiter(nodes, np.int64), piece_at)
 
 
 class Lattice:
@@ -58,7 +60,7 @@ class Lattice:
 
     def __init__(self, pieces: Pieces, words: pa.Array):
         letters, lengths = joined_bytes(words)
-        at, length, piece = _matches(pieces, np.insert(letters, offsets(lengths), _SPACE))
+        at, length, piece = find_pieces(pieces, np.insert(letters, offsets(lengths), SPACE))
         lengths = lengths + 1
         reach = places(lengths).astype(np.min_scalar_type(lengths.max(initial=0)))[at] + length
         order = np.argsort(reach, kind="stable")
@@ -75,8 +77,8 @@ class Lattice:
         self._steps = [slice(*ends) for ends in pairwise([0, *changes.tolist(), len(at)])]
 
     def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
-        """The forward algorithm: per word, the log of its probability summed over all spellings."""
-        return self._forward(log_probs)[self._last]
+        """Per row of `log_probs` and word, the log of its probability summed over all spellings."""
+        return np.apply_along_axis(lambda row: self._forward(row)[self._last], -1, log_probs)
 
     def expected_uses(self, log_probs: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, if each spelling of a word counts by its probability."""
@@ -98,7 +100,7 @@ class Lattice:
         return sums
 
 
-def _matches(pieces: Pieces, text: np.ndarray) -> list[np.ndarray]:
+def find_pieces(pieces: Pieces, text: np.ndarray) -> list[np.ndarray]:
     """Start, length and number of every piece found in a text that ends with an extra space."""
     at = np.arange(len(text) - 1, dtype=np.int32)
     node, found = np.zeros_like(at), []

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from outlay.llm import language, queries
+from outlay.llm import language, long_words, queries
 from outlay.llm.inputs import read_table, vocabulary_file
 from outlay.llm.lattice import Lattice, Pieces, read_pieces
 from tests.helpers import rows_of, table_rows, tuples
@@ -42,6 +42,63 @@ def test_sums_cover_every_segmentation():
     assert np.allclose(lattice.expected_uses(np.log(probabilities), counts), uses)
 
 
+def forward_pass(pieces: Pieces, log_probs: np.ndarray, text: str) -> np.ndarray:
+    """The log probability of a text under each row of `log_probs`, byte by byte without a break."""
+    data = b" ".join([b"", *text.lower().encode().split()])
+    sums = np.full((len(data) + 1, len(log_probs)), -np.inf)
+    sums[0] = 0
+    for start in range(len(data)):
+        node = 0
+        for end in range(start + 1, len(data) + 1):
+            if not (node := int(pieces.children[node * 256 + data[end - 1]])):
+                break
+            if (piece := pieces.piece_at[node]) >= 0:
+                sums[end] = np.logaddexp(sums[end], sums[start] + log_probs[:, piece])
+    return sums[-1]
+
+
+def test_sums_are_carried_across_the_blocks_of_long_words(monkeypatch):
+    monkeypatch.setattr(long_words, "_STRETCH_CELLS", 500)
+    pieces = read_pieces(vocabulary_file(queries.LANGUAGE_PIECES))
+    log_probs = np.random.default_rng(0).uniform(-17, -0.1, (2, pieces.count))
+    words = pa.array([prose(0, 300).replace(" ", ""), "x" * 900, "a", "министратив" * 50])
+    strip, lattice = long_words.Strip(pieces, words), Lattice(pieces, words)
+    assert strip.log_likelihoods(log_probs) == pytest.approx(lattice.log_likelihoods(log_probs))
+    uses = (each.expected_uses(log_probs[0], np.array([1, 2, 3, 4])) for each in (strip, lattice))
+    assert np.allclose(*uses)
+
+
+def test_posteriors_are_those_of_an_unbroken_forward_pass(spark):
+    pieces, chance = read_pieces(vocabulary_file(queries.LANGUAGE_PIECES)), np.random.default_rng(0)
+    # The languages are so alike that even a long text leaves some doubt.
+    log_probs = chance.normal(-np.log(pieces.count), 0.002, (2, pieces.count)).astype(np.float32)
+    model = language.LanguageModel(pieces, ["aa", "bb"], np.log([2, 3]), log_probs)
+    with_unlearned = np.vstack([log_probs, np.full(pieces.count, np.log(0.1 / pieces.count))])
+    unspaced = prose(0, 1500).replace(" ", "")[:5000]
+    texts = ["A", prose(1, 80, "bb"), unspaced, f"so {unspaced[:700]} and {'这是一种语言。' * 60}"]
+    identified = language.identify_languages(documents(spark, texts), model)
+    for text, name, score in tuples(identified, "text", "lang_pred", "score"):
+        joint = forward_pass(pieces, with_unlearned, text) + np.log([2, 3, 1])
+        posterior = np.exp(joint - np.logaddexp.reduce(joint))
+        assert name == model.languages[posterior.argmax()] and score < 0.999
+        assert score == pytest.approx(posterior.max(), abs=1e-6)
+
+
+def test_copies_of_one_text_do_not_change_the_model(spark, odd_corpus):
+    docs = read_table(spark, odd_corpus, "documents").select("text", "lang")
+    models = [
+        language.fit_languages(
+            docs.union(spark.range(copies).selectExpr("'le oui'", "'bb'")),
+            vocabulary_file(queries.LANGUAGE_PIECES),
+            docs_per_language=10,
+            steps=1,
+        )
+        for copies in (1, 600_000)
+    ]
+    assert np.allclose(*(model.log_probs for model in models))
+    assert np.array_equal(*(model.log_priors for model in models))
+
+
 def test_held_out_documents_get_their_language(spark, corpus):
     docs = table_rows(corpus, "documents")
     truth = {doc["doc_id"]: doc["lang"] for doc in docs}

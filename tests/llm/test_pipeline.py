@@ -30,6 +30,9 @@ def test_each_stage_takes_effect(spark, odd_corpus):
         known.items()
     )
     assert not known.keys() & {None, "", "12 34 $% <>"}
+    labels = {row["doc_id"]: row["lang"] for row in results[0]}
+    assert None in (labels[row["doc_id"]] for row in results[1])
+    assert all(row["lang"] and labels[row["doc_id"]] in (None, row["lang"]) for row in results[1])
     assert distinct == Counter(known.keys()) != known
     cleaned = leaky[1].replace("made-up-1", "[REDACTED]")
     assert (distinct - redacted, redacted - distinct) == ({leaky[1]: 1}, {cleaned: 1})
