@@ -3,8 +3,15 @@
 A long text is halved until its leaves are short, wherever the cuts may fall, and the leaves are
 encoded in parallel. Neighbours are then joined level by level. At each join a window around the
 cut is encoded anew, and grows until both of its ends agree with what the two sides had.
+
+Agreement shows that the cut has no effect farther out, for each of a tokenizer's three steps.
+Normalisation never reaches across the start of a combining sequence, and windows end only there.
+Splitting looks no farther than its longest fixed token, and more tokens than that must agree. And
+merges that leave the same token at the same place leave the same ones beyond it (Berglund and van
+der Merwe, 2023).
 """
 
+import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 from typing import NamedTuple
@@ -21,8 +28,8 @@ from outlay.llm.codec import IDS, Codec
 from outlay.llm.columns import text_or_empty, with_fields
 
 _FIRST_WINDOW_CHARS = 256
-# More tokens than a special token or a contraction can be split into.
-_AGREEING_TOKENS = 32
+# The Hangul vowels and final consonants, which are letters but combine with what precedes them.
+_TRAILING_JAMO = range(0x1160, 0x1200)
 
 
 def encode(
@@ -36,8 +43,9 @@ def encode(
 
     `tokenizer` is a file of the tokenizers library. No special tokens are added, and nothing is
     cut or padded. With `round_trip`, `decoded` holds what `decode` makes of the ids. A null or
-    empty text has no ids, and repeated rows stay repeated. Only texts of more than `leaf_chars`
-    characters are shuffled. The new columns replace kept ones of the same name.
+    empty text has no ids, repeated rows stay repeated, and an empty table gives no rows. Only texts
+    of more than `leaf_chars` characters are shuffled. The new columns replace kept ones of the same
+    name.
     """
     limit_batch_bytes(docs.sparkSession)
     definition = _broadcast_tokenizer(docs, tokenizer)
@@ -99,28 +107,41 @@ def _splice(codec: Codec, left: Part, right: Part, width: int) -> np.ndarray | N
     The window is encoded whole and as two sides, which shows the tokens that the cut changed. On
     each side the next tokens out must be the same in the window, its side, and the part itself.
     """
-    tail, head = left.text[-width:], right.text[:width]
+    first = _sequence_start(left.text, range(len(left.text) - width, 0, -1)) or 0
+    beyond = _sequence_start(right.text, range(width, len(right.text)))
+    tail, head = left.text[first:], right.text[:beyond]
     encoded = codec.encode_each([tail, head, tail + head])
     before, after, window = (np.array(ids, np.int32) for ids in encoded)
     start, end, kept_left, kept_right = 0, len(window), left.ids[:0], right.ids[:0]
     if len(tail) < len(left.text):
-        start = _settled(left.ids, before, window)
+        start = _settled(codec, left.ids, before, window)
         if start is None:
             return None
         kept_left = left.ids[: len(left.ids) - len(before) + start]
     if len(head) < len(right.text):
-        settled = _settled(right.ids[::-1], after[::-1], window[start:][::-1])
+        settled = _settled(codec, right.ids[::-1], after[::-1], window[start:][::-1])
         if settled is None:
             return None
         end, kept_right = end - settled, right.ids[len(after) - settled :]
     return np.concatenate([kept_left, window[start:end], kept_right])
 
 
-def _settled(part: np.ndarray, side: np.ndarray, window: np.ndarray) -> int | None:
+def _sequence_start(text: str, places: range) -> int | None:
+    """The first of these places whose character never combines with what stands before it."""
+    for at in places:
+        base = unicodedata.normalize("NFKD", text[at])[0]
+        # An unassigned character may be a mark to a tokenizer that knows a later Unicode.
+        is_mark = unicodedata.category(base).startswith(("M", "Cn"))
+        if not is_mark and ord(base) not in _TRAILING_JAMO:
+            return at
+    return None
+
+
+def _settled(codec: Codec, part: np.ndarray, side: np.ndarray, window: np.ndarray) -> int | None:
     """How many leading tokens of the window the part can stand in for; all end towards the cut."""
     unchanged = _common_prefix(side, window)
     confirmed = _common_prefix(side[::-1], part[::-1])
-    return unchanged if unchanged + confirmed - len(side) >= _AGREEING_TOKENS else None
+    return unchanged if unchanged + confirmed - len(side) > codec.longest_fixed_token else None
 
 
 def _common_prefix(first: np.ndarray, second: np.ndarray) -> int:

@@ -15,6 +15,8 @@ IDS = pa.list_(pa.int32())
 _TEXTS_PER_CALL = 1024
 _WORDS_PER_TEXT = 64
 _REMEMBERED_BYTES = 32 << 20
+# The longest of the endings that pre-tokenizers split off as a whole.
+_CONTRACTION = "'ll"
 # A plain word has only Latin-1 letters, and perhaps some of these marks after them.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _MARKS = ".,!?;:"
@@ -38,6 +40,7 @@ class Codec:
         self._ends_word = np.array([bool(suffix) and t.endswith(suffix) for t in self._tokens])
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self.longest_fixed_token = max(len(token.encode()) for token in [_CONTRACTION, *added])
         self._ignores_spacing = self._splits_into({" a \t\n\v\f\rb ": "ab"}) and all(
             token.split() == [token] for token in added
         )
