@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from outlay.llm.columns import text_or_empty, unused_name, words
 from outlay.operators.joins import Lookup, join_lookup
-from outlay.operators.ordering import running_sums
+from outlay.operators.ordering import running_sums, sums_along
 from outlay.sources.scratch import materialize, materialize_as_table
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -37,9 +37,10 @@ def mix(
     null last, and repeated as needed. No target exceeds `max_copies` times its source; what is cut
     off goes to the others by weight.
 
-    Documents are taken whole, so a source misses its target by at most half of one document. Rows
-    of the same id and text count as one such document and are taken alike. A null source is a
-    source, and one without words gets no copies. Columns of the three new names are replaced.
+    Documents of any length are taken whole, so a source misses its target by at most half of one.
+    Rows of the same id and text share a draw; if the threshold falls on it, only as many of them
+    are taken as are needed. A null source is a source, one without words gets no copies, and an
+    empty table gives no rows. Columns of the three new names are replaced.
     """
     rows = materialize_as_table(measured.select(_source_key().alias("key"), "size", "draw"))
     sources = rows.groupBy("key").agg(F.sum("size").alias("source_size"))
@@ -49,10 +50,12 @@ def mix(
     thresholds = _thresholds(rows, targets.select("key", rest).where("wanted > 0"))
 
     key, plan = unused_name(measured, "key"), unused_name(measured, "plan")
-    facts = F.struct("source_size", "target", passes.alias("passes"), "threshold")
+    facts = F.struct("source_size", "target", passes.alias("passes"), "threshold", "from_ties")
     plans = targets.join(thresholds, "key", "left").fillna(0, ["threshold"])
     plans = plans.select(F.col("key").alias(key), facts.alias(plan))
     planned = join_lookup(measured.withColumn(key, _source_key()), plans, [key])
+    if not thresholds.where("from_ties IS NOT NULL").isEmpty():
+        planned = _with_ties_split(planned, key, plan)
     once_more = F.col("draw") < F.col(plan)["threshold"]
     added = {name: F.col(plan)[name] for name in ("source_size", "target")}
     copies = (F.col(plan)["passes"] + once_more.cast("int")).cast("int")
@@ -68,6 +71,18 @@ def resample(
     return mixed.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
+def _with_ties_split(planned: DataFrame, key: str, plan: str) -> DataFrame:
+    """Raise the threshold for as many of the rows right on it as supply what is still wanted."""
+    is_tied = (F.col("draw") == F.col(plan)["threshold"]) & F.col(plan)["from_ties"].isNotNull()
+    tied = planned.where(is_tied).select(F.col(key).alias("key"), F.struct("*").alias("row"))
+    tied = tied.withColumn("content", F.xxhash64(F.to_json("row")))
+    row = F.col("row")
+    comes_closer = F.col("so_far") - row["size"] / 2 < row[plan]["from_ties"]
+    raised = row.withField(f"{plan}.threshold", row["draw"] + comes_closer.cast("long"))
+    split = sums_along(tied, ["key"], ["content"], so_far=row["size"]).withColumn("row", raised)
+    return planned.where(~is_tied).union(split.select("row.*"))
+
+
 def _source_key() -> Column:
     """The source in a struct, where null equals null in a join."""
     return F.struct("source")
@@ -105,7 +120,8 @@ def _thresholds(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Per source, the `threshold` below which the draws hold the size nearest to that `wanted`.
 
     A histogram by the leading bits of the draw shows the bucket that the threshold lies in. Only
-    that bucket's rows are kept and split by the next bits, until a single draw is left.
+    that bucket's rows are kept and split by the next bits, until a single draw is left. If several
+    rows have it, `from_ties` is the size that they are to supply.
     """
     rows = join_lookup(rows, wanted, ["key"], "inner")
     for shift in range(_DRAW_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
@@ -115,14 +131,22 @@ def _thresholds(rows: DataFrame, wanted: DataFrame) -> DataFrame:
             break
         inside = boundary.join(rows.drop("wanted"), ["key", "bucket"], "inner")
         rows = materialize_as_table(inside.select("key", "size", "draw", "wanted"))
-    comes_closer = (F.col("wanted") * 2 > F.col("held")).cast("long")
-    return boundary.table.select("key", (F.col("lowest") + comes_closer).alias("threshold"))
+    is_tie = F.col("documents") > 1
+    comes_closer = (~is_tie & (F.col("wanted") * 2 > F.col("held"))).cast("long")
+    return boundary.table.select(
+        "key",
+        (F.col("lowest") + comes_closer).alias("threshold"),
+        F.when(is_tie, F.col("wanted")).alias("from_ties"),
+    )
 
 
 def _boundary_buckets(rows: DataFrame) -> DataFrame:
     """Per source, the bucket in which the running size passes `wanted`, and what it must supply."""
     histogram = rows.groupBy("key", "wanted", "bucket").agg(
-        F.sum("size").alias("held"), F.min("draw").alias("lowest"), F.max("draw").alias("highest")
+        F.count("*").alias("documents"),
+        F.sum("size").alias("held"),
+        F.min("draw").alias("lowest"),
+        F.max("draw").alias("highest"),
     )
     before = F.sum("held").over(Window.partitionBy("key").orderBy("bucket")) - F.col("held")
     remaining = histogram.withColumn("wanted", F.col("wanted") - before)

@@ -6,6 +6,7 @@ from itertools import cycle, groupby
 from operator import itemgetter
 
 import pytest
+from pyspark.sql import functions as F
 
 from outlay.llm import mixing, queries
 from tests.helpers import frame, rows_of, table_rows, tuples
@@ -38,7 +39,7 @@ def test_each_source_comes_near_its_target(spark, corpus):
     assert {source: sum(row["size"] for row in by_source[source]) for source in by_source} == sizes
     for source, rows in by_source.items():
         missed = abs(sum(row["taken"] for row in rows) - targets[source])
-        assert missed <= max(row["size"] * rows.count(row) for row in rows) / 2
+        assert missed <= max(row["size"] for row in rows) / 2
 
 
 def test_thresholds_pick_what_a_sort_would_and_are_nested(spark):
@@ -62,6 +63,16 @@ def test_thresholds_pick_what_a_sort_would_and_are_nested(spark):
     assert taken[0] < taken[1]
 
 
+def test_only_as_many_equal_rows_are_taken_as_are_needed(spark):
+    docs = spark.range(1000).selectExpr("7 AS doc_id", "'a b c d e' AS text", "'s' AS source")
+    docs = with_clutter(docs, "so_far").withColumn("note", F.monotonically_increasing_id() % 3)
+    first, again = (
+        tuples(mixing.resample(docs.repartition(tasks), [1], budget=1.5, max_copies=2))
+        for tasks in (2, 7)
+    )
+    assert len(first) == 1500 and first == again
+
+
 def test_resampling_repeats_and_drops_whole_rows(spark, as_if_large):
     rows = [(1, "a b", "small"), (2, None, "wordless"), (3, "c d e", "unwanted"), (None, "f", None)]
     docs = frame(spark, rows, "doc_id bigint, text string, source string")
