@@ -48,9 +48,11 @@ def find_secrets(docs: DataFrame, allowance: int = _ALLOWANCE) -> DataFrame:
     hexadecimal number. Spans count code points from 0, exclude their end, and are ordered by
     start, then kind. `encodings` lists the wrappings from the outside in; none for plain text.
 
-    An encoded part that unfolds into more than `allowance` characters, plus 32 for each of the
-    text, is not passed over but reported whole, as kind `opaque`. A null or empty text has no
-    spans. Rows are scanned one by one without a shuffle, and a `secrets` column is replaced.
+    The encoded parts of a text may together unfold into `allowance` characters, plus some 32 for
+    each of its own, so the work is linear in its length. A part that holds more than is left is not
+    passed over but reported whole, as kind `opaque`. A damaged stream is scanned up to the damage.
+    A null or empty text has no spans. Rows are scanned one by one without a shuffle, so repeated
+    ones stay and an empty table gives none. A `secrets` column is replaced.
     """
 
     @F.arrow_udf(from_arrow_type(_SPANS))

@@ -10,6 +10,7 @@ import unicodedata
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from dataclasses import dataclass
 from hashlib import blake2b
 from itertools import groupby
 from typing import NamedTuple
@@ -17,6 +18,8 @@ from typing import NamedTuple
 import numpy as np
 import zstandard
 
+from outlay.llm.batches import offsets
+
 # URL escapes, string-literal escapes, character references, full-width ASCII, and characters that
 # take no room. Dropping NUL among the last also turns UTF-16 into plain text.
 _ESCAPE = re.compile(
@@ -29,11 +32,11 @@ _ESCAPE_START = re.compile(r"[%\\&\uff01-\uff5e\x00\u200b-\u200d\u2060\ufeff]")
 _CONTROLS = {"n": "\n", "r": "\r", "t": "\t"}
 _LINE = re.compile(r"[^\n]+")
 
-# A run of either base64 alphabet. It goes on after a line of 64 or 76 digits, as in PEM and MIME.
+# A run of either base64 alphabet. It goes on after any line of 16 or more digits, indented or not.
 _DIGIT = r"[A-Za-z0-9+/_-]"
-_FULL_LINE = "|".join(rf"(?<={_DIGIT}{{{n}}})(?<!{_DIGIT}{{{n + 1}}})" for n in (64, 76))
-_BASE64 = re.compile(rf"{_DIGIT}{{16,}}(?:(?:{_FULL_LINE})\r?\n{_DIGIT}+)*={{0,2}}")
-_PLAIN_DIGITS = str.maketrans("-_", "+/", "\r\n=")
+_BASE64 = re.compile(rf"{_DIGIT}{{16,}}(?:(?<={_DIGIT}{{16}})\r?\n[ \t]*{_DIGIT}+)*={{0,2}}")
+_BASE64_LINE = re.compile(rf"({_DIGIT}+)=*")
+_PLAIN_DIGITS = str.maketrans("-_", "+/")
 
 # The signatures that compressed streams start with.
 _COMPRESSED = re.compile(r"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]|BZh[1-9]1AY|\xfd7zXZ|\(\xb5/\xfd")
@@ -41,66 +44,92 @@ _ZLIB_OR_GZIP = zlib.MAX_WBITS | 32
 # A decompressor copies the input that it leaves unread, and `x^` is a signature too. Fed the whole
 # rest each time, it would take quadratic time over a text of formulas.
 _FEED_BYTES = 4096
+# Zstandard takes no limit on its output, but these few bytes hold half a megabyte at most.
+_ZSTD_FEED_BYTES = 16
+_DAMAGE = (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError)
+# Each part of a text adds this many times its length to the allowance, so that what follows a
+# compression bomb is still read.
+_PART_ALLOWANCE = 8
+_INFLATED = "compressed"
 
 
 class Layer(NamedTuple):
     """A decoded text, with one character per byte where it is binary, and where it came from.
 
-    `origins` has the start and end, in the original, of each character; or a single row if the
-    layer can only be placed as a whole. It is None for the original itself. `text` is None for a
-    layer that was too costly to open.
+    `origins` has the start and end, in the original, of each stretch of the text; it is None for
+    the original itself. Stretches begin at `firsts`, or else at every character, and the last one
+    takes the rest. `text` is None for a layer that was too costly to open.
     """
 
     text: str | None
     origins: np.ndarray | None = None
     encodings: tuple[str, ...] = ()
+    firsts: np.ndarray | None = None
 
     def locate(self, start: int, end: int) -> tuple[int, int]:
         """The span of the original text that a span of this layer was decoded from."""
+        start, end = self._traced(start, end)
+        return int(start), int(end)
+
+    def inner(self, text: str | None, encoding: str, starts, ends, firsts=None) -> "Layer":
+        """The layer whose stretches were decoded from these spans of this one."""
+        origins = np.column_stack(self._traced(*np.atleast_1d(starts, ends)))
+        return Layer(text, origins, (*self.encodings, encoding), firsts)
+
+    def _traced(self, starts, ends) -> tuple:
         if self.origins is None:
-            return start, end
-        first, last = self.origins.take([start, end - 1], axis=0, mode="clip")
-        return int(first[0]), int(last[1])
+            return starts, ends
+        stretches = [starts, ends - 1]
+        if self.firsts is not None:
+            stretches = np.searchsorted(self.firsts, stretches, side="right") - 1
+        first, last = self.origins.take(stretches, axis=0, mode="clip")
+        return first[..., 0], last[..., 1]
+
 
-    def inner(self, text: str, encoding: str, starts, ends) -> "Layer":
-        """The layer decoded from these spans of this one."""
-        starts, ends = np.atleast_1d(starts, ends)
-        if self.origins is not None:
-            starts = self.origins.take(starts, axis=0, mode="clip")[:, 0]
-            ends = self.origins.take(ends - 1, axis=0, mode="clip")[:, 1]
-        return Layer(text, np.column_stack([starts, ends]), (*self.encodings, encoding))
+@dataclass
+class _Budget:
+    """The characters that a text may still unfold into, and whether a part has exceeded them."""
+
+    left: int
+    was_exceeded: bool = False
 
 
 def layers(text: str, allowance: int) -> Iterator[Layer]:
     """The text itself and all that it decodes to, until nothing new comes out.
 
-    A layer that was already seen for the same span is not opened again, which ends cycles. Each
-    encoded part of the text may unfold into `allowance` characters in all. If it holds more, as a
-    compression bomb does, a layer without text marks its span.
+    A layer that was already seen for the same span is not opened again, which ends cycles. All
+    encoded parts together may unfold into `allowance` characters and a few times their own length.
+    A layer without text marks each part that holds more than is left, as a compression bomb does.
     """
-    original = Layer(text)
+    original, budget = Layer(text), _Budget(allowance)
     yield original
-    for outermost in _unwrap(original, allowance):
-        pending, seen, left = deque([iter([outermost])]), set(), allowance
-        while pending and left >= 0:
-            for layer in pending.popleft():
-                left -= len(layer.text)
-                if left < 0:
-                    break
-                content = blake2b(layer.text.encode(errors="surrogatepass")).digest()
-                identity = content, layer.locate(0, len(layer.text))
-                if identity not in seen:
-                    seen.add(identity)
-                    pending.append(_unwrap(layer, allowance))
-                    yield layer
-        if left < 0:
-            span = outermost.locate(0, len(outermost.text))
-            yield Layer(None, np.array([span]), outermost.encodings)
-
-
-def _unwrap(layer: Layer, allowance: int) -> Iterator[Layer]:
-    for found in (_unescaped(layer), _from_base64(layer), _inflated(layer, allowance + 1)):
-        yield from (inner for inner in found if inner.text)
+    for part in _unwrap(original, budget):
+        if part.encodings != (_INFLATED,):
+            budget.left += _PART_ALLOWANCE * len(part.text)
+        yield from _unfolded(part, budget)
+
+
+def _unfolded(part: Layer, budget: _Budget) -> Iterator[Layer]:
+    pending, seen = deque([iter([part])]), set()
+    while pending:
+        for layer in pending.popleft():
+            if layer.text is None or len(layer.text) > budget.left:
+                budget.left, budget.was_exceeded = 0, True
+                span = part.origins[0, 0], part.origins[-1, 1]
+                yield Layer(None, np.array([span]), part.encodings)
+                return
+            budget.left -= len(layer.text)
+            content = blake2b(layer.text.encode(errors="surrogatepass")).digest()
+            identity = content, layer.locate(0, len(layer.text))
+            if identity not in seen:
+                seen.add(identity)
+                pending.append(_unwrap(layer, budget))
+                yield layer
+
+
+def _unwrap(layer: Layer, budget: _Budget) -> Iterator[Layer]:
+    for found in (_unescaped(layer), _from_base64(layer), _inflated(layer, budget)):
+        yield from (inner for inner in found if inner.text != "")
 
 
 def _unescaped(layer: Layer) -> Iterator[Layer]:
@@ -132,42 +161,68 @@ def _character(escape: re.Match) -> str:
 
 
 def _from_base64(layer: Layer) -> Iterator[Layer]:
-    """Each run that is not just a long word, in all four alignments in case it has a prefix."""
+    """Each run that is not just long words, in all four alignments in case it has a prefix.
+
+    What is decoded is traced to the lines of the run that it came from.
+    """
     for run in _BASE64.finditer(layer.text):
-        if run[0].isalpha() and run[0][1:].islower():
+        lines = list(_BASE64_LINE.finditer(layer.text, *run.span()))
+        if all(line[0].isalpha() and line[0][1:] == line[0][1:].lower() for line in lines):
             continue
-        digits = run[0].translate(_PLAIN_DIGITS)
+        digits = "".join(line[1] for line in lines).translate(_PLAIN_DIGITS)
+        starts, ends = np.transpose([line.span() for line in lines])
         for skip in range(4):
             whole = digits[skip:-1] if (len(digits) - skip) % 4 == 1 else digits[skip:]
             content = binascii.a2b_base64(whole + "=" * (-len(whole) % 4))
-            yield layer.inner(content.decode("latin-1"), "base64", *run.span())
+            firsts = (offsets(ends - starts)[:-1] - skip) * 3 // 4 if len(lines) > 1 else None
+            yield layer.inner(content.decode("latin-1"), "base64", starts, ends, firsts)
 
 
-def _inflated(layer: Layer, most_bytes: int) -> Iterator[Layer]:
-    """Each gzip, zlib, bzip2, xz or Zstandard stream."""
+def _inflated(layer: Layer, budget: _Budget) -> Iterator[Layer]:
+    """Each gzip, zlib, bzip2, xz or Zstandard stream, or as much as comes before any damage."""
     data = None
     for signature in _COMPRESSED.finditer(layer.text):
-        data = data or memoryview(layer.text.encode("latin-1", "replace"))
-        try:
-            content, unread = _inflate(data[signature.start() :], most_bytes)
-        except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
+        data, start = data or memoryview(layer.text.encode("latin-1", "replace")), signature.start()
+        if budget.was_exceeded and signature[0].startswith("BZ"):
+            # Even the first byte of such a stream can cost the work of nearly a megabyte.
+            yield layer.inner(None, _INFLATED, start, len(data))
             continue
-        span = signature.start(), len(data) - unread
-        yield layer.inner(content.decode("latin-1"), "compressed", *span)
-
-
-def _inflate(data: memoryview, most_bytes: int) -> tuple[bytes, int]:
-    """The content of the stream that `data` starts with, and how many bytes are known to follow."""
-    if data[:1] == b"(":
-        return zstandard.ZstdDecompressor().stream_reader(data).read(most_bytes), 0
-    if data[:1] == b"B":
-        stream = bz2.BZ2Decompressor()
-    elif data[:1] == b"\xfd":
-        stream = lzma.LZMADecompressor()
-    else:
-        stream = zlib.decompressobj(_ZLIB_OR_GZIP)
-    content = bytearray()
-    while data and len(content) < most_bytes and not stream.eof:
-        content += stream.decompress(data[:_FEED_BYTES], most_bytes - len(content))
-        data = data[_FEED_BYTES:]
-    return bytes(content), (len(stream.unused_data) + len(data) if stream.eof else 0)
+        content, length, is_sound = _inflate(data[start:], budget.left + 1, _FEED_BYTES)
+        # zlib's two-byte signatures mostly occur by chance, unless they open a decoded layer.
+        is_likely = len(signature[0]) > 2 or (layer.encodings and start == 0)
+        if is_likely and not is_sound:
+            content, length, _ = _inflate(data[start:], budget.left + 1, 1)
+        if is_likely or is_sound or len(content) > _FEED_BYTES:
+            yield layer.inner(content.decode("latin-1"), _INFLATED, start, start + length)
+
+
+def _inflate(data: memoryview, most_bytes: int, feed: int) -> tuple[bytearray, int, bool]:
+    """The content of the stream that `data` starts with, its length, and whether it is undamaged.
+
+    A call that meets damage loses its own output, so a `feed` of one byte saves the most. The
+    length reaches to the damage, or to the end of `data` if the stream's own end was not reached.
+    """
+    stream, content, piece, fed = _decompressor(data[0]), bytearray(), b"", 0
+    is_zstd, sips = data[:1] == b"(", data[:1] == b"B" and feed == 1
+    feed = min(feed, _ZSTD_FEED_BYTES) if is_zstd else feed
+    while not stream.eof and len(content) < most_bytes and (piece or fed < len(data)):
+        given = b"" if piece else data[fed : fed + feed]
+        fed += len(given)
+        # bzip2 gives out a whole block for its last byte, and checks it in the same call.
+        wanted = 1 + len(content) // _FEED_BYTES if sips else most_bytes - len(content)
+        try:
+            piece = stream.decompress(given) if is_zstd else stream.decompress(given, wanted)
+        except _DAMAGE:
+            return content, fed, False
+        content += piece
+    return content, fed - len(stream.unused_data) if stream.eof else len(data), True
+
+
+def _decompressor(first_byte: int):
+    if first_byte == ord("("):
+        return zstandard.ZstdDecompressor().decompressobj()
+    if first_byte == ord("B"):
+        return bz2.BZ2Decompressor()
+    if first_byte == 0xFD:
+        return lzma.LZMADecompressor()
+    return zlib.decompressobj(_ZLIB_OR_GZIP)

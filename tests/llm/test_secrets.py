@@ -112,6 +112,54 @@ def test_a_long_stream_is_read_whole_and_no_further(compress):
     assert whole[0].locate(0, len(content)) == (2, 2 + len(stream))
 
 
+@pytest.mark.parametrize("compress", [bz2.compress, lzma.compress, zstandard.compress])
+def test_a_thousand_bombs_share_one_allowance(monkeypatch, compress):
+    inflated, inflate = [], unwrapping._inflate
+
+    def counted(*given):
+        inflated.append(len((result := inflate(*given))[0]))
+        return result
+
+    monkeypatch.setattr(unwrapping, "_inflate", counted)
+    bomb = base64.b64encode(compress(b" " * 900_000)).decode()
+    found = list(unwrapping.layers(" ".join([bomb] * 1000), 1_000_000))
+    unread = {layer.locate(0, 1) for layer in found if layer.text is None}
+    step = len(bomb) + 1
+    assert unread == {(start, start + len(bomb)) for start in range(step, 1000 * step, step)}
+    assert sum(len(layer.text or "") for layer in found) < 1_000_000 + 10 * 1000 * step
+    assert sum(inflated) < 0.6 * 1000 * 900_000
+
+
+@pytest.mark.parametrize(
+    "compress, checksum_at",
+    [
+        (gzip.compress, -6),
+        (zlib.compress, -1),
+        (bz2.compress, -3),
+        (bz2.compress, 11),
+        (lzma.compress, -24),
+        (zstandard.ZstdCompressor(write_checksum=True).compress, -1),
+    ],
+)
+def test_a_stream_with_a_wrong_checksum_is_still_read(compress, checksum_at):
+    # The stream is corrupted on purpose.
+    stream = bytearray(compress(f"id {ACCESS}\n".encode()))
+    stream[checksum_at] ^= 0x10
+    found = unwrapping.layers(base64.b64encode(stream).decode(), 10**6)
+    assert any(ACCESS in layer.text for layer in found)
+
+
+def test_base64_of_any_width_is_traced_to_the_lines_that_hold_the_secret(spark):
+    texts, expected = [], []
+    for width, line_end in product([32, 57, 60, 72, 120], ["\n", "\r\n    "]):
+        hidden = b"." * (2 * width * 3 // 4 - 10) + ACCESS.encode() + b"." * 2 * width
+        lines = re.findall(f".{{1,{width}}}", base64.b64encode(hidden).decode())
+        texts.append("key: " + line_end.join([*lines, "Regards"]))
+        expected.append([line_end.join(lines[1:3])])
+    found = zip(texts, spans_of(spark, texts))
+    assert [[text[start:end] for _, start, end in spans] for text, spans in found] == expected
+
+
 def test_false_signatures_cost_in_proportion_to_the_text(monkeypatch):
     fed = []
 
