@@ -1,26 +1,28 @@
 """Web archives: writing pages as WARC, replacing repeated payloads by revisits, reading them back.
 
-An archive is a folder of `.warc.gz` files with a `manifest` table that names them. Spark commits
-the manifest, so the files of a failed or repeated task are never part of an archive. Tasks stream
-files through Arrow's file systems. To find repeats only headers are shuffled, never payloads.
+An archive that is written here is a folder of `.warc.gz` files with a `manifest` table that names
+them. Spark commits the manifest, so the files of a failed or repeated task are never part of it. A
+folder without a manifest, such as a crawler's, is all the `.warc` and `.warc.gz` files below it.
+Tasks stream files through Arrow's file systems. To find repeats only headers are shuffled.
 """
 
 import math
 import string
 from collections.abc import Iterable, Iterator
 from datetime import datetime
-from hashlib import sha256
+from hashlib import sha1, sha256
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from outlay.llm.batches import limit_batch_bytes
 from outlay.llm.columns import text_or_empty
-from outlay.llm.warc_files import Record, new_record_id, read_file, warc_date, write_files
+from outlay.llm.warc_files import PAGE_ID, Record, new_record_id, read_file, warc_date, write_files
 from outlay.operators.joins import join_lookup
-from outlay.sources.files import Files
+from outlay.sources.files import Files, is_hidden
 from outlay.sources.scratch import materialize_as_table
 
 RESPONSE, REVISIT = "response", "revisit"
@@ -28,7 +30,6 @@ RESPONSE, REVISIT = "response", "revisit"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _END_OF_HEAD = b"\r\n\r\n"
-_PAGE_ID = "Page-ID"
 _BATCH_BYTES = 8 << 20
 _HEADER_BYTES = 512
 _MANIFEST = pa.schema({"file": pa.string()})
@@ -39,10 +40,12 @@ _RECORDS = pa.schema(
         "record_type": pa.string(),
         "record_id": pa.string(),
         "refers_to_record": pa.string(),
+        "refers_to_capture": pa.string(),
         "page_id": pa.int64(),
         "url": pa.string(),
         "date": pa.string(),
         "payload_digest": pa.string(),
+        "other_digests": pa.list_(pa.string()),
         "payload_bytes": pa.int64(),
         "payload": pa.binary(),
     }
@@ -56,8 +59,10 @@ def write_pages(
 
     The payload is the html in UTF-8, empty for null. A null or empty url is written as
     `about:blank`, and characters that a URI cannot hold are percent-encoded. A null `page_id` stays
-    null, repeated rows are repeated records, and other columns are ignored.
+    null, repeated rows are repeated records, and other columns are ignored. A page of any length is
+    one record, and an empty table gives an archive without files.
     """
+    limit_batch_bytes(pages.sparkSession)
     folder, date = _new_archive(pages.sparkSession, folder), warc_date(captured_at)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,23 +78,29 @@ def write_pages(
 def deduplicate(spark: SparkSession, source: str, target: str, min_bytes: int = 100) -> None:
     """Copy an archive to a new one, in which each payload of `min_bytes` or more is stored once.
 
-    Among equal payloads, the smallest `page_id` stays a response, nulls last and ties by url. The
-    others become `revisit` records with new ids and headers that point to it.
+    Among equal payloads, the smallest `page_id` stays a response, nulls last and ties by date and
+    url. The others, and earlier revisits of any of them, become `revisit` records with new ids and
+    headers that point to it. All else is copied, with links inside a file kept up to date.
     """
     source, target = Files(spark).qualified(source), _new_archive(spark, target)
-    headers = read_records(spark, source, payloads=False)
+    records = read_records(spark, source, payloads=False)
     is_candidate = (F.col("record_type") == RESPONSE) & (F.col("payload_bytes") >= min_bytes)
-    headers = materialize_as_table(headers.where(is_candidate | (F.col("record_type") == REVISIT)))
+    responses, revisits = _resolved(records.where(is_candidate | (F.col("record_type") == REVISIT)))
+    headers = responses.union(revisits)
     marked = join_lookup(headers, _originals(headers), ["payload_digest"], "inner")
-    repeats = marked.where(F.col("record_id") != F.col("original.record_id"))
-    repeats = repeats.select("file", "position", "payload_digest", "original")
+    repeats = marked.where("file != original.file OR position != original.position")
+    repeats = repeats.select("file", "position", "record_id", "payload_digest", "original")
 
     def rewrite(listed: pa.Table, repeats: pa.Table) -> pa.Table:
-        repeated = set(repeats["position"].to_pylist())
+        new_ids = {at: new_record_id() for at in repeats["position"].to_pylist()}
+        renamed = dict(zip(repeats["record_id"].to_pylist(), new_ids.values()))
         batches = repeats.sort_by("position").to_batches(_BATCH_BYTES // _HEADER_BYTES)
         pointers = (repeat for batch in batches for repeat in batch.to_pylist())
-        records = enumerate(read_file(f"{source}/{listed['file'][0]}"))
-        kept = (_revisit(old, next(pointers)) if at in repeated else old for at, old in records)
+        records = (_relinked(old, renamed) for old in read_file(f"{source}/{listed['file'][0]}"))
+        kept = (
+            _revisit(record, new_ids[at], next(pointers)) if at in new_ids else record
+            for at, record in enumerate(records)
+        )
         return _manifest(write_files(target, kept, math.inf))
 
     files, tasks = _files(spark, source)
@@ -99,11 +110,13 @@ def deduplicate(spark: SparkSession, source: str, target: str, min_bytes: int =
 
 
 def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """The records of an archive as stored. A revisit has the digest but no size and no payload.
+    """The records of an archive as stored. A revisit has no size and no payload.
 
-    Digests of responses are computed from the bytes read, as SHA-256 in hexadecimal. Without
-    `payloads`, the `payload` column is null.
+    `payload_digest` is a SHA-256 in hexadecimal: for a revisit the one it states, if any, and else
+    that of the bytes read. `other_digests` has their SHA-1 and any other that the record states.
+    Without `payloads`, the `payload` column is null.
     """
+    limit_batch_bytes(spark)
     folder = Files(spark).qualified(folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,31 +135,62 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 
 
 def read_pages(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """The captures of an archive, each revisit joined to the response with its payload digest.
+    """The captures of an archive, each revisit joined to its response.
 
-    Returns `page_id`, `url`, `date`, `record_type`, `payload_digest`, the `payload_bytes` and the
-    `payload` in full, and for revisits the page it `refers_to`. The last three are null for a
-    revisit whose response is not in the archive.
+    That is the record that it refers to, or else one with its payload digest, or else the capture
+    whose URI and date it names. Returns `page_id`, `url`, `date`, `record_type`, `payload_digest`,
+    the `payload_bytes` and the `payload` in full, and for revisits the page it `refers_to` and that
+    page's `refers_to_url`. The last four are null for a revisit whose response is not there.
     """
     records = read_records(spark, folder, payloads)
-    records = materialize_as_table(records.where(F.col("record_type").isin(RESPONSE, REVISIT)))
-    revisits = records.where(F.col("record_type") == REVISIT)
-    responses = records.where(F.col("record_type") == RESPONSE)
-    wanted = revisits.select("payload_digest").distinct()
-    first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "payload_bytes", "payload"))
-    stored = join_lookup(responses, wanted, ["payload_digest"], "semi")
-    stored = stored.groupBy("payload_digest").agg(first.alias("stored"))
-    resolved = join_lookup(revisits, stored, ["payload_digest"])
+    responses, revisits = _resolved(records.where(F.col("record_type").isin(RESPONSE, REVISIT)))
+    if payloads:
+        wanted = revisits.select("payload_digest").distinct()
+        stored = join_lookup(responses, wanted, ["payload_digest"], "semi")
+        stored = stored.groupBy("payload_digest").agg(F.first("payload").alias("payload"))
+        revisits = join_lookup(revisits.drop("payload"), stored, ["payload_digest"])
+    own = "page_id", "url", "date", "record_type", "payload_digest", "payload_bytes", "payload"
+    return responses.unionByName(revisits).select(*own, "refers_to", "refers_to_url")
+
+
+def _resolved(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The responses, and the revisits with the digest, size, page and url of their response."""
+    unknown = {"refers_to": F.lit(None).cast("long"), "refers_to_url": F.lit(None).cast("string")}
+    records = materialize_as_table(records).withColumns(unknown)
+    is_revisit = F.col("record_type") == REVISIT
+    responses, revisits = records.where(~is_revisit), records.where(is_revisit)
+    if revisits.isEmpty():
+        return responses, revisits.limit(0)
+
+    revisits = revisits.withColumn("clues", _clues("refers_to_record", F.col("refers_to_capture")))
+    asked = revisits.select("clues").distinct().selectExpr("*", "posexplode(clues) AS (at, clue)")
+    facts = F.struct(F.col("page_id").isNull(), "page_id", "url", "payload_digest", "payload_bytes")
+    own_clues = F.explode(_clues("record_id", F.concat_ws(" ", "date", "url"))).alias("clue")
+    offered = responses.select(own_clues, facts.alias("stored"))
+    answers = join_lookup(offered, asked.select("clue").distinct(), ["clue"], "semi")
+    answers = answers.groupBy("clue").agg(F.min("stored").alias("stored"))
+    best = join_lookup(asked, answers, ["clue"], "inner")
+    best = best.groupBy("clues").agg(F.min_by("stored", "at").alias("stored"))
+    found = {
+        "payload_digest": F.coalesce("stored.payload_digest", "payload_digest"),
+        "payload_bytes": F.col("stored.payload_bytes"),
+        "refers_to": F.col("stored.page_id"),
+        "refers_to_url": F.col("stored.url"),
+    }
+    joined = join_lookup(revisits, best, ["clues"])
+    return responses, joined.withColumns(found).select(*responses.columns)
+
 
-    own = "page_id", "url", "date", "record_type", "payload_digest"
-    return responses.select(*own, "payload_bytes", "payload", F.lit(None).alias("refers_to")).union(
-        resolved.select(*own, "stored.payload_bytes", "stored.payload", "stored.page_id")
-    )
+def _clues(record_id: str, capture: Column) -> Column:
+    """What a response is known by, or what a revisit knows of it, the most exact first."""
+    exact = F.array(record_id, F.concat(F.lit("sha256:"), "payload_digest"))
+    return F.array_compact(F.concat(exact, "other_digests", F.array(capture)))
 
 
 def _originals(headers: DataFrame) -> DataFrame:
     """The `original` response of each payload digest that several records have."""
-    rank = F.struct(F.col("page_id").isNull().alias("last"), "page_id", "url", "date", "record_id")
+    order = "page_id", "date", "url", "record_id", "file", "position"
+    rank = F.struct(F.col("page_id").isNull().alias("last"), *order)
     original = F.min(F.when(F.col("record_type") == RESPONSE, rank)).alias("original")
     groups = headers.groupBy("payload_digest").agg(original, F.count("*").alias("records"))
     return groups.where("records > 1 AND original IS NOT NULL").drop("records")
@@ -159,8 +203,13 @@ def _new_archive(spark: SparkSession, folder: str) -> str:
 
 
 def _files(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
-    """The manifest, and a number of tasks at which few get more than one file."""
-    files = spark.read.schema(from_arrow_schema(_MANIFEST)).parquet(f"{folder}/manifest")
+    """Each `file` of an archive, and a number of tasks at which few get more than one."""
+    access, manifest = Files(spark), f"{folder}/manifest"
+    if access.exists(manifest):
+        files = spark.read.schema(from_arrow_schema(_MANIFEST)).parquet(manifest)
+    else:
+        is_archive = F.col("name").rlike(r"(?i)\.warc(?:\.gz)?\z") & ~is_hidden("name")
+        files = access.listing(folder).where(is_archive).select(F.col("name").alias("file"))
     return files, 2 * files.count() + 1
 
 
@@ -176,17 +225,17 @@ def _response(page_id: int | None, url: str, payload: bytes, date: str) -> Recor
         "WARC-Target-URI": quote(url, safe=string.punctuation) or "about:blank",
         "WARC-Payload-Digest": f"sha256:{sha256(payload).hexdigest()}",
         "Content-Type": "application/http; msgtype=response",
-        _PAGE_ID: page_id,
+        PAGE_ID: page_id,
     }
     return Record(fields, _HTTP_HEAD % len(payload) + _END_OF_HEAD + payload)
 
 
-def _revisit(record: Record, repeat: dict) -> Record:
+def _revisit(record: Record, record_id: str, repeat: dict) -> Record:
     """The record with its HTTP head only, and a pointer in place of the payload."""
     fields = record.fields | {
         "WARC-Type": REVISIT,
-        "WARC-Record-ID": new_record_id(),
-        "WARC-Profile": _SAME_PAYLOAD,
+        "WARC-Record-ID": record_id,
+        "WARC-Profile": record.fields.get("WARC-Profile", _SAME_PAYLOAD),
         "WARC-Payload-Digest": f"sha256:{repeat['payload_digest']}",
         "WARC-Refers-To": repeat["original"]["record_id"],
         "WARC-Refers-To-Target-URI": repeat["original"]["url"],
@@ -194,31 +243,38 @@ def _revisit(record: Record, repeat: dict) -> Record:
         "WARC-Truncated": "length",
         "WARC-Block-Digest": None,
     }
-    return Record(fields, _split(record)[0])
+    return Record(fields, record.http_head)
 
 
-def _split(record: Record) -> tuple[bytes, bytes]:
-    """A record's HTTP head, if it has one, and its payload."""
-    if not record.fields.get("Content-Type", "").startswith("application/http"):
-        return b"", record.block
-    head, gap, payload = record.block.partition(_END_OF_HEAD)
-    return head + gap, payload
+def _relinked(record: Record, renamed: dict[str, str]) -> Record:
+    """The record with the new ids of the records that it names, as a request names its response."""
+    links = {
+        name: "\n".join(renamed.get(old, old) for old in record.fields[name].split("\n"))
+        for name in record.fields.keys() & {"WARC-Concurrent-To", "WARC-Refers-To"}
+    }
+    return Record(record.fields | links, record.block)
 
 
 def _row(record: Record, with_payload: bool) -> dict:
-    fields, payload = record.fields, _split(record)[1]
+    fields, stated, url = record.fields, record.stated_digest(), record.uri("WARC-Target-URI")
+    is_sha256 = (stated or "").startswith("sha256:")
     row = {
         "record_type": fields["WARC-Type"],
-        "record_id": fields["WARC-Record-ID"],
+        "record_id": fields.get("WARC-Record-ID"),
         "refers_to_record": fields.get("WARC-Refers-To"),
-        "page_id": int(fields[_PAGE_ID]) if _PAGE_ID in fields else None,
-        "url": fields.get("WARC-Target-URI"),
-        "date": fields["WARC-Date"],
+        "page_id": int(fields[PAGE_ID]) if PAGE_ID in fields else None,
+        "url": url,
+        "date": fields.get("WARC-Date"),
+        "other_digests": [stated] if stated and not is_sha256 else [],
     }
+    if date := fields.get("WARC-Refers-To-Date"):
+        row["refers_to_capture"] = f"{date} {record.uri('WARC-Refers-To-Target-URI') or url}"
     if fields["WARC-Type"] == REVISIT:
-        return row | {"payload_digest": fields.get("WARC-Payload-Digest", "").rpartition(":")[2]}
+        return row | {"payload_digest": stated.partition(":")[2] if is_sha256 else None}
+    payload = record.payload
     return row | {
         "payload_digest": sha256(payload).hexdigest(),
+        "other_digests": sorted({*row["other_digests"], f"sha1:{sha1(payload).hexdigest()}"}),
         "payload_bytes": len(payload),
         "payload": payload if with_payload else None,
     }

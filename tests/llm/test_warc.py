@@ -2,8 +2,10 @@
 
 import gzip
 import zlib
+from base64 import b32encode
 from collections import Counter
-from hashlib import sha256
+from hashlib import sha1, sha256
+from pathlib import Path
 
 import pytest
 
@@ -75,6 +77,58 @@ def test_repeated_payloads_are_stored_once_and_read_back_whole(spark, as_if_larg
     assert len(dict(links)) == len(pages) and {to for _, to in links if to} <= responses
 
 
+def foreign_record(kind: str, number: int, block: bytes, *fields: str) -> bytes:
+    """A made-up record of another writer, which spells field names in lower case."""
+    lines = [
+        "WARC/1.0",
+        f"warc-type: {kind}",
+        f"warc-record-id: <urn:made-up:{number}>",
+        f"warc-date: 2020-01-{number:02}T00:00:00Z",
+        f"warc-target-uri: <http://{number}.example/>",
+        "content-type: Application/HTTP;\r\n\tmsgtype=response",
+        f"content-length: {len(block)}",
+        *fields,
+    ]
+    return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_a_foreign_archive_is_read_resolved_and_deduplicated(spark, tmp_path):
+    page, head = prose(0, 50).encode(), b"HTTP/1.1 200 OK\r\n\r\n"
+    chunks = b"".join(b"%x\r\n%s\r\n" % (len(part), part) for part in (page[:30], page[30:], b""))
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + chunks
+    by_digest = f"warc-payload-digest: sha1:{b32encode(sha1(page).digest()).decode()}"
+    by_uri = "warc-refers-to-target-uri: http://2.example/"
+    links = [f"warc-concurrent-to: <urn:made-up:{number}>" for number in (2, 99)]
+    first = [foreign_record("response", 2, chunked), foreign_record("request", 7, b"GET /", *links)]
+    second = [
+        foreign_record("response", 1, head + page, by_digest),
+        foreign_record("revisit", 3, head, by_digest),
+        foreign_record("revisit", 4, b"", "warc-refers-to: <urn:made-up:2>", by_digest),
+        foreign_record("revisit", 5, head, by_uri, "warc-refers-to-date: 2020-01-02T00:00:00Z"),
+        foreign_record("revisit", 6, head, "warc-payload-digest: sha1:" + "A" * 32),
+    ]
+    crawl, stored = tmp_path / "crawl", str(tmp_path / "stored")
+    (crawl / "day 2").mkdir(parents=True)
+    (crawl / "a.warc").write_bytes(b"".join(first))
+    (crawl / "day 2" / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, second)))
+    (crawl / "index.cdx").write_text("no archive")
+
+    def captures(folder: str) -> list[tuple]:
+        pages = tuples(warc.read_pages(spark, folder), "url", "refers_to_url", "payload")
+        return [(url[7], original and original[7], payload) for url, original, payload in pages]
+
+    known, lost = [("1", None, page), ("3", "1", page)], ("6", None, None)
+    as_crawled = [("2", None, page), ("4", "2", page), ("5", "2", page)]
+    assert captures(str(crawl)) == sorted([*known, *as_crawled, lost])
+    warc.deduplicate(spark, str(crawl), stored)
+    assert captures(stored) == sorted([*known, *((number, "1", page) for number in "245"), lost])
+
+    records = [one for file in Path(stored).glob("*.warc.gz") for one in read_file(f"file:{file}")]
+    fields = {record.uri("WARC-Target-URI")[7]: record.fields for record in records}
+    assert fields["7"]["WARC-Concurrent-To"] == fields["2"]["WARC-Record-ID"] + "\n<urn:made-up:99>"
+    assert sum(page[40:] in record.block for record in records) == 1
+
+
 def test_a_file_that_is_cut_short_is_an_error(tmp_path):
     cut = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 50\r\n\r\nshort"
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(cut))
