@@ -32,7 +32,7 @@ def expand_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFram
     turn. A null role or text is empty, rows without `conv_id` are one conversation, and other
     columns are ignored. A task holds no more of a conversation than its last example does, and the
     examples of a long one, whose total size is quadratic, are dealt out to many tasks and marked
-    `is_dealt`.
+    `is_dealt`. Texts of any length are written whole, and an empty table gives no examples.
     """
     role, text = text_or_empty("role").alias("role"), text_or_empty().alias("text")
     in_order = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", role, text)))

@@ -56,7 +56,8 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most `max_distance` bits are linked, and a group is all that
     links reach. Its id is its smallest `doc_id`, null only if all are null. Texts without words
-    share a fingerprint and so a group. Repeated rows stay repeated; other columns are ignored.
+    share a fingerprint and so a group. Texts of any length are hashed whole. Repeated rows stay
+    repeated, an empty table gives no rows, and other columns are ignored.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     first_id = F.col("first.doc_id").alias("component_id")

@@ -1,13 +1,14 @@
 """Prefix-target examples: exact round trips, and loss masks that cover one reply each."""
 
 import random
+from collections import defaultdict
 from hashlib import sha256
 
 from pyspark.sql import functions as F
 
-from outlay.llm import chat
-from outlay.llm.inputs import SCHEMAS, read_table
-from tests.helpers import frame, rows_of, tuples
+from outlay.llm import chat, queries
+from outlay.llm.inputs import SCHEMAS
+from tests.helpers import frame, rows_of, table_rows, tuples
 from tests.llm.support import assert_matches_sql, with_clutter
 
 
@@ -17,11 +18,21 @@ def conversations(spark, *rows: tuple):
 
 
 def test_digests_read_back_equal_those_of_the_input(spark, corpus):
-    turns = read_table(spark, corpus, "conversations")
-    audit = chat.audit_examples(chat.expand_examples(turns, keep_unanswered=True))
+    audit = queries.conversation_digests(spark, corpus)
     assert_matches_sql(audit, corpus, "conversation_digests")
     assert "Python" not in audit._jdf.queryExecution().executedPlan().toString()
 
+    by_conversation, expected = defaultdict(list), set()
+    for row in table_rows(corpus, "conversations"):
+        place = row["turn"] is None, row["turn"]
+        by_conversation[row["conv_id"]].append((place, row["role"] or "", row["text"] or ""))
+    for key, turns in by_conversation.items():
+        written = "".join(f"{role}\n{text}\n" for _, role, text in sorted(turns))
+        trained = "".join(text for _, role, text in sorted(turns) if role == "assistant")
+        whole, masked = (sha256(text.encode()).hexdigest() for text in (written, trained))
+        expected.add((key, len(turns), whole, len(trained), masked))
+    assert set(tuples(audit.drop("formatted_chars"))) == expected
+
 
 def test_each_reply_is_trained_once_after_all_that_came_before(spark):
     turns = conversations(

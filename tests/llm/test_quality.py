@@ -1,10 +1,63 @@
-"""Quality measures against SQL, and verdicts against labels that the model did not see."""
+"""Quality measures and scores by hand, and verdicts against labels that the model did not see."""
+
+import math
+import re
+from collections import Counter
+from itertools import pairwise
+
+import pytest
+from xxhash import xxh64_intdigest
 
 from outlay.llm import quality, queries
 from outlay.llm.inputs import read_table
-from tests.helpers import frame, rows_of, tuples
+from tests.helpers import frame, rows_of, table_rows, tuples
 from tests.llm.support import assert_matches_sql, documents, prose, with_clutter
 
+BUCKETS = 1 << 15
+
+
+def measures_of(text: bytes) -> tuple:
+    words, lines = text.split(), [line for line in text.split(b"\n") if line.split()]
+    triples = list(zip(words, words[1:], words[2:]))
+    uses = Counter(triples)
+    repeated = {at + step for at, key in enumerate(triples) if uses[key] > 1 for step in range(3)}
+    letters, symbols = len(b"".join(words).decode()), len(re.findall(rb"[#*$%&|<>]", text))
+    fails = len(words) < 50 or 2 * len(repeated) > len(words)
+    return len(words), letters, symbols, len(lines) - len(set(lines)), len(repeated), fails
+
+
+def buckets_of(text: bytes) -> list[int]:
+    def then(seed: int, word: int) -> int:
+        return xxh64_intdigest(word.to_bytes(8, "little"), seed)
+
+    words = [xxh64_intdigest(word, 42) for word in text.split()]
+    pairs = [then(then(42, first), second) for first, second in pairwise(words)]
+    return [gram % BUCKETS for gram in words + pairs]
+
+
+@pytest.mark.parametrize("corpus", ["sample_tables", "odd_corpus"], indirect=True)
+def test_measures_scores_and_the_threshold_by_hand(spark, corpus):
+    rows = table_rows(corpus, "documents")
+    docs = [(row["doc_id"], (row["text"] or "").encode()) for row in rows]
+    good = {row["doc_id"] for row in table_rows(corpus, "labels") if row["quality"] == 1} - {None}
+    trusted = [text for key, text in docs if key in good]
+    left_out = [text for text in trusted if xxh64_intdigest(text, 42) % 4 == 0]
+    raw = Counter(bucket for _, text in docs for bucket in buckets_of(text))
+    target = Counter(b for text in trusted if text not in left_out for b in buckets_of(text))
+    all_raw, all_target = raw.total(), target.total()
+    ratios = {b: (target[b] * all_raw / raw[b] + BUCKETS) / (all_target + BUCKETS) for b in raw}
+
+    def score(text: bytes) -> float:
+        logs = [math.log(ratios[bucket]) for bucket in buckets_of(text)]
+        return sum(logs) / max(len(logs), 1)
+
+    calibrating = sorted(score(text) for text in left_out if not measures_of(text)[-1])
+    threshold = math.floor(1000 * calibrating[math.ceil(len(calibrating) / 100) - 1]) / 1000 - 0.05
+    judged = [(key, *measures_of(text), score(text)) for key, text in docs]
+    expected = {(*row[:-1], not row[-2] and row[-1] >= threshold): row[-1] for row in judged}
+    found = {row[:-1]: row[-1] for row in tuples(queries.quality_verdicts(spark, corpus))}
+    assert found == pytest.approx(expected, abs=1e-6)
+
 
 def test_measures_equal_their_sql(spark, corpus):
     verdicts = queries.quality_verdicts(spark, corpus)
