@@ -15,7 +15,7 @@ from outlay.sources.scratch import materialize_as_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those that fit none of the labelled languages clearly."""
+    """Drop texts that fit none of the labelled languages clearly, and fill in a missing `lang`."""
     model = language.fit_languages(docs, vocabulary_file(LANGUAGE_PIECES))
     return language.keep_identified(on_all_cores(docs), model)
 
