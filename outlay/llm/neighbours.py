@@ -1,145 +1,178 @@
 """Approximate nearest neighbours by inner product, over shards that each have a pruned graph.
 
 Rows are dealt to shards of bounded size by a hash, so crowds of similar vectors make no shard hot.
-Queries travel in blocks. A task searches one shard for one block, and Spark merges the best finds.
+A shard is stored once and then searched where it lies. Queries come to it in blocks of bounded
+size, and only the best finds of each shard are shuffled to be merged.
 """
 
+import io
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outlay.llm.batches import offsets, places
-from outlay.llm.proximity_graph import build_graph, search_graph
+from outlay.llm.batches import as_matrix, limit_batch_bytes, offsets, places
+from outlay.llm.proximity_graph import Searcher, build_graph, longest_first
 from outlay.sources.scratch import materialize_as_table, scratch_folder
 
-_INDEX = "shard int, dimensions int, vec_ids array<bigint>, vector array<double>, edges array<int>"
+_INDEX = "dimensions int, vec_ids array<bigint>, ids_per_point binary, points binary, edges binary"
 _FINDS = "query_id bigint, query_hash bigint, vec_id bigint, score double"
-_QUERIES_PER_BLOCK = 4096
-# A pass shuffles one copy of the index for each of its blocks.
-_BLOCKS_PER_PASS = 2
-# Queries are copied to every shard. That work is split into a task for each so many shards.
-_SHARDS_PER_SENDER = 32
-# With more tasks than groups, few tasks are dealt two.
-_TASKS_PER_GROUP = 3
+_SHARD_NUMBERS = 1 << 22
+_BLOCK_NUMBERS = 1 << 21
+# A small table is still dealt to all cores, down to shards of this many rows.
+_LEAST_SHARD_ROWS = 8192
+_TRIAL_QUERIES = 128
+_FINDS_PER_STEP = 1 << 18
 
 
 def build_index(
     vectors: DataFrame,
-    shard_rows: int = 4096,
-    degree: int = 32,
+    shard_rows: int = 64_000,
+    degree: int = 64,
     beam: int = 48,
     relaxation: float = 1.2,
 ) -> DataFrame:
     """Index every row of `vectors` (vec_id, embedding) as a table that can be stored and reused.
 
-    Each row of the index is a node: a distinct vector of a shard, the ids that have it, and its
-    edges. Rows without an id, and vectors that are null, empty, zero, or hold a null or non-finite
-    number, take no part. A repeated row counts once, and other columns are ignored.
+    Each row of the index is a shard of about `shard_rows` vectors or 32 MiB at most: its distinct
+    points, the ids that have each, and their edges. Rows without an id, and vectors that are null,
+    empty, zero, or hold a null or non-finite number, take no part. A repeated row counts once, an
+    empty table has no shards, and other columns are ignored.
     """
-    rows = _usable(vectors)
-    shards = max(math.ceil(rows.count() / shard_rows), 1)
+    spark = vectors.sparkSession
+    limit_batch_bytes(spark)
+    rows, numbers = _measured(vectors)
+    busy = min(spark.sparkContext.defaultParallelism, rows // _LEAST_SHARD_ROWS)
+    shards = math.ceil(max(rows / shard_rows, numbers / _SHARD_NUMBERS, busy, 1))
 
     def index_shard(shard: pa.Table) -> pa.Table:
-        _, first, node = np.unique(_matrix(shard), axis=0, return_index=True, return_inverse=True)
-        nodes, ids = shard.take(first), shard["vec_id"].to_numpy()
-        members = pa.ListArray.from_arrays(offsets(np.bincount(node)), ids[np.lexsort((ids, node))])
-        edges = build_graph(_matrix(nodes), degree, beam, relaxation)
-        edges = pa.ListArray.from_arrays(np.arange(len(edges) + 1) * degree, edges.ravel())
-        columns = nodes["shard"], nodes["dimensions"], members, nodes["vector"], edges
-        return pa.table(list(columns), ["shard", "dimensions", "vec_ids", "vector", "edges"])
-
-    dealt = rows.distinct().withColumn("shard", _dealt_to(shards))
-    grouped = dealt.repartition(_TASKS_PER_GROUP * shards, "shard").groupBy("shard", "dimensions")
+        points, point_of = np.unique(as_matrix(shard["vector"]), axis=0, return_inverse=True)
+        order, ids = longest_first(points), shard["vec_id"].to_numpy()
+        points, point_of = points[order], np.argsort(order)[point_of]
+        edges = build_graph(points, degree, beam, relaxation)
+        row = {
+            "dimensions": pa.scalar(points.shape[1], pa.int32()),
+            "vec_ids": ids[np.lexsort((ids, point_of))],
+            "ids_per_point": _packed(np.bincount(point_of), np.uint8),
+            "points": _packed(points, np.float32),
+            "edges": _packed(edges, np.uint16),
+        }
+        return pa.Table.from_pylist([row])
+
+    dealt = _usable(vectors).withColumn("shard", _dealt_to(shards)).repartitionById(shards, "shard")
+    grouped = dealt.groupBy("shard", "dimensions")
     return materialize_as_table(grouped.applyInArrow(index_shard, _INDEX))
 
 
-def search(index: DataFrame, queries: DataFrame, k: int, beam: int = 96) -> DataFrame:
+def search(
+    index: DataFrame, queries: DataFrame, k: int, beam: int = 64, recall: float = 0.95
+) -> DataFrame:
     """The `k` best finds for each row of `queries`: `query_id`, `rank` from 1, `vec_id`, `score`.
 
     The score is the inner product of the original vectors in double precision; ties go to the
     smaller id. A query never finds its own id, nor a vector of another length. Queries that could
-    not be indexed take no part, and an id with several vectors gets a ranking for each.
+    not be indexed take no part, a repeated one is answered once, and an id with several vectors
+    gets a ranking for each. With no queries or no shards there are no rows.
 
-    The queries are answered in passes of a few blocks, and each pass is stored before the next
-    begins. So the tasks and the shuffle of a job grow with the index alone, however many ask.
+    How wide a beam must be depends on the data. So each shard first tries some of the queries
+    against all its points, and widens `beam` until it would give its part of that `recall`.
     """
-    spark, asked = index.sparkSession, _usable(queries)
-    blocks = range(max(math.ceil(asked.count() / _QUERIES_PER_BLOCK), 1))
-    asked = asked.withColumn("block", _dealt_to(len(blocks))).repartition("block").distinct()
-    asked = materialize_as_table(asked.sortWithinPartitions("block"))
-    shards = range((index.agg(F.max("shard")).first()[0] or 0) + 1)
-    answers = scratch_folder(spark, "neighbours")
-    for first in blocks[::_BLOCKS_PER_PASS]:
-        best = _search_blocks(index, asked, shards, blocks[first:][:_BLOCKS_PER_PASS], k, beam)
+    spark = index.sparkSession
+    limit_batch_bytes(spark)
+    blocks = max(math.ceil(_measured(queries)[1] / _BLOCK_NUMBERS), 1)
+    asked = _usable(queries).withColumn("block", _dealt_to(blocks))
+    asked = materialize_as_table(asked.repartition("block").sortWithinPartitions("block"))
+    # Rows are dealt at random, so a shard is likely to hold only its share of the best.
+    fewest_shards = index.groupBy("dimensions").count().agg(F.min("count")).first()[0] or 1
+    likely_finds = min(math.ceil(2 * k / fewest_shards), k) + 1
+
+    best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
+    rank, answers = F.row_number().over(best_first), scratch_folder(spark, "neighbours")
+    for number in range(blocks):
+        block = asked.where(F.col("block") == number).withColumn("query_hash", _row_hash())
+        shared = spark.sparkContext.broadcast(block.toArrow().sort_by("query_hash"))
+
+        def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_struct_array()):
+                alike = shared.value.filter(pc.field("dimensions") == row["dimensions"])
+                if len(alike):
+                    yield from _Shard(row).finds(alike, k, likely_finds, recall, max(beam, 2 * k))
+
+        finds = index.mapInArrow(search_shards, _FINDS).withColumn("rank", rank)
+        best = finds.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
         best.write.parquet(answers, mode="append")
+        shared.destroy()
     return spark.read.schema(best.schema).parquet(answers)
 
 
-def _search_blocks(
-    index: DataFrame, asked: DataFrame, shards: range, blocks: range, k: int, beam: int
-) -> DataFrame:
-    """The rankings of the queries in `blocks`, merged from their finds in every shard."""
-    nodes = index.withColumn("block", _each_of(blocks))
-    asked = asked.where(F.col("block").between(blocks[0], blocks[-1]))
-    asked = asked.withColumn("query_hash", F.xxhash64("vector"))
-    senders = math.ceil(len(shards) / _SHARDS_PER_SENDER)
-    asked = asked.repartition(senders, "vec_id", "query_hash").withColumn("shard", _each_of(shards))
-
-    def search_shard(nodes: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(nodes, block, k, max(beam, 2 * k))
-
-    tasks, pairing = _TASKS_PER_GROUP * len(shards) * len(blocks), ("shard", "block", "dimensions")
-    nodes, asked = (rows.repartition(tasks, *pairing).groupBy(*pairing) for rows in (nodes, asked))
-    finds = nodes.cogroup(asked).applyInArrow(search_shard, _FINDS)
-    best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
-    ranked = finds.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
-
-
-def _search_shard(nodes: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Table:
-    asker, found, scores = [np.zeros(0, int)], [np.zeros(0, np.int64)], [np.zeros(0)]
-    if len(nodes) and len(block):
-        # Edges number the nodes in the order of their vectors.
-        points, order = np.unique(_matrix(nodes), axis=0, return_index=True)
-        nodes, queries = nodes.take(order).combine_chunks(), _matrix(block)
-        members = nodes["vec_ids"].chunk(0)
-        ids, starts = members.values.to_numpy(), members.offsets.to_numpy()
-        # Of the ids that share a vector, only the first few can be among the best.
-        contenders = np.minimum(np.diff(starts), k + 1)
-        beams = search_graph(points, _matrix(nodes, "edges"), queries, beam)
-        for at, (own_id, met) in enumerate(zip(block["vec_id"].to_numpy(), beams)):
-            met = met[met < len(points)]
-            their_ids = ids[np.repeat(starts[met], contenders[met]) + places(contenders[met])]
-            exact = np.repeat((points[met] * queries[at]).sum(axis=1), contenders[met])
-            best = np.lexsort((their_ids, -exact))
-            best = best[their_ids[best] != own_id][:k]
-            asker.append(np.full(len(best), at))
-            found.append(their_ids[best])
-            scores.append(exact[best])
-    askers = block.select(["vec_id", "query_hash"]).take(np.concatenate(asker))
-    columns = [*askers.columns, np.concatenate(found), np.concatenate(scores)]
-    return pa.table(columns, ["query_id", "query_hash", "vec_id", "score"])
+class _Shard:
+    """One row of the index, unpacked inside a task."""
+
+    def __init__(self, row: pa.StructScalar):
+        self._ids, self._counts = row["vec_ids"].values.to_numpy(), _unpacked(row["ids_per_point"])
+        self._firsts = offsets(self._counts)
+        self._searcher = Searcher(_unpacked(row["points"]), _unpacked(row["edges"]))
+
+    def finds(
+        self, queries: pa.Table, k: int, likely_finds: int, recall: float, beam: int
+    ) -> Iterator[pa.RecordBatch]:
+        trial = as_matrix(queries["vector"][:_TRIAL_QUERIES])
+        beam = self._searcher.beam_for(trial, likely_finds, recall, beam)
+        for some in queries.combine_chunks().to_batches(1 + _FINDS_PER_STEP // beam):
+            met, scores = self._searcher.search(as_matrix(some["vector"]), beam)
+            asker, ids, scores = self._best_ids(some["vec_id"].to_numpy(), met, scores, k)
+            columns = [some["vec_id"].take(asker), some["query_hash"].take(asker), ids, scores]
+            yield pa.record_batch(columns, ["query_id", "query_hash", "vec_id", "score"])
+
+    def _best_ids(self, own_ids, met, scores, k: int) -> list[np.ndarray]:
+        """Query, id and score of the `k` best ids, other than its own, that each query has met."""
+        only_own = (self._counts[met] == 1) & (self._ids[self._firsts[met]] == own_ids[:, None])
+        needed = np.sort(np.where(only_own, -np.inf, scores), axis=1)[:, -k:][:, :1]
+        asker, at = np.nonzero(scores >= needed)
+        # Of the ids that share a point, only the first few can be among the best.
+        contenders = np.minimum(self._counts[met[asker, at]].astype(int), k + 1)
+        asker, at = np.repeat(asker, contenders), np.repeat(at, contenders)
+        points, scores = met[asker, at], scores[asker, at]
+        ids = self._ids[self._firsts[points] + places(contenders)]
+        order = np.lexsort((ids, -scores, asker))
+        order = order[ids[order] != own_ids[asker[order]]]
+        order = order[places(np.bincount(asker[order])) < k]
+        return [asker[order], ids[order], scores[order]]
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda number: F.abs(number) < math.inf)
     usable = F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda number: number != 0)
-    return vectors.where(usable).select(
-        F.col("vec_id").cast("long"), vector.alias("vector"), F.size(vector).alias("dimensions")
-    )
+    rows = vectors.where(usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
+    return rows.distinct().withColumn("dimensions", F.size("vector"))
+
+
+def _measured(vectors: DataFrame) -> tuple[int, int]:
+    """How many rows a table has, and how many numbers in all its vectors."""
+    rows, numbers = vectors.agg(F.count("*"), F.sum(F.size("embedding"))).first()
+    return rows, numbers or 0
+
+
+def _row_hash() -> Column:
+    return F.xxhash64("vec_id", "vector")
 
 
 def _dealt_to(groups: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(groups)).cast("int")
+    return F.pmod(_row_hash(), F.lit(groups)).cast("int")
 
 
-def _each_of(groups: range) -> Column:
-    return F.explode(F.sequence(F.lit(groups[0]), F.lit(groups[-1])))
+def _packed(numbers: np.ndarray, narrower: type) -> bytes:
+    """An array in numpy's own format, and in the narrower type if that changes no number."""
+    with np.errstate(over="ignore"):
+        narrowed, file = numbers.astype(narrower), io.BytesIO()
+    np.save(file, narrowed if np.array_equal(narrowed, numbers) else numbers)
+    return file.getvalue()
 
 
-def _matrix(rows: pa.Table, column: str = "vector") -> np.ndarray:
-    return rows[column].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+def _unpacked(value: pa.BinaryScalar) -> np.ndarray:
+    return np.load(io.BytesIO(value.as_py()))

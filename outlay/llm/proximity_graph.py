@@ -1,73 +1,108 @@
 """The search graph of one shard of vectors (Subramanya et al., 2019), for many points at a time.
 
+Edges are chosen by direction alone, so no vector is long enough to crowd out the edges of others.
+Searches go by inner product, and start from the longest points, which win most of those.
+
 `edges` has a row of out-neighbours per point, padded with the number of points.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 _ENTRY_POINTS = 16
-_POINTS_PER_BATCH = 128
-_EXPANDED_PER_STEP = 6
+_POINTS_PER_BATCH = 64
+_EXPANDED_PER_STEP = 8
+# Points that are added together do not see each other, so they are few beside those already there.
+_GROWTH = 1 / 16
 _LARGEST_INT = np.iinfo(np.int32).max
-# Its square still fits a single-precision number.
-_LONGEST_INVERSE = 1e15
+# Searches work in single precision, with lengths within this factor of the median.
+_LENGTH_RANGE = 1e30
+
+
+def longest_first(points: np.ndarray) -> np.ndarray:
+    """The order in which `build_graph` takes points. Equally long ones are shuffled."""
+    shuffled = np.random.default_rng(0).permutation(len(points))
+    return shuffled[np.argsort(-_polar(points)[0][shuffled], kind="stable")]
 
 
 def build_graph(points: np.ndarray, degree: int, beam: int, relaxation: float) -> np.ndarray:
-    """Edges along which `search_graph` finds the points of largest inner product with a query.
+    """Up to `degree` edges per point, along which a `Searcher` finds the largest inner products.
 
-    The graph starts random and is refined twice: a greedy search for each point proposes its
-    neighbours, pruning keeps a diverse few, and these are offered the edge back.
+    Points are added in turn: a greedy search proposes neighbours, pruning keeps a diverse few, and
+    these get the edge back. A point that runs out of room is pruned again. Its last edge is to the
+    next shorter point, so that every point can be reached whatever the others are like.
     """
-    inverted, count = _inverted(points), len(points)
-    # With one more coordinate, the nearest point is that of the largest inner product.
-    sought = np.column_stack([inverted, np.ones(count, np.float32)])
-    searched = np.column_stack([inverted, -(inverted * inverted).sum(axis=1) / 2])
-    steps = 1 + np.random.default_rng(0).permutation(count - 1)[:degree]
-    edges = np.full((count, degree), count, np.int32)
-    edges[:, : len(steps)] = (np.arange(count)[:, None] + steps) % count
-    entries = _entry_points(points)
-    for factor in (1.0, relaxation):
-        proposed = [_beam_search(searched, edges, entries, some, beam) for some in _batches(sought)]
-        _offer(inverted, edges, np.arange(count), np.concatenate(proposed), factor)
-        for nodes, sources in _incoming(edges):
-            _offer(inverted, edges, nodes, sources, factor)
-    return edges
-
-
-def search_graph(
-    points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int
-) -> np.ndarray:
-    """For each query, the `beam` best points that a beam search meets, padded like `edges`."""
-    entries, scaled = _entry_points(points), (points / np.abs(points).max()).astype(np.float32)
-    queries = (queries / np.abs(queries).max(axis=1, keepdims=True)).astype(np.float32)
-    found = [_beam_search(scaled, edges, entries, batch, beam) for batch in _batches(queries)]
-    return np.concatenate(found)
+    directions, count, done = _polar(points)[1], len(points), 1
+    edges = np.full((count, degree - 1), count, np.int32)
+    while done < count:
+        new = np.arange(done, min(done + 1 + int(done * _GROWTH), count))
+        proposed = _beam_searches(directions, edges, _entry_points(done), directions[new], beam)
+        _choose_edges(directions, edges, new, proposed, degree // 2, relaxation)
+        for nodes, sources in _incoming(edges, new):
+            pool = np.sort(np.hstack([edges[nodes], sources]), axis=1)
+            edges[nodes], full = pool[:, : degree - 1], pool[:, degree - 1] < count
+            _choose_edges(directions, edges, nodes[full], pool[full], degree * 3 // 4, relaxation)
+        done += len(new)
+    return np.column_stack([edges, np.arange(1, count + 1, dtype=np.int32)])
+
+
+class Searcher:
+    """Beam searches in the graph of some points."""
+
+    def __init__(self, points: np.ndarray, edges: np.ndarray):
+        lengths, directions = _polar(points)
+        scales = np.clip(lengths / np.median(lengths), 1 / _LENGTH_RANGE, _LENGTH_RANGE)
+        self._points, self._edges = points, edges.astype(np.int32)
+        self._scaled = directions * scales[:, None].astype(np.float32)
+
+    def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per query, the `beam` best points that it meets, and their exact inner products."""
+        beam, entries = min(beam, len(self._points)), _entry_points(len(self._points))
+        met = _beam_searches(self._scaled, self._edges, entries, _polar(queries)[1], beam)
+        exact = [(self._points[own] * query).sum(axis=1) for own, query in zip(met, queries)]
+        return met, np.array(exact)
+
+    def beam_for(self, queries: np.ndarray, k: int, recall: float, beam: int) -> int:
+        """A beam, this one or wider, that finds that share of the queries' `k` best points."""
+        k = min(k, len(self._points))
+        best = np.argpartition(-(queries @ self._points.T), k - 1, axis=1)[:, :k]
+        needed = (self._points[best] * queries[:, None]).sum(axis=2).min(axis=1, keepdims=True)
+        while beam < len(self._points):
+            found = (self.search(queries, beam)[1] >= needed).sum(axis=1)
+            if np.minimum(found, k).mean() >= recall * k:
+                break
+            beam += 1 + beam // 4
+        return beam
 
 
-def _inverted(points: np.ndarray) -> np.ndarray:
-    """The points with inverted lengths, among which near ones suit an inner-product search.
+def _polar(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths of non-zero points, and their directions in single precision."""
+    largest = np.abs(points).max(axis=1).astype(np.float64)
+    shrunk = (points / largest[:, None]).astype(np.float32)
+    lengths = np.linalg.norm(shrunk, axis=1)
+    return largest * lengths, shrunk / lengths[:, None]
 
-    This is the Moebius transformation of Zhou et al. (2019). It leaves unit vectors as they are.
-    """
-    lengths = np.linalg.norm(points, axis=1, keepdims=True)
-    stretch = np.minimum(lengths.max() / lengths, _LONGEST_INVERSE)
-    return (points / lengths * stretch).astype(np.float32)
+
+def _entry_points(count: int) -> np.ndarray:
+    """The longest points, and some of every length."""
+    spread = np.linspace(0, count - 1, _ENTRY_POINTS).astype(int)
+    return np.union1d(np.arange(min(count, _ENTRY_POINTS)), spread).astype(np.int32)
 
 
-def _entry_points(points: np.ndarray) -> np.ndarray:
-    """The longest points, which win most inner products, and some from all over the shard."""
-    longest = np.argsort(-np.linalg.norm(points, axis=1), kind="stable")[:_ENTRY_POINTS]
-    return np.union1d(longest, np.linspace(0, len(points) - 1, _ENTRY_POINTS).astype(int))
+def _beam_searches(points, edges, entries, queries, beam) -> np.ndarray:
+    seen = np.empty((min(len(queries), _POINTS_PER_BATCH), len(points) + 1), bool)
+    found = [_beam_search(points, edges, entries, some, beam, seen) for some in _batches(queries)]
+    return np.concatenate(found)
 
 
-def _beam_search(points, edges, entries, queries, beam) -> np.ndarray:
+def _beam_search(points, edges, entries, queries, beam, seen) -> np.ndarray:
     """Follow the edges of each query's best unexpanded points until its beam has no such point."""
     padding, active = len(points), np.arange(len(queries))
     result = np.empty((len(queries), beam), np.int32)
-    seen = np.zeros((len(queries), padding + 1), bool)
+    seen[:, :padding], seen[:, padding] = False, True
     beams = _beam_keys(np.full(result.shape, -np.inf, np.float32), padding) | 1
-    reached = np.tile(entries.astype(np.int32), (len(queries), 1))
+    reached, per_step = np.tile(entries, (len(queries), 1)), max(beam // 16, _EXPANDED_PER_STEP)
     while len(active):
         fresh = _first_met(reached, seen, active)
         products = (points.take(fresh, axis=0, mode="clip") @ queries[active, :, None])[:, :, 0]
@@ -77,7 +112,7 @@ def _beam_search(points, edges, entries, queries, beam) -> np.ndarray:
 
         low_bits = beams.astype(np.int32)
         nodes, expanded = low_bits >> 1, (low_bits & 1).astype(bool)
-        next_up = np.argsort(expanded, axis=1, kind="stable")[:, :_EXPANDED_PER_STEP]
+        next_up = np.argsort(expanded, axis=1, kind="stable")[:, :per_step]
         chosen, done = (np.arange(len(active))[:, None], next_up), expanded.all(axis=1)
         beams[chosen] |= 1
         reached = edges.take(nodes[chosen], axis=0, mode="clip").reshape(len(active), -1)
@@ -108,57 +143,53 @@ def _first_met(reached: np.ndarray, seen: np.ndarray, active: np.ndarray) -> np.
     return fresh
 
 
-def _offer(points, edges, nodes, candidates, relaxation) -> None:
-    """Let each node choose its edges anew from those it has and its row of candidates."""
-    for rows in _batches(np.arange(len(nodes))):
-        pool = np.hstack([edges[nodes[rows]], candidates[rows]])
-        edges[nodes[rows]] = _robust_prune(points, nodes[rows], pool, edges.shape[1], relaxation)
+def _choose_edges(points, edges, nodes, pools, most, relaxation) -> None:
+    """Replace the edges of each node by those that pruning keeps of its pool of candidates."""
+    edges[nodes] = len(points)
+    for some, pool in zip(_batches(nodes), _batches(pools)):
+        kept = _robust_prune(points, some, pool, most, relaxation)
+        edges[some, : kept.shape[1]] = kept
 
 
-def _robust_prune(points, nodes, pool, degree, relaxation) -> np.ndarray:
+def _robust_prune(points, nodes, pool, most, relaxation) -> np.ndarray:
     """Keep candidates nearest first, unless a kept one is `relaxation` times nearer to them.
 
     A strict sweep comes before the relaxed one, so that a crowd of near copies cannot use up the
     room that the long edges need.
     """
     padding = len(points)
-    pool = np.sort(pool, axis=1)
-    usable = (pool != padding) & (pool != nodes[:, None]) & (np.diff(pool, prepend=-1) != 0)
     spokes = points.take(pool, axis=0, mode="clip") - points[nodes, None]
-    lengths = np.einsum("ncd,ncd->nc", spokes, spokes)
-    cross = spokes @ spokes.transpose(0, 2, 1)
-
-    kept, room = np.full((len(nodes), degree), padding, np.int32), np.full(len(nodes), degree)
-    waiting, to_kept = np.where(usable, lengths, np.inf), np.full_like(lengths, np.inf)
-    for factor in sorted({1.0, relaxation**2}):
-        while True:
-            diverse = (factor * to_kept > waiting) & (room > 0)[:, None]
-            takers = np.flatnonzero(diverse.any(axis=1))
-            if not len(takers):
-                break
-            at = np.where(diverse, waiting, np.inf).argmin(axis=1)[takers]
-            room[takers] -= 1
-            kept[takers, room[takers]], waiting[takers, at] = pool[takers, at], np.inf
-            taken, others = lengths[takers, at, None], lengths[takers]
-            apart = np.where(others >= taken, taken + others - 2 * cross[takers, at], np.inf)
-            to_kept[takers] = np.minimum(to_kept[takers], apart)
-    return np.sort(kept, axis=1)
-
-
-def _incoming(edges: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Nodes and a padded row of the sources of their edges, in as many turns as a hub needs."""
-    count, degree = edges.shape
-    order = np.argsort(edges, axis=None, kind="stable")[: (edges < count).sum()]
-    targets, sources = edges.take(order), order // degree
-    turns, columns = np.divmod(np.arange(len(order)) - np.searchsorted(targets, targets), degree)
-    offers = []
+    lengths = np.where(pool < padding, np.einsum("ncd,ncd->nc", spokes, spokes), np.inf)
+    nearest_first = np.arange(len(nodes))[:, None], np.argsort(lengths, axis=1)
+    pool, spokes, lengths = pool[nearest_first], spokes[nearest_first], lengths[nearest_first]
+    # How much farther each candidate is from another one than from the node, in squares.
+    detours = lengths[:, :, None] - spokes @ (2 * spokes).transpose(0, 2, 1)
+
+    kept = np.zeros(pool.shape, bool)
+    for factor in (1.0, relaxation):
+        hides = detours <= (factor**-2 - 1) * np.nan_to_num(lengths)[:, None, :]
+        diverse = pool < padding
+        for at in range(pool.shape[1] - 1):
+            hidden = hides[:, at, at + 1 :] & (diverse[:, at] | kept[:, at])[:, None]
+            diverse[:, at + 1 :] &= ~hidden
+        diverse &= ~kept
+        kept |= diverse & (diverse.cumsum(axis=1) <= most - kept.sum(axis=1, keepdims=True))
+    return np.sort(np.where(kept, pool, padding), axis=1)[:, :most]
+
+
+def _incoming(edges: np.ndarray, new: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Nodes and a padded row of the `new` ones that point to them, in several turns for hubs."""
+    (count, width), outgoing = edges.shape, edges[new]
+    per_turn = 1 + width // 4
+    order = np.argsort(outgoing, axis=None, kind="stable")[: (outgoing < count).sum()]
+    targets, sources = outgoing.take(order), new[order // width]
+    turns, columns = np.divmod(np.arange(len(order)) - np.searchsorted(targets, targets), per_turn)
     for turn in np.unique(turns):
         now = turns == turn
         nodes, rows = np.unique(targets[now], return_inverse=True)
-        table = np.full((len(nodes), degree), count, np.int32)
+        table = np.full((len(nodes), per_turn), count, np.int32)
         table[rows, columns[now]] = sources[now]
-        offers.append((nodes, table))
-    return offers
+        yield nodes, table
 
 
 def _batches(rows: np.ndarray) -> list[np.ndarray]:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from outlay.llm import neighbours, queries
+from outlay.llm.proximity_graph import Searcher, build_graph, longest_first
 from tests.helpers import frame, table_rows, tuples
 from tests.llm.support import with_clutter
 
@@ -31,19 +32,46 @@ def assert_recall(found: list[tuple], vectors: dict[int, list]) -> None:
 
 
 def test_recall_on_a_corpus(spark, corpus):
-    vectors = {row["vec_id"]: row["embedding"] for row in table_rows(corpus, "embeddings")}
+    vectors = {
+        row["vec_id"]: row["embedding"]
+        for row in table_rows(corpus, "embeddings")
+        if row["vec_id"] is not None and any(row["embedding"] or [])
+        if all(x is not None and math.isfinite(x) for x in row["embedding"])
+    }
     assert_recall(tuples(queries.nearest_neighbours(spark, corpus)), vectors)
 
 
-@pytest.mark.parametrize("kind", ["uneven lengths", "a third near copies", "a third copies"])
+@pytest.mark.parametrize("factor", [5, 100, 10**6])
+def test_one_long_vector_does_not_spoil_the_graph(large_tables, factor):
+    points = np.array([row["embedding"] for row in table_rows(large_tables, "embeddings")])
+    points[7] *= factor
+    asked, points = points[::20], points[longest_first(points)]
+    met, _ = Searcher(points, build_graph(points, 64, 48, 1.2)).search(asked, 64)
+    best = np.argsort(asked @ points.T)[:, -20:]
+    assert np.mean([np.isin(*pair) for pair in zip(best, met)]) > 0.98
+
+
+def test_the_beam_is_widened_until_even_a_poor_graph_gives_the_recall():
+    points, asked = np.split(np.random.default_rng(0).normal(size=(1700, 48)), [1500])
+    searcher = Searcher(points, build_graph(points, 4, 4, 1.2))
+    beam = searcher.beam_for(asked[:100], 10, 0.95, 10)
+    met, _ = searcher.search(asked[100:], beam)
+    best = np.argsort(asked[100:] @ points.T)[:, -10:]
+    assert beam > 100 and np.mean([np.isin(*pair) for pair in zip(best, met)]) > 0.92
+
+
+@pytest.mark.parametrize("kind", ["uneven lengths", "near copies", "copies", "multiples"])
 def test_recall_over_several_shards_and_query_blocks(spark, monkeypatch, kind):
-    monkeypatch.setattr(neighbours, "_QUERIES_PER_BLOCK", 100)
+    monkeypatch.setattr(neighbours, "_BLOCK_NUMBERS", 100 * 48)
     chance = np.random.default_rng(0)
     points = chance.normal(size=(3000, 48))
     if kind == "uneven lengths":
         points *= chance.lognormal(0, 0.5, (3000, 1))
+        points[7] *= 10**6
+    elif kind == "multiples":
+        points[::3] = points[0] * chance.uniform(0.1, 3, (1000, 1))
     else:
-        points[::3] = points[0] + (kind != "a third copies") * 0.05 * points[::3]
+        points[::3] = points[0] + (kind != "copies") * 0.05 * points[::3]
     vectors = dict(enumerate(points))
     table = frame(spark, list(vectors.items()), SCHEMA)
     index = neighbours.build_index(table, shard_rows=1500)
@@ -52,8 +80,8 @@ def test_recall_over_several_shards_and_query_blocks(spark, monkeypatch, kind):
 
 
 def test_every_query_is_answered_once_over_several_passes(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_QUERIES_PER_BLOCK", 50)
-    monkeypatch.setattr(neighbours, "_SHARDS_PER_SENDER", 1)
+    monkeypatch.setattr(neighbours, "_BLOCK_NUMBERS", 50 * 3)
+    monkeypatch.setattr(neighbours, "_FINDS_PER_STEP", 500)
     points = np.random.default_rng(0).integers(1, 4, (60, 3)).astype(float)
     vectors = dict(enumerate(points))
     table = frame(spark, list(vectors.items()), SCHEMA)
