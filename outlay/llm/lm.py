@@ -20,13 +20,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.llm.attention import Network, Shape, initial_weights
-from outlay.llm.batches import joined_bytes, offsets, places, run_sums, slices, split_words
+from outlay.llm.batches import (
+    joined_bytes,
+    limit_batch_bytes,
+    offsets,
+    places,
+    regrouped,
+    run_sums,
+    slices,
+    split_words,
+)
 from outlay.llm.columns import text_or_empty, with_fields
 from outlay.llm.inputs import on_all_cores
 
 _ID = np.dtype("<u2")
-# Words are merged one by one, and an overlong one in stretches, as merging time is quadratic.
-_STRETCH = r" ?[^ ]{1,256}"
+_WORD = r" [^ ]+"
 _CONTEXT_BUCKETS = 61
 _CLUSTERING_STEPS = 12
 _UNSEEN_USES = 0.01
@@ -66,16 +74,18 @@ class TextModel(NamedTuple):
 def with_subwords(docs: DataFrame, subwords: Subwords) -> DataFrame:
     """Add, or replace, `subwords`: the ids of the words of `text` and an end, two bytes for each.
 
-    A-Z is lower-cased and white space only separates words. A null or empty text is just an end.
+    A-Z is lower-cased and white space only separates words, each of which is encoded whole however
+    long it is. A null or empty text is just an end, and repeated rows stay repeated.
     """
+    limit_batch_bytes(docs.sparkSession)
     ranks, end = docs.sparkSession.sparkContext.broadcast(subwords.ranks), subwords.end
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         speller = None
-        for texts in batches:
+        for texts in regrouped(batches, pa.concat_arrays):
             speller = speller or _Speller(ranks.value, end)
-            yield pa.concat_arrays([speller.spell(texts[part]) for part in slices(texts)])
+            yield speller.spell(texts)
 
     return with_fields(docs, F.struct(encode(text_or_empty()).alias("subwords")))
 
@@ -89,8 +99,10 @@ def fit_text_model(
     """Learn from the `subwords` of all rows, in one pass of gradient descent cut into `legs`.
 
     `training` is read once per leg and once more, so pass a stored table. With no rows, all
-    subwords are about equally likely.
+    subwords are about equally likely. A repeated row is learned from each time, and among subwords
+    that are used equally often, the smaller id comes first.
     """
+    limit_batch_bytes(training.sparkSession)
     training = training.select("subwords")
     contexts = _context_counts(training, subwords.end)
     uses = contexts.sum(axis=1) + _UNSEEN_USES
@@ -113,8 +125,10 @@ def score_texts(rows: DataFrame, model: TextModel, overlap: int = 8) -> DataFram
     """Add, or replace, `score`: the log10 probability of each row's `subwords`, the end included.
 
     Each window begins with the last `overlap` positions of the one before, as context only, so
-    every subword of a text of any length is scored exactly once.
+    every subword of a text of any length is scored exactly once. Rows are scored on their own, so
+    equal texts get equal scores, and an empty table gives no rows.
     """
+    limit_batch_bytes(rows.sparkSession)
     if not 0 <= overlap < model.shape.window:
         raise ValueError("The overlap must be shorter than the model's window.")
 
@@ -141,7 +155,7 @@ class _Speller:
 
     def __init__(self, ranks: dict[bytes, int], end: int):
         self._encoding = tiktoken.Encoding(
-            "subwords", pat_str=_STRETCH, mergeable_ranks=ranks, special_tokens={}
+            "subwords", pat_str=_WORD, mergeable_ranks=ranks, special_tokens={}
         )
         self._end, self._starts_word = end, np.zeros(end, bool)
         self._starts_word[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True

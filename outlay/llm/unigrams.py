@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outlay.llm.batches import offsets, slices, split_words
+from outlay.llm.batches import limit_batch_bytes, offsets, regrouped, split_words
 from outlay.llm.columns import document_key, text_or_empty, with_fields
 from outlay.sources.scratch import materialize_as_table
 
@@ -28,6 +28,7 @@ def unigram_scores(docs: DataFrame, is_training: Column, head_bytes: int = 32 <<
     The score is the sum of log10((c + 1) / (N + V + 1)), where c is the token's count, N the number
     of tokens and V that of distinct ones in the training rows. `n_known` counts those with c > 0.
     """
+    limit_batch_bytes(docs.sparkSession)
     counts = _token_counts(docs, is_training)
     trained, is_end = F.col("trained"), F.col("word") == _END
     totals = counts.agg(F.sum(trained), F.count_if(trained > 0), F.sum(F.when(is_end, trained)))
@@ -60,17 +61,16 @@ def _token_counts(docs: DataFrame, is_training: Column) -> DataFrame:
     """Each `word` with its `uses` in all rows, and those in training rows as `trained`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                words = split_words(pc.ascii_lower(batch["text"][part]))
-                training = batch["training"][part].to_numpy(zero_copy_only=False)
-                trained, size = words.uses[np.repeat(training, words.per_text)], len(words.distinct)
-                columns = {
-                    "word": pa.concat_arrays([words.distinct.cast(pa.string()), pa.array([_END])]),
-                    "uses": np.append(np.bincount(words.uses, minlength=size), len(training)),
-                    "trained": np.append(np.bincount(trained, minlength=size), training.sum()),
-                }
-                yield pa.record_batch(columns)
+        for batch in regrouped(batches, pa.concat_batches):
+            words = split_words(pc.ascii_lower(batch["text"]))
+            training = batch["training"].to_numpy(zero_copy_only=False)
+            trained, size = words.uses[np.repeat(training, words.per_text)], len(words.distinct)
+            columns = {
+                "word": pa.concat_arrays([words.distinct.cast(pa.string()), pa.array([_END])]),
+                "uses": np.append(np.bincount(words.uses, minlength=size), len(training)),
+                "trained": np.append(np.bincount(trained, minlength=size), training.sum()),
+            }
+            yield pa.record_batch(columns)
 
     rows = docs.select(text_or_empty(), is_training.eqNullSafe(True)).toDF("text", "training")
     partial = rows.mapInArrow(count, "word string, uses bigint, trained bigint")
@@ -110,7 +110,7 @@ def _head_lookup(counts: DataFrame, head_bytes: int):
         return pa.record_batch(columns).to_struct_array()
 
     @F.arrow_udf("words bigint, head_known bigint, head_sum double, tail array<string>")
-    def look_up(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([split(texts[part]) for part in slices(texts)])
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(split, regrouped(batches, pa.concat_arrays))
 
     return look_up

@@ -1,12 +1,14 @@
 """Cutting a task's work into parts changes no sum, and tasks get their texts in small batches."""
 
+from importlib.resources import files
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from outlay.llm.batches import BATCH_BYTES, limit_batch_bytes, split_words
+from outlay.llm.batches import BATCH_BYTES, limit_batch_bytes, regrouped, split_words
 from outlay.session import session_settings
 from tests.helpers import tuples
 from tests.llm.support import ODD_TEXTS
@@ -23,6 +25,21 @@ def test_blocks_hold_every_use_of_a_word_once(texts, size):
     assert letters.tolist() == [len(b"".join(text.encode().split())) for text in texts]
 
 
+@pytest.mark.parametrize("batch_rows", [1, 7, 500])
+def test_runs_hold_all_rows_and_are_of_one_size(batch_rows):
+    texts = pa.array([f"{number:04}" * 20_000 for number in range(300)])
+    batches = (texts.slice(start, batch_rows) for start in range(0, len(texts), batch_rows))
+    *runs, last = regrouped(batches, pa.concat_arrays)
+    assert pa.concat_arrays([*runs, last]) == texts
+    assert runs and all(8 << 20 <= run.nbytes < 11 << 20 for run in runs)
+
+
+def test_every_operator_that_runs_python_limits_its_batches():
+    modules = [file.read_text() for file in files("outlay.llm").iterdir() if file.suffix == ".py"]
+    with_python = [code for code in modules if "arrow_udf" in code or "InArrow" in code]
+    assert len(with_python) > 8 and all("limit_batch_bytes(" in code for code in with_python)
+
+
 def test_long_texts_arrive_a_few_at_a_time(spark):
     @F.arrow_udf("bigint")
     def batch_bytes(texts: pa.Array) -> pa.Array:

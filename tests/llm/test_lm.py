@@ -2,6 +2,9 @@
 
 import math
 import random
+from collections import Counter
+from itertools import compress, pairwise
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -13,8 +16,8 @@ from outlay.llm.columns import document_key, in_fold
 from outlay.llm.inputs import read_table, vocabulary_file
 from outlay.llm.unigrams import unigram_scores
 from outlay.sources.scratch import materialize
-from tests.helpers import tuples
-from tests.llm.support import ODD_TEXTS, assert_matches_sql, documents, with_clutter
+from tests.helpers import assert_same_rows, rows_of, table_rows, tuples
+from tests.llm.support import ODD_TEXTS, assert_matches_sql, documents, prose, with_clutter
 
 TINY = Shape(inputs=7, width=4, classes=5, window=6)
 OPENERS, CLOSERS = "red blue green black".split(), "cat dog bird fish".split()
@@ -99,6 +102,40 @@ def test_subwords_spell_whole_texts(spark, subwords):
         assert b"".join(map(tokens.get, np.frombuffer(packed, "<u2").tolist())) == expected
 
 
+def test_a_long_word_is_merged_as_a_whole(spark, subwords):
+    word = prose(0, 400).replace(" ", "")[:1000]
+    parts = [bytes([byte]) for byte in f" {word}".encode()]
+    while merges := [
+        (subwords.ranks[left + right], at)
+        for at, (left, right) in enumerate(pairwise(parts))
+        if left + right in subwords.ranks
+    ]:
+        _, at = min(merges)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    (packed,) = lm.with_subwords(documents(spark, [word]), subwords).select("subwords").first()
+    assert np.frombuffer(packed, "<u2").tolist() == [*map(subwords.ranks.get, parts), subwords.end]
+
+
+def test_word_counts_and_base_scores_by_hand(spark, odd_corpus):
+    docs = table_rows(odd_corpus, "documents")
+    tokens = [[*(doc["text"] or "").encode().lower().split(), None] for doc in docs]
+    is_trained = [doc["doc_id"] is None or crc32(b"%d" % doc["doc_id"]) % 7 != 2 for doc in docs]
+    counts = Counter(token for own in compress(tokens, is_trained) for token in own)
+    all_shares = counts.total() + len(counts) + 1
+    expected = {
+        (doc["doc_id"], doc["text"]): {
+            "doc_id": doc["doc_id"],
+            "n_tokens": len(own),
+            "n_known": sum(token in counts for token in own),
+            "train_tokens": counts.total(),
+            "base_score": sum(math.log10((counts[token] + 1) / all_shares) for token in own),
+        }
+        for doc, own in zip(docs, tokens)
+    }
+    scores = unigram_scores(read_table(spark, odd_corpus, "documents"), ~in_fold(2, 7))
+    assert_same_rows(rows_of(scores.select("key.doc_id", "*").drop("key")), [*expected.values()])
+
+
 def test_scores_of_a_corpus(spark, corpus):
     scores = materialize(queries.text_likelihoods(spark, corpus))
     assert_matches_sql(scores, corpus, "unigram_scores")
