@@ -47,11 +47,15 @@ class Network:
         self._layers, self._slopes = _views(shape, self.weights), _views(shape, self._gradient)
         self._moments, self.steps = np.zeros((2, len(weights)), weights.dtype), 0
         self._apart = np.abs(np.arange(shape.window)[:, None] - np.arange(shape.window))
+        self._is_earlier = np.tri(shape.window, dtype=weights.dtype)
 
     def log_probs(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural log probability of each target class, given its window's inputs so far."""
-        odds = self._forward(inputs)[-1]
-        chosen = odds[np.arange(targets.size), targets.ravel()]
+        """The natural log probability of each target class, given its window's inputs so far.
+
+        The targets are those of the last positions. Any earlier ones are context only.
+        """
+        odds = self._forward(inputs, inputs.shape[1] - targets.shape[1])[-1]
+        chosen = odds.take(np.arange(0, odds.size, odds.shape[1]) + targets.ravel())
         return np.log(chosen / _row_sums(odds)[:, 0]).reshape(targets.shape)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
@@ -90,15 +94,17 @@ class Network:
             moment += (1 - decay) / (1 - decay**self.steps) * (seen + 1e-20 - moment)
         self.weights -= rate * self._moments[0] / (np.sqrt(self._moments[1]) + 1e-8)
 
-    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _forward(self, inputs: np.ndarray, context: int = 0) -> tuple[np.ndarray, ...]:
         embed, query, value, output, distance, bias = self._layers
         tokens = embed.take(inputs, axis=0)
-        asking = (_flat(tokens) @ query).reshape(tokens.shape)
+        own = _flat(tokens[:, context:])
+        asking = (own @ query).reshape(len(inputs), -1, len(query))
         attention = _exp(asking @ tokens.transpose(0, 2, 1))
-        attention *= np.tril(_exp(distance.take(self._apart)))
+        attention *= (_exp(distance.copy()).take(self._apart) * self._is_earlier)[context:]
         attention *= 1 / _row_sums(attention)
         drawn = attention @ tokens
-        state = _flat(tokens) + _flat(drawn) @ value
+        state = _flat(drawn) @ value
+        state += own
         logits = state @ output
         logits += bias
         return tokens, asking, attention, drawn, state, _exp(logits)

@@ -71,6 +71,14 @@ def shed_memory() -> None:
     pa.set_memory_pool(pa.system_memory_pool())
 
 
+def reuse_freed_memory() -> None:
+    """Inside a task that makes many arrays of a few megabytes: keep their memory for the next.
+
+    glibc gives each back to the system and faults it in anew, until it has freed a larger one.
+    """
+    np.empty(2 * _RUN_BYTES, np.uint8)
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split texts at ASCII white space, so that costly work is done once per distinct word."""
     split = pc.ascii_split_whitespace(texts)

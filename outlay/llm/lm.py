@@ -26,6 +26,7 @@ from outlay.llm.batches import (
     offsets,
     places,
     regrouped,
+    reuse_freed_memory,
     run_sums,
     slices,
     split_words,
@@ -39,6 +40,8 @@ _CONTEXT_BUCKETS = 61
 _CLUSTERING_STEPS = 12
 _UNSEEN_USES = 0.01
 _WINDOWS_PER_BATCH = 128
+# So many windows, and all that is computed from them, stay in a core's cache.
+_SCORED_TOGETHER = 64
 _LEARNING_RATE = 0.03
 
 
@@ -135,15 +138,19 @@ def score_texts(rows: DataFrame, model: TextModel, overlap: int = 8) -> DataFram
     def log10_probs(network: Network, texts: pa.Array) -> np.ndarray:
         windows = _Windows(texts, model, overlap)
         sums = np.zeros(windows.count)
-        for at in range(0, windows.count, _WINDOWS_PER_BATCH):
-            batch = slice(at, at + _WINDOWS_PER_BATCH)
-            inputs, ids, counted = windows.take(batch)
-            each = network.log_probs(inputs, model.class_of.take(ids)) + model.log_share.take(ids)
-            sums[batch] = (each * counted).sum(axis=1)
+        is_first = places(windows.per_text) == 0
+        for alike, context in ((np.flatnonzero(is_first), 0), (np.flatnonzero(~is_first), overlap)):
+            for at in range(0, len(alike), _SCORED_TOGETHER):
+                batch = alike[at : at + _SCORED_TOGETHER]
+                inputs, ids, counted = windows.take(batch)
+                ids, counted = ids[:, context:], counted[:, context:]
+                of_class = network.log_probs(inputs, model.class_of.take(ids))
+                sums[batch] = ((of_class + model.log_share.take(ids)) * counted).sum(axis=1)
         return run_sums(sums, windows.per_text) / math.log(10)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
+        reuse_freed_memory()
         network = Network(model.shape, model.weights)
         return pa.array(np.concatenate([log10_probs(network, texts[at]) for at in slices(texts)]))
 
@@ -187,13 +194,13 @@ class _Windows:
         self._first_new = self._start + overlap * (number > 0)
         self._stop = np.repeat(bounds[1:], self.per_text)
 
-    def take(self, windows: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def take(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per position: the input, the subword to predict, and whether it is counted here."""
         at = self._start[windows, None] + self._columns
         counted = (at >= self._first_new[windows, None]) & (at < self._stop[windows, None])
         at = np.minimum(at, self._stop[windows, None] - 1)
         # What comes before a text's first subword is an end, at index -1 too.
-        return self._input_of.take(self._ids[at - 1]), self._ids[at], counted
+        return self._input_of.take(self._ids.take(at - 1)), self._ids.take(at), counted
 
 
 def _ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -242,6 +249,7 @@ def _train(rows: DataFrame, model: TextModel, rate: float) -> np.ndarray:
     """The mean of the weights that tasks reach on their rows, weighted by their windows."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
         network, seen = Network(model.shape, model.weights), 0
         for texts in _parts(batches):
             windows = _Windows(texts, model, overlap=0)
