@@ -5,12 +5,19 @@ itself and the positions before it. A learned bias per distance tells the head t
 state gives a softmax over classes of the next token.
 """
 
+import math
+from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
-# Logits are kept within this bound, so that a softmax needs no other guard against overflow.
-_LOGIT_BOUND = 20
+# Logits are computed in bits, because powers of two cost about half as much as those of e.
+_BITS_PER_NAT = 1 / math.log(2)
+# A softmax whose divisor is within so many bits of 1 needs no guard against overflow.
+_SAFE_BITS = 60
+# So many windows, and all that a gradient computes from them, stay in a core's cache.
+_WINDOWS_IN_CACHE = 26
 # Before training, the attention logit falls by this much per position of distance.
 _FIRST_FADE = 0.2
 _ADAM_DECAYS = 0.9, 0.99
@@ -40,74 +47,136 @@ def initial_weights(shape: Shape, class_shares: np.ndarray) -> np.ndarray:
 
 
 class Network:
-    """Views of a flat weight vector, with the forward and backward pass over them."""
+    """A flat weight vector, with the forward and backward pass over it."""
 
     def __init__(self, shape: Shape, weights: np.ndarray):
         self.weights, self._gradient = weights.copy(), np.zeros_like(weights)
         self._layers, self._slopes = _views(shape, self.weights), _views(shape, self._gradient)
         self._moments, self.steps = np.zeros((2, len(weights)), weights.dtype), 0
-        self._apart = np.abs(np.arange(shape.window)[:, None] - np.arange(shape.window))
-        self._is_earlier = np.tri(shape.window, dtype=weights.dtype)
 
     def log_probs(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log probability of each target class, given its window's inputs so far.
 
         The targets are those of the last positions. Any earlier ones are context only.
         """
-        odds = self._forward(inputs, inputs.shape[1] - targets.shape[1])[-1]
-        chosen = odds.take(np.arange(0, odds.size, odds.shape[1]) + targets.ravel())
-        return np.log(chosen / _row_sums(odds)[:, 0]).reshape(targets.shape)
+        passes = _Passes(*self._layers)
+        parts = _parts(2 * _WINDOWS_IN_CACHE, inputs, targets)
+        return np.concatenate([passes.log_probs(*part) for part in parts])
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability of the `counted` targets."""
-        _, query, value, output, *_ = self._layers
-        to_embed, to_query, to_value, to_output, to_distance, to_bias = self._slopes
-        tokens, asking, attention, drawn, state, errors = self._forward(inputs)
-        share = (counted / counted.sum()).astype(errors.dtype).reshape(-1, 1)
-        errors *= share / _row_sums(errors)
-        errors[np.arange(targets.size), targets.ravel()] -= share[:, 0]
-        to_bias[:], to_output[:] = np.ones_like(share).T @ errors, state.T @ errors
-
-        by_state = errors @ output.T
-        to_value[:] = _flat(drawn).T @ by_state
-        by_drawn = (by_state @ value.T).reshape(tokens.shape)
-        by_score = by_drawn @ tokens.transpose(0, 2, 1)
-        by_score -= _row_sums(by_drawn * drawn)
-        by_score *= attention
-        to_distance[:] = np.bincount(self._apart.ravel(), by_score.sum(axis=0).ravel())
-        by_asking = _flat(by_score @ tokens)
-        to_query[:] = _flat(tokens).T @ by_asking
-
-        by_token = by_state + by_asking @ query.T
-        by_token += _flat(attention.transpose(0, 2, 1) @ by_drawn)
-        by_token += _flat(by_score.transpose(0, 2, 1) @ asking)
-        for column, slopes in enumerate(by_token.T):
-            to_embed[:, column] = np.bincount(inputs.ravel(), slopes, len(to_embed))
+        passes, self._gradient[:] = _Passes(*self._layers), 0
+        shares = counted.astype(self.weights.dtype) / int(counted.sum())
+        for part in _parts(_WINDOWS_IN_CACHE, inputs, targets, shares):
+            passes.add_slopes(self._slopes, *part)
         return self._gradient
 
     def learn(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray, rate: float):
         """Take one Adam step on a batch of windows."""
-        gradient = self.gradient(inputs, targets, counted)
+        work, (mean, square) = self.gradient(inputs, targets, counted), self._moments
         self.steps += 1
-        for moment, decay, seen in zip(self._moments, _ADAM_DECAYS, (gradient, gradient**2)):
-            # The tiny term keeps unused weights' moments from decaying into slow subnormal numbers.
-            moment += (1 - decay) / (1 - decay**self.steps) * (seen + 1e-20 - moment)
-        self.weights -= rate * self._moments[0] / (np.sqrt(self._moments[1]) + 1e-8)
-
-    def _forward(self, inputs: np.ndarray, context: int = 0) -> tuple[np.ndarray, ...]:
-        embed, query, value, output, distance, bias = self._layers
-        tokens = embed.take(inputs, axis=0)
-        own = _flat(tokens[:, context:])
-        asking = (own @ query).reshape(len(inputs), -1, len(query))
-        attention = _exp(asking @ tokens.transpose(0, 2, 1))
-        attention *= (_exp(distance.copy()).take(self._apart) * self._is_earlier)[context:]
-        attention *= 1 / _row_sums(attention)
+        # The moments are kept as decaying sums, which these divisors turn into averages.
+        of_mean, of_square = ((1 - decay**self.steps) / (1 - decay) for decay in _ADAM_DECAYS)
+        # The tiny term keeps unused weights' moments from decaying into slow subnormal numbers.
+        work += 1e-18
+        mean *= _ADAM_DECAYS[0]
+        mean += work
+        square *= _ADAM_DECAYS[1]
+        square += np.square(work, out=work)
+        np.sqrt(square, out=work)
+        work += 1e-8 * math.sqrt(of_square)
+        np.divide(mean, work, out=work)
+        work *= rate * math.sqrt(of_square) / of_mean
+        self.weights -= work
+
+
+class _Passes:
+    """Passes over a few windows at a time, with the weights as they are now.
+
+    The array of positions by classes is by far the largest. So the factors that its rows or columns
+    share, the softmax's divisor and the bias, are applied to the narrow arrays beside it instead.
+    """
+
+    def __init__(self, embed, query, value, output, distance, bias):
+        self._embed, self._value, self._priors = embed, value, np.exp(bias[0] - bias.max())
+        self._query_bits, self._output_bits = query * _BITS_PER_NAT, output * _BITS_PER_NAT
+        self._backward = [each.T.copy() for each in (query, value, output * self._priors)]
+        self._apart, is_earlier = _distances(distance.size)
+        self._by_distance = np.exp(distance - distance.max()).take(self._apart) * is_earlier
+
+    def log_probs(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        *_, state = self._attend(inputs, inputs.shape[1] - targets.shape[1])
+        odds, totals = self._predict(state)
+        chosen = odds.take(_target_cells(odds, targets)) * self._priors.take(targets.ravel())
+        return np.log(np.maximum(chosen / totals, np.finfo(odds.dtype).tiny)).reshape(targets.shape)
+
+    def add_slopes(self, slopes: list[np.ndarray], inputs, targets, shares) -> None:
+        """Add the gradient of the targets' negative log probabilities, each times its share."""
+        to_embed, to_query, to_value, to_output, to_distance, to_bias = slopes
+        from_query, from_value, from_output = self._backward
+        tokens, keys, asking, attention, drawn, state = self._attend(inputs, 0)
+        errors, totals = self._predict(state)
+        certain = totals / self._priors.take(targets.ravel())
+        np.subtract.at(errors.ravel(), _target_cells(errors, targets), certain)
+        scales = shares.ravel() / totals
+        to_bias += scales @ errors * self._priors
+        scales = scales.repeat(state.shape[1]).reshape(state.shape)
+        state *= scales
+        to_output += state.T @ errors * self._priors
+
+        by_state = errors @ from_output
+        by_state *= scales
+        to_value += _flat(drawn).T @ by_state
+        by_drawn = (by_state @ from_value).reshape(tokens.shape)
+        by_score = by_drawn @ keys
+        by_score -= _row_sums(np.multiply(by_drawn, drawn, out=drawn))
+        by_score *= attention
+        per_cell = _ones(len(inputs), by_score.dtype) @ by_score.reshape(len(inputs), -1)
+        to_distance += np.bincount(self._apart.ravel(), per_cell)
+        by_asking = _flat(by_score @ tokens)
+        to_query += _flat(tokens).T @ by_asking
+
+        by_token = by_score.transpose(0, 2, 1) @ asking
+        by_token *= 1 / _BITS_PER_NAT
+        by_token += attention.transpose(0, 2, 1) @ by_drawn
+        by_state += _flat(by_token)
+        by_state += by_asking @ from_query
+        cells = _cell_numbers(*to_embed.shape).take(inputs, axis=0)
+        np.add.at(to_embed.ravel(), cells.ravel(), by_state.ravel())
+
+    def _attend(self, inputs: np.ndarray, context: int) -> tuple[np.ndarray, ...]:
+        tokens, by_distance = self._embed.take(inputs, axis=0), self._by_distance[context:]
+        own, keys = _flat(tokens[:, context:]), tokens.transpose(0, 2, 1).copy()
+        asking = (own @ self._query_bits).reshape(len(inputs), -1, own.shape[1])
+
+        def masked_sums(odds: np.ndarray) -> np.ndarray:
+            return _row_sums(np.multiply(odds, by_distance, out=odds))
+
+        attention, totals = _softmax_terms(asking, keys, by_distance, masked_sums)
+        attention *= 1 / totals
         drawn = attention @ tokens
-        state = _flat(drawn) @ value
+        state = _flat(drawn) @ self._value
         state += own
-        logits = state @ output
-        logits += bias
-        return tokens, asking, attention, drawn, state, _exp(logits)
+        return tokens, keys, asking, attention, drawn, state
+
+    def _predict(self, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        priors = self._priors
+        return _softmax_terms(state, self._output_bits, priors, lambda odds: odds @ priors)
+
+
+def _softmax_terms(left, right, factors, add_up) -> tuple[np.ndarray, np.ndarray]:
+    """Two to the power of `left @ right`, and the divisors that `add_up` makes with the `factors`.
+
+    Only if a divisor is extreme is each row's largest logit, among those that count, taken off.
+    """
+    bits = left @ right
+    with np.errstate(over="ignore", invalid="ignore"):
+        totals = add_up(np.exp2(bits, out=bits))
+    if not 2.0**-_SAFE_BITS < totals.min() <= totals.max() < 2.0**_SAFE_BITS:
+        bits = np.where(factors > 0, left @ right, -np.inf)
+        bits -= bits.max(axis=-1, keepdims=True)
+        totals = add_up(np.exp2(bits, out=bits))
+    return bits, totals
 
 
 def _views(shape: Shape, vector: np.ndarray) -> list[np.ndarray]:
@@ -115,8 +184,32 @@ def _views(shape: Shape, vector: np.ndarray) -> list[np.ndarray]:
     return [part.reshape(size) for part, size in zip(np.split(vector, ends), shape.layers())]
 
 
-def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LOGIT_BOUND, _LOGIT_BOUND, out=logits), out=logits)
+def _parts(most: int, *arrays: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """The arrays side by side, in as few equal runs of rows as have at `most` so many each."""
+    rows = len(arrays[0])
+    size = math.ceil(rows / math.ceil(rows / most))
+    return ([each[at : at + size] for each in arrays] for at in range(0, rows, size))
+
+
+@cache
+def _distances(window: int) -> tuple[np.ndarray, np.ndarray]:
+    """How far apart any two positions are, and whether the first may see the second."""
+    back = np.arange(window)[:, None] - np.arange(window)
+    return np.abs(back), back >= 0
+
+
+@cache
+def _cell_numbers(rows: int, columns: int) -> np.ndarray:
+    return np.arange(rows * columns).reshape(rows, columns)
+
+
+@cache
+def _ones(size: int, kind: np.dtype) -> np.ndarray:
+    return np.ones(size, kind)
+
+
+def _target_cells(odds: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    return np.arange(0, odds.size, odds.shape[1]) + targets.ravel()
 
 
 def _flat(values: np.ndarray) -> np.ndarray:
@@ -125,5 +218,5 @@ def _flat(values: np.ndarray) -> np.ndarray:
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums along the last axis, as a product, which is faster than `sum` for short rows."""
-    sums = _flat(values) @ np.ones(values.shape[-1], values.dtype)
+    sums = _flat(values) @ _ones(values.shape[-1], values.dtype)
     return sums.reshape(*values.shape[:-1], 1)

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,8 +41,7 @@ _CONTEXT_BUCKETS = 61
 _CLUSTERING_STEPS = 12
 _UNSEEN_USES = 0.01
 _WINDOWS_PER_BATCH = 128
-# So many windows, and all that is computed from them, stay in a core's cache.
-_SCORED_TOGETHER = 64
+_SCORED_TOGETHER = 512
 _LEARNING_RATE = 0.03
 
 
@@ -181,26 +181,28 @@ class _Speller:
 
 
 class _Windows:
-    """The windows that cover some texts. None spans two texts."""
+    """The windows that cover some texts. Positions beyond a text's end are not counted."""
 
     def __init__(self, texts: pa.Array, model: TextModel, overlap: int):
-        self._ids, lengths = _ids(texts)
-        self._input_of, self._columns = model.input_of, np.arange(model.shape.window)
-        stride = model.shape.window - overlap
+        ids, lengths = _ids(texts)
+        window, stride = model.shape.window, model.shape.window - overlap
+        # What comes before a text's first subword is an end, and so is the padding.
+        padded = np.pad(ids, (1, window), constant_values=len(model.input_of) - 1)
+        self._runs, self._input_of = sliding_window_view(padded, window + 1), model.input_of
+        self._is_below = np.tri(window + 1, window, -1, dtype=bool)
         self.per_text = np.maximum(-((overlap - lengths) // stride), 1)
         self.count = int(self.per_text.sum())
         number, bounds = places(self.per_text), offsets(lengths)
         self._start = np.repeat(bounds[:-1], self.per_text) + number * stride
-        self._first_new = self._start + overlap * (number > 0)
-        self._stop = np.repeat(bounds[1:], self.per_text)
+        self._context = overlap * (number > 0)
+        self._length = np.minimum(np.repeat(bounds[1:], self.per_text) - self._start, window)
 
     def take(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per position: the input, the subword to predict, and whether it is counted here."""
-        at = self._start[windows, None] + self._columns
-        counted = (at >= self._first_new[windows, None]) & (at < self._stop[windows, None])
-        at = np.minimum(at, self._stop[windows, None] - 1)
-        # What comes before a text's first subword is an end, at index -1 too.
-        return self._input_of.take(self._ids.take(at - 1)), self._ids.take(at), counted
+        runs = self._runs[self._start[windows]].astype(np.intp)
+        in_text = self._is_below.take(self._length[windows], axis=0)
+        counted = in_text & ~self._is_below.take(self._context[windows], axis=0)
+        return self._input_of.take(runs[:, :-1]), runs[:, 1:], counted
 
 
 def _ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -222,7 +224,7 @@ def _context_counts(training: DataFrame, end: int) -> np.ndarray:
         for texts in _parts(batches):
             ids = _ids(texts)[0].astype(np.int32)
             cells = ids * _CONTEXT_BUCKETS + np.roll(ids, 1) % _CONTEXT_BUCKETS
-            counts += np.bincount(cells, minlength=size)
+            np.add.at(counts, cells, 1.0)
         yield _cells(counts)
 
     return _summed(training, count, size).reshape(-1, _CONTEXT_BUCKETS)

@@ -58,6 +58,39 @@ def test_the_gradient_is_that_of_the_loss():
     assert network.gradient(inputs, targets, counted) == pytest.approx(numeric, abs=1e-7)
 
 
+@pytest.mark.parametrize("scale", [1, 12])
+def test_log_probabilities_are_those_of_plain_attention_however_large_the_logits(scale):
+    def log_softmax(logits: np.ndarray) -> np.ndarray:
+        return logits - np.logaddexp.reduce(logits)
+
+    chance = np.random.default_rng(0)
+    layers = [chance.normal(0, 0.5, size) for size in TINY.layers()]
+    layers[0] *= scale
+    embed, query, value, output, (distance,), (bias,) = layers
+    inputs, targets = chance.integers(5, size=(2, 120, 6))
+    expected = np.zeros(inputs.shape)
+    for window, at in np.ndindex(inputs.shape):
+        seen = embed[inputs[window, : at + 1]]
+        attention = np.exp(log_softmax(seen @ (seen[-1] @ query) + distance[at::-1]))
+        state = seen[-1] + attention @ seen @ value
+        expected[window, at] = log_softmax(state @ output + bias)[targets[window, at]]
+    network = Network(TINY, np.concatenate(layers, axis=None).astype(np.float32))
+    assert network.log_probs(inputs, targets) == pytest.approx(expected, rel=1e-3, abs=1e-3)
+
+
+def test_steps_on_large_batches_are_those_of_plain_adam():
+    network, chance, mean, square = tiny_network(), np.random.default_rng(0), 0, 0
+    for step in (1, 2, 3):
+        batch = *chance.integers(5, size=(2, 100, 6)), np.ones((100, 6), bool)
+        windows = zip(*(np.split(each, 100) for each in batch))
+        slope = np.mean([network.gradient(*window).copy() for window in windows], axis=0)
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+        move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        expected = network.weights - 0.03 * move
+        network.learn(*batch, 0.03)
+        assert network.weights == pytest.approx(expected)
+
+
 def test_no_position_sees_a_later_one():
     inputs = np.array([[1, 2, 3, 4, 5, 6], [1, 2, 3, 0, 5, 6]])
     first, second = tiny_network().log_probs(inputs, np.ones_like(inputs))
