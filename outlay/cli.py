@@ -16,7 +16,7 @@ from outlay.plans import archive as archiving
 from outlay.plans import loads, publish, releases, statements
 from outlay.plans import rebuild as stages
 from outlay.plans.cube import StoredCube
-from outlay.plans.screening import screen_official_records
+from outlay.plans.screening import check_filings, screen_official_records
 from outlay.plans.stats import publish_stats
 from outlay.schema import COMPARISON_YEARS, REPORT_YEARS
 from outlay.session import get_session
@@ -101,6 +101,18 @@ def screen(spark: SparkSession, landing: str, output: str) -> None:
     screen_official_records(filings, output).groupBy("reason").count().show()
 
 
+def preflight(spark: SparkSession, landing: str, output: str) -> None:
+    """Judge each detail filing against the others, and fail if any looks unfit to load."""
+    verdicts = check_filings(read_landing(spark, landing, "*detail.csv"), output)
+    suspect = verdicts.where("size(problems) > 0")
+    found = suspect.count()
+    print(f"Files: {verdicts.count() - found} sound, {found} suspect")
+    if found:
+        shown = suspect.select("file_name", "problems", "drifted_columns", "copy_of")
+        shown.orderBy("file_name").show(50, truncate=100)
+        raise SystemExit("Some filings look unfit to load.")
+
+
 def convert_statements(
     spark: SparkSession, tables: str, output: str, ledger: str | None = None
 ) -> None:
@@ -224,7 +236,7 @@ def stream_new_vendors(
 
 _JOBS = (
     *(rebuild, load_official, load_legacy, load_new, load_revisions, screen, convert_statements),
-    *(archive, audit_archive, import_ledger),
+    *(preflight, archive, audit_archive, import_ledger),
     *(publish_all, republish, export_quarters, refresh_cube, staff_ids, release),
     *(stream_filings, stream_categories, stream_vendors, stream_duplicates, stream_new_vendors),
 )

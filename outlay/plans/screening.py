@@ -1,10 +1,28 @@
-"""A dry run of the official load that accounts for every record."""
+"""Dry runs of a load: one that judges each file, and one that accounts for every record."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.layouts import OFFICIAL, Filings
+from outlay.operators import preflight
 from outlay.operators.filings import QUARANTINE_COLUMNS, screen
+from outlay.session import concurrently
+from outlay.sources.tables import write_table
+
+
+def check_filings(filings: Filings, folder: str) -> DataFrame:
+    """Judge every detail filing before it is loaded, and return the verdicts.
+
+    They are stored in `folder` as the table `filing_verdicts`, beside the evidence for them:
+    `column_profile`, `column_drift` and `repeated_records`. Each run needs a folder of its own.
+    """
+    profile, repeats = concurrently(
+        filings.files.sparkSession,
+        lambda: write_table(preflight.profile_columns(filings), folder, "column_profile"),
+        lambda: write_table(preflight.repeated_records(filings), folder, "repeated_records"),
+    )
+    drift = write_table(preflight.column_drift(profile), folder, "column_drift")
+    return write_table(preflight.judge_filings(filings, drift, repeats), folder, "filing_verdicts")
 
 
 def screen_official_records(filings: Filings, folder: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outlay.operators import filings
+from outlay.operators import filings, preflight
 from outlay.operators.spending import control_totals
 from outlay.operators.statements import classify_lines, reconcile_totals
 from outlay.plans import loads, statements
-from outlay.plans.screening import screen_official_records
+from outlay.plans.screening import check_filings, screen_official_records
 from outlay.sources.ledger_store import LedgerStore
 from outlay.sources.scratch import scratch_folder
 from outlay.sources.tables import read_archive, read_ledger, read_table
@@ -23,6 +23,21 @@ def detect_layouts(spark: SparkSession, tables: str) -> DataFrame:
     return filings.detect_layouts(read_table(spark, tables, "filings"))
 
 
+def profile_filing_columns(spark: SparkSession, tables: str) -> DataFrame:
+    """Per detail filing and column, how many of the cells that would load are filled and usable."""
+    return preflight.profile_columns(read_archive(spark, tables))
+
+
+def repeated_filing_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Per detail filing, the records that it repeats from itself or from an earlier file."""
+    return preflight.repeated_records(read_archive(spark, tables))
+
+
+def preflight_filings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each detail filing with what speaks against loading it, such as drifted columns."""
+    return check_filings(read_archive(spark, tables), scratch_folder(spark, "preflight"))
+
+
 def quarantine_bad_records(spark: SparkSession, tables: str) -> DataFrame:
     """Every official record that a load leaves out, and why."""
     folder = scratch_folder(spark, "screening")
