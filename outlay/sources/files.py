@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,8 +126,10 @@ class Files:
                 yield entry
 
     def head(self, path: str, size: int) -> bytes:
-        """The first bytes of a file."""
+        """The first bytes of a file of any name. No checksum file is looked for."""
         system, target = self._locate(path)
+        if is_instance_of(self._gateway, system, self._hadoop_class("ChecksumFileSystem")):
+            system = system.getRawFileSystem()
         stream = system.open(target)
         try:
             return bytes(stream.readNBytes(size))

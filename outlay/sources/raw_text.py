@@ -14,8 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_PLAIN_NAME = re.compile(r"/[^_./][^/]*\.(?:csv|txt)\Z")
+_PLAIN_NAME = re.compile(r"/[^_./:][^/:]*\.(?:csv|txt)\Z")
 _GLOB_SIGN = re.compile(r"[{}\[\]*?\\]")
+# Hadoop cannot name the checksum file of a local file that has a colon in its own name.
+_WITHOUT_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 class Part(NamedTuple):
@@ -37,18 +42,20 @@ class RawText:
 
     def __init__(self, spark: SparkSession, parts: Sequence[Part]):
         self.spark, self.parts = spark, parts
-        self._links, self._patterns, self._uris, table = {}, [], [], f"t{uuid4().hex}"
+        self._mounts, self._patterns, self._uris, table = {}, [], [], f"t{uuid4().hex}"
         for number, part in enumerate(parts):
             pattern, uri = _GLOB_SIGN.sub(r"\\\g<0>", part.path), part.uri
             if not _PLAIN_NAME.search(part.path):
-                self._links[f"fs.viewfs.mounttable.{table}.link./{number}"] = part.uri
+                self._mounts[f"fs.viewfs.mounttable.{table}.link./{number}"] = part.uri
                 pattern = uri = f"viewfs://{table}/{number}"
+            if ":" in part.path.rpartition("/")[2]:
+                self._mounts |= _WITHOUT_LOCAL_CHECKSUMS
             self._patterns.append(pattern)
             self._uris.append(uri)
 
     def scan(self, **options) -> DataFrame:
         """The bytes that Spark's text reader gives as `value`, with their `uri` and `split`."""
-        rows = self.spark.read.options(**self._links).text(self._patterns, **options)
+        rows = self.spark.read.options(**self._mounts).text(self._patterns, **options)
         return rows.select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split"),

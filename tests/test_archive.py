@@ -93,6 +93,7 @@ def test_each_file_reaches_the_stream_once_despite_a_stop(spark, tmp_path, monke
 def test_files_of_any_name_are_archived_byte_for_byte(spark, tmp_path, whole_file_bytes):
     contents = {name: b'\xef\xbb\xbfA\n"%d\n\xff"\n' % at for at, name in enumerate(AWKWARD_NAMES)}
     contents |= {"packed.csv.gz": gzip.compress(b"A\n1\n", mtime=0), "_empty": b""}
+    contents |= dict.fromkeys(["sent 12:30.csv", "h:[1].csv", "i:j"], b"A\n1\n")
     landing, tables = land(tmp_path / "in [box]", contents), str(tmp_path / "tables")
     with session_settings(spark, {WHOLE_FILE_BYTES: whole_file_bytes}):
         assert statuses(archive_landing(spark, landing, tables)) == dict.fromkeys(contents, "added")
