@@ -33,13 +33,13 @@ def decode_utf8(raw: Column | str) -> Column:
 
 
 def split_cells(record: Column) -> Column:
-    """The cells of a record, still quoted. A quote is special only at the start of a cell."""
-    by_pattern = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
+    """The texts of a record's cells. A quote is special only at the start of a cell."""
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+    unquoted = F.transform(written, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
-def unquote(cell: Column) -> Column:
-    """The text of a cell from `split_cells`."""
+def _unquote(cell: Column) -> Column:
     inner = F.regexp_replace(cell, f'^"({_QUOTED_TEXT})"?', "$1")
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 

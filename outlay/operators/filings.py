@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from outlay.functions.cells import decode_utf8, is_broken, split_cells, unquote
+from outlay.functions.cells import decode_utf8, is_broken, split_cells
 from outlay.functions.columns import computed_once
 from outlay.functions.periods import legacy_quarter, official_quarter
 from outlay.functions.text import strip
@@ -111,7 +111,7 @@ def record_span(filings: Filings) -> Row:
 def with_headers(files: DataFrame) -> DataFrame:
     """Add `names`, the trimmed cells of each file's header, and `layout` and `has_amount`."""
     header = F.regexp_replace(decode_utf8("header_bytes"), r"^\x{FEFF}", "")
-    names = F.transform(split_cells(header), lambda cell: strip(unquote(cell)))
+    names = F.transform(split_cells(header), strip)
     is_wide = F.arrays_overlap("names", F.lit(list(WIDE_LAYOUT_HEADERS)))
     return files.withColumn("names", F.coalesce(names, F.array())).withColumns(
         {
@@ -165,13 +165,13 @@ def bind_cells(filings: Filings, feed: Feed) -> DataFrame:
     )
     records = spread(filings.records, "file_name", id_run("record_id"))
     cell_count = F.when(F.octet_length("record_bytes") > 0, F.size("cells")).otherwise(0)
-    bound = F.transform("positions", lambda position: unquote(F.get("cells", position)))
+    bound = (f"get(cells, positions[{at}]) AS {cell}" for at, cell in enumerate(feed.headers))
     return (
         join_lookup(records, headers, ["file_name"], "inner")
         .withColumn("cells", split_cells(decode_utf8("record_bytes")))
-        .withColumns({"bound": bound, "cell_count": cell_count})
-        .selectExpr("*", *(f"bound[{place}] AS {cell}" for place, cell in enumerate(feed.headers)))
-        .drop("positions", "cells", "bound")
+        .withColumn("cell_count", cell_count)
+        .selectExpr("*", *bound)
+        .drop("positions", "cells")
     )
 
 

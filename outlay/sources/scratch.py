@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,12 +48,21 @@ def materialize_as_table(frame: DataFrame) -> DataFrame:
 
 
 def materialize_with(frame: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """Like `materialize`, and take a count or sum over the rows in the same pass.
+    """Like `materialize`, and take a count or sum over the rows in the same pass."""
+    stored, (figure,) = materialize_part(frame, lambda rows: rows, measure)
+    return stored, figure
 
-    The figure is read from the finished plan. An `Observation` would wait for a listener event,
-    and forever if a busy application drops it.
+
+def materialize_part(
+    frame: DataFrame, part: Callable[[DataFrame], DataFrame], *measures: Column
+) -> tuple[DataFrame, list[int]]:
+    """`materialize` the rows and columns that `part` picks, and measure all rows in the same pass.
+
+    A measure that is null gives 0. The figures are read from the finished plan. An `Observation`
+    would wait for a listener event, and forever if a busy application drops it.
     """
     name = uuid4().hex
-    observed = frame.observe(name, measure)
-    stored = materialize(observed)
-    return stored, observed._jdf.queryExecution().observedMetrics().apply(name).get(0) or 0
+    picked = part(frame.observe(name, *measures))
+    stored = materialize(picked)
+    figures = picked._jdf.queryExecution().observedMetrics().apply(name)
+    return stored, [figures.get(at) or 0 for at in range(len(measures))]
