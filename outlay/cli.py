@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from outlay import queries
 from outlay.layouts import LEGACY, OFFICIAL
+from outlay.operators import column_matching, lineage
 from outlay.operators.identities import resolve_staff
 from outlay.plans import archive as archiving
 from outlay.plans import loads, publish, releases, statements
@@ -18,11 +19,13 @@ from outlay.plans import rebuild as stages
 from outlay.plans.cube import StoredCube
 from outlay.plans.screening import check_filings, screen_official_records
 from outlay.plans.stats import publish_stats
+from outlay.plans.sync import sync_landing
 from outlay.schema import COMPARISON_YEARS, REPORT_YEARS
 from outlay.session import get_session
 from outlay.sources import downloads
 from outlay.sources.landing import read_landing
 from outlay.sources.ledger_store import LedgerStore
+from outlay.sources.scratch import materialize
 from outlay.sources.tables import read_ledger, read_table, stream_table, write_table
 from outlay.streaming import duplicates, totals
 from outlay.streaming.filings import ingest_filings
@@ -34,6 +37,7 @@ _ARGUMENTS = {
     "tables": "folder of the Parquet input tables",
     "output": "folder to write to",
     "dataset": "folder of the releases for researchers",
+    "aliases": "unknown headers to read as known ones, such as 'AMT=AMOUNT,FIRM=VENDOR NAME'",
     "cube": "folder of a stored office cube",
     "previous": "output folder of the last run, whose ids are kept",
     "years": "fiscal years of the yearly reports and downloads, such as 2005-2026",
@@ -95,6 +99,44 @@ def load_revisions(spark: SparkSession, landing: str, ledger: str) -> None:
     print(loads.apply_revisions(revisions, LedgerStore(spark, ledger)))
 
 
+def sync(spark: SparkSession, landing: str, ledger: str, aliases: dict | None = None) -> None:
+    """Load again just the quarters whose files have changed, in both feeds and with revisions."""
+    report = sync_landing(spark, landing, ledger, aliases)
+    _list("Quarters loaded", report.reloaded)
+    if report.unloadable:
+        _list("Quarters with only refused files", report.unloadable)
+    for load in report.loads:
+        print(load)
+
+
+def reconcile(
+    spark: SparkSession,
+    landing: str,
+    ledger: str,
+    aliases: dict | None = None,
+    output: str | None = None,
+) -> None:
+    """Compare the ledger row by row with the current filings, and fail if they differ."""
+    stored = _existing_store(spark, ledger).read()
+    filings = column_matching.with_aliases(read_landing(spark, landing), aliases or {})
+    files = materialize(lineage.reconcile(filings, stored))
+    if output:
+        write_table(files, output, "reconciled_files")
+    differing = files.where("missing_rows + extra_rows > 0")
+    found = differing.count()
+    print(f"Files: {files.count() - found} agree, {found} differ")
+    if found:
+        differing.orderBy("quarter", "source_file").show(50, truncate=100)
+        raise SystemExit("The ledger differs from its filings.")
+
+
+def match_columns(spark: SparkSession, landing: str) -> None:
+    """Show the columns that no load reads, and the known ones that their cells look like."""
+    matches = column_matching.match_unknown_columns(read_landing(spark, landing))
+    names = matches.groupBy("header", "candidate", "verdict").count()
+    names.withColumnRenamed("count", "files").orderBy("header", "verdict").show(200, truncate=60)
+
+
 def screen(spark: SparkSession, landing: str, output: str) -> None:
     """Show what an official load would leave out, without loading."""
     filings = read_landing(spark, landing, f"*{OFFICIAL.suffix}")
@@ -236,7 +278,7 @@ def stream_new_vendors(
 
 _JOBS = (
     *(rebuild, load_official, load_legacy, load_new, load_revisions, screen, convert_statements),
-    *(preflight, archive, audit_archive, import_ledger),
+    *(sync, reconcile, match_columns, preflight, archive, audit_archive, import_ledger),
     *(publish_all, republish, export_quarters, refresh_cube, staff_ids, release),
     *(stream_filings, stream_categories, stream_vendors, stream_duplicates, stream_new_vendors),
 )
@@ -271,11 +313,16 @@ def year_range(text: str) -> range:
     return years
 
 
+def name_pairs(text: str) -> dict[str, str]:
+    """The pairs of `A=B,C=D`."""
+    return dict(map(str.strip, pair.split("=")) for pair in text.split(","))
+
+
 def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> None:
     """Add all but the session. An option that may be None is None unless it is given."""
     for parameter in list(inspect.signature(function).parameters.values())[1:]:
         kind, *or_none = get_args(parameter.annotation) or [parameter.annotation]
-        parse = year_range if kind is range else kind
+        parse = {range: year_range, dict: name_pairs}.get(kind, kind)
         described = {"help": _ARGUMENTS[parameter.name], "type": parse}
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name, **described)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outlay.operators import filings, preflight
+from outlay.operators import column_matching, filings, lineage, preflight
 from outlay.operators.spending import control_totals
 from outlay.operators.statements import classify_lines, reconcile_totals
-from outlay.plans import loads, statements
+from outlay.plans import loads, statements, sync
 from outlay.plans.screening import check_filings, screen_official_records
 from outlay.sources.ledger_store import LedgerStore
 from outlay.sources.scratch import scratch_folder
@@ -23,6 +23,16 @@ def detect_layouts(spark: SparkSession, tables: str) -> DataFrame:
     return filings.detect_layouts(read_table(spark, tables, "filings"))
 
 
+def filing_standings(spark: SparkSession, tables: str) -> DataFrame:
+    """Which detail filings and revisions count for their quarter, and why the others do not."""
+    return lineage.filing_standings(read_archive(spark, tables))
+
+
+def match_unknown_columns(spark: SparkSession, tables: str) -> DataFrame:
+    """Each column that no load reads, with the known column that its cells look like."""
+    return column_matching.match_unknown_columns(read_archive(spark, tables))
+
+
 def profile_filing_columns(spark: SparkSession, tables: str) -> DataFrame:
     """Per detail filing and column, how many of the cells that would load are filled and usable."""
     return preflight.profile_columns(read_archive(spark, tables))
@@ -80,6 +90,14 @@ def apply_revised_filings(spark: SparkSession, tables: str) -> DataFrame:
     return totals.select("quarter", revision, "records", "total_spending")
 
 
+def sync_ledger(spark: SparkSession, tables: str) -> DataFrame:
+    """A new ledger brought up to date with the current filings, and reconciled with them."""
+    archive = read_archive(spark, tables)
+    store = LedgerStore(spark, scratch_folder(spark, "ledger"))
+    sync.sync_archive(archive, store)
+    return lineage.reconcile(archive, store.read())
+
+
 def write_typed_ledger(spark: SparkSession, tables: str) -> DataFrame:
     """The ledger as stored: split by feed and quarter, with real dates beside their text."""
     dates = ["transaction_date", "start_date", "end_date"]

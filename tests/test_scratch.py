@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from outlay.operators import graph
-from outlay.sources.scratch import materialize, scratch_folder, shared_folder
+from outlay.sources.scratch import materialize, materialize_part, scratch_folder, shared_folder
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -45,3 +45,11 @@ def test_an_iterative_job_survives_the_loss_of_all_cached_blocks(spark, monkeypa
     undisturbed = rows_of(graph.page_rank(edges, steps=12))
     monkeypatch.setattr(graph, "materialize", lose_blocks_first)
     assert_same_rows(rows_of(graph.page_rank(edges, steps=12)), undisturbed)
+
+
+@pytest.mark.parametrize("size, kept, figures", [(10, [0, 4, 8], [10, 9]), (0, [], [0, 0])])
+def test_all_rows_are_measured_although_only_some_are_stored(spark, size, kept, figures):
+    stored, measured = materialize_part(
+        spark.range(size), lambda rows: rows.where("id % 4 = 0"), F.count("*"), F.max("id")
+    )
+    assert sorted(row.id for row in stored.collect()) == kept and measured == figures
