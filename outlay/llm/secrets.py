@@ -36,17 +36,19 @@ _SPANS = pa.list_(
             "start": pa.int32(),
             "end": pa.int32(),
             "encodings": pa.list_(pa.string()),
+            "match_start": pa.int32(),
         }
     )
 )
 
 
 def find_secrets(docs: DataFrame, allowance: int = _ALLOWANCE) -> DataFrame:
-    """Add `secrets`: the spans (kind, start, end, encodings) of each whole `text` that hold one.
+    """Add `secrets`: their spans (kind, start, end, encodings, match_start) in each whole `text`.
 
     A secret is a value assigned to a name such as `password`, an access key id, or a long
     hexadecimal number. Spans count code points from 0, exclude their end, and are ordered by
     start, then kind. `encodings` lists the wrappings from the outside in; none for plain text.
+    `match_start` is where the whole match begins: at the name of an assignment, else at `start`.
 
     The encoded parts of a text may together unfold into `allowance` characters, plus some 32 for
     each of its own, so the work is linear in its length. A part that holds more than is left is not
@@ -80,30 +82,32 @@ def redact_secrets(
     return with_fields(docs, F.struct(cleaned.alias("text")))
 
 
-def _spans(text: str, allowance: int) -> list[tuple[str, int, int, tuple[str, ...]]]:
+def _spans(text: str, allowance: int) -> list[tuple[str, int, int, tuple[str, ...], int]]:
     found = {}
     for layer in layers(text, allowance + _ALLOWANCE_PER_CHAR * len(text)):
-        for kind, start, end in _matches(layer):
-            found.setdefault((kind, *layer.locate(start, end)), layer.encodings)
+        for kind, match_start, start, end in _matches(layer):
+            origin = layer.encodings, layer.locate(match_start, end)[0]
+            found.setdefault((kind, *layer.locate(start, end)), origin)
     order = (*KINDS, OPAQUE)
-    spans = [(*span, encodings) for span, encodings in found.items()]
+    spans = [(*span, *origin) for span, origin in found.items()]
     return sorted(spans, key=lambda span: (span[1], order.index(span[0]), span[2]))
 
 
-def _matches(layer: Layer) -> Iterator[tuple[str, int, int]]:
+def _matches(layer: Layer) -> Iterator[tuple[str, int, int, int]]:
+    """Each match's kind and start, and the start and end of the secret in it."""
     if layer.text is None:
-        yield OPAQUE, 0, 1
+        yield OPAQUE, 0, 0, 1
         return
     for kind, (pattern, shortest) in _RULES.items():
         for match in pattern.finditer(layer.text):
             start, end = match.span(pattern.groups)
             if end - start >= shortest:
-                yield kind, start, end
+                yield kind, match.start(), start, end
 
 
 def _redacted(text: str, mark: str, allowance: int) -> str:
     parts, done = [], 0
-    for _, start, end, _ in _spans(text, allowance):
+    for _, start, end, *_ in _spans(text, allowance):
         if start >= done:
             parts += text[done:start], mark
         done = max(done, end)

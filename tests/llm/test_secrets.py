@@ -41,7 +41,8 @@ def spans_of(spark, texts: list, **options) -> list[list[tuple]]:
     return [[tuple(span[:3]) for span in spans] for _, spans in found]
 
 
-def plain_spans(text: str) -> list[tuple]:
+def plain_spans(text: str, group: int = 1) -> list[tuple]:
+    """The spans of the secrets themselves, or with `group` 0 those of the whole matches."""
     names = "(?ai:password|passwd|secret|token|api_?key)"
     rules = [
         ("assign", names + """["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
@@ -49,7 +50,7 @@ def plain_spans(text: str) -> list[tuple]:
         ("hex", "([0-9a-f]+)", 24),
     ]
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, pattern, least in rules
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -60,7 +61,7 @@ def plain_spans(text: str) -> list[tuple]:
 def test_a_corpus_has_its_plain_secrets_and_no_false_ones(spark, corpus):
     expected = []
     for doc in table_rows(corpus, "documents"):
-        spans = plain_spans(doc["text"] or "")
+        spans = plain_spans(doc["text"] or "", group=0)
         listed = ",".join("%s:%d:%d" % span for span in spans)
         counts = {f"n_{kind}": [span[0] for span in spans].count(kind) for kind in secrets.KINDS}
         digest = sha256(listed.encode()).hexdigest()
@@ -68,6 +69,15 @@ def test_a_corpus_has_its_plain_secrets_and_no_false_ones(spark, corpus):
     assert_same_rows(rows_of(queries.secret_spans(spark, corpus)), expected)
 
 
+def test_a_reported_assignment_begins_at_its_name(spark, tmp_path):
+    texts = [f"\U0001f600 Token = '{HEX}'", f"{ACCESS}SECRET={ACCESS}", "x passwd%3Dabcdef"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = ["assign:2:43,hex:11:43", "access:0:26,assign:20:47,access:27:47", "assign:2:17"]
+    digests = [sha256(plain.encode()).hexdigest() for plain in (*listed[:2], "")]
+    found = tuples(queries.secret_spans(spark, str(tmp_path)), "doc_id", "spans", "base_sha256")
+    assert found == list(zip(range(3), listed, digests))
+
+
 def test_plain_matches_at_their_limits(spark):
     texts = [
         f"\U0001f600 API_KEY' : \"{HEX}\" passwd={ACCESS}",
