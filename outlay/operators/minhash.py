@@ -1,15 +1,21 @@
-"""MinHash candidates for a Jaccard join, at a cost that grows more slowly than the number of pairs.
+"""MinHash candidates for a Jaccard join.
 
 Each set is hashed once, into a signature of fixed length. A band is a few positions drawn from that
 signature (Andoni and Indyk, 2006), so further bands need no further pass over the items. Bands are
 widened as sets become more numerous, and the share of pairs that meet by chance falls with them.
 Those that do meet are screened on four bits of each hash (Li and König, 2010).
+
+A low threshold takes thousands of bands, each a shuffled row per set. Where that costs more than
+screening every pair, sets are dealt into blocks instead, and each pair of blocks is screened inside
+one task. That misses no pair that a band would have found.
 """
 
 import math
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, product
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +35,10 @@ _CHANCE_PARTNERS = 1 / 3
 # The part of the allowed misses that the screen may cause.
 _SCREEN_SHARE = 0.1
 _MOST_BANDS = 2**31 - 1
+# Counting, shuffling and sorting one band row takes about as long as screening this many pairs.
+_PAIRS_PER_BAND_ROW = 100
+_BLOCK_BYTES = 32 << 20
+_BLOCK_PAIRS_PER_CORE = 4
 
 
 class Banding(NamedTuple):
@@ -52,43 +62,56 @@ class Banding(NamedTuple):
         least = bisect_right(list(accumulate(by_kept_bits)), _SCREEN_SHARE * miss_rate)
         return cls(width, bisect_left(range(_MOST_BANDS), True, 1, key=is_enough), least)
 
+    def pays(self, sets: int) -> bool:
+        """Whether banding so many sets is less work than screening each pair of them."""
+        return sets * self.bands * _PAIRS_PER_BAND_ROW < math.comb(sets, 2)
+
+
+def signatures(members: DataFrame, threshold: float) -> DataFrame:
+    """Per set (owner, item, size): its `signature`, an `id` that equal ones share, a `sketch`.
 
-def signatures(members: DataFrame) -> DataFrame:
-    """Per set (owner, item, size): its `signature`, an `id` that equal ones share, a `sketch`."""
+    A set of one slice also has the hashes of all its `items`; they are null for a larger one.
+    Two sets reach the threshold if they share as many items as the sum of their `quota`.
+    """
     slices = F.ceil(F.col("size") / _ITEMS_PER_SLICE)
     least = (F.min(F.xxhash64("salted", F.lit(at))) for at in range(_HASHES_PER_WORD))
     kept_bits = (
         F.shiftleft(F.col("hashes")[at].bitwiseAND(2**_KEPT_BITS - 1), at * _KEPT_BITS)
         for at in range(_HASHES_PER_WORD)
     )
-    word = F.struct("word", "hashes", reduce(lambda a, b: a.bitwiseOR(b), kept_bits).alias("bits"))
+    word = F.struct("word", "hashes", _any_bit(kept_bits).alias("bits"))
+    hashed = members.select("owner", "size", F.xxhash64("item").alias("hash")).repartition(
+        shuffle_partitions(members.sparkSession), "owner", F.pmod("hash", slices)
+    )
+    items = F.sort_array(F.collect_list("hash")).alias("items")
+    listed = hashed.where(slices == 1).groupBy("owner").agg(items)
     return (
-        members.select("owner", "size", F.xxhash64("item").alias("hash"))
-        .repartition(shuffle_partitions(members.sparkSession), "owner", F.pmod("hash", slices))
-        .withColumn("word", F.explode(F.sequence(F.lit(1), F.lit(_WORDS))))
+        hashed.withColumn("word", F.explode(F.sequence(F.lit(1), F.lit(_WORDS))))
         .withColumn("salted", F.xxhash64("hash", "word"))
         .groupBy("owner", "size", "word")
         .agg(F.array(*least).alias("hashes"))
         .groupBy("owner", "size")
         .agg(F.sort_array(F.collect_list(word)).alias("words"))
         .selectExpr("owner", "size", "flatten(words.hashes) AS signature", "words.bits AS sketch")
-        .withColumn("id", F.xxhash64("signature"))
+        .join(listed.hint("merge"), "owner", "left")
+        .withColumn("id", F.xxhash64("signature", "size", "items"))
+        .withColumn("quota", F.col("size") * (threshold / (1 + threshold)))
     )
 
 
 def meeting_signatures(signed: DataFrame, sets: int, banding: Banding) -> DataFrame:
-    """The signatures `a_id` and `b_id` that agree in a band, each pair once and each with itself.
+    """The signatures `a_id` and `b_id` that may be similar, each pair once and each with itself.
 
-    Copies of a set are banded once, however many they are.
+    They meet in bands or in blocks, whichever is less work. Copies of a set take part once, however
+    many they are.
     """
     tasks = task_count(signed.sparkSession, sets * banding.bands)
-    distinct = signed.select("id", "signature").repartition(tasks, "id").dropDuplicates(["id"])
-    positions = (F.pmod(F.hash("band", F.lit(at)), F.lit(_HASHES)) for at in range(banding.width))
-    bucket = F.xxhash64("band", *(F.col("signature")[position] for position in positions))
-    banded = distinct.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(banding.bands))))
-    left, right = (banded.select("id", bucket).toDF(f"{side}_id", "bucket") for side in "ab")
-    met = pair_join(left, right, ["bucket"]).where("a_id < b_id").select("a_id", "b_id")
-    return met.union(signed.select("id", "id")).distinct()
+    distinct = signed.repartition(tasks, "id").dropDuplicates(["id"])
+    if banding.pays(sets):
+        met = _meeting_in_bands(distinct, banding)
+    else:
+        met = _meeting_in_blocks(distinct, _block_count(signed), banding)
+    return met.select("a_id", "b_id").union(signed.select("id", "id")).distinct()
 
 
 def sketches_agree(first: str, second: str, banding: Banding) -> Column:
@@ -103,6 +126,65 @@ def sketches_agree(first: str, second: str, banding: Banding) -> Column:
     return _HASHES - apart >= banding.least_agreeing
 
 
+def _meeting_in_bands(signed: DataFrame, banding: Banding) -> DataFrame:
+    positions = (F.pmod(F.hash("band", F.lit(at)), F.lit(_HASHES)) for at in range(banding.width))
+    bucket = F.xxhash64("band", *(F.col("signature")[position] for position in positions))
+    banded = signed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(banding.bands))))
+    left, right = (banded.select("id", bucket).toDF(f"{side}_id", "bucket") for side in "ab")
+    return pair_join(left, right, ["bucket"]).where("a_id < b_id")
+
+
+def _meeting_in_blocks(signed: DataFrame, blocks: int, banding: Banding) -> DataFrame:
+    """The pairs whose sketches agree, and that share the sum of their `quota` of items.
+
+    Both tests are part of the join, so a set is shuffled once per block and a pair that fails is
+    never written anywhere. A set whose items are not listed is tested on its sketch alone.
+    """
+    planes = {f"plane_{at}": plane for at, plane in enumerate(_bit_planes(F.col("sketch")))}
+    rows = signed.withColumns(planes | {"block": F.pmod("id", F.lit(blocks)).cast("int")})
+    block, other = F.col("block"), F.col("other")
+    tile = (F.least(block, other) * blocks + F.greatest(block, other)).alias("tile")
+
+    def side(name: str, partners: Column) -> DataFrame:
+        facts = "id", "block", "quota", "items", *planes
+        copies = rows.withColumn("other", F.explode(partners))
+        named = copies.select(tile, *(F.col(fact).alias(f"{name}_{fact}") for fact in facts))
+        return named.repartition(math.comb(blocks + 1, 2), "tile")
+
+    unequal = [F.col(f"a_{plane}").bitwiseXOR(F.col(f"b_{plane}")) for plane in planes]
+    differing = (
+        F.bit_count(_any_bit(unequal[first : first + _KEPT_BITS]))
+        for first in range(0, _WORDS, _KEPT_BITS)
+    )
+    agrees = reduce(add, differing) <= _HASHES - banding.least_agreeing
+    in_order = (F.col("a_block") < F.col("b_block")) | (F.col("a_id") < F.col("b_id"))
+    shared = F.array_size(F.array_intersect("a_items", "b_items"))
+    is_enough = F.coalesce(shared >= F.floor(F.col("a_quota") + F.col("b_quota")), F.lit(True))
+    left = side("a", F.sequence(block, F.lit(blocks - 1)))
+    right = side("b", F.sequence(F.lit(0), block))
+    return left.join(right.hint("merge"), "tile").where(F.when(in_order & agrees, is_enough))
+
+
+def _block_count(signed: DataFrame) -> int:
+    """Enough blocks for their pairs to keep all cores busy, and for a task to hold one easily."""
+    words = _WORDS + F.coalesce(F.array_size("items"), F.lit(0))
+    size = signed.agg(F.sum(8 * words)).first()[0] or 0
+    cores = signed.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(max(math.sqrt(2 * _BLOCK_PAIRS_PER_CORE * cores), size / _BLOCK_BYTES))
+
+
+def _bit_planes(sketch: Column) -> Iterator[Column]:
+    """A sketch as groups of four words, each with one of the kept bits of the same 64 hashes."""
+    for first, bit in product(range(0, _WORDS, _KEPT_BITS), range(_KEPT_BITS)):
+        words = (F.shiftright(sketch[first + at], bit) for at in range(_KEPT_BITS))
+        parts = (F.shiftleft(word.bitwiseAND(_LOWEST_BITS), at) for at, word in enumerate(words))
+        yield F.coalesce(_any_bit(parts), F.lit(0))
+
+
+def _any_bit(words: Iterable[Column]) -> Column:
+    return reduce(lambda one, other: one.bitwiseOR(other), words)
+
+
 def _agreement_chances(each: float) -> list[float]:
     """The chance that 0, 1, ... hashes of two signatures agree, if `each` does with that chance."""
     counts = range(_HASHES + 1)

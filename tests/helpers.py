@@ -112,6 +112,22 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, result.select(*columns or ["*"]).collect()), key=_sort_key)
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute a frame, and count the rows that the shuffles of its plan write."""
+
+    def below(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return below(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return below(plan.plan())
+        is_shuffle, children = plan.nodeName() == "Exchange", plan.children()
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if is_shuffle else 0
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def run_sql(tables: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:

@@ -14,7 +14,7 @@ from outlay.operators.graph import connected_components
 from outlay.operators.similarity import similar_sets, similar_texts
 from outlay.queries import offices, sql_twin, vendors
 from tests import row_by_row as rules
-from tests.helpers import assert_same_rows, frame, rows_of, run_sql, tuples
+from tests.helpers import assert_same_rows, frame, rows_of, run_sql, shuffled_rows, tuples
 
 
 def purchases(tables: str) -> list[dict]:
@@ -179,6 +179,32 @@ def test_the_share_of_offices_that_meet_falls_as_they_grow_in_number(
     assert shares[1] < min(0.6 * shares[0], 0.12)
 
 
+def test_sets_meet_without_a_shuffled_row_per_band_or_pair(spark, monkeypatch):
+    shuffled, meet = [], minhash.meeting_signatures
+
+    def measured(*given):
+        shuffled.append(shuffled_rows(met := meet(*given)))
+        return met
+
+    monkeypatch.setattr(minhash, "meeting_signatures", measured)
+    # All sets share four of their 18 items, and twins two more, which puts them on the threshold.
+    item = "CASE WHEN id % 18 < 4 THEN -(id % 18) WHEN id % 18 < 6 THEN id - id % 36 + id % 18"
+    members = spark.range(400 * 18).selectExpr("id div 18 AS owner", f"{item} ELSE id END AS item")
+    pairs = tuples(similar_sets(members, Fraction(1, 5), miss_rate=1e-4))
+    assert pairs == [(owner, owner + 1, 6, 0.2) for owner in range(0, 400, 2)]
+    assert shuffled[0] < 400 * 50
+
+
+@pytest.mark.parametrize("in_bands", [True, False])
+def test_large_and_small_sets_meet_in_bands_and_in_blocks(spark, monkeypatch, in_bands):
+    monkeypatch.setattr(minhash.Banding, "pays", lambda *_: in_bands)
+    monkeypatch.setattr(minhash, "_ITEMS_PER_SLICE", 20)
+    sets = {owner: set(range(owner, 2 * owner + 10)) for owner in range(25)}
+    members = frame(spark, [(at, item) for at in sets for item in sets[at]], "owner int, item int")
+    pairs = similar_sets(members, Fraction(1, 2), miss_rate=1e-5)
+    assert tuples(pairs, "a", "b", "similarity") == all_similar_pairs(sets, Fraction(1, 2))
+
+
 def test_all_work_per_pair_falls_with_the_number_of_sets():
     work = []
     for sets in (10**2, 10**4, 10**6):
