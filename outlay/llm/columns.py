@@ -10,7 +10,6 @@ from outlay.functions.columns import as_column, computed_once
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-_SAMPLE_SLOTS = 1 << 53
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
@@ -33,11 +32,6 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def in_sample(key: str, share: Column | float) -> Column:
-    """Whether a row is among that share of the rows, chosen repeatably by a hash of `key`."""
-    return F.pmod(F.xxhash64(key), F.lit(_SAMPLE_SLOTS)) < share * float(_SAMPLE_SLOTS)
-
-
 def array_constant(numbers: Iterable[float], element_type: str) -> Column:
     """A constant array, handed to the JVM in one call rather than one per element."""
     return F.from_json(F.lit(json.dumps(list(numbers))), f"array<{element_type}>")

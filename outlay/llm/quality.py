@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.columns import computed_once
-from outlay.llm.columns import WORD, array_constant, in_sample, text_or_empty, words
-from outlay.operators.joins import join_lookup
+from outlay.llm.columns import WORD, array_constant, text_or_empty, words
+from outlay.operators.joins import Lookup
 from outlay.sources.scratch import materialize_as_table
 
 _LEAST_WORDS = 50
@@ -31,7 +31,6 @@ def judge_quality(
     buckets: int = 1 << 15,
     trusted_quantile: float = 0.01,
     margin: float = 0.05,
-    most_trusted: int = 1_000_000,
 ) -> DataFrame:
     """Per row of `docs`: `doc_id`, the measures below, `base_failed`, `score` and `kept`.
 
@@ -47,37 +46,41 @@ def judge_quality(
     length is measured whole. Repeated rows stay repeated, an empty table gives no rows, and other
     columns are ignored.
 
-    The trusted side is fitted on about `most_trusted` ids at most, so that they can be broadcast
-    and no text is shuffled. The raw side is counted over the whole corpus.
+    Every trusted document is used, however many there are: each is either counted or held out to
+    set the threshold. The raw side is counted over the whole corpus. Texts are shuffled only if
+    the trusted ids are too many to broadcast, and then once.
     """
-    trusted = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    trusted = trusted.where(in_sample("doc_id", most_trusted / max(trusted.count(), 1)))
-    rows = docs.select("doc_id", text_or_empty().alias("text"))
+    trusted = Lookup(trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct())
     left_out = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    rows = (
-        join_lookup(rows, trusted, ["doc_id"])
-        .withColumn("calibrates", F.when(F.col("trusted"), left_out))
-        .withColumn("words", computed_once(words(F.col("text"))))
-        .withColumn("hashes", computed_once(F.transform("words", lambda word: F.xxhash64(word))))
-    )
+    rows = docs.select("doc_id", text_or_empty().alias("text")).withColumn("left_out", left_out)
+    calibrates = F.when(F.col("trusted"), F.col("left_out")).alias("calibrates")
     grams = F.concat("hashes", _windows(2))
 
     def bucket(gram: Column) -> Column:
         return F.pmod(gram, F.lit(buckets)).cast("int")
 
-    uses = rows.select("calibrates", F.explode(grams).alias("gram"))
+    marked = _with_words(trusted.join(rows, ["doc_id"]))
+    uses = marked.select(calibrates, F.explode(grams).alias("gram"))
     counts = uses.groupBy(bucket(F.col("gram"))).agg(F.count_if(~F.col("calibrates")), F.count("*"))
     ratios = array_constant(_log_ratios(counts.collect(), buckets), "double")
     total = F.aggregate(grams, F.lit(0.0), lambda so_far, gram: so_far + ratios[bucket(gram)])
     score = (total / F.greatest(2 * F.size("hashes") - 1, F.lit(1))).alias("score")
 
-    measured = rows.withColumn("triples", computed_once(_sorted_triples()))
-    scored = materialize_as_table(measured.select("doc_id", *_measures(), score, "calibrates"))
+    measured = _with_words(rows).withColumn("triples", computed_once(_sorted_triples()))
+    scored = materialize_as_table(measured.select("doc_id", *_measures(), score, "left_out"))
     too_repetitive = 100 * F.col("n_repeat_words") > _MOST_REPEATED_PERCENT * F.col("n_words")
     scored = scored.withColumn("base_failed", (F.col("n_words") < _LEAST_WORDS) | too_repetitive)
-    threshold = _quantile(scored.where("calibrates AND NOT base_failed"), trusted_quantile) - margin
+    calibrating = trusted.join(scored.where("left_out AND NOT base_failed"), ["doc_id"], "semi")
+    threshold = _quantile(calibrating, trusted_quantile) - margin
     kept = (~F.col("base_failed") & (F.col("score") >= threshold)).alias("kept")
-    return scored.select(*scored.drop("score", "calibrates").columns, kept, "score")
+    return scored.select(*scored.drop("score", "left_out").columns, kept, "score")
+
+
+def _with_words(rows: DataFrame) -> DataFrame:
+    """Add the `words` of each text and their `hashes`."""
+    rows = rows.withColumn("words", computed_once(words(F.col("text"))))
+    hashes = F.transform("words", lambda word: F.xxhash64(word))
+    return rows.withColumn("hashes", computed_once(hashes))
 
 
 def _windows(width: int) -> Column:
