@@ -1,33 +1,37 @@
 """Filling in a missing category or budget code from what a payment says about itself.
 
-Naive Bayes is trained from counts taken in a single pass, and scores each row where it lies.
+The model is multinomial naive Bayes. Its vocabulary grows with the ledger, so it is kept as a table
+of counts and applied by joins. No process ever holds all of it.
 """
 
+import json
 import logging
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outlay.functions.columns import computed_once
 from outlay.functions.names import category_key
 from outlay.functions.text import blank_to_null
+from outlay.operators.joins import Lookup, salted_join
 from outlay.operators.views import payments
-from outlay.session import concurrently, spread
+from outlay.session import concurrently, shuffle_partitions, spread
 from outlay.sources.files import Files
-from outlay.sources.scratch import materialize
+from outlay.sources.scratch import materialize_as_table
 
 log = logging.getLogger(__name__)
 
-# The model is a matrix of labels by hashed terms, which every task gets. These bound its size.
+# Each text carries a score per label, so this bounds the width of a row.
 _MOST_LABELS = 1 << 12
-_MOST_WEIGHTS = 1 << 25
 _SLOTS_PER_TERM = 2
 _LEAST_SLOTS = 1 << 10
+_MOST_SLOTS = 2**31 - 1
 _SMOOTHING = 0.1
 
 
@@ -46,15 +50,36 @@ OBJECT_CODE = Task(
 )
 
 
+@dataclass(frozen=True)
+class Model:
+    """The `counts` (slot, label, count) of terms that are hashed into so many `slots`.
+
+    `texts` and `terms` tell how many of them were seen with each of the `labels`.
+    """
+
+    counts: DataFrame
+    slots: int
+    labels: list[str]
+    texts: list[int]
+    terms: list[int]
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        self.counts.write.parquet(f"{path}/counts")
+        totals = {name: value for name, value in vars(self).items() if name != "counts"}
+        Files(self.counts.sparkSession).write_state(f"{path}/totals.json", totals)
+
+
 def train_and_predict(ledger: DataFrame, task: Task, folder: str) -> DataFrame:
     """Learn a task and label every payment: id, split, label, predicted, confidence.
 
     The model goes to `<folder>/model` and its held-out accuracy to `<folder>/metrics.json`.
     A saved model is never replaced, so each training needs a folder of its own.
     """
-    rows = labelled(ledger, task)
+    rows = labelled(ledger, task).select("id", "split", "label", *task.text_columns, "amount")
     model = train(rows.where(F.col("split") == "train"), task)
     predicted = predict(rows, task, model).select("id", "split", "label", "predicted", "confidence")
+    predicted = materialize_as_table(predicted)
     is_right = (F.col("predicted") == F.col("label")).cast("int")
     scored = predicted.where(F.col("split") == "test").agg(
         F.count("*").alias("test_rows"), F.avg(is_right).alias("accuracy")
@@ -66,9 +91,11 @@ def train_and_predict(ledger: DataFrame, task: Task, folder: str) -> DataFrame:
     return predicted
 
 
-def load_model(folder: str) -> PipelineModel:
+def load_model(folder: str) -> Model:
     """The model that `train_and_predict` saved."""
-    return PipelineModel.load(f"{folder}/model")
+    spark = SparkSession.active()
+    counts = spark.read.parquet(f"{folder}/model/counts")
+    return Model(counts, **Files(spark).read_state(f"{folder}/model/totals.json"))
 
 
 def labelled(ledger: DataFrame, task: Task) -> DataFrame:
@@ -82,41 +109,113 @@ def labelled(ledger: DataFrame, task: Task) -> DataFrame:
     return rows.withColumn("split", split)
 
 
-def train(rows: DataFrame, task: Task) -> PipelineModel | None:
+def train(rows: DataFrame, task: Task) -> Model | None:
     """A model of `label`; None if there are no rows to learn from.
 
     Naive Bayes only adds up term counts, so each distinct text is tokenized once and weighted by
     how often it came with a label. Terms are hashed, and every one counts, however rare it is.
     """
-    counted = materialize(
-        rows.select("label", F.posexplode(F.array(*_evidence(task))).alias("mark", "text"))
+    counted = materialize_as_table(
+        rows.select("label", _marked_texts(task))
         .groupBy("label", "mark", "text")
         .count()
         .select("label", "count", _terms(F.col("text"), F.col("mark")).alias("terms"))
     )
-    labels = sorted(row.label for row in counted.select("label").distinct().take(_MOST_LABELS + 1))
-    if not labels:
+    totals = counted.groupBy("label").agg(F.sum("count"), F.sum(F.col("count") * F.size("terms")))
+    totals = sorted(totals.take(_MOST_LABELS + 1))
+    if not totals:
         return None
-    if len(labels) > _MOST_LABELS:
+    if len(totals) > _MOST_LABELS:
         raise ValueError(f"There are more than {_MOST_LABELS} labels to learn.")
     (terms,) = counted.select(F.explode("terms")).agg(F.approx_count_distinct("col")).first()
-    slots = min(_LEAST_SLOTS + _SLOTS_PER_TERM * terms, _MOST_WEIGHTS // len(labels))
-    vectors = HashingTF(inputCol="terms", outputCol="features", numFeatures=slots)
-    classes = StringIndexerModel.from_labels(labels, "label", "class")
-    learner = NaiveBayes(labelCol="class", weightCol="count", smoothing=_SMOOTHING)
-    classifier = learner.fit(classes.transform(vectors.transform(counted))).setRawPredictionCol("")
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return PipelineModel([vectors, classifier, names])
+    slots = min(_LEAST_SLOTS + _SLOTS_PER_TERM * terms, _MOST_SLOTS)
+    uses = F.sum(F.col("count") * F.col("times")).alias("count")
+    counts = materialize_as_table(_hashed(counted, slots).groupBy("slot", "label").agg(uses))
+    return Model(counts, slots, *map(list, zip(*totals)))
 
 
-def predict(rows: DataFrame, task: Task, model: PipelineModel | None) -> DataFrame:
-    """Add `predicted` and `confidence` to payments; both are null without a model."""
+def predict(rows: DataFrame, task: Task, model: Model | None) -> DataFrame:
+    """Add `predicted` and `confidence` to payments; both are null without a model.
+
+    Each distinct text is scored once, and a payment adds up the scores of its texts.
+    """
     if model is None:
         return rows.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
-    terms = F.concat(*(_terms(text, F.lit(mark)) for mark, text in enumerate(_evidence(task))))
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    scored = model.transform(spread(rows).withColumn("terms", terms))
-    return scored.select(*rows.columns, "predicted", confidence)
+    texts = {f"_text_{mark}": text for mark, text in enumerate(_evidence(task))}
+    by_text = materialize_as_table(_text_scores(rows.select(_marked_texts(task)).distinct(), model))
+    lookups = {
+        key: Lookup(by_text.where(F.col("mark") == mark).drop("mark").toDF(key, f"{key}_scores"))
+        for mark, key in enumerate(texts)
+    }
+    scored = keyed = spread(rows).withColumns(texts)
+    # Tables that need a shuffle come first, so that the scores of the others are not carried along.
+    for key in sorted(lookups, key=lambda key: (lookups[key].is_small, lookups[key].size)):
+        scored = lookups[key].attach(scored, [key], keys_from=keyed)
+
+    all_texts = sum(model.texts) + _SMOOTHING * len(model.labels)
+    priors = _constant(math.log((count + _SMOOTHING) / all_texts) for count in model.texts)
+    scores = reduce(_added, (F.col(f"{key}_scores") for key in texts), priors)
+    best = F.col("_best")
+    place = F.array_position("_scores", best).cast("int")
+    odds = F.aggregate("_scores", F.lit(0.0), lambda so_far, score: so_far + F.exp(score - best))
+    return (
+        scored.withColumn("_scores", computed_once(scores))
+        .withColumn("_best", computed_once(F.array_max("_scores")))
+        .select(
+            *rows.columns,
+            F.element_at(_constant(model.labels, "string"), place).alias("predicted"),
+            (1 / odds).alias("confidence"),
+        )
+    )
+
+
+def _hashed(rows: DataFrame, slots: int) -> DataFrame:
+    """Replace `terms` by a row for each `slot` that they hash to, with how many `times` they do."""
+    vectors = HashingTF(inputCol="terms", outputCol="vector", numFeatures=slots).transform(rows)
+    vector = F.unwrap_udt("vector")
+    entries = F.arrays_zip(vector["indices"], vector["values"].cast("array<bigint>"))
+    return vectors.select(*rows.drop("terms").columns, F.inline(entries).alias("slot", "times"))
+
+
+def _weights(model: Model) -> DataFrame:
+    """Per `slot`, the `gains` in log likelihood over an unseen term, for each label seen."""
+    place = F.array_position(_constant(model.labels, "string"), F.col("label")).cast("int") - 1
+    gain = F.struct(place, F.log1p(F.col("count") / _SMOOTHING))
+    return model.counts.groupBy("slot").agg(F.map_from_entries(F.collect_list(gain)).alias("gains"))
+
+
+def _text_scores(texts: DataFrame, model: Model) -> DataFrame:
+    """Per `mark` and `text`, its `scores`: the log likelihood of its terms under each label.
+
+    Terms are added in the order of their slots, so that rounding is the same in every run.
+    """
+    tasks, key = shuffle_partitions(texts.sparkSession), ("mark", "text")
+    texts = texts.repartition(tasks, *key).withColumn("terms", _terms(F.col("text"), F.col("mark")))
+    uses = materialize_as_table(_hashed(texts, model.slots))
+    weighted = salted_join(uses, _weights(model).hint("merge"), ["slot"], "left")
+    terms = F.collect_list(F.struct("slot", "times", "gains"))
+    terms = F.array_sort(terms, lambda one, other: one["slot"] - other["slot"]).alias("terms")
+    length = F.sum("times").alias("length")
+    gathered = weighted.repartition(tasks, *key).groupBy(*key).agg(terms, length)
+
+    def with_term(scores: Column, term: Column) -> Column:
+        def raised(score: Column, place: Column) -> Column:
+            return score + term["times"] * F.coalesce(term["gains"][place], F.lit(0.0))
+
+        return F.transform(scores, raised)
+
+    unseen = _constant(-math.log(count / _SMOOTHING + model.slots) for count in model.terms)
+    if_all_unseen = F.transform(unseen, lambda each: each * F.col("length"))
+    return gathered.select(*key, F.aggregate("terms", if_all_unseen, with_term).alias("scores"))
+
+
+def _added(first: Column, second: Column) -> Column:
+    return F.zip_with(first, second, add)
+
+
+def _constant(values: Iterable, element_type: str = "double") -> Column:
+    """A constant array, handed to the JVM in one call rather than one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
 def _evidence(task: Task) -> list[Column]:
@@ -126,6 +225,11 @@ def _evidence(task: Task) -> list[Column]:
     return [*map(F.col, task.text_columns), F.concat(sign, size)]
 
 
+def _marked_texts(task: Task) -> Column:
+    """A row for each `text` of the evidence, with its place there as `mark`."""
+    return F.posexplode(F.array(*_evidence(task))).alias("mark", "text")
+
+
 def _terms(text: Column, mark: Column) -> Column:
     """A text as a whole and word by word. The mark keeps the words of different columns apart."""
     separator = F.concat(F.lit(" "), mark.cast("string"))

@@ -8,6 +8,8 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from outlay.models import anomalies, classifiers, vendor_matches
@@ -73,6 +75,26 @@ def test_a_payee_seen_twice_among_millions_of_terms_decides_its_label(spark):
     assert tuples(predicted, "id", "predicted") == [(0, "PRINTING"), (1, "PRINTING"), (2, "TRAVEL")]
 
 
+def test_a_classifier_scores_as_naive_bayes_without_broadcasting_its_counts(spark, as_if_large):
+    texts = "concat('SHOP ', id % 7) AS vendor_name", "repeat('FARE ', id % 4) AS description"
+    rows = spark.range(90).selectExpr("id", "string(id * id % 5) AS label", *texts, "id AS amount")
+    task, training = classifiers.CATEGORY, rows.where("id < 50")
+    model = classifiers.train(training, task)
+    found = tuples(classifiers.predict(rows, task, model), "id", "predicted", "confidence")
+
+    evidence = enumerate(classifiers._evidence(task))
+    terms = [classifiers._terms(text, F.lit(mark)) for mark, text in evidence]
+    hashed = HashingTF(inputCol="col", outputCol="features", numFeatures=model.slots).transform
+    place = F.array_position(F.lit(model.labels), F.col("label")) - 1
+    examples = hashed(training.select(place.alias("label"), F.explode(F.array(*terms))))
+    dense = NaiveBayes(smoothing=0.1).fit(examples)
+    expected = dense.transform(hashed(rows.select("id", F.concat(*terms).alias("col"))))
+    assert found == [
+        (row.id, model.labels[int(row.prediction)], pytest.approx(max(row.probability), rel=1e-9))
+        for row in expected.orderBy("id").collect()
+    ]
+
+
 def test_the_vendor_match_query_scores_every_pair(spark, awkward_tables):
     scored = tuples(vendors.learn_vendor_matches(spark, awkward_tables), "pair_id", "score")
     pairs = sorted(select(awkward_tables, "SELECT pair_id FROM vendor_pairs"))
