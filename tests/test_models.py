@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
@@ -95,6 +96,23 @@ def test_a_classifier_scores_as_naive_bayes_without_broadcasting_its_counts(spar
     ]
 
 
+@pytest.mark.parametrize(
+    "task, column",
+    [(classifiers.CATEGORY, "category"), (classifiers.OBJECT_CODE, "budget_object_code")],
+    ids=["category", "object_code"],
+)
+def test_a_classifier_stores_nothing_for_terms_that_a_label_lacks(spark, tmp_path, task, column):
+    paid = [
+        {column: f"L{at % 200}", "description": f"ITEM{at % 200}", "vendor_name": f"SHOP{at}"}
+        for at in range(2000)
+    ]
+    result = classifiers.train_and_predict(ledger_of(spark, *paid), task, str(tmp_path))
+    assert tuples(result, "id", "predicted") == tuples(result, "id", "label")
+    files = (pq.read_metadata(file).to_dict() for file in tmp_path.rglob("*.parquet"))
+    chunks = (chunk for file in files for group in file["row_groups"] for chunk in group["columns"])
+    assert len(paid) < sum(chunk["num_values"] for chunk in chunks) < 10 * len(paid)
+
+
 def test_the_vendor_match_query_scores_every_pair(spark, awkward_tables):
     scored = tuples(vendors.learn_vendor_matches(spark, awkward_tables), "pair_id", "score")
     pairs = sorted(select(awkward_tables, "SELECT pair_id FROM vendor_pairs"))
