@@ -42,11 +42,11 @@ def resolve_staff(
 
 
 def staff_by_post(ledger: DataFrame, longest_break: int = 20) -> DataFrame:
-    """The `staff_id` and `display_name` behind each payroll `name`, by `office` and `quarter`."""
+    """Per payroll `name`, `office` and `quarter`: its `staff_id`, `display_name` and `payments`."""
     posts = materialize(_identified_posts(ledger, None, longest_break))
     named = join_lookup(posts, _display_names(_spellings(posts)), ["staff_id"])
     quarter = quarter_name(F.col("quarter")).alias("quarter")
-    return named.select("name", "office", quarter, "staff_id", "display_name")
+    return named.select("name", "office", quarter, "staff_id", "display_name", "payments")
 
 
 def _identified_posts(ledger: DataFrame, issued: DataFrame | None, longest_break: int) -> DataFrame:

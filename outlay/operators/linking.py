@@ -7,12 +7,13 @@ from outlay.functions.names import category_key, firm_key, office_name
 from outlay.functions.text import blank_to_null
 from outlay.operators.entities import resolve_offices, resolve_vendors
 from outlay.operators.identities import staff_by_post
-from outlay.operators.joins import Lookup, join_lookup
+from outlay.operators.joins import Lookup
 from outlay.operators.keys import key_of, lasting_keys
 from outlay.operators.staff import is_salary
 from outlay.operators.views import payments
 from outlay.schema import FIELDS, PERSONNEL
 from outlay.session import concurrently
+from outlay.sources.scratch import materialize
 
 STAFF, VENDOR, UNRESOLVED = "staff", "vendor", "unresolved"
 # The tables that payments refer to, each with its key.
@@ -31,25 +32,27 @@ def link_tables(
     keys are kept. Names are resolved on aggregates; the payments only have keys looked up for them.
     """
     rows = payments(ledger).select("id", *FIELDS)
-    offices, vendors, staff = concurrently(
+    offices, vendors, posts = concurrently(
         ledger.sparkSession,
         lambda: _mentions(resolve_offices(rows), _OFFICE, "name"),
         lambda: _mentions(resolve_vendors(rows), VENDOR, "name"),
-        lambda: _mentions(staff_by_post(rows), STAFF, _post("name", "office"), "staff_id"),
+        lambda: materialize(staff_by_post(rows)),
     )
     strays = rows.where(_payee_kind() == UNRESOLVED).selectExpr("vendor_name AS display_name")
     strays = _mentions(strays.distinct(), UNRESOLVED, "display_name", "display_name")
-    mentions = Lookup(offices.union(vendors).union(staff).union(strays))
+    mentions = Lookup(offices.union(vendors).union(strays))
+    staff = _mentions(posts, STAFF, _post("name", "office"), "staff_id")
 
-    keys = lasting_keys(_aliases(rows, mentions), registry, release)
-    keyed = keys.by_entity.join(mentions.table, ["entity"])
+    keys = lasting_keys(_aliases(rows, mentions).union(_staff_aliases(posts)), registry, release)
+    keyed = keys.by_entity.join(mentions.table.union(staff), ["entity"])
     is_office, linked = F.col("kind") == _OFFICE, rows
     for key, mention, among in (
-        ("office_key", _office_mention(), is_office),
         ("payee_key", _payee_mention(), ~is_office),
+        ("office_key", _office_mention(), is_office),
     ):
-        known = keyed.where(among).select("mention", F.col("key").alias(key))
-        linked = join_lookup(linked.withColumn("mention", mention), known, ["mention"])
+        known = Lookup(keyed.where(among).select("mention", F.col("key").alias(key)))
+        asked = rows.select(mention.alias("mention"))
+        linked = known.attach(linked.withColumn("mention", mention), ["mention"], keys_from=asked)
     label = category_key("category")
     label_key = key_of(F.lit("category"), label).alias("category_key")
 
@@ -83,9 +86,13 @@ def key_faults(tables: dict[str, DataFrame]) -> DataFrame:
 def named_payments(tables: dict[str, DataFrame]) -> DataFrame:
     """The payments with the `office`, `payee_kind`, `payee` and `category` that their keys mean."""
     rows = tables["payments"].drop("category")
-    for table, key in DIMENSIONS.items():
-        rows = Lookup(tables[table]).join(rows, [key], keys_from=tables["payments"])
-    return rows
+    lookups = {key: Lookup(tables[table]) for table, key in DIMENSIONS.items()}
+    names = (name for lookup in lookups.values() for name in lookup.table.columns)
+    columns = dict.fromkeys([*reversed(lookups), *rows.columns, *names])
+    # Tables that need a shuffle come first, so that the names in the others are not carried along.
+    for key in sorted(lookups, key=lambda key: lookups[key].is_small):
+        rows = lookups[key].attach(rows, [key], keys_from=tables["payments"])
+    return rows.select(*columns)
 
 
 def _mentions(names: DataFrame, kind: str, name: Column | str, entity: str = "entity") -> DataFrame:
@@ -99,7 +106,7 @@ def _mentions(names: DataFrame, kind: str, name: Column | str, entity: str = "en
 
 
 def _aliases(rows: DataFrame, mentions: Lookup) -> DataFrame:
-    """What each entity is known by: its mentions, and the codes and name keys that link them."""
+    """What all but staff are known by: mentions, and the codes and name keys that link them."""
     is_vendor, is_named = _payee_kind() == VENDOR, office_name("organization") != ""
     office_code = F.when(is_named, _tagged("office code", blank_to_null("organization_code")))
     vendor_id = F.when(is_vendor, _tagged("vendor id", blank_to_null("vendor_id")))
@@ -112,18 +119,31 @@ def _aliases(rows: DataFrame, mentions: Lookup) -> DataFrame:
     )
     uses = (
         rows.select("quarter", F.inline(F.array(*sides)))
+        .where(~F.col("mention").startswith(f"{STAFF}:"))
         .groupBy("mention", "code", "firm")
         .agg(F.count("*").alias("weight"), F.min("quarter").alias("since"))
     )
     known_as = F.array("mention", "code", _tagged("vendor key", blank_to_null(firm_key("firm"))))
+    # Only its codes can give a mention many rows.
+    coded = uses.where(F.col("code").isNotNull())
     return (
-        mentions.join(uses, ["mention"])
+        mentions.join(uses, ["mention"], keys_from=coded)
         .withColumn("alias", F.explode(F.array_compact(known_as)))
         .groupBy("entity", "alias")
         .agg(F.sum("weight").alias("weight"), F.min("since").alias("since"))
     )
 
 
+def _staff_aliases(posts: DataFrame) -> DataFrame:
+    """Staff are known by their posts, whose payments are counted already."""
+    return posts.select(
+        _tagged(STAFF, "staff_id").alias("entity"),
+        _tagged(STAFF, _post("name", "office")).alias("alias"),
+        F.col("payments").alias("weight"),
+        F.col("quarter").alias("since"),
+    )
+
+
 def _payee_kind() -> Column:
     is_purchase = (F.col("vendor_name") != "") & (F.col("category") != PERSONNEL)
     return F.when(is_salary(), STAFF).when(is_purchase, VENDOR).otherwise(UNRESOLVED)

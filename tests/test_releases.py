@@ -8,11 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from outlay import cli
-from outlay.operators.linking import named_payments
+from outlay.operators.linking import link_tables, named_payments
 from outlay.plans import releases
 from outlay.queries import publishing, staff
+from outlay.session import BROADCAST_BYTES, session_settings
 from tests import row_by_row as rules
-from tests.helpers import ledger_of, ledger_rows, rows_of, table_rows, tuples, write_rows
+from tests.helpers import (
+    ledger_of,
+    ledger_rows,
+    rows_of,
+    shuffled_rows,
+    table_rows,
+    tuples,
+    write_rows,
+)
 from tests.test_networks import expected_entities
 
 SALARY = {"category": "PERSONNEL COMPENSATION", "organization": "CLERK"}
@@ -80,6 +89,20 @@ def test_awkward_payments_are_linked_without_broadcasts(spark, awkward_tables, a
     assert_payments_are_linked(spark, awkward_tables)
 
 
+def test_payments_to_frequent_payees_are_linked_and_named_without_a_shuffle(spark):
+    names = [f"SHOP {at}" if at < 200 else f"CARD {at % 3}" for at in range(5000)]
+    salaries = [SALARY | {"vendor_name": "DOE, JO"}] * 2
+    ledger = ledger_of(spark, *({"vendor_name": name} for name in names), *salaries)
+    limits = {BROADCAST_BYTES: 5000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, limits):
+        tables = link_tables(ledger)
+        named = named_payments(tables).select("id", "payee")
+        assert shuffled_rows(named) < len(names) / 2
+        assert tuples(named) == list(enumerate([*names, "DOE, JO", "DOE, JO"], 1))
+        posts = tables["aliases"].where("alias LIKE 'staff:%'")
+        assert tuples(posts, "alias", "weight") == [("staff:2020Q1:5:CLERK:DOE, JO", 2)]
+
+
 def test_keys_last_through_new_spellings_absences_merges_and_splits(spark, tmp_path):
     def release(**payments: dict) -> dict[str, tuple]:
         rows = (row | {"description": name} for name, row in payments.items())
