@@ -1,7 +1,7 @@
 """Filling in a missing category or budget code from what a payment says about itself.
 
 The model is multinomial naive Bayes. Its vocabulary grows with the ledger, so it is kept as a table
-of counts and applied by joins. No process ever holds all of it.
+of counts and applied by joins. No process ever holds all of it, and no part of it is broadcast.
 """
 
 import json
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from outlay.functions.columns import computed_once
 from outlay.functions.names import category_key
 from outlay.functions.text import blank_to_null
-from outlay.operators.joins import Lookup, salted_join
+from outlay.operators.joins import Blocks
 from outlay.operators.views import payments
-from outlay.session import concurrently, shuffle_partitions, spread
+from outlay.session import SLICE_ROWS, concurrently, setting
 from outlay.sources.files import Files
 from outlay.sources.scratch import materialize_as_table
 
@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 # Each text carries a score per label, so this bounds the width of a row.
 _MOST_LABELS = 1 << 12
+# A task holds the scores of its block's texts, so more labels make for smaller blocks.
+_SCORES_PER_BLOCK = 1 << 22
 _SLOTS_PER_TERM = 2
 _LEAST_SLOTS = 1 << 10
 _MOST_SLOTS = 2**31 - 1
@@ -137,20 +139,22 @@ def train(rows: DataFrame, task: Task) -> Model | None:
 def predict(rows: DataFrame, task: Task, model: Model | None) -> DataFrame:
     """Add `predicted` and `confidence` to payments; both are null without a model.
 
-    Each distinct text is scored once, and a payment adds up the scores of its texts.
+    Payments are dealt into blocks. The task of a block scores each of its distinct texts once, and
+    a payment adds up the scores of its texts, so scores never leave the task that computes them.
     """
     if model is None:
         return rows.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
     texts = {f"_text_{mark}": text for mark, text in enumerate(_evidence(task))}
-    by_text = materialize_as_table(_text_scores(rows.select(_marked_texts(task)).distinct(), model))
-    lookups = {
-        key: Lookup(by_text.where(F.col("mark") == mark).drop("mark").toDF(key, f"{key}_scores"))
-        for mark, key in enumerate(texts)
-    }
-    scored = keyed = spread(rows).withColumns(texts)
-    # Tables that need a shuffle come first, so that the scores of the others are not carried along.
-    for key in sorted(lookups, key=lambda key: (lookups[key].is_small, lookups[key].size)):
-        scored = lookups[key].attach(scored, [key], keys_from=keyed)
+    block_rows = min(setting(rows.sparkSession, SLICE_ROWS), _SCORES_PER_BLOCK // len(model.labels))
+    blocks = Blocks(rows.withColumns(texts), list(texts), block_rows)
+    used = materialize_as_table(blocks.rows.select("_block", _marked_texts(task)).distinct())
+    slots = _uses(blocks.gather(used), model).select("_block", "slot").distinct()
+    weights = blocks.gather(slots.join(_weights(model).hint("merge"), "slot"))
+    scored = blocks.gather(blocks.rows)
+    for mark, key in enumerate(texts):
+        uses = _uses(blocks.gather(used.where(F.col("mark") == mark)), model)
+        by_text = _text_scores(uses, weights, model).toDF("_block", key, f"{key}_scores")
+        scored = scored.join(by_text.hint("shuffle_hash"), ["_block", key], "left")
 
     all_texts = sum(model.texts) + _SMOOTHING * len(model.labels)
     priors = _constant(math.log((count + _SMOOTHING) / all_texts) for count in model.texts)
@@ -184,19 +188,21 @@ def _weights(model: Model) -> DataFrame:
     return model.counts.groupBy("slot").agg(F.map_from_entries(F.collect_list(gain)).alias("gains"))
 
 
-def _text_scores(texts: DataFrame, model: Model) -> DataFrame:
-    """Per `mark` and `text`, its `scores`: the log likelihood of its terms under each label.
+def _uses(texts: DataFrame, model: Model) -> DataFrame:
+    """A row for each `slot` that a marked `text` uses, with how many `times` it does."""
+    return _hashed(texts.withColumn("terms", _terms(F.col("text"), F.col("mark"))), model.slots)
+
+
+def _text_scores(uses: DataFrame, weights: DataFrame, model: Model) -> DataFrame:
+    """Per `_block` and `text`, its `scores`: the log likelihood of its terms under each label.
 
     Terms are added in the order of their slots, so that rounding is the same in every run.
     """
-    tasks, key = shuffle_partitions(texts.sparkSession), ("mark", "text")
-    texts = texts.repartition(tasks, *key).withColumn("terms", _terms(F.col("text"), F.col("mark")))
-    uses = materialize_as_table(_hashed(texts, model.slots))
-    weighted = salted_join(uses, _weights(model).hint("merge"), ["slot"], "left")
+    key = "_block", "text"
+    weighted = uses.join(weights.hint("merge"), ["_block", "slot"], "left")
     terms = F.collect_list(F.struct("slot", "times", "gains"))
     terms = F.array_sort(terms, lambda one, other: one["slot"] - other["slot"]).alias("terms")
-    length = F.sum("times").alias("length")
-    gathered = weighted.repartition(tasks, *key).groupBy(*key).agg(terms, length)
+    gathered = weighted.groupBy(*key).agg(terms, F.sum("times").alias("length"))
 
     def with_term(scores: Column, term: Column) -> Column:
         def raised(score: Column, place: Column) -> Column:

@@ -2,9 +2,9 @@
 
 import pytest
 
-from outlay.operators.joins import Lookup
+from outlay.operators.joins import Blocks, Lookup
 from outlay.session import BROADCAST_BYTES, SLICE_ROWS, session_settings
-from tests.helpers import frame, tuples
+from tests.helpers import frame, shuffled_rows, tuples
 
 
 @pytest.mark.parametrize("limit", [-1, 10, 400])
@@ -16,3 +16,20 @@ def test_attaching_is_a_left_join_whatever_part_is_broadcast(spark, limit):
     with session_settings(spark, {BROADCAST_BYTES: limit, SLICE_ROWS: 5}):
         attached = tuples(Lookup(table).attach(rows, ["key"]))
     assert attached == tuples(rows.join(table, "key", "left"))
+
+
+def test_blocks_split_only_frequent_keys_and_join_after_one_shuffle(spark):
+    rows = spark.range(4000).selectExpr("id", "id % 3 AS kind", "if(id < 2000, id DIV 2, NULL) key")
+    blocks = Blocks(rows, ["kind", "key"], 200)
+    assert max(size for _, size in tuples(blocks.rows.groupBy("_block").count())) < 600
+    assert blocks.rows.dropna().select("_block", "key").distinct().count() == 1000
+
+    joined, entries = blocks.gather(blocks.rows), 0
+    for key in ("kind", "key"):
+        used = tuples(blocks.rows.selectExpr("_block", key, f"-{key}").distinct())
+        table = blocks.gather(frame(spark, used, f"_block int, {key} long, minus_{key} long"))
+        joined = joined.join(table.hint("shuffle_hash"), ["_block", key], "left")
+        entries += len(used)
+    assert shuffled_rows(joined) <= 4000 + entries
+    expected = rows.selectExpr("id", "-kind", "-key")
+    assert tuples(joined, "id", "minus_kind", "minus_key") == tuples(expected)

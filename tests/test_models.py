@@ -113,6 +113,17 @@ def test_a_classifier_stores_nothing_for_terms_that_a_label_lacks(spark, tmp_pat
     assert len(paid) < sum(chunk["num_values"] for chunk in chunks) < 10 * len(paid)
 
 
+@pytest.mark.parametrize("task", [classifiers.CATEGORY, classifiers.OBJECT_CODE])
+def test_the_scores_of_texts_are_never_gathered_for_a_broadcast(spark, task):
+    texts = "concat('SHOP', id) AS vendor_name", "concat('ITEM', id % 40) AS description"
+    rest = "string(id % 40) AS label", "'TRAVEL' AS category", "10 AS amount"
+    rows = spark.range(2000).selectExpr("id", *texts, *rest)
+    predicted = classifiers.predict(rows, task, classifiers.train(rows, task))
+    found = sorted((row.id, row.predicted) for row in predicted.collect())
+    assert found == tuples(rows, "id", "label")
+    assert "BroadcastExchange" not in predicted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_vendor_match_query_scores_every_pair(spark, awkward_tables):
     scored = tuples(vendors.learn_vendor_matches(spark, awkward_tables), "pair_id", "score")
     pairs = sorted(select(awkward_tables, "SELECT pair_id FROM vendor_pairs"))
